@@ -64,7 +64,7 @@ def daily_mart_rows(snapshots: DataFrame, periods: Sequence[Period]) -> DataFram
     """Each client's newest active version on each of the days, from the less typed daily feed."""
     source_keys = [period.source_key for period in periods]
     target_keys = [period.target_key for period in periods]
-    respelled = F.map_from_arrays(F.lit(source_keys), F.lit(target_keys))
+    respelled = F.map_from_arrays(F.lit(source_keys), F.lit(target_keys)).cast("map<string,string>")
     versions = snapshots.where(is_active() & F.col("snapshot_day").isin(source_keys)).select(
         F.col("record_id").alias("client_id"),
         "bon",

@@ -1,0 +1,223 @@
+"""The jobs as commands, for `spark-submit` or a scheduler to call.
+
+Master, catalog and sizing come from Spark's own configuration. Passwords are read from the
+environment, because command lines show up in process lists and scheduler logs.
+"""
+
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
+
+from pyspark.sql import SparkSession
+
+from loadwright.backfill.job import Backfill
+from loadwright.ingest.journal import log_with_journal
+from loadwright.ingest.log import Ingestion, log_every_message
+from loadwright.ingest.positions import resume_from_positions
+from loadwright.ingest.quarantine import log_valid_messages
+from loadwright.ingest.reload import log_new_payloads
+from loadwright.maintenance.archive import archive_old_days
+from loadwright.maintenance.compaction import compact
+from loadwright.maintenance.erasure import departed_clients, erase_clients
+from loadwright.maintenance.mart import refresh_stale_months, repair_duplicate_keys
+from loadwright.maintenance.replays import remove_replayed_loads
+from loadwright.schemas import LOAD_SHIFT_HOURS, LOG_PARTITIONS, PAYLOAD
+from loadwright.session import require
+from loadwright.sources.kafka import KafkaSource
+from loadwright.sources.messages import FileSource, MessageSource
+from loadwright.tables.table import Table
+
+PASSWORD_VARIABLE = "LOADWRIGHT_KAFKA_PASSWORD"
+TRUSTSTORE_PASSWORD_VARIABLE = "LOADWRIGHT_TRUSTSTORE_PASSWORD"
+_NAME_AND_PATH = {"nargs": 2, "metavar": ("TABLE", "PATH")}
+
+
+def ingest(spark: SparkSession, options: Namespace) -> None:
+    """Append new messages to the log."""
+    ingestion = _ingestion(spark, options)
+    if options.quarantine:
+        job = log_valid_messages(ingestion, Table(spark, *options.quarantine, LOG_PARTITIONS))
+    elif options.journal:
+        job = log_with_journal(ingestion, Table(spark, *options.journal))
+    elif options.new_payloads_only:
+        job = log_new_payloads(ingestion)
+    else:
+        job = log_every_message(ingestion)
+
+    if options.every is None:
+        job.drain()
+    else:
+        with job.running(timedelta(seconds=options.every)) as stream:
+            stream.awaitTermination()
+
+
+def resume(spark: SparkSession, options: Namespace) -> None:
+    """Append the messages after a reader's recorded positions, without its old checkpoint."""
+    commits = Table.existing(spark, options.commits_table)
+    resume_from_positions(_ingestion(spark, options), commits, options.consumer_group)
+
+
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Append the months that the mart lacks."""
+    job = _backfill(spark, options)
+    if options.months:
+        job.load_months(options.months)
+    elif options.since:
+        job.load_history(options.since)
+    else:
+        job.load_previous_month()
+
+
+def backfill_daily(spark: SparkSession, options: Namespace) -> None:
+    """Append the days that the daily mart lacks."""
+    last = options.until or _today() - timedelta(days=1)
+    job = _backfill(spark, options)
+    job.load_days(options.since, last, options.source_pattern, options.target_pattern)
+
+
+def compact_files(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of fragmented partitions."""
+    compact(Table.existing(spark, options.table), options.target_mb * 1024 * 1024)
+
+
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Move old days of the log to compressed JSON files."""
+    log = Table.existing(spark, options.table)
+    archive_old_days(log, options.archive_path, options.today or _today(), options.keep_days)
+
+
+def remove_replays(spark: SparkSession, options: Namespace) -> None:
+    """Remove the loads that a retry wrote to the log again."""
+    remove_replayed_loads(Table.existing(spark, options.table))
+
+
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase departed clients from tables, and append an audit of it."""
+    clients = departed_clients(spark.table(options.feed_table), options.departed_by)
+    audit = Table(spark, *options.audit)
+    for name in options.tables:
+        audit.append(erase_clients(Table.existing(spark, name), clients))
+
+
+def refresh_mart(spark: SparkSession, options: Namespace) -> None:
+    """Reload the mart months that differ from the source."""
+    refresh_stale_months(Table.existing(spark, options.table), spark.table(options.source_table))
+
+
+def repair_mart(spark: SparkSession, options: Namespace) -> None:
+    """Restore one row per client and month in the mart."""
+    repair_duplicate_keys(Table.existing(spark, options.table))
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="loadwright", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Callable[[SparkSession, Namespace], None], *required: str) -> ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for flag in required:
+            added.add_argument(flag, required=True)
+        return added
+
+    added = _with_ingestion_options(command(ingest))
+    added.add_argument("--every", type=float, metavar="SECONDS", help="keep running")
+    variant = added.add_mutually_exclusive_group()
+    variant.add_argument("--quarantine", **_NAME_AND_PATH, help="send unusable messages here")
+    variant.add_argument("--journal", **_NAME_AND_PATH, help="account for each batch here")
+    variant.add_argument("--new-payloads-only", action="store_true", help="skip known payloads")
+    _with_ingestion_options(command(resume, "--commits-table", "--consumer-group"))
+
+    months = _with_backfill_options(command(backfill)).add_mutually_exclusive_group(required=True)
+    months.add_argument("--months", nargs="+", metavar="YYYY-MM-01")
+    months.add_argument("--since", type=date.fromisoformat, help="all months from this date on")
+    months.add_argument("--previous-month", action="store_true")
+    added = _with_backfill_options(command(backfill_daily))
+    added.add_argument("--since", type=date.fromisoformat, required=True)
+    added.add_argument("--until", type=date.fromisoformat, help="inclusive; default: yesterday")
+    added.add_argument("--source-pattern", default="yyyyMMdd")
+    added.add_argument("--target-pattern", default="yyyy-MM-dd")
+
+    command(compact_files, "--table").add_argument("--target-mb", type=int, default=128)
+    added = command(archive, "--table", "--archive-path")
+    added.add_argument("--keep-days", type=int, required=True)
+    added.add_argument("--today", type=date.fromisoformat)
+    command(remove_replays, "--table")
+    added = command(erase, "--feed-table")
+    added.add_argument("--tables", nargs="+", required=True)
+    added.add_argument("--departed-by", type=date.fromisoformat, required=True)
+    added.add_argument("--audit", **_NAME_AND_PATH, required=True)
+    command(refresh_mart, "--table", "--source-table")
+    command(repair_mart, "--table")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("loadwright").setLevel(logging.INFO)
+    options.run(SparkSession.builder.getOrCreate(), options)
+
+
+def _with_ingestion_options(parser: ArgumentParser) -> ArgumentParser:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", nargs="+", metavar="HOST:PORT")
+    source.add_argument("--files", metavar="PATH", help="messages recorded as Parquet")
+    parser.add_argument("--topics", nargs="+", required=True)
+    for flag in ("--output-table", "--output-path", "--checkpoint"):
+        parser.add_argument(flag, required=True)
+    parser.add_argument("--username", help=f"its password comes from ${PASSWORD_VARIABLE}")
+    parser.add_argument("--truststore", help=f"its password from ${TRUSTSTORE_PASSWORD_VARIABLE}")
+    parser.add_argument("--skip-hostname-check", action="store_true")
+    parser.add_argument("--batch-limit", type=int, help="most messages, or files, per batch")
+    parser.add_argument("--payload-schema", default=PAYLOAD, metavar="DDL")
+    parser.add_argument("--shift-hours", type=int, default=LOAD_SHIFT_HOURS)
+    return parser
+
+
+def _with_backfill_options(parser: ArgumentParser) -> ArgumentParser:
+    for flag in ("--source-table", "--target-table", "--target-path"):
+        parser.add_argument(flag, required=True)
+    parser.add_argument("--logging-table", **_NAME_AND_PATH, help="append each run's report here")
+    return parser
+
+
+def _source(options: Namespace) -> MessageSource:
+    if options.files:
+        return FileSource(options.files, max_files_per_batch=options.batch_limit)
+    password = os.environ.get(PASSWORD_VARIABLE)
+    require(**{"--username": options.username, PASSWORD_VARIABLE: password})
+    return KafkaSource(
+        options.brokers,
+        options.username,
+        password,
+        truststore_location=options.truststore,
+        truststore_password=os.environ.get(TRUSTSTORE_PASSWORD_VARIABLE),
+        verify_hostnames=not options.skip_hostname_check,
+        max_messages_per_batch=options.batch_limit,
+    )
+
+
+def _ingestion(spark: SparkSession, options: Namespace) -> Ingestion:
+    return Ingestion(
+        spark,
+        _source(options),
+        options.topics,
+        options.output_table,
+        options.output_path,
+        options.checkpoint,
+        payload_schema=options.payload_schema,
+        shift_hours=options.shift_hours,
+    )
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> Backfill:
+    runs = Table(spark, *options.logging_table) if options.logging_table else None
+    return Backfill(spark, options.source_table, options.target_table, options.target_path, runs)
+
+
+def _today() -> date:
+    return datetime.now(UTC).date()

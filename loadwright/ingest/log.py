@@ -59,10 +59,11 @@ class Ingestion:
         return with_load_stamps(parsed, self.clock, self.shift_hours)
 
 
-def log_every_message(ingestion: Ingestion) -> StreamJob:
+def log_every_message(ingestion: Ingestion, *, rebalance: bool = False) -> StreamJob:
     """Append exactly one row per message; tombstones and broken bodies become rows of nulls.
 
     There is no shuffle: a batch has one load day, and each task writes the rows that it read.
+    Set `rebalance` if the clock is a column, or every task writes a small file for every day.
     """
     rows = ingestion.messages().select(*LOG_COLUMNS)
-    return append_stream(rows, ingestion.log, ingestion.checkpoint)
+    return append_stream(rows, ingestion.log, ingestion.checkpoint, rebalance=rebalance)

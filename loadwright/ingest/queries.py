@@ -88,7 +88,7 @@ def ingest_log_always_on(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     with Replay.by_offset(workspace, subscribed_messages(spark, sf_dir)) as replay:
         ingestion = new_ingestion(workspace, FileSource(replay.landing.uri))
-        job = log_every_message(replace(ingestion, clock=F.col("msg_ts")))
+        job = log_every_message(replace(ingestion, clock=F.col("msg_ts")), rebalance=True)
         with job.running(POLL_INTERVAL) as stream:
             for _ in replay:
                 catch_up(stream)

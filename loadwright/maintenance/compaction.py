@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.bounded import collect_bounded
-from loadwright.session import local_frame, scoped_settings
-from loadwright.tables.partitions import Partition
+from loadwright.session import local_frame
+from loadwright.tables.partitions import Partition, sql_name
 from loadwright.tables.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -35,19 +35,14 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     their parts, so the sizes are measured again until no partition is fragmented.
     """
     table.recover()
-    before = now = file_statistics(table)
-    while wanted := _fragmented(now, target_bytes):
-        # One task per file when the staged files are published keeps their sizes as they are.
-        whole_files = {
-            "spark.sql.files.maxPartitionBytes": str(2 * target_bytes),
-            "spark.sql.files.openCostInBytes": str(2 * target_bytes),
-        }
-        with scoped_settings(table.spark, whole_files):
-            table.replace(wanted, _one_task_per_file(table, wanted), rebalance=False)
-        now = file_statistics(table)
-
-    keys = "".join(f"{column} string, " for column in table.partition_by)
-    counts = [(*partition, files.count, now[partition].count) for partition, files in before.items()]
+    before = now = unsettled = file_statistics(table)
+    while wanted := _fragmented(unsettled, target_bytes):
+        table.replace(wanted, _one_task_per_file(table, wanted), rebalance=False)
+        earlier, now = now, file_statistics(table)
+        unsettled = {key: now[key] for key in wanted if now[key].count < earlier[key].count}
+
+    keys = "".join(f"{sql_name(column)} string, " for column in table.partition_by)
+    counts = [(*key, files.count, now[key].count) for key, files in before.items()]
     return local_frame(table.spark, counts, f"{keys}files_before bigint, files_after bigint")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.text import bucket_of, stripped
+from loadwright.session import local_frame
 from loadwright.workspace import Workspace
 
 # The most widely used services get a dimension each. Any others, which can only be stray
@@ -24,7 +25,7 @@ def segment_clients(log: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
         log.groupBy("client_id", F.lower(stripped("service")).alias("service")).count().dropna()
     )
     if usage.isEmpty():
-        return usage.select("client_id", F.col("count").alias("log_rows"), F.lit(0).alias("segment"))
+        return local_frame(log.sparkSession, [], "client_id string, log_rows bigint, segment int")
 
     mixes = workspace.materialize(_service_mixes(usage))
     features = array_to_vector("mix")

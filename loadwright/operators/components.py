@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components, after Bögeholz, Brand and Todor (ICDE 2020).
 
 In each pass every node joins the neighbour with the least hash, and the edges are redrawn between
 the chosen nodes. The graph shrinks by a constant factor on average, so even a long chain takes a
@@ -8,24 +8,33 @@ logarithmic number of passes, and components that have become a single node cost
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.skew import busy_keys, salted_join
+from loadwright.operators.skew import salted_join
 from loadwright.workspace import Workspace
 
+# A graph of this size cannot overload a task, so it is not searched for hubs.
+SMALL_GRAPH_EDGES = 500_000
 
-def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, workspace: Workspace, small_graph_edges: int = SMALL_GRAPH_EDGES
+) -> DataFrame:
     """From edges `(node, neighbour)`, give each linked `node` one member of its `component`."""
-    parents: list[DataFrame] = []
+    levels = []
     edges = workspace.materialize(_simple(edges))
-    while not edges.isEmpty():
-        parents.append(workspace.materialize(_choose_parents(edges, seed=len(parents))))
-        edges = workspace.materialize(_redraw(edges, parents[-1]))
+    while size := edges.count():
+        join = DataFrame.join if size <= small_graph_edges else salted_join
+        parents = workspace.materialize(_choose_parents(edges, seed=len(levels)))
+        levels.append((parents, join))
+        # Move one end of each edge to its parent, turn the edge over, and move the other.
+        for _ in range(2):
+            edges = join(edges, parents, ["node"]).select("neighbour", "parent")
+            edges = edges.toDF("node", "neighbour")
+        edges = workspace.materialize(_simple(edges))
 
-    if not parents:
-        return edges.toDF("node", "component")
-    components = parents.pop().withColumnRenamed("parent", "component")
-    for level in reversed(parents):
+    components = edges.toDF("node", "component").limit(0)
+    for parents, join in reversed(levels):
         known = components.withColumnRenamed("node", "parent")
-        components = salted_join(level, known, ["parent"], "left").select(
+        components = join(parents, known, ["parent"], "left").select(
             "node", F.coalesce("component", "parent").alias("component")
         )
     return components
@@ -45,23 +54,11 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
-    preferred = F.when(priority("node") < priority("neighbour"), F.col("node")).otherwise(
-        F.col("neighbour")
-    )
+    is_first = priority("node") < priority("neighbour")
+    preferred = F.when(is_first, F.col("node")).otherwise(F.col("neighbour"))
+    either_end = F.explode(F.array("node", "neighbour"))
     return (
-        edges.select(
-            preferred.alias("parent"), F.explode(F.array("node", "neighbour")).alias("node")
-        )
+        edges.select(preferred.alias("parent"), either_end.alias("node"))
         .groupBy("node")
         .agg(F.min_by("parent", priority("parent")).alias("parent"))
     )
-
-
-def _redraw(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    """Move both ends of each edge to their parents, turning the edge over in between."""
-    hubs = busy_keys(edges.select(F.explode(F.array("node", "neighbour")).alias("node")), ["node"])
-    for _ in range(2):
-        edges = salted_join(edges, parents, ["node"], busy=hubs).select(
-            F.col("neighbour").alias("node"), F.col("parent").alias("neighbour")
-        )
-    return _simple(edges)

@@ -37,12 +37,12 @@ class Ordering:
 
 def running_sum(rows: DataFrame, ordering: Ordering, **values: Column) -> DataFrame:
     """Add, under each given name, the sum of its value up to and including the row."""
-    return _accumulate(rows, ordering, F.sum, values, Window.currentRow)
+    return _accumulate(rows, ordering, values, F.sum)
 
 
 def running_max(rows: DataFrame, ordering: Ordering, **values: Column) -> DataFrame:
     """Add, under each given name, the greatest non-null value up to and including the row."""
-    return _accumulate(rows, ordering, F.max, values, Window.currentRow)
+    return _accumulate(rows, ordering, values, F.max)
 
 
 def with_row_number(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
@@ -58,15 +58,16 @@ def with_previous(
     The order must be unique within a key. Reverse it to look at the row after.
     """
     nearest = F.min if ordering.descending else F.max
-    return _accumulate(rows, ordering, nearest, {name: F.struct(*ordering.order, *carried)}, -1)
+    values = {name: F.struct(*ordering.order, *carried)}
+    return _accumulate(rows, ordering, values, nearest, only_previous=True)
 
 
 def _accumulate(
     rows: DataFrame,
     ordering: Ordering,
-    aggregate: Callable[[str], Column],
     values: Mapping[str, Column],
-    frame_end: int,
+    aggregate: Callable[[str], Column],
+    only_previous: bool = False,
 ) -> DataFrame:
     direction = F.desc if ordering.descending else F.asc
     is_split = F.lit(True) if ordering.split is None else ordering.split
@@ -87,14 +88,17 @@ def _accumulate(
         .withColumn(_IS_SEED, F.lit(True))
     )
 
-    earlier_rows = (
-        Window.partitionBy(*ordering.keys, _BLOCK)
-        .orderBy(F.desc(_IS_SEED), *map(direction, ordering.order))
-        .rowsBetween(Window.unboundedPreceding, frame_end)
+    in_block = Window.partitionBy(*ordering.keys, _BLOCK).orderBy(
+        F.desc(_IS_SEED), *map(direction, ordering.order)
     )
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    results = {
+        name: F.lag(name).over(in_block) if only_previous else aggregate(name).over(so_far)
+        for name in values
+    }
     return (
         rows.unionByName(seeds, allowMissingColumns=True)
-        .withColumns({name: aggregate(name).over(earlier_rows) for name in values})
+        .withColumns(results)
         .where(~F.col(_IS_SEED))
         .drop(_BLOCK, _IS_SEED)
     )

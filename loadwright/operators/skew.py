@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from loadwright.session import shuffle_width
 
 MAX_BUSY_KEYS = 10_000
+# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+SALTS_PER_TASK = 16
 _SALT = "_salt"
 
 
@@ -34,15 +36,19 @@ def salted_join(
 ) -> DataFrame:
     """Join many facts to a table with few rows per key, spreading busy keys over all tasks.
 
-    `how` is an inner, left, left semi or left anti join. Facts of a busy key are salted with the
-    number of the task that read them, which separates even identical rows and stays the same
-    when a task is retried. Only the lookup rows of busy keys are repeated, once per salt.
+    `how` is an inner, left, left semi or left anti join. A fact of a busy key is salted with its
+    own values and the number of the task that read it. That separates even identical rows and,
+    unlike a random salt, stays the same when a task is retried. Only the lookup rows of busy keys
+    are repeated, once per salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched lookup rows")
     busy = busy_keys(facts, keys) if busy is None else busy
-    salts = F.when(busy, shuffle_width(facts.sparkSession)).otherwise(1)
-    spread = facts.withColumn(_SALT, F.spark_partition_id() % salts)
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salts = SALTS_PER_TASK * shuffle_width(facts.sparkSession)
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
+    spread = facts.withColumn(_SALT, F.when(busy, salt).otherwise(0))
+    last_salt = F.when(busy, salts - 1).otherwise(0)
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     joined = spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
     return joined.select(*facts.columns, *(c for c in joined.columns if c not in facts.columns))

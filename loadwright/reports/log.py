@@ -65,12 +65,12 @@ def load_calendar(log: DataFrame, usual_days: int = 7) -> DataFrame:
     recent = F.sort_array(F.collect_list("log_rows").over(in_order.rowsBetween(-usual_days, -1)))
     lower, upper = (F.get("recent", F.shiftright(F.size("recent") - step, 1)) for step in (1, 0))
     usual = (lower + upper) / 2
-    loads = F.col("loads")
+    status = F.when(F.col("loads") == 0, "missing").when(F.col("loads") == 1, "single")
     return days.withColumn("recent", recent).select(
         "load_day",
         "loads",
         "log_rows",
-        F.when(loads == 0, "missing").when(loads == 1, "single").otherwise("several").alias("status"),
+        status.otherwise("several").alias("status"),
         usual.alias("usual_rows"),
         F.try_divide("log_rows", usual).alias("volume_ratio"),
     )
@@ -104,9 +104,11 @@ def top_offers(log: DataFrame, places: int = 3) -> DataFrame:
         .agg(F.count_distinct("client_id").alias("client_count"))
     )
     ranking = Window.partitionBy("update_month", "service").orderBy(F.desc("client_count"), "soc")
-    return clients.select(
-        "update_month", "service", F.row_number().over(ranking).alias("place"), "soc", "client_count"
-    ).where(F.col("place") <= places)
+    return (
+        clients.withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .select("update_month", "service", "place", "soc", "client_count")
+    )
 
 
 def mart_coverage(log: DataFrame, mart: DataFrame) -> DataFrame:

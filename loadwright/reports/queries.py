@@ -95,7 +95,7 @@ def ingest_and_backfill_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run both loads, then report how much of the written log the written mart covers."""
     workspace = Workspace(spark)
     ingestion = replace(new_ingestion(workspace, recorded_topics(sf_dir)), clock=F.col("msg_ts"))
-    log_every_message(ingestion).drain()
+    log_every_message(ingestion, rebalance=True).drain()
 
     mart = workspace.table("client_mart", MART_PARTITIONS)
     mart.prepare(CLIENT_MART)

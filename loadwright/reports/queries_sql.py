@@ -196,7 +196,7 @@ WITH winners AS (
 ), entries AS (
     SELECT mondate, client_id, snapshot_timestamp AS latest_active_ts, count(*) AS tied_versions
     FROM winners GROUP BY ALL
-), judged AS (
+), marked AS (
     SELECT *, EXISTS (
         SELECT 1 FROM client_snapshots
         WHERE snapshot_month = mondate AND record_id IS NOT DISTINCT FROM client_id
@@ -204,7 +204,7 @@ WITH winners AS (
     ) AS cancelled_later
     FROM entries
 )
-SELECT * FROM judged WHERE tied_versions > 1 OR cancelled_later
+SELECT * FROM marked WHERE tied_versions > 1 OR cancelled_later
 """
 
 CLIENT_HISTORY_INTERVALS = f"""
@@ -314,7 +314,7 @@ RENEWAL_RATES = f"""
 WITH terms AS (
     SELECT DISTINCT client_id, soc, first_day, last_day FROM {_TERMS}
     WHERE soc IS NOT NULL AND expiration_date IS NOT NULL
-), judged AS (
+), marked AS (
     SELECT *, EXISTS (
         SELECT 1 FROM terms later
         WHERE later.client_id = term.client_id AND later.soc = term.soc
@@ -325,7 +325,7 @@ WITH terms AS (
 )
 SELECT soc, date_trunc('month', last_day)::DATE AS expiry_month, count(*) AS expired_terms,
        count(*) FILTER (renewed) AS renewed_terms, renewed_terms / expired_terms AS renewal_rate
-FROM judged GROUP BY soc, expiry_month
+FROM marked GROUP BY soc, expiry_month
 """
 
 SOC_SWITCHES = f"""

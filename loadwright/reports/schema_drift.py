@@ -9,35 +9,43 @@ from loadwright.functions.text import utf8_text
 from loadwright.operators.messages import STRICT_JSON
 from loadwright.schemas import PAYLOAD_FIELDS
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_PLAIN = r'[^"\\\x00-\x1f]*+'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+_CONTENT = f"{_PLAIN}(?:{_ESCAPE}{_PLAIN})*+"
+# What the groups capture is kept: a string value's quotes, any other string, two of many digits.
+_STRING_VALUE = rf'("){_CONTENT}(")(?!\s*:)'
+_NAME_OR_BROKEN_STRING = f'("{_CONTENT}"?)'
+_DIGITS = r"(\d\d)\d++"
 
 
 def field_census(messages: DataFrame, declared: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
     """Per topic, top-level field and JSON type: how often and between which times it was sent.
 
-    Parsed as text, the string "1" and the number 1 look alike. So every string in a body gets a
-    leading `s` first; the first character of a parsed value then tells its type.
+    Bodies are reduced to their shapes and counted first, so only distinct shapes are parsed.
     """
-    marked = F.regexp_replace(utf8_text(F.col("msg_value")), _JSON_STRING, '"s$1')
-    bodies = messages.select(
-        "topic", "msg_ts", F.from_json(marked, "map<string,string>", STRICT_JSON).alias("fields")
+    shapes = messages.groupBy("topic", _shape(utf8_text(F.col("msg_value"))).alias("shape")).agg(
+        F.count("*").alias("messages"),
+        F.min("msg_ts").alias("first_seen"),
+        F.max("msg_ts").alias("last_seen"),
     )
-    fields = bodies.select("topic", "msg_ts", F.inline(_last_of_each_name(F.col("fields"))))
     return (
-        fields.groupBy(
-            "topic",
-            F.substr("key", F.lit(2)).alias("field_name"),
-            _json_type(F.col("value")).alias("json_type"),
-        )
+        shapes.withColumn("fields", F.from_json("shape", "map<string,string>", STRICT_JSON))
+        .select("*", F.inline(_last_of_each_name(F.col("fields"))).alias("field_name", "value"))
+        .groupBy("topic", "field_name", _json_type(F.col("value")).alias("json_type"))
         .agg(
-            F.count("*").alias("messages"),
-            F.min("msg_ts").alias("first_seen"),
-            F.max("msg_ts").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("is_declared", F.col("field_name").isin(*declared))
     )
 
 
+def _shape(body: Column) -> Column:
+    """The body with empty strings and short numbers for values. It is valid if the body was."""
+    return F.regexp_replace(body, f"{_STRING_VALUE}|{_NAME_OR_BROKEN_STRING}|{_DIGITS}", "$1$2$3$4")
+
+
 def _last_of_each_name(fields: Column) -> Column:
     """The entries of a parsed object, which still holds every repeat of a name."""
     names, entries = F.map_keys(fields), F.map_entries(fields)
@@ -48,12 +56,12 @@ def _last_of_each_name(fields: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) < F.size(names), last_entries).otherwise(entries)
 
 
-def _json_type(marked_value: Column) -> Column:
+def _json_type(shape_text: Column) -> Column:
     return (
-        F.when(marked_value.isNull(), "null")
-        .when(marked_value.startswith("s"), "string")
-        .when(marked_value.startswith("{"), "object")
-        .when(marked_value.startswith("["), "array")
-        .when(marked_value.isin("true", "false"), "boolean")
+        F.when(shape_text.isNull(), "null")
+        .when(shape_text == "", "string")
+        .when(shape_text.startswith("{"), "object")
+        .when(shape_text.startswith("["), "array")
+        .when(shape_text.isin("true", "false"), "boolean")
         .otherwise("number")
     )

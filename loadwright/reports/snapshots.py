@@ -33,7 +33,7 @@ def quality_by_period(snapshots: DataFrame) -> DataFrame:
 
 
 def doubtful_winners(snapshots: DataFrame) -> DataFrame:
-    """Mart entries that were picked among unequal simultaneous versions, or cancelled afterwards."""
+    """Mart entries picked among unequal simultaneous versions, or cancelled afterwards."""
     saved_at = F.col("snapshot_timestamp")
     active = active_versions(snapshots).distinct().withColumn("versions", F.lit(1))
     cancelled = in_mart_columns(snapshots.where(F.col("is_cancel") == CANCELLED)).select(

@@ -66,7 +66,7 @@ def subscribers_by_day(log: DataFrame) -> DataFrame:
 def renewals_by_month(log: DataFrame, grace_days: int = 7) -> DataFrame:
     """Per offer and month, the expired terms that a later term took up within `grace_days`.
 
-    Terms whose grace period reaches past the last load are not judged yet. Starts and deadlines
+    Terms whose grace period reaches past the last load are left out. Starts and deadlines
     are sorted into one timeline, where each deadline sees the latest start before it.
     """
     last_load_day = log.agg(F.max(F.to_date("update_ts"))).scalar()

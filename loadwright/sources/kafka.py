@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from loadwright.functions.times import in_utc
 from loadwright.session import require
 
+CONNECTOR = "kafka"
 PLAIN_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 
@@ -56,7 +57,7 @@ class KafkaSource:
 
     def connect(self, reader: DataStreamReader) -> DataFrame:
         """Open the configured reader. The records have the connector's own column names."""
-        return reader.format("kafka").load()
+        return reader.format(CONNECTOR).load()
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         records = self.connect(spark.readStream.options(**self.options(topics)))

@@ -49,14 +49,14 @@ def match_confirmations(
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         with cached(rows.dropna(subset=TERM).withColumn("msg_day", F.to_date(sent))) as rows:
             billed = rows.where(~is_order).select(*TERM, sent.alias("confirmed_ts"), "msg_day")
-            confirmations.append_once(billed, batch.change_id)
+            confirmations.append_once(billed.distinct(), batch.change_id)
 
             earliest_order = F.when(is_order, sent).otherwise(sent - F.lit(limit))
             order_days = _days_between(rows, earliest_order, sent)
             placed = rows.where(is_order).withColumn("order_ts", sent).select(*ORDER)
             matched = first_reply_within(
                 placed.union(orders.read(order_days).select(*ORDER)).distinct(),
-                confirmations.read(_with_following(order_days, limit)).distinct(),
+                confirmations.read(_with_following(order_days, limit)),
                 TERM,
                 "order_ts",
                 "confirmed_ts",

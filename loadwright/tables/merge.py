@@ -9,9 +9,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loadwright.functions.text import bucket_of
 from loadwright.operators.rows import latest_per_key
-from loadwright.operators.skew import salted_join
 from loadwright.session import cached
-from loadwright.tables.partitions import partitions_of
+from loadwright.tables.partitions import Partition, partitions_of
 from loadwright.tables.table import Table
 
 BUCKET = "bucket"
@@ -72,18 +71,14 @@ class CurrentRows:
             return
         newest = self._newest(changes, [*self.keys, IS_DELETE])
         with cached(newest.withColumn(BUCKET, bucket_of(self._owner, self.buckets))) as changes:
-            if not (touched := partitions_of(changes, [BUCKET])):
-                return
-            merge_into(
-                self.deletions,
-                changes.where(IS_DELETE).select(self._owner, *self.order, BUCKET),
-                lambda deletes: latest_per_key(deletes, [self._owner], self.order),
-                change_id,
-            )
-            upserts = changes.where(~F.col(IS_DELETE)).drop(IS_DELETE)
-            versions = upserts.unionByName(self.table.read(touched))
-            survivors = self._not_deleted(versions, self.deletions.read(touched))
-            self.table.replace(touched, self._newest(survivors, self.keys), change_id)
+            kinds = partitions_of(changes, [BUCKET, IS_DELETE])
+            if with_deletes := {(bucket,) for bucket, is_delete in kinds if is_delete == "true"}:
+                self._remember(changes.where(IS_DELETE), with_deletes)
+            if touched := {(bucket,) for bucket, _ in kinds}:
+                upserts = changes.where(~F.col(IS_DELETE)).drop(IS_DELETE)
+                merged = self._newest(upserts.unionByName(self.table.read(touched)), self.keys)
+                survivors = self._not_deleted(merged, self.deletions.read(touched))
+                self.table.replace(touched, survivors, change_id)
 
     @property
     def _owner(self) -> str:
@@ -92,11 +87,16 @@ class CurrentRows:
     def _newest(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return latest_per_key(rows, keys, [*self.order, *self.tie_breakers])
 
+    def _remember(self, deletes: DataFrame, buckets: set[Partition]) -> None:
+        stored = self.deletions.read(buckets)
+        both = deletes.select(*stored.columns).union(stored)
+        self.deletions.replace(buckets, latest_per_key(both, [self._owner], self.order))
+
     def _not_deleted(self, rows: DataFrame, deletes: DataFrame) -> DataFrame:
         position = F.struct(*self.order)
         deleted = deletes.select(self._owner, position.alias("_deleted_at"))
         return (
-            salted_join(rows, deleted, [self._owner], "left")
+            rows.join(deleted, self._owner, "left")
             .where(F.col("_deleted_at").isNull() | (position > F.col("_deleted_at")))
             .drop("_deleted_at")
         )

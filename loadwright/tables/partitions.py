@@ -1,8 +1,6 @@
 """Partitions as plain values, and their spellings as folders, filters and SQL."""
 
-from collections.abc import Collection, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Collection, Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -36,16 +34,18 @@ def count_by_partition(rows: DataFrame, columns: Sequence[str]) -> dict[Partitio
 
 def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
     """A filter on partition columns alone, so that Spark lists and reads no other folder."""
-    texts = _as_text(columns)
-    conditions = [F.lit(bool(partitions))]
-    for text, values in zip(texts, map(set, zip(*partitions))):
-        listed = text.isin(sorted(values - {None}))
-        conditions.append(listed | text.isNull() if None in values else listed)
+    if not (columns and partitions):
+        return F.lit(bool(partitions))
+    texts = [f"CAST({sql_name(column)} AS STRING)" for column in columns]
+    conditions = [
+        f"({text} IN ({_sql_list(set(values))}) OR ({text} IS NULL AND {None in values}))"
+        for text, values in zip(texts, zip(*partitions))
+    ]
     if len(columns) > 1:
         # The lists above reach the metastore, but they also admit other combinations of values.
-        combinations = [F.lit(list(partition)).cast("array<string>") for partition in partitions]
-        conditions.append(F.array(*texts).isin(combinations))
-    return reduce(and_, conditions)
+        combinations = ", ".join(f"array({_sql_list(partition)})" for partition in partitions)
+        conditions.append(f"array({', '.join(texts)}) IN ({combinations})")
+    return F.expr(" AND ".join(conditions))
 
 
 def covering_prefixes(chosen: set[Partition], others: set[Partition]) -> set[Partition]:
@@ -76,5 +76,9 @@ def sql_text(value: str | None) -> str:
     return "'" + "".join(f"\\u{ord(c):04x}" if c in "'\\${}" else c for c in value) + "'"
 
 
+def _sql_list(values: Iterable[str | None]) -> str:
+    return ", ".join(map(sql_text, values))
+
+
 def _as_text(columns: Sequence[str]) -> list[Column]:
     return [F.col(column).cast("string") for column in columns]

@@ -2,16 +2,16 @@
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from loadwright.filesystem import Location
-from loadwright.session import as_struct, require, scoped_settings
+from loadwright.session import as_struct, local_frame, require, scoped_settings
 from loadwright.tables.partitions import (
     Partition,
     count_by_partition,
@@ -24,7 +24,11 @@ from loadwright.tables.partitions import (
 )
 from loadwright.tables.staging import ROWS, Change, Staging
 
-LEGACY_LAYOUT_SETTING = "spark.sql.parquet.writeLegacyFormat"
+LEGACY_LAYOUT = {"spark.sql.parquet.writeLegacyFormat": "true"}
+# Opening a file takes long whatever its size, so many small partitions should not share one task.
+PARALLEL_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# One task per staged file, so that copying it into the table neither splits nor merges files.
+WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 
 @dataclass(frozen=True)
@@ -108,8 +112,8 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name, creating the table on the first write."""
         self.prepare(rows.schema)
-        with self._parquet_layout(rows.sparkSession):
-            self._arranged(rows, rebalance=True).write.insertInto(self.name)
+        with self._writer(rows, rebalance=True) as writer:
+            writer.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def append_once(
@@ -137,11 +141,12 @@ class Table:
             return
         replaced = self.partitions().intersection(partitions) if partitions else set()
         folder = staging.new_folder()
-        with self._parquet_layout(rows.sparkSession):
-            writer = self._arranged(rows, rebalance).write.partitionBy(*self.partition_by)
-            writer.parquet((folder / ROWS).uri)
+        with self._writer(rows, rebalance) as writer:
+            writer.partitionBy(*self.partition_by).parquet((folder / ROWS).uri)
         change_id = change_id or uuid.uuid4().hex
-        self._publish(staging.seal(folder, change_id, len(self.partition_by), replaced))
+        change = staging.seal(folder, change_id, len(self.partition_by), replaced)
+        with scoped_settings(self.spark, {} if rebalance or not replaced else WHOLE_FILES):
+            self._publish(change)
         folder.discard()
 
     def drop(self, partitions: Collection[Partition]) -> None:
@@ -156,6 +161,10 @@ class Table:
     def _staging(self) -> Staging:
         return Staging(self._folder)
 
+    @property
+    def _layout(self) -> dict[str, str]:
+        return LEGACY_LAYOUT if self.legacy_parquet else {}
+
     def _create(self, fields: list[StructField]) -> None:
         keys = ", ".join(map(sql_name, self.partition_by))
         folder = self._folder
@@ -177,14 +186,15 @@ class Table:
                 f"not at {self.path} by {tuple(self.partition_by)}"
             )
 
-    def _parquet_layout(self, session: SparkSession) -> AbstractContextManager:
-        settings = {LEGACY_LAYOUT_SETTING: "true"} if self.legacy_parquet else {}
-        return scoped_settings(session, settings)
-
-    def _arranged(self, rows: DataFrame, rebalance: bool) -> DataFrame:
-        """Rows in the table's columns. Rebalancing merges small partitions and splits big ones."""
-        rows = rows.to(self.read().schema)
-        return rows.hint("rebalance", *self.partition_by) if rebalance else rows
+    @contextmanager
+    def _writer(self, rows: DataFrame, rebalance: bool) -> Iterator[DataFrameWriter]:
+        """Writes rows in the table's columns. Rebalancing splits big partitions over many tasks."""
+        rows, settings = rows.to(self.read().schema), self._layout
+        if rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+            settings = settings | (PARALLEL_SMALL_FILES if self.partition_by else {})
+        with scoped_settings(rows.sparkSession, settings):
+            yield rows.write
 
     def _no_rows(self) -> DataFrame:
         return local_frame(self.spark, [], self.read().schema)
@@ -207,7 +217,7 @@ class Table:
         self._staging.finish(change)
 
     def _overwrite(self, rows: DataFrame, mode: str = "dynamic", clause: str = "") -> None:
-        with self._parquet_layout(self.spark):
+        with scoped_settings(self.spark, self._layout):
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {self.name} WITH ('partitionOverwriteMode' = '{mode}') "
                 f"{clause} SELECT * FROM {{rows}}",
