@@ -1,6 +1,9 @@
 """Resuming from a table of recorded positions, for when the checkpoint is lost."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import utc_now
@@ -8,11 +11,27 @@ from loadwright.ingest.log import LOG_COLUMNS, Ingestion
 from loadwright.operators.bounded import broadcast_if_small
 from loadwright.operators.rows import unseen_rows
 from loadwright.schemas import CONSUMER_COMMITS, POSITION, TOPIC_PARTITION
-from loadwright.session import cached
+from loadwright.sources.messages import MessageSource
 from loadwright.streaming.job import Batch, StreamJob
 from loadwright.tables.table import Table
 
 
+@dataclass(frozen=True, eq=False)
+class UnreadMessages:
+    """A source that passes over whatever lies before the given `next_offset` of a partition."""
+
+    source: MessageSource
+    starts: DataFrame
+
+    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        return self.among(self.source.read(spark, topics))
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        placed = rows.join(self.starts, list(TOPIC_PARTITION), "left")
+        start = F.coalesce("next_offset", "msg_offset")
+        return placed.where(F.col("msg_offset") >= start).select(*rows.columns)
+
+
 def saved_positions(commits: DataFrame) -> DataFrame:
     """Each reader's position per partition after its last batch there, even if it moved back."""
     return commits.groupBy("consumer_group", *TOPIC_PARTITION).agg(
@@ -23,38 +42,31 @@ def saved_positions(commits: DataFrame) -> DataFrame:
 def resume_from_positions(ingestion: Ingestion, commits: Table, consumer_group: str) -> None:
     """Log every message that the group has not read, once, and then record its new positions.
 
-    Partitions without a position start at their earliest message. Log rows keep their topic,
-    partition and offset, by which redeliveries are recognized across batches and retries.
+    Partitions without a position start at their earliest message, and messages that were read
+    before are dropped unparsed. Log rows keep their topic, partition and offset, by which
+    redeliveries are recognized across batches and retries.
     """
-    log = ingestion.log
-    stream = ingestion.messages().select(*POSITION, *LOG_COLUMNS)
-    log.prepare(stream.schema)
     commits.prepare(CONSUMER_COMMITS)
     history = commits.read().where(F.col("consumer_group") == consumer_group)
-    starts = saved_positions(history).select(*TOPIC_PARTITION, "next_offset")
-
-    with cached(starts):
-        starts = broadcast_if_small(starts)
-
-        def unread(rows: DataFrame) -> DataFrame:
-            was_read = (F.col("msg_offset") < F.col("next_offset")).eqNullSafe(True)
-            placed = rows.join(starts, list(TOPIC_PARTITION), "left")
-            return placed.where(~was_read).drop("next_offset")
-
-        def write_batch(rows: DataFrame, batch: Batch) -> None:
-            fresh = unseen_rows(unread(rows), unread(log.read()), POSITION)
-            log.append_once(fresh, batch.change_id, rebalance=False)
-
-        StreamJob(stream, ingestion.checkpoint, write_batch).drain()
-
-        last_batch = history.agg(F.max("batch_id")).scalar()
-        reached = unread(log.read()).dropna(subset=POSITION).groupBy(*TOPIC_PARTITION)
-        commits.append(
-            reached.agg((F.max("msg_offset") + 1).alias("next_offset")).withColumns(
-                {
-                    "consumer_group": F.lit(consumer_group),
-                    "batch_id": F.coalesce(last_batch + 1, F.lit(0)),
-                    "committed_at": utc_now(),
-                }
-            )
+    unread = UnreadMessages(ingestion.source, broadcast_if_small(saved_positions(history)))
+    stream = replace(ingestion, source=unread).messages().select(*POSITION, *LOG_COLUMNS)
+    log = ingestion.log
+
+    def write_batch(rows: DataFrame, batch: Batch) -> None:
+        fresh = unseen_rows(rows, unread.among(log.read()), POSITION)
+        log.append_once(fresh, batch.change_id, rebalance=False)
+
+    log.prepare(stream.schema)
+    StreamJob(stream, ingestion.checkpoint, write_batch).drain()
+
+    last_batch = history.agg(F.max("batch_id")).scalar()
+    reached = unread.among(log.read()).groupBy(*TOPIC_PARTITION)
+    commits.append(
+        reached.agg((F.max("msg_offset") + 1).alias("next_offset")).withColumns(
+            {
+                "consumer_group": F.lit(consumer_group),
+                "batch_id": F.coalesce(last_batch + 1, F.lit(0)),
+                "committed_at": utc_now(),
+            }
         )
+    )

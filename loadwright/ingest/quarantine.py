@@ -53,7 +53,7 @@ def log_valid_messages(ingestion: Ingestion, quarantine: Table) -> StreamJob:
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             ingestion.log.append_once(for_log(rows), batch.change_id, rebalance=False)
-            quarantine.append_once(for_quarantine(rows), batch.change_id)
+            quarantine.append_once(for_quarantine(rows), batch.change_id, rebalance=False)
 
     ingestion.log.prepare(for_log(stream).schema)
     quarantine.prepare(for_quarantine(stream).schema)

@@ -36,7 +36,8 @@ SEPTEMBER_RUN = "2022-10-01 03:00:00"
 SEPTEMBER_RETRY = "2022-10-01 03:50:00"
 IDLE_RUN = "2022-10-02 03:00:00"
 POLL_INTERVAL = timedelta(milliseconds=100)
-CATCH_UP_BATCHES = 3
+MIN_CATCH_UP_BATCHES = 3
+MAX_FILES_PER_BATCH = 2000
 
 
 def new_ingestion(workspace: Workspace, source: MessageSource) -> Ingestion:
@@ -146,7 +147,8 @@ def ingest_catch_up_journal(spark: SparkSession, sf_dir: str) -> DataFrame:
     journal = workspace.table("load_journal")
     with Replay.by_offset(workspace, subscribed_messages(spark, sf_dir)) as replay:
         replay.deliver_all()
-        files_per_batch = max(1, len(replay.landing.names(depth=2)) // CATCH_UP_BATCHES)
-        source = FileSource(replay.landing.uri, max_files_per_batch=files_per_batch)
+        backlog = len(replay.landing.names(depth=2))
+        limit = min(backlog // MIN_CATCH_UP_BATCHES or 1, MAX_FILES_PER_BATCH)
+        source = FileSource(replay.landing.uri, max_files_per_batch=limit)
         log_with_journal(new_ingestion(workspace, source), journal).drain()
     return journal_totals(journal.read())

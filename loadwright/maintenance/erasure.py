@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.dates import parse_day
-from loadwright.operators.skew import busy_keys, salted_join
+from loadwright.operators.skew import salted_join
 from loadwright.schemas import CANCELLED
 from loadwright.session import local_frame
 from loadwright.tables.partitions import count_by_partition
@@ -35,12 +35,11 @@ def erase_clients(table: Table, clients: DataFrame, audit_name: str | None = Non
     key = ["client_id"]
     rows = table.read()
     ids = clients.select(F.col("client_id").cast(rows.schema["client_id"].dataType))
-    busy = busy_keys(rows, key)
 
     before = table.row_counts()
-    removed = count_by_partition(salted_join(rows, ids, key, "left_semi", busy), table.partition_by)
+    removed = count_by_partition(salted_join(rows, ids, key, "left_semi"), table.partition_by)
     if removed:
-        table.replace(removed, salted_join(table.read(removed), ids, key, "left_anti", busy))
+        table.replace(removed, salted_join(table.read(removed), ids, key, "left_anti"))
     after = table.row_counts()
 
     audit = [

@@ -11,7 +11,7 @@ from logging import getLogger
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.bounded import broadcast_if_small
+from loadwright.operators.bounded import broadcast_if_small, collect_bounded
 from loadwright.operators.rows import row_surplus
 from loadwright.operators.running import Ordering, with_previous
 from loadwright.schemas import PAYLOAD_FIELDS
@@ -40,7 +40,7 @@ def remove_replayed_loads(log: Table, retry_window: timedelta = RETRY_WINDOW) ->
         log.replace(days, log.read(days).join(stamps, "update_ts", "left_anti"))
 
     report = replayed.groupBy("update_ts").agg(F.sum("count").alias("log_rows"))
-    for load in report.orderBy("update_ts").toLocalIterator():
+    for load in sorted(collect_bounded(report)):
         logger.info("%s: removed the load of %s, %d rows", log.name, *load)
     return report
 

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import HOUR, slot_number
-from loadwright.operators.running import Ordering, running_max
-from loadwright.operators.skew import busy_keys, salted_join
+from loadwright.operators.running import Ordering, running_max, running_min
+from loadwright.operators.skew import busy_keys, require_equal_types, salted_join
 
 _AT = "_at"
 _IS_EVENT = "_is_event"
+_PRECEDENCE = "_precedence"
 _VERSION = "_version"
 
 
@@ -21,74 +22,41 @@ def join_as_of(
     keys: Sequence[str],
     event_time: Column,
     version_columns: Sequence[str],
+    *,
+    forward: bool = False,
     block: timedelta = HOUR,
 ) -> DataFrame:
-    """Add to every event the columns of its key's newest version at or before the event's time.
+    """Add to every event the columns of its key's last version at or before the event's time.
 
-    The first of `version_columns` is the version's time; the others break ties, greatest first.
-    Null keys and null times match nothing, and events without a match get nulls.
+    Versions are ordered by `version_columns`, the first of which is their time. With `forward`,
+    an event takes the first version at or after its time instead. Null keys and null times match
+    nothing, and events without a match get nulls.
 
     Ordinary keys take one shuffle. For a busy key, each distinct moment is looked up once in a
     timeline cut into stretches of `block`, and the answers are joined back to the events.
     """
+    require_equal_types(events, versions, keys)
     since = version_columns[0]
     events = events.withColumn(_AT, event_time)
     versions = versions.dropna(subset=[*keys, since]).select(
         *keys, F.col(since).alias(_AT), F.struct(*version_columns).alias(_VERSION)
     )
     busy = busy_keys(events.select(*keys).union(versions.select(*keys)), keys)
+    nearest_so_far = running_min if forward else running_max
 
     def look_up(probes: DataFrame, known: DataFrame, split: bool) -> DataFrame:
         timeline = probes.withColumn(_IS_EVENT, F.lit(True)).unionByName(
             known.withColumn(_IS_EVENT, F.lit(False)), allowMissingColumns=True
         )
-        ordering = Ordering(keys, [_AT, _IS_EVENT], slot_number(_AT, block), F.lit(split))
-        newest = running_max(timeline, ordering, **{_VERSION: F.col(_VERSION)})
-        return newest.where(_IS_EVENT).drop(_IS_EVENT)
+        # In either direction, the versions of a moment are passed before its events.
+        timeline = timeline.withColumn(_PRECEDENCE, F.col(_IS_EVENT) != forward)
+        order = Ordering(keys, [_AT, _PRECEDENCE], slot_number(_AT, block), F.lit(split), forward)
+        found = nearest_so_far(timeline, order, **{_VERSION: F.col(_VERSION)}).where(_IS_EVENT)
+        version = F.when(F.col(_AT).isNotNull(), F.col(_VERSION))
+        return found.select(*probes.columns, version.alias(_VERSION))
 
     ordinary = look_up(events.where(~busy), versions.where(~busy), split=False)
     moments = events.where(busy).select(*keys, _AT).distinct()
     answers = look_up(moments, versions.where(busy).distinct(), split=True)
     crowded = salted_join(events.where(busy), answers, [*keys, _AT], "left")
     return ordinary.unionByName(crowded).select("*", f"{_VERSION}.*").drop(_AT, _VERSION)
-
-
-def first_reply_within(
-    requests: DataFrame,
-    replies: DataFrame,
-    keys: Sequence[str],
-    request_time: str,
-    reply_time: str,
-    limit: timedelta,
-) -> DataFrame:
-    """Add `reply_time`: that of the first reply with equal keys, at most `limit` after a request.
-
-    Time is cut into slots of that width. A reply can only answer requests of its own slot or the
-    one before, so it is entered in both and every slot is searched on its own.
-    """
-    reply_slot = slot_number(reply_time, limit)
-    offered = (
-        replies.select(*keys, reply_time)
-        .dropna()
-        .withColumns({_AT: F.col(reply_time), _IS_EVENT: F.lit(False)})
-        .withColumn("_slot", F.explode(F.array(reply_slot - 1, reply_slot)))
-    )
-    asking = requests.withColumns(
-        {
-            _AT: F.col(request_time),
-            _IS_EVENT: F.lit(True),
-            "_slot": slot_number(request_time, limit),
-        }
-    )
-    from_then_on = (
-        Window.partitionBy(*keys, "_slot")
-        .orderBy(F.desc(_AT), _IS_EVENT)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    in_time = F.col(reply_time) <= F.col(request_time) + F.lit(limit)
-    return (
-        asking.unionByName(offered, allowMissingColumns=True)
-        .withColumn(reply_time, F.min(reply_time).over(from_then_on))
-        .where(_IS_EVENT)
-        .select(*requests.columns, F.when(in_time, F.col(reply_time)).alias(reply_time))
-    )

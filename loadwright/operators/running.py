@@ -45,6 +45,11 @@ def running_max(rows: DataFrame, ordering: Ordering, **values: Column) -> DataFr
     return _accumulate(rows, ordering, values, F.max)
 
 
+def running_min(rows: DataFrame, ordering: Ordering, **values: Column) -> DataFrame:
+    """Add, under each given name, the least non-null value up to and including the row."""
+    return _accumulate(rows, ordering, values, F.min)
+
+
 def with_row_number(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
     """Number each key's rows 1, 2, 3."""
     return running_sum(rows, ordering, **{name: F.lit(1)})

@@ -1,54 +1,75 @@
-"""Finding the keys that would overload a task, and joining in spite of them."""
+"""Finding the keys that would overload a task, and joining in spite of them.
 
+Busy keys are found in a sample of the key columns. They steer only how the work is split, never
+what is computed, so an estimate is enough and every row is still processed.
+"""
+
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.session import shuffle_width
 
-MAX_BUSY_KEYS = 10_000
+SAMPLED_FRACTION = 0.01
+# No key beyond these can hold a thousandth of the rows.
+MAX_BUSY_KEYS = 1000
 # Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
-SALTS_PER_TASK = 16
+SALTS_PER_TASK = 32
 _SALT = "_salt"
 
 
 def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for keys with more than half an average task's share of the rows.
-
-    One pass fills a sketch of fixed size; only the hashes of the busy keys are fetched. The
-    answer steers how work is split and never what is computed, so an estimate is enough.
-    """
-    most = min(2 * shuffle_width(rows.sparkSession), MAX_BUSY_KEYS)
-    fingerprint = F.xxhash64(*keys)
-    sketch = F.call_function("approx_top_k", fingerprint, F.lit(most), F.lit(16 * most))
-    [(total, frequent)] = rows.agg(F.count("*"), sketch).collect()
-    busy = sorted(key for key, count in frequent if count * most > total)
-    return fingerprint.isin(busy) if busy else F.lit(False)
+    """A condition that holds for keys with more than half an average task's share of the rows."""
+    busy = sorted(_busy_shares(rows, keys))
+    return F.xxhash64(*keys).isin(busy) if busy else F.lit(False)
 
 
 def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    busy: Column | None = None,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join many facts to a table with few rows per key, spreading busy keys over all tasks.
 
     `how` is an inner, left, left semi or left anti join. A fact of a busy key is salted with its
     own values and the number of the task that read it. That separates even identical rows and,
-    unlike a random salt, stays the same when a task is retried. Only the lookup rows of busy keys
-    are repeated, once per salt.
+    unlike a random salt, stays the same when a task is retried. A key gets salts in proportion to
+    its share, so however many are busy, only a bounded number of lookup rows is repeated.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched lookup rows")
-    busy = busy_keys(facts, keys) if busy is None else busy
-    salts = SALTS_PER_TASK * shuffle_width(facts.sparkSession)
-    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
-    spread = facts.withColumn(_SALT, F.when(busy, salt).otherwise(0))
-    last_salt = F.when(busy, salts - 1).otherwise(0)
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    joined = spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
-    return joined.select(*facts.columns, *(c for c in joined.columns if c not in facts.columns))
+    require_equal_types(facts, lookup, keys)
+    if shares := _busy_shares(facts, keys):
+        salts = _salt_counts(keys, shares, SALTS_PER_TASK * shuffle_width(facts.sparkSession))
+        hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
+        spread = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
+        repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    return facts.join(lookup, list(keys), how)
+
+
+def require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Busy keys are told by their hash, which differs between equal values of different types."""
+    left_types, right_types = (side.select(*keys).dtypes for side in (left, right))
+    if left_types != right_types:
+        raise TypeError(f"the keys are {left_types} on one side and {right_types} on the other")
+
+
+def _busy_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The share of the rows that each busy key holds, by the key's hash."""
+    hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLED_FRACTION, seed=0)
+    most_frequent = hashes.rollup("key").count().orderBy(F.desc("count"), "key")
+    counts = dict(most_frequent.take(MAX_BUSY_KEYS + 1))
+    total = counts.pop(None, 0)
+    half_a_task = total / shuffle_width(rows.sparkSession) / 2
+    return {key: count / total for key, count in counts.items() if count > half_a_task}
+
+
+def _salt_counts(keys: Sequence[str], shares: dict[int, float], all_salts: int) -> Column:
+    """Each key's number of salts. Raised to powers of two, these need only a few conditions."""
+    tiers = defaultdict(list)
+    for key, share in shares.items():
+        tiers[2 ** ceil(log2(share * all_salts))].append(key)
+    counts = (F.when(F.xxhash64(*keys).isin(tier), salts) for salts, tier in tiers.items())
+    return F.coalesce(*counts, F.lit(1))

@@ -13,6 +13,8 @@ from loadwright.operators.messages import load_time_utc
 CLIENT_SKETCH_BITS = 14
 # With this many counters a key's count is off by less than 0.1% of the topic's rows.
 TRACKED_KEYS = 4096
+# The sketches of all tasks that read a topic are merged in this many groups first.
+SKETCH_MERGERS = 256
 # Quantiles are off by about 1 / 2000 in rank.
 QUANTILE_ACCURACY = 2000
 
@@ -47,13 +49,19 @@ def dominant_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """The keys that hold at least `share` of their topic's keyed rows, and some just below it."""
     cutoff = 0.75 * share
     most = ceil(1 / cutoff)
-    sketch = F.call_function(
-        "approx_top_k", F.hex("msg_key"), F.lit(most), F.lit(max(TRACKED_KEYS, 30 * most))
-    )
+    counters = F.lit(max(TRACKED_KEYS, 30 * most))
+    sketch = F.call_function("approx_top_k_accumulate", F.hex("msg_key"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     return (
         messages.where(F.col("msg_key").isNotNull())
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("topic", "merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("keyed_rows"))
         .groupBy("topic")
-        .agg(sketch.alias("keys"), F.count("*").alias("keyed_rows"))
+        .agg(
+            F.call_function("approx_top_k_estimate", merged, F.lit(most)).alias("keys"),
+            F.sum("keyed_rows").alias("keyed_rows"),
+        )
         .select("topic", F.inline("keys").alias("key_hex", "estimated_rows"), "keyed_rows")
         .where(F.col("estimated_rows") >= cutoff * F.col("keyed_rows"))
     )

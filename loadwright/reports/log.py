@@ -49,30 +49,25 @@ def load_calendar(log: DataFrame, usual_days: int = 7) -> DataFrame:
     per_day = per_load.groupBy(F.to_date("update_ts").alias("load_day")).agg(
         F.count("*").alias("loads"), F.sum("count").alias("log_rows")
     )
-    # From here on there is one row per calendar day, whatever the size of the log.
-    in_order = Window.orderBy("load_day")
-    last_idle_day = F.coalesce(F.lead("load_day").over(in_order) - 1, "load_day")
-    is_loaded = F.col("days_idle") == 0
-    days = (
-        per_day.withColumn("until", last_idle_day)
-        .select(
-            "loads",
-            "log_rows",
-            F.posexplode(F.sequence("load_day", "until")).alias("days_idle", "load_day"),
-        )
-        .withColumns({c: F.when(is_loaded, F.col(c)).otherwise(0) for c in ("loads", "log_rows")})
+    calendar = per_day.agg(F.sequence(F.min("load_day"), F.max("load_day")).alias("days")).select(
+        F.explode("days").alias("load_day")
+    )
+    days = calendar.join(per_day, "load_day", "left").fillna(0)
+    # Each day hands its volume to the days that follow it.
+    following = F.explode(F.sequence(F.col("load_day") + 1, F.col("load_day") + usual_days))
+    usual = (
+        days.select(following.alias("load_day"), "log_rows")
+        .groupBy("load_day")
+        .agg(F.median("log_rows").alias("usual_rows"))
     )
-    recent = F.sort_array(F.collect_list("log_rows").over(in_order.rowsBetween(-usual_days, -1)))
-    lower, upper = (F.get("recent", F.shiftright(F.size("recent") - step, 1)) for step in (1, 0))
-    usual = (lower + upper) / 2
     status = F.when(F.col("loads") == 0, "missing").when(F.col("loads") == 1, "single")
-    return days.withColumn("recent", recent).select(
+    return days.join(usual, "load_day", "left").select(
         "load_day",
         "loads",
         "log_rows",
         status.otherwise("several").alias("status"),
-        usual.alias("usual_rows"),
-        F.try_divide("log_rows", usual).alias("volume_ratio"),
+        "usual_rows",
+        F.try_divide("log_rows", "usual_rows").alias("volume_ratio"),
     )
 
 

@@ -30,7 +30,8 @@ def sample_by_client(
     chosen = snapshots.where(id_text.isNotNull() & is_drawn(id_text))
     ids = chosen.select(id_text.alias("client_id")).distinct()
     candidates = log.where(is_drawn(F.col("client_id")))
-    return Sample(chosen, salted_join(candidates, ids, ["client_id"], "left_semi"))
+    known = salted_join(candidates, ids, ["client_id"], "left_semi")
+    return Sample(chosen, known.select(*log.columns))
 
 
 def rows_per_client(sample: Sample) -> DataFrame:

@@ -4,7 +4,7 @@ A topic has few partitions and each holds a large share of all messages, so ever
 along a partition does so in blocks of offsets.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import DAY, HOUR, MINUTE
@@ -14,7 +14,8 @@ from loadwright.operators.rows import latest_per_key
 from loadwright.operators.running import Ordering, running_max, running_sum, with_previous
 from loadwright.schemas import POSITION, TOPIC_PARTITION
 
-OFFSET_BLOCK_BITS = 14
+# A block spans 2^14 offsets or batches.
+BLOCK_BITS = 14
 READER_PARTITION = ("consumer_group", *TOPIC_PARTITION)
 
 
@@ -61,21 +62,17 @@ def lateness_by_day(messages: DataFrame) -> DataFrame:
 
 def reader_backlogs(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """What each consumer group has still to read in each partition of the topics that it reads."""
-    partitions = messages.select(*TOPIC_PARTITION).distinct()
-    readers = commits.select("consumer_group", "topic").distinct()
-    positions = broadcast_if_small(
-        readers.join(partitions, "topic").join(
-            saved_positions(commits), list(READER_PARTITION), "left"
-        )
-    )
-    pending = (
+    readers = broadcast_if_small(commits.select("consumer_group", "topic").distinct())
+    positions = broadcast_if_small(saved_positions(commits))
+    is_pending = F.col("msg_offset") >= F.coalesce("next_offset", "msg_offset")
+    details = ("msg_offset", "msg_ts", "body_bytes")
+    return (
         messages.select(*POSITION, "msg_ts", _body_bytes())
-        .join(positions, list(TOPIC_PARTITION))
-        .where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
+        .join(readers, "topic")
+        .join(positions, list(READER_PARTITION), "left")
+        # Without their details, all that a group has read in a partition shrinks to one row.
+        .withColumns({name: F.when(is_pending, F.col(name)) for name in details})
         .distinct()
-    )
-    return (
-        pending.unionByName(positions, allowMissingColumns=True)
         .groupBy(*READER_PARTITION, "next_offset")
         .agg(
             F.count("msg_offset").alias("pending_messages"),
@@ -88,40 +85,41 @@ def reader_backlogs(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def batch_sizes(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """The messages and bytes between each saved position and the one before it.
 
-    Positions are sorted in among the messages, and each takes the running totals at its place. A
-    batch is the difference of two totals, so ranges that overlap after a rewind cost nothing.
+    Both ends of every batch are sorted in among the messages and take the running totals at their
+    places. A batch is the difference of the two, so ranges that overlap cost nothing extra.
     """
+    by_batch = Ordering(READER_PARTITION, ["batch_id"], F.shiftright("batch_id", BLOCK_BITS))
+    batches = with_previous(commits, by_batch, "before", ["next_offset"]).select(
+        "consumer_group",
+        "batch_id",
+        *TOPIC_PARTITION,
+        F.col("before.next_offset").alias("from_offset"),
+        "next_offset",
+    )
+    signed_ends = F.create_map(F.lit(-1), "from_offset", F.lit(1), "next_offset")
+    ends = batches.select("*", F.explode(signed_ends).alias("sign", "msg_offset"))
     unique = messages.select(*POSITION, _body_bytes()).distinct()
-    marks = commits.select("batch_id", *READER_PARTITION, F.col("next_offset").alias("msg_offset"))
-    # A position has no bytes, and null sorts first: it comes before the message at its offset.
+    # An end has no bytes, and null sorts first: it comes before the message at its offset.
     totals = running_sum(
-        unique.unionByName(marks, allowMissingColumns=True),
+        unique.unionByName(ends.dropna(subset="msg_offset"), allowMissingColumns=True),
         _along_partition("body_bytes"),
         messages=F.col("body_bytes").isNotNull().cast("int"),
         value_bytes=F.zeroifnull("body_bytes"),
-    ).where(F.col("batch_id").isNotNull())
-
-    by_batch = Window.partitionBy(*READER_PARTITION).orderBy("batch_id")
-    from_offset = F.lag("msg_offset").over(by_batch)
+    )
 
     def covered(total: str) -> Column:
-        since_last = F.col(total) - F.lag(total, default=0).over(by_batch)
-        return F.greatest(since_last, F.lit(0)).alias(total)
+        return F.greatest(F.sum(F.col("sign") * F.col(total)), F.lit(0)).alias(total)
 
-    return totals.select(
-        "consumer_group",
-        "batch_id",
-        *TOPIC_PARTITION,
-        from_offset.alias("from_offset"),
-        F.col("msg_offset").alias("next_offset"),
-        covered("messages"),
-        covered("value_bytes"),
-        (F.col("msg_offset") < from_offset).eqNullSafe(True).alias("is_rewind"),
+    return (
+        totals.where(F.col("sign").isNotNull())
+        .groupBy(*batches.columns)
+        .agg(covered("messages"), covered("value_bytes"))
+        .withColumn("is_rewind", (F.col("next_offset") < F.col("from_offset")).eqNullSafe(True))
     )
 
 
 def _along_partition(*tie_breakers: str) -> Ordering:
-    block = F.shiftright("msg_offset", OFFSET_BLOCK_BITS)
+    block = F.shiftright("msg_offset", BLOCK_BITS)
     return Ordering(TOPIC_PARTITION, ["msg_offset", *tie_breakers], block)
 
 

@@ -44,11 +44,14 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a block reads several times. Lost executors recompute their share."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    # The rows are read two or three times and then dropped; compressing them would not pay.
+    uncompressed = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    with scoped_settings(rows.sparkSession, uncompressed):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 def as_struct(schema: StructType | str) -> StructType:

@@ -23,6 +23,7 @@ class KafkaSource:
 
     Passwords are left out of `repr`, and reach Spark only in options that its own redaction
     hides from plans and event logs. Without a truststore the JVM's default one is used.
+    `max_messages_per_task` shares the backlog of a busy topic partition among several tasks.
     """
 
     brokers: Sequence[str]
@@ -32,6 +33,7 @@ class KafkaSource:
     truststore_password: str | None = field(default=None, repr=False)
     verify_hostnames: bool = True
     max_messages_per_batch: int | None = None
+    max_messages_per_task: int = 2_000_000
 
     def __post_init__(self) -> None:
         require(brokers=self.brokers, username=self.username, password=self.password)
@@ -46,6 +48,7 @@ class KafkaSource:
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": self.max_messages_per_batch,
+            "maxRecordsPerPartition": self.max_messages_per_task,
             "kafka.security.protocol": "SASL_SSL",
             "kafka.sasl.mechanism": "PLAIN",
             "kafka.sasl.jaas.config": self._login_entry(),

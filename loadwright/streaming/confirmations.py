@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.as_of import first_reply_within
+from loadwright.operators.as_of import join_as_of
 from loadwright.operators.messages import with_payload_fields
 from loadwright.session import cached
 from loadwright.streaming.job import Batch, StreamJob
@@ -54,12 +54,9 @@ def match_confirmations(
             earliest_order = F.when(is_order, sent).otherwise(sent - F.lit(limit))
             order_days = _days_between(rows, earliest_order, sent)
             placed = rows.where(is_order).withColumn("order_ts", sent).select(*ORDER)
-            matched = first_reply_within(
-                placed.union(orders.read(order_days).select(*ORDER)).distinct(),
+            matched = _match(
+                placed.union(orders.read(order_days).select(*ORDER)),
                 confirmations.read(_with_following(order_days, limit)),
-                TERM,
-                "order_ts",
-                "confirmed_ts",
                 limit,
             )
             orders.replace(order_days, matched, batch.change_id)
@@ -69,6 +66,14 @@ def match_confirmations(
     return StreamJob(stream, checkpoint, write_batch)
 
 
+def _match(orders: DataFrame, confirmations: DataFrame, limit: timedelta) -> DataFrame:
+    """Redeliveries of an order get the same answer, so they fall together at the end."""
+    ordered, confirmed = F.col("order_ts"), F.col("confirmed_ts")
+    matched = join_as_of(orders, confirmations, TERM, ordered, ["confirmed_ts"], forward=True)
+    in_time = F.when(confirmed <= ordered + F.lit(limit), confirmed)
+    return matched.withColumn("confirmed_ts", in_time).distinct()
+
+
 def _days_between(rows: DataFrame, start: Column, end: Column) -> set[Partition]:
     day = F.explode(F.sequence(F.to_date(start), F.to_date(end)))
     return partitions_of(rows.select(day.alias("msg_day")), PARTITIONS)

@@ -24,9 +24,12 @@ from loadwright.tables.partitions import (
 )
 from loadwright.tables.staging import ROWS, Change, Staging
 
+LEGACY_PROPERTY = "loadwright.legacy_parquet"
 LEGACY_LAYOUT = {"spark.sql.parquet.writeLegacyFormat": "true"}
 # Opening a file takes long whatever its size, so many small partitions should not share one task.
 PARALLEL_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Spark sorts a task's rows by partition before writing; this skips that if they all share one.
+SORT_ONLY_IF_MIXED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 # One task per staged file, so that copying it into the table neither splits nor merges files.
 WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
@@ -52,11 +55,15 @@ class Table:
         require(name=self.name, path=self.path)
 
     @classmethod
-    def existing(cls, spark: SparkSession, name: str, *, legacy_parquet: bool = False) -> Self:
-        """Open a table by name, taking its path and partition columns from the catalog."""
-        entry = _describe(spark, name)
+    def existing(cls, spark: SparkSession, name: str) -> Self:
+        """Open a table by name, taking everything else from the catalog."""
+        entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+        storage = f"{entry.get('provider')} {entry.get('serde_library')}"
+        if "parquet" not in storage.lower() or "num_buckets" in entry:
+            raise ValueError(f"{name} is not a plain Parquet table")
         partition_by = tuple(entry.get("partition_columns", ()))
-        return cls(spark, name, entry["location"], partition_by, legacy_parquet)
+        is_legacy = entry.get("table_properties", {}).get(LEGACY_PROPERTY) == "true"
+        return cls(spark, name, entry["location"], partition_by, is_legacy)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -171,7 +178,8 @@ class Table:
         folder.make_folder()
         self.spark.sql(
             f"CREATE TABLE {self.name} ({StructType(fields).toDDL()}) USING parquet "
-            f"{f'PARTITIONED BY ({keys})' if keys else ''} LOCATION {sql_text(folder.uri)}"
+            f"{f'PARTITIONED BY ({keys})' if keys else ''} LOCATION {sql_text(folder.uri)} "
+            f"TBLPROPERTIES ('{LEGACY_PROPERTY}' = {self.legacy_parquet})"
         )
         # The files of an external table can outlive its catalog entry.
         if self.partition_by and folder.names():
@@ -192,7 +200,8 @@ class Table:
         rows, settings = rows.to(self.read().schema), self._layout
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-            settings = settings | (PARALLEL_SMALL_FILES if self.partition_by else {})
+        if self.partition_by:
+            settings = settings | (PARALLEL_SMALL_FILES if rebalance else SORT_ONLY_IF_MIXED)
         with scoped_settings(rows.sparkSession, settings):
             yield rows.write
 
@@ -242,7 +251,3 @@ class Table:
         self.spark.sql(
             f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(self._clauses(partitions))}"
         )
-
-
-def _describe(spark: SparkSession, name: str) -> dict:
-    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])

@@ -99,3 +99,8 @@ def test_whether_a_client_is_sampled_does_not_depend_on_the_others(spark, export
     in_may = F.col("snapshot_month") == "2022-05-01"
     from_all = sample_by_client(snapshots, log).snapshots.where(in_may)
     assert bag(sample_by_client(snapshots.where(in_may), log).snapshots) == bag(from_all)
+
+
+def test_a_sample_keeps_both_schemas(spark, odd_folder):
+    tables = [read_table(spark, odd_folder, name) for name in ("client_snapshots", "service_log")]
+    assert [part.schema for part in sample_by_client(*tables)] == [t.schema for t in tables]

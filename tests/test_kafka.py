@@ -53,6 +53,7 @@ def test_options_ask_for_an_encrypted_login_from_the_earliest_offset():
         "kafka.bootstrap.servers": "a.invalid:1,b.invalid:1",
         "subscribe": "orders,billing",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "2000000",
         "kafka.security.protocol": "SASL_SSL",
         "kafka.sasl.mechanism": "PLAIN",
         "kafka.ssl.truststore.location": "ca.jks",

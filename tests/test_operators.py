@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loadwright.operators.as_of import first_reply_within, join_as_of
+from loadwright.operators.as_of import join_as_of
 from loadwright.operators.bounded import broadcast_if_small, collect_bounded
 from loadwright.operators.components import connected_components
 from loadwright.operators.intervals import merge_time_ranges
@@ -23,6 +23,11 @@ KEYS = ["busy"] * 20 + [None] * 5 + [f"key {number}" for number in range(35)]
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+@pytest.fixture(autouse=True)
+def busy_keys_are_found_in_few_rows(monkeypatch):
+    monkeypatch.setattr("loadwright.operators.skew.SAMPLED_FRACTION", 1.0)
+
+
 @pytest.fixture
 def rng():
     return random.Random(7)
@@ -70,9 +75,12 @@ def test_a_salted_join_spreads_a_key_with_half_of_all_rows(spark, variety, input
 def test_joins_that_salting_would_corrupt_are_refused(spark):
     with pytest.raises(ValueError, match="full join"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
+    with pytest.raises(TypeError, match="on the other"):
+        salted_join(spark.range(1), local_frame(spark, [(0,)], "id int"), ["id"])
 
 
-def test_an_as_of_join_equals_a_search_per_event(spark, rng):
+@pytest.mark.parametrize("forward", [False, True])
+def test_an_as_of_join_equals_a_search_per_event(spark, rng, forward):
     def some_time():
         return rng.choice([None, *[minutes(20 * rng.randrange(30))] * 9])
 
@@ -80,8 +88,10 @@ def test_an_as_of_join_equals_a_search_per_event(spark, rng):
     versions = [(rng.choice(KEYS), some_time(), rng.randrange(3)) for _ in range(100)]
 
     def search(key, at):
-        known = [v[1:] for v in versions if key and at and v[0] == key and v[1] and v[1] <= at]
-        return max(known, default=(None, None))
+        known = [(t, value) for k, t, value in versions if key and at and t and k == key]
+        if forward:
+            return min((version for version in known if version[0] >= at), default=(None, None))
+        return max((version for version in known if version[0] <= at), default=(None, None))
 
     joined = join_as_of(
         local_frame(spark, events, "key string, at timestamp_ntz"),
@@ -89,30 +99,11 @@ def test_an_as_of_join_equals_a_search_per_event(spark, rng):
         ["key"],
         F.col("at"),
         ["since", "value"],
+        forward=forward,
     )
     assert bag(joined) == Counter((*event, *search(*event)) for event in events)
 
 
-def test_the_first_reply_equals_a_search_per_request(spark, rng):
-    requests = [(rng.choice(KEYS), minutes(15 * rng.randrange(200))) for _ in range(300)]
-    replies = [(rng.choice(KEYS), minutes(15 * rng.randrange(200))) for _ in range(150)]
-    limit = timedelta(hours=1)
-
-    def search(key, at):
-        in_time = [t for k, t in replies if key and k == key and at <= t <= at + limit]
-        return min(in_time, default=None)
-
-    matched = first_reply_within(
-        local_frame(spark, requests, "key string, asked timestamp_ntz"),
-        local_frame(spark, replies, "key string, answered timestamp_ntz"),
-        ["key"],
-        "asked",
-        "answered",
-        limit,
-    )
-    assert bag(matched) == Counter((*request, search(*request)) for request in requests)
-
-
 def test_ranges_merge_across_exactly_the_gap_and_through_long_ranges(spark):
     ranges = [(0, 200), (10, 20), (230, 230), (260.01, 261), (261, 262)]
     rows = local_frame(

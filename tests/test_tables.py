@@ -112,6 +112,24 @@ def test_an_existing_table_must_have_the_expected_path_and_partitions(spark, tab
             replace(table, **difference).prepare(SCHEMA)
 
 
+@pytest.mark.parametrize("storage", ["orc", "parquet CLUSTERED BY (id) INTO 2 BUCKETS"])
+def test_a_table_that_plain_parquet_files_would_corrupt_is_refused(spark, workspace, storage):
+    table = workspace.table("foreign")
+    spark.sql(f"CREATE TABLE {table.name} (id int) USING {storage} LOCATION '{table.path}'")
+    with pytest.raises(ValueError, match="not a plain Parquet table"):
+        table.prepare("id int")
+
+
+def test_a_path_may_contain_spaces_and_percent_signs(spark, workspace):
+    table = replace(workspace.table("spaced", ["month", "day"]), path=workspace.path("a b%20c"))
+    rows = local_frame(spark, FIRST_ROWS, SCHEMA)
+    table.append(rows)
+    table.append(rows)
+    reopened = Table.existing(spark, table.name)
+    reopened.replace([("m1", "d1")], rows)
+    assert bag(table.read(), "value") == {1: 1, 2: 3, 3: 3, 4: 3}
+
+
 def test_files_that_outlived_their_catalog_entry_are_found_again(spark, table):
     spark.sql(f"DROP TABLE {table.name}")
     table.prepare(SCHEMA)
@@ -124,7 +142,7 @@ def test_the_legacy_layout_applies_to_its_table_only(spark, workspace):
     def layout(name, legacy):
         table = workspace.table(name, legacy_parquet=legacy)
         table.append(rows)
-        table.replace([()], table.read())
+        Table.existing(spark, table.name).replace([()], table.read())
         [file] = data_files(table)
         price, tags = pq.read_metadata(local_path(table.path) / file).schema
         return price.physical_type, tags.path
