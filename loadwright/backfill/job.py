@@ -94,8 +94,8 @@ class Backfill:
         found = _row_counts(target, periods)
         missing = [period for period in periods if not found[period]]
         for chunk in batched(missing, self.periods_per_commit):
-            # The shuffle that picks the newest versions already spreads the rows evenly.
-            target.append_once(build_rows(source, chunk), rebalance=False)
+            # Unless several periods are regrouped, every task writes a small file for each.
+            target.append_once(build_rows(source, chunk), rebalance=len(chunk) > 1)
         written = _row_counts(target, missing)
 
         outcomes = [_outcome(period, found[period], written.get(period, 0)) for period in periods]

@@ -87,7 +87,7 @@ def ingest_log_crash_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_log_always_on(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log that one long-running stream writes as deliveries arrive, dated by message time."""
     workspace = Workspace(spark)
-    with Replay.by_offset(workspace, subscribed_messages(spark, sf_dir)) as replay:
+    with Replay.as_arrived(workspace, subscribed_messages(spark, sf_dir)) as replay:
         ingestion = new_ingestion(workspace, FileSource(replay.landing.uri))
         job = log_every_message(replace(ingestion, clock=F.col("msg_ts")), rebalance=True)
         with job.running(POLL_INTERVAL) as stream:
@@ -145,7 +145,7 @@ def ingest_catch_up_journal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The journal's totals after one run has worked off the backlog in batches of bounded size."""
     workspace = Workspace(spark)
     journal = workspace.table("load_journal")
-    with Replay.by_offset(workspace, subscribed_messages(spark, sf_dir)) as replay:
+    with Replay.by_time(workspace, subscribed_messages(spark, sf_dir), "msg_ts") as replay:
         replay.deliver_all()
         backlog = len(replay.landing.names(depth=2))
         limit = min(backlog // MIN_CATCH_UP_BATCHES or 1, MAX_FILES_PER_BATCH)

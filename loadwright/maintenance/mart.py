@@ -59,7 +59,7 @@ def refresh_stale_months(mart: Table, snapshots: DataFrame) -> dict[str, str]:
     unequal = row_surplus(monthly_mart_rows(snapshots, months), _in_months(mart.read(), months))
     if stale := partitions_of(unequal, MART_PARTITIONS):
         fresh = monthly_mart_rows(snapshots, [m for m in months if (m.target_key,) in stale])
-        mart.replace(stale, fresh, rebalance=False)
+        mart.replace(stale, fresh)
 
     report = {key[0]: "replaced" if key in stale else "kept" for key in sorted(loaded, key=str)}
     for month, outcome in report.items():
@@ -73,7 +73,7 @@ def repair_duplicate_keys(mart: Table) -> list[str]:
     doubled = mart.read().groupBy(*MART_KEY).count().where(F.col("count") > 1)
     if months := partitions_of(doubled, MART_PARTITIONS):
         order = [*VERSION_ORDER, "delete_date", "row_number"]
-        mart.replace(months, latest_per_key(mart.read(months), MART_KEY, order), rebalance=False)
+        mart.replace(months, latest_per_key(mart.read(months), MART_KEY, order))
     repaired = sorted((month for (month,) in months), key=str)
     logger.info("%s: repaired %s", mart.name, repaired)
     return repaired

@@ -11,17 +11,18 @@ from logging import getLogger
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.bounded import broadcast_if_small, collect_bounded
-from loadwright.operators.rows import row_surplus
+from loadwright.operators.bounded import broadcast_if_small
 from loadwright.operators.running import Ordering, with_previous
 from loadwright.schemas import PAYLOAD_FIELDS
-from loadwright.tables.partitions import partitions_of
+from loadwright.tables.partitions import Partition, partitions_of
 from loadwright.tables.table import Table
 from loadwright.workspace import Workspace
 
 logger = getLogger(__name__)
 
 RETRY_WINDOW = timedelta(hours=2)
+# The newest removals also go to the application log. The returned report has all of them.
+LOGGED_LOADS = 1000
 
 
 def remove_replayed_loads(log: Table, retry_window: timedelta = RETRY_WINDOW) -> DataFrame:
@@ -32,34 +33,42 @@ def remove_replayed_loads(log: Table, retry_window: timedelta = RETRY_WINDOW) ->
     log.recover()
     workspace = Workspace(log.spark)
     loads = workspace.materialize(log.read().groupBy("update_ts", *log.partition_by).count())
-    replayed = workspace.materialize(
-        loads.join(_superseded(log, loads, retry_window), "update_ts", "left_semi")
-    )
-    if days := partitions_of(replayed, log.partition_by):
-        stamps = broadcast_if_small(replayed.select("update_ts"))
-        log.replace(days, log.read(days).join(stamps, "update_ts", "left_anti"))
+    suspects = broadcast_if_small(workspace.materialize(_closely_followed(loads, retry_window)))
+
+    def days_of(stamps: DataFrame) -> set[Partition]:
+        return partitions_of(loads.join(stamps, "update_ts", "left_semi"), log.partition_by)
 
-    report = replayed.groupBy("update_ts").agg(F.sum("count").alias("log_rows"))
-    for load in sorted(collect_bounded(report)):
-        logger.info("%s: removed the load of %s, %d rows", log.name, *load)
-    return report
+    # Payloads are read only for the days on which two loads lie close together.
+    compared = log.read(days_of(suspects)).join(suspects, "update_ts")
+    replayed = workspace.materialize(_fully_repeated(compared))
+    if days := days_of(replayed):
+        kept = log.read(days).join(broadcast_if_small(replayed), "update_ts", "left_anti")
+        log.replace(days, kept)
+        for load in replayed.orderBy(F.desc("update_ts")).take(LOGGED_LOADS):
+            logger.info("%s: removed the load of %s, %d rows", log.name, *load)
+    return replayed
 
 
-def _superseded(log: Table, loads: DataFrame, retry_window: timedelta) -> DataFrame:
-    """Payloads are read only for the days on which two loads lie close together."""
+def _closely_followed(loads: DataFrame, retry_window: timedelta) -> DataFrame:
+    """Two rows per `suspect`: its own `update_ts` with `sign` 1, and its successor's with -1."""
     latest_first = Ordering([], ["update_ts"], F.to_date("update_ts"), descending=True)
-    suspects = (
-        with_previous(loads.select("update_ts").distinct(), latest_first, "next_load")
-        .select(F.col("update_ts").alias("suspect"), F.col("next_load.update_ts").alias("retry"))
-        .where(F.col("retry") <= F.col("suspect") + F.lit(retry_window))
+    own, successor = F.col("update_ts"), F.col("next_load.update_ts")
+    both = F.explode(F.create_map(F.lit(1), own, F.lit(-1), successor))
+    return (
+        with_previous(loads.select(own).distinct(), latest_first, "next_load")
+        .where(successor <= own + F.lit(retry_window))
+        .select(own.alias("suspect"), both.alias("sign", "load"))
+        .withColumnRenamed("load", "update_ts")
     )
-    suspects = broadcast_if_small(suspects)
 
-    def payloads(role: str) -> DataFrame:
-        in_role = F.col("update_ts") == F.col(role)
-        days = partitions_of(loads.join(suspects, in_role, "left_semi"), log.partition_by)
-        return log.read(days).join(suspects, in_role).select("suspect", *PAYLOAD_FIELDS)
 
-    not_repeated = row_surplus(payloads("suspect"), payloads("retry")).where(F.col("surplus") > 0)
-    superseded = suspects.join(not_repeated.select("suspect").distinct(), "suspect", "left_anti")
-    return superseded.select(F.col("suspect").alias("update_ts"))
+def _fully_repeated(compared: DataFrame) -> DataFrame:
+    """The suspects that hold no payload more often than their successor does."""
+    return (
+        compared.groupBy("suspect", *PAYLOAD_FIELDS)
+        .agg(F.sum("sign").alias("surplus"), F.count_if(F.col("sign") > 0).alias("copies"))
+        .groupBy(F.col("suspect").alias("update_ts"))
+        .agg(F.max("surplus").alias("surplus"), F.sum("copies").alias("log_rows"))
+        .where(F.col("surplus") <= 0)
+        .drop("surplus")
+    )

@@ -3,8 +3,8 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.dates import is_month_key, month_number, parse_day
@@ -32,9 +32,7 @@ def cancel_risk(snapshots: DataFrame, month: date) -> DataFrame:
     [(seen, cancellations)] = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).collect()
     if cancellations in (0, seen):
         return current.select("client_id", F.lit((cancellations + 1) / (seen + 2)).alias("risk"))
-    model = LogisticRegression(regParam=REGULARIZATION, tol=1e-5).fit(training)
-    risk = vector_to_array("probability")[1]
-    return model.transform(current).select("client_id", risk.alias("risk"))
+    return current.select("client_id", _learned_risk(training).alias("risk"))
 
 
 def with_outcomes(risks: DataFrame, snapshots: DataFrame, next_month: date) -> DataFrame:
@@ -45,6 +43,19 @@ def with_outcomes(risks: DataFrame, snapshots: DataFrame, next_month: date) -> D
     return risks.join(cancellations.distinct(), "client_id", "left").fillna(False, "cancelled")
 
 
+def _learned_risk(training: DataFrame) -> Column:
+    """The fitted model as an expression over `features`.
+
+    The last digits of the weights depend on the order in which tasks finish. Dropping them makes
+    the same history give the same scores.
+    """
+    vectors = training.withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(regParam=REGULARIZATION, tol=1e-5).fit(vectors)
+    intercept, *weights = (float(f"{w:.4f}") for w in (model.intercept, *model.coefficients))
+    log_odds = intercept + sum(F.col("features")[n] * weight for n, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def _examples(snapshots: DataFrame) -> DataFrame:
     """One row per client and month at risk, whose features look only backwards.
 
@@ -78,5 +89,5 @@ def _examples(snapshots: DataFrame) -> DataFrame:
     return (
         months.withColumns({"features": features, "label": label})
         .where(F.col("is_active") & (F.col("cancelled") == 0))
-        .select("client_id", "month", array_to_vector("features").alias("features"), "label")
+        .select("client_id", "month", "features", "label")
     )

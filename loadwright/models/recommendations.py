@@ -33,23 +33,32 @@ def recommend_offers(log: DataFrame, before: datetime, places: int = 3) -> DataF
     popularity = workspace.materialize(holdings.groupBy("soc").agg(F.count("*").alias("holders")))
     links = workspace.materialize(_links(holdings, popularity))
 
-    linked = salted_join(holdings, links, ["soc"]).select(
-        "client_id", F.col("partner").alias("soc"), "strength", "holders"
-    )
-    held = holdings.select("client_id", "soc", F.lit(True).alias("is_held"))
+    # A link from each offer to itself marks the offers that a client already holds.
+    own = popularity.select("soc", F.col("soc").alias("partner"), F.lit(True).alias("is_held"))
+    links = links.unionByName(own, allowMissingColumns=True)
+    # While the links are small enough to be broadcast, a client's candidates stay in one task.
     scores = (
-        linked.unionByName(_most_popular(holdings, popularity, places), allowMissingColumns=True)
-        .unionByName(held, allowMissingColumns=True)
-        .groupBy("client_id", "soc")
+        salted_join(holdings.repartition("client_id"), links, ["soc"])
+        .groupBy("client_id", F.col("partner").alias("soc"))
         .agg(
             F.sum("strength").alias("score"),
             F.max("holders").alias("holders"),
             F.max("is_held").alias("is_held"),
         )
-        .where(F.col("is_held").isNull())
     )
+    by_links = workspace.materialize(_best(scores.where(F.col("is_held").isNull()), places))
+
+    served = by_links.where(F.col("place") == places)
+    unserved = holdings.join(served, "client_id", "left_anti")
+    taken = unserved.select("client_id", "soc").union(by_links.select("client_id", "soc"))
+    fillers = _most_popular(unserved, popularity, places).join(taken, taken.columns, "left_anti")
+    ranked = _best(by_links.unionByName(fillers, allowMissingColumns=True), places)
+    return ranked.select("client_id", "place", "soc")
+
+
+def _best(candidates: DataFrame, places: int) -> DataFrame:
     best_first = Window.partitionBy("client_id").orderBy(F.desc("score"), F.desc("holders"), "soc")
-    ranked = scores.select("client_id", F.row_number().over(best_first).alias("place"), "soc")
+    ranked = candidates.withColumn("place", F.row_number().over(best_first))
     return ranked.where(F.col("place") <= places)
 
 

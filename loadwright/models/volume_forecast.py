@@ -56,8 +56,10 @@ def _weekday_levels(past: DataFrame, first_day: date) -> DataFrame:
     the weeks since the topic's first message.
     """
     days_back = F.datediff(F.lit(first_day), F.to_date("hour_start")) - 1
+    # Decimals add up to the same level in any order, which keeps the forecast repeatable.
+    weight = F.pow(WEEKLY_DECAY, F.floor(days_back / 7)).cast("decimal(10,9)")
     weighted = past.groupBy("topic", F.weekday("hour_start").alias("weekday")).agg(
-        F.sum(F.col("messages") * F.pow(WEEKLY_DECAY, F.floor(days_back / 7))).alias("volume"),
+        F.sum(F.col("messages") * weight).alias("volume"),
         F.max(days_back).alias("days_back"),
     )
     topic_age = F.max("days_back").over(Window.partitionBy("topic"))

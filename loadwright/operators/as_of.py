@@ -50,13 +50,17 @@ def join_as_of(
         )
         # In either direction, the versions of a moment are passed before its events.
         timeline = timeline.withColumn(_PRECEDENCE, F.col(_IS_EVENT) != forward)
-        order = Ordering(keys, [_AT, _PRECEDENCE], slot_number(_AT, block), F.lit(split), forward)
+        order = Ordering(keys, [_AT, _PRECEDENCE], slot_number(_AT, block), split, forward)
         found = nearest_so_far(timeline, order, **{_VERSION: F.col(_VERSION)}).where(_IS_EVENT)
         version = F.when(F.col(_AT).isNotNull(), F.col(_VERSION))
         return found.select(*probes.columns, version.alias(_VERSION))
 
-    ordinary = look_up(events.where(~busy), versions.where(~busy), split=False)
-    moments = events.where(busy).select(*keys, _AT).distinct()
-    answers = look_up(moments, versions.where(busy).distinct(), split=True)
-    crowded = salted_join(events.where(busy), answers, [*keys, _AT], "left")
-    return ordinary.unionByName(crowded).select("*", f"{_VERSION}.*").drop(_AT, _VERSION)
+    if busy is False:
+        joined = look_up(events, versions, split=False)
+    else:
+        ordinary = look_up(events.where(~busy), versions.where(~busy), split=False)
+        moments = events.where(busy).select(*keys, _AT).distinct()
+        answers = look_up(moments, versions.where(busy).distinct(), split=True)
+        crowded = salted_join(events.where(busy), answers, [*keys, _AT], "left")
+        joined = ordinary.unionByName(crowded)
+    return joined.select("*", f"{_VERSION}.*").drop(_AT, _VERSION)

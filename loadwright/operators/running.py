@@ -22,18 +22,21 @@ class Ordering:
     """Rows grouped by `keys` and sorted by `order`, with null as the least value.
 
     `block` must never fall while `order` rises, like the hour of a timestamp. `split` picks the
-    keys to cut into blocks (see `busy_keys`); without it every key is cut.
+    keys to cut into blocks: all, none, or those that meet a condition such as `busy_keys` gives.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     block: Column
-    split: Column | None = None
+    split: Column | bool = True
     descending: bool = False
 
     def reversed(self) -> Self:
         return replace(self, descending=not self.descending)
 
+    def sorted_by(self, *columns: str) -> list[Column]:
+        return [F.desc(column) if self.descending else F.asc(column) for column in columns]
+
 
 def running_sum(rows: DataFrame, ordering: Ordering, **values: Column) -> DataFrame:
     """Add, under each given name, the sum of its value up to and including the row."""
@@ -74,15 +77,32 @@ def _accumulate(
     aggregate: Callable[[str], Column],
     only_previous: bool = False,
 ) -> DataFrame:
-    direction = F.desc if ordering.descending else F.asc
-    is_split = F.lit(True) if ordering.split is None else ordering.split
-    rows = rows.withColumns(
-        {**values, _BLOCK: F.when(is_split, ordering.block), _IS_SEED: F.lit(False)}
-    )
+    groups, order = [*ordering.keys], ordering.sorted_by(*ordering.order)
+    is_plain = ordering.split is False
+    rows = rows.withColumns(dict(values))
+    if not is_plain:
+        rows = _in_seeded_blocks(rows, ordering, list(values), aggregate)
+        groups, order = [*groups, _BLOCK], [F.desc(_IS_SEED), *order]
+
+    window = Window.partitionBy(*groups).orderBy(*order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    results = {
+        name: F.lag(name).over(window) if only_previous else aggregate(name).over(so_far)
+        for name in values
+    }
+    rows = rows.withColumns(results)
+    return rows if is_plain else rows.where(~F.col(_IS_SEED)).drop(_BLOCK, _IS_SEED)
+
 
+def _in_seeded_blocks(
+    rows: DataFrame, ordering: Ordering, values: Sequence[str], aggregate: Callable[[str], Column]
+) -> DataFrame:
+    """The rows with their block, and per block a seed row that sums up all earlier blocks."""
+    is_split = F.lit(ordering.split)
+    rows = rows.withColumns({_BLOCK: F.when(is_split, ordering.block), _IS_SEED: F.lit(False)})
     earlier_blocks = (
         Window.partitionBy(*ordering.keys)
-        .orderBy(direction(_BLOCK))
+        .orderBy(*ordering.sorted_by(_BLOCK))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     seeds = (
@@ -92,18 +112,4 @@ def _accumulate(
         .withColumns({name: aggregate(name).over(earlier_blocks) for name in values})
         .withColumn(_IS_SEED, F.lit(True))
     )
-
-    in_block = Window.partitionBy(*ordering.keys, _BLOCK).orderBy(
-        F.desc(_IS_SEED), *map(direction, ordering.order)
-    )
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    results = {
-        name: F.lag(name).over(in_block) if only_previous else aggregate(name).over(so_far)
-        for name in values
-    }
-    return (
-        rows.unionByName(seeds, allowMissingColumns=True)
-        .withColumns(results)
-        .where(~F.col(_IS_SEED))
-        .drop(_BLOCK, _IS_SEED)
-    )
+    return rows.unionByName(seeds, allowMissingColumns=True)

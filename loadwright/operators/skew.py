@@ -16,15 +16,17 @@ from loadwright.session import shuffle_width
 SAMPLED_FRACTION = 0.01
 # No key beyond these can hold a thousandth of the rows.
 MAX_BUSY_KEYS = 1000
+# A task gets through a key with fewer rows sooner than the key could be split.
+MIN_BUSY_ROWS = 25_000
 # Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
 SALTS_PER_TASK = 32
 _SALT = "_salt"
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for keys with more than half an average task's share of the rows."""
+def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | bool:
+    """A condition for the keys with over half an average task's rows, or False if none has."""
     busy = sorted(_busy_shares(rows, keys))
-    return F.xxhash64(*keys).isin(busy) if busy else F.lit(False)
+    return F.xxhash64(*keys).isin(busy) if busy else False
 
 
 def salted_join(
@@ -63,7 +65,8 @@ def _busy_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     counts = dict(most_frequent.take(MAX_BUSY_KEYS + 1))
     total = counts.pop(None, 0)
     half_a_task = total / shuffle_width(rows.sparkSession) / 2
-    return {key: count / total for key, count in counts.items() if count > half_a_task}
+    least = max(half_a_task, MIN_BUSY_ROWS * SAMPLED_FRACTION)
+    return {key: count / total for key, count in counts.items() if count > least}
 
 
 def _salt_counts(keys: Sequence[str], shares: dict[int, float], all_salts: int) -> Column:

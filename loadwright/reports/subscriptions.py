@@ -67,7 +67,8 @@ def renewals_by_month(log: DataFrame, grace_days: int = 7) -> DataFrame:
     """Per offer and month, the expired terms that a later term took up within `grace_days`.
 
     Terms whose grace period reaches past the last load are left out. Starts and deadlines
-    are sorted into one timeline, where each deadline sees the latest start before it.
+    are sorted into one timeline, where each deadline sees the latest start before it. Its
+    terms are distinct pairs of days, so the calendar bounds it however busy the client is.
     """
     last_load_day = log.agg(F.max(F.to_date("update_ts"))).scalar()
     fixed_terms = terms(log.dropna(subset="expiration_date"), *CLIENT_OFFER).distinct()

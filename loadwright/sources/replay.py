@@ -1,22 +1,26 @@
 """Feeding recorded rows to a streaming job piece by piece, as they once arrived."""
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.times import moment
-from loadwright.operators.bounded import broadcast_if_small
+from loadwright.functions.times import DAY, moment
+from loadwright.operators.bounded import collect_bounded
 from loadwright.schemas import TOPIC_PARTITION
-from loadwright.session import cached
+from loadwright.session import local_frame
 from loadwright.sources.messages import stream_files
 from loadwright.workspace import Workspace
 
+Cuts = Sequence[datetime | str]
+
 DEFAULT_DELIVERIES = 3
-# Small row groups let the tasks of one batch share a delivered file.
-ROW_GROUP_BYTES = 4 * 1024 * 1024
+# Small row groups let the tasks of a batch share a file, and are too short for dictionaries to pay.
+FILE_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.enable.dictionary": False}
 
 
 class Replay:
@@ -41,35 +45,37 @@ class Replay:
         self.landing.make_folder()
         (
             rows.select(*columns, delivery.alias("delivery"))
-            .write.option("parquet.block.size", ROW_GROUP_BYTES)
+            .write.options(**FILE_OPTIONS)
             .partitionBy("delivery")
             .parquet((self._folder / "waiting").uri)
         )
 
     @classmethod
-    def by_time(
-        cls, workspace: Workspace, rows: DataFrame, time: str, cuts: Sequence[datetime | str]
-    ) -> Self:
-        """One delivery for the rows before each cut, and a last one for all the rest."""
-        delivery = F.lit(len(cuts))
-        for number, cut in reversed(list(enumerate(cuts))):
-            delivery = F.when(F.col(time) < moment(cut), number).otherwise(delivery)
-        return cls(workspace, rows, delivery, len(cuts) + 1)
+    def by_time(cls, workspace: Workspace, rows: DataFrame, time: str, cuts: Cuts = ()) -> Self:
+        """One delivery for the rows before each cut, and a last one for all the rest.
+
+        Without cuts, the rows are split into three deliveries of about equal size.
+        """
+        cuts = cuts or _even_cuts(rows, time)
+        before_cuts = [F.col(time) < moment(cut) for cut in cuts]
+        return cls(workspace, rows, _first_that_holds(before_cuts), len(cuts) + 1)
 
     @classmethod
-    def by_offset(
-        cls, workspace: Workspace, messages: DataFrame, deliveries: int = DEFAULT_DELIVERIES
-    ) -> Self:
-        """Equal stretches of each partition's offsets, so late messages arrive late again."""
-        offset = F.col("msg_offset").cast("double")
-        extents = messages.groupBy(*TOPIC_PARTITION).agg(
-            F.min(offset).alias("_first"), F.max(offset).alias("_last")
-        )
-        progress = (offset - F.col("_first")) / (F.col("_last") - F.col("_first") + 1)
-        delivery = F.least(F.floor(progress * deliveries), F.lit(deliveries - 1))
-        with cached(extents):
-            placed = messages.join(broadcast_if_small(extents), list(TOPIC_PARTITION))
-            return cls(workspace, placed, delivery, deliveries, messages.columns)
+    def as_arrived(cls, workspace: Workspace, messages: DataFrame) -> Self:
+        """Three deliveries in the order of each partition's offsets, so late rows come late again.
+
+        In each partition, a delivery ends just before the first message from beyond its cut.
+        """
+        cuts = _even_cuts(messages, "msg_ts")
+        offset = F.col("msg_offset")
+        firsts = [F.min(F.when(F.col("msg_ts") >= moment(cut), offset)) for cut in cuts]
+        ends = messages.groupBy(*TOPIC_PARTITION).agg(F.array(*firsts).alias("_ends"))
+        # The list has one row per topic partition, a number that `collect_bounded` checks.
+        ends = F.broadcast(local_frame(workspace.spark, collect_bounded(ends), ends.schema))
+        before_ends = [~(offset >= F.col("_ends")[n]).eqNullSafe(True) for n in range(len(cuts))]
+        placed = messages.join(ends, list(TOPIC_PARTITION))
+        delivery = _first_that_holds(before_ends)
+        return cls(workspace, placed, delivery, len(cuts) + 1, messages.columns)
 
     def stream(self) -> DataFrame:
         """The rows that have landed, and those that will."""
@@ -95,3 +101,18 @@ class Replay:
 
     def __exit__(self, *exception: object) -> None:
         self._folder.discard()
+
+
+def _even_cuts(rows: DataFrame, time: str) -> Cuts:
+    """The midnights that split the rows most evenly."""
+    per_day = rows.groupBy(F.to_date(time)).count().dropna()
+    counts = sorted(collect_bounded(per_day)) or [(date.min, 0)]
+    totals = list(accumulate(count for _, count in counts))
+    goals = (totals[-1] * number / DEFAULT_DELIVERIES for number in range(1, DEFAULT_DELIVERIES))
+    return [str(counts[bisect_left(totals, goal)][0] + DAY) for goal in goals]
+
+
+def _first_that_holds(conditions: Sequence[Column]) -> Column:
+    """The index of the first true condition, or their number if none is true."""
+    numbers = (F.when(condition, number) for number, condition in enumerate(conditions))
+    return F.coalesce(*numbers, F.lit(len(conditions)))

@@ -2,12 +2,12 @@
 
 import json
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.filesystem import Location
 from loadwright.session import require
@@ -41,26 +41,26 @@ class StreamJob:
 
     def drain(self) -> None:
         """Process all that has arrived since the saved position, save the new one and stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        with self._started(availableNow=True) as query:
+            query.awaitTermination()
 
-    @contextmanager
-    def running(self, interval: timedelta) -> Iterator[StreamingQuery]:
+    def running(self, interval: timedelta) -> AbstractContextManager[StreamingQuery]:
         """Keep running for the length of a block, looking for new input once per interval."""
-        every = f"{interval // timedelta(milliseconds=1)} milliseconds"
-        query = self._writer().trigger(processingTime=every).start()
-        try:
-            yield query
-        finally:
-            query.stop()
+        return self._started(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds")
 
-    def _writer(self) -> DataStreamWriter:
+    @contextmanager
+    def _started(self, **trigger: bool | str) -> Iterator[StreamingQuery]:
         identity = Location(self.stream.sparkSession, self.checkpoint) / "metadata"
 
         def on_batch(rows: DataFrame, number: int) -> None:
             self.write_batch(rows, Batch(json.loads(identity.read_text())["id"], number))
 
         writer = self.stream.writeStream.option("checkpointLocation", self.checkpoint)
-        return writer.foreachBatch(on_batch)
+        query = writer.foreachBatch(on_batch).trigger(**trigger).start()
+        try:
+            yield query
+        finally:
+            query.stop()
 
 
 def catch_up(query: StreamingQuery) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.backfill.versions import MART_KEY, VERSION_ORDER, active_versions
 from loadwright.operators.rows import latest_per_key
-from loadwright.schemas import BILLING_TOPIC, MART_PARTITIONS, ORDERS_TOPIC
+from loadwright.schemas import BILLING_TOPIC, MART_PARTITIONS, ORDERS_TOPIC, POSITION
 from loadwright.session import as_struct
 from loadwright.sources.dataset import read_table, subscribed_messages
 from loadwright.sources.messages import FileSource
@@ -15,8 +15,6 @@ from loadwright.streaming.subscriptions import maintain_subscriptions
 from loadwright.tables.merge import BUCKET
 from loadwright.workspace import Workspace
 
-QUARTER_STARTS = ("2022-04-01", "2022-07-01")
-
 
 def stream_dedup_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each message once, whichever batch or run its copies arrived in."""
@@ -49,9 +47,10 @@ def stream_key_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_partition_silences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The times at which a topic partition was quiet for more than an hour."""
     workspace = Workspace(spark)
-    activity = workspace.table("partition_activity", sessions.ACTIVITY_PARTITIONS)
+    activity = workspace.table("partition_activity")
     alerts = workspace.table("silence_alerts")
-    with _replayed_topics(workspace, sf_dir) as replay:
+    arrivals = subscribed_messages(spark, sf_dir).select(*POSITION, "msg_ts")
+    with Replay.as_arrived(workspace, arrivals) as replay:
         checkpoint = workspace.path("checkpoint")
         _feed(replay, sessions.watch_for_silences(replay.stream(), activity, alerts, checkpoint))
     return alerts.read()
@@ -104,14 +103,14 @@ def stream_monthly_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     mart = workspace.table("live_mart", MART_PARTITIONS)
     snapshots = read_table(spark, sf_dir, "client_snapshots")
-    with Replay.by_time(workspace, snapshots, "snapshot_timestamp", QUARTER_STARTS) as replay:
+    with Replay.by_time(workspace, snapshots, "snapshot_timestamp") as replay:
         checkpoint = workspace.path("checkpoint")
         _feed(replay, aggregates.maintain_monthly_mart(replay.stream(), mart, checkpoint))
     return mart.read().select(*MART_KEY, "bon", "snapshot_timestamp", "create_date", "active_rows")
 
 
 def _replayed_topics(workspace: Workspace, sf_dir: str) -> Replay:
-    return Replay.by_offset(workspace, subscribed_messages(workspace.spark, sf_dir))
+    return Replay.as_arrived(workspace, subscribed_messages(workspace.spark, sf_dir))
 
 
 def _feed(replay: Replay, job: StreamJob) -> None:

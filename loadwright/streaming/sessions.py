@@ -10,13 +10,11 @@ from loadwright.operators.intervals import merge_time_ranges
 from loadwright.schemas import TOPIC_PARTITION
 from loadwright.session import cached
 from loadwright.streaming.job import Batch, StreamJob
-from loadwright.tables.merge import merge_into
 from loadwright.tables.table import Table
 
 SESSION_GAP = timedelta(minutes=30)
 SESSION_PARTITIONS = ("end_day",)
 LONGEST_NORMAL_PAUSE = timedelta(hours=1)
-ACTIVITY_PARTITIONS = ("topic",)
 SILENCE_SCHEMA = (
     "topic string, msg_partition int, silent_from timestamp_ntz, resumed_at timestamp_ntz"
 )
@@ -73,12 +71,12 @@ def watch_for_silences(
         *TOPIC_PARTITION, F.col("msg_ts").alias("active_from"), F.col("msg_ts").alias("active_to")
     )
 
-    def merge(parts: DataFrame) -> DataFrame:
-        return merge_time_ranges(parts, TOPIC_PARTITION, "active_from", "active_to", pause)
-
     def write_batch(rows: DataFrame, batch: Batch) -> None:
-        merge_into(activity, rows, merge, batch.change_id)
-        alerts.replace(alerts.partitions(), _silences(activity.read(), pause), batch.change_id)
+        known = rows.unionByName(activity.read())
+        stretches = merge_time_ranges(known, TOPIC_PARTITION, "active_from", "active_to", pause)
+        activity.replace(activity.partitions(), stretches, batch.change_id, rebalance=False)
+        silences = _silences(activity.read(), pause)
+        alerts.replace(alerts.partitions(), silences, batch.change_id, rebalance=False)
 
     activity.prepare(stream.schema)
     alerts.prepare(SILENCE_SCHEMA)

@@ -143,6 +143,7 @@ class Table:
         not listed are appended. `rebalance` shuffles the rows into evenly sized files; turn it
         off where the tasks are already laid out well.
         """
+        self.recover()
         staging = self._staging
         if change_id and staging.is_finished(change_id):
             return
@@ -226,7 +227,9 @@ class Table:
         self._staging.finish(change)
 
     def _overwrite(self, rows: DataFrame, mode: str = "dynamic", clause: str = "") -> None:
-        with scoped_settings(self.spark, self._layout):
+        """A wrong mode would empty the table, so both the session and the statement name it."""
+        settings = self._layout | {"spark.sql.sources.partitionOverwriteMode": mode}
+        with scoped_settings(self.spark, settings):
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {self.name} WITH ('partitionOverwriteMode' = '{mode}') "
                 f"{clause} SELECT * FROM {{rows}}",

@@ -62,7 +62,16 @@ def empty_folder(tmp_path_factory, spark):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session", params=["exported", "odd", "empty"])
+@pytest.fixture
+def small_keys_are_split(monkeypatch):
+    """Let a few hundred rows take the paths that are meant for very busy keys."""
+    monkeypatch.setattr("loadwright.operators.skew.SAMPLED_FRACTION", 1.0)
+    monkeypatch.setattr("loadwright.operators.skew.MIN_BUSY_ROWS", 0)
+
+
+@pytest.fixture(params=["exported", "odd", "empty"])
 def folder(request):
     """Each kind of input in turn: realistic tables, awkward ones, and ones without rows."""
+    if request.param == "odd":
+        request.getfixturevalue("small_keys_are_split")
     return request.getfixturevalue(f"{request.param}_folder")

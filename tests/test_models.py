@@ -54,7 +54,7 @@ def test_later_periods_do_not_change_a_risk(spark, odd_folder):
     is_later = F.col("snapshot_month") > "2022-05-01"
     altered = snapshots.withColumn("is_cancel", F.when(is_later, "1").otherwise(F.col("is_cancel")))
     risks = dict(cancel_risk(snapshots, date(2022, 5, 1)).collect())
-    assert risks and dict(cancel_risk(altered, date(2022, 5, 1)).collect()) == pytest.approx(risks)
+    assert risks and dict(cancel_risk(altered, date(2022, 5, 1)).collect()) == risks
 
 
 def test_without_any_cancellation_everyone_gets_the_smoothed_rate(spark):

@@ -19,15 +19,12 @@ from loadwright.operators.skew import busy_keys, salted_join
 from loadwright.session import local_frame, scoped_settings, shuffle_width
 from tests.support import bag, minutes, plan_of
 
+pytestmark = pytest.mark.usefixtures("small_keys_are_split")
+
 KEYS = ["busy"] * 20 + [None] * 5 + [f"key {number}" for number in range(35)]
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@pytest.fixture(autouse=True)
-def busy_keys_are_found_in_few_rows(monkeypatch):
-    monkeypatch.setattr("loadwright.operators.skew.SAMPLED_FRACTION", 1.0)
-
-
 @pytest.fixture
 def rng():
     return random.Random(7)
@@ -38,7 +35,7 @@ def rng():
 def test_blocked_windows_equal_plain_ones(spark, rng, descending, split):
     data = [(rng.choice(KEYS), at, rng.choice([None, -3, 1, 8])) for at in range(-200, 400, 2)]
     rows = local_frame(spark, [*data, ("busy", None, 5)], "key string, at int, value int")
-    which = {"all": None, "busy": busy_keys(rows, ["key"]), "none": F.lit(False)}[split]
+    which = {"all": True, "busy": busy_keys(rows, ["key"]), "none": False}[split]
     ordering = Ordering(["key"], ["at"], F.shiftright("at", 4), which, descending)
     window = Window.partitionBy("key").orderBy(F.desc("at") if descending else F.asc("at"))
     value = F.col("value")

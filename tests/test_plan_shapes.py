@@ -56,5 +56,5 @@ def test_reports_on_offsets_do_not_read_bodies(spark, odd_folder, query):
         reports.renewal_rates,
     ],
 )
-def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, odd_folder, query):
+def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, odd_folder, small_keys_are_split, query):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(query(spark, odd_folder)))

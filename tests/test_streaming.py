@@ -89,7 +89,7 @@ def test_a_late_message_joins_two_sessions_across_midnight(workspace, inbox, mes
 
 
 def test_alerts_follow_each_batch(workspace, inbox, messages, checkpoint):
-    activity = workspace.table("activity", sessions.ACTIVITY_PARTITIONS)
+    activity = workspace.table("activity")
     alerts = workspace.table("alerts")
     job = sessions.watch_for_silences(messages, activity, alerts, checkpoint)
     inbox.deliver(message(0), message(1, at=minutes(120)), message(0, partition=1))

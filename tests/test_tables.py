@@ -87,7 +87,6 @@ def test_a_retry_finishes_a_change_that_died_at_any_step(spark, table, owner, st
 
     with crash_on_call(owner, step, call):
         change()
-    table.prepare(SCHEMA)
     change()
     assert bag(table.read(), "value") == {2: 1, 3: 1, 4: 1, 7: 1, 8: 1}
     assert len(data_files(table)) == 5
