@@ -1,4 +1,5 @@
 import os
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,14 @@ from pyspark.sql import SparkSession
 
 from loadwright.workspace import SHARED_FOLDER_SETTING, Workspace
 from tests import odd_tables
-from tests.support import Inbox
+from tests.support import Inbox, splitting_small_keys
+
+FOR_MANY_SMALL_QUERIES = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=FOR_MANY_SMALL_QUERIES)
         # A zone with daylight saving exposes any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
@@ -63,15 +70,13 @@ def empty_folder(tmp_path_factory, spark):
 
 
 @pytest.fixture
-def small_keys_are_split(monkeypatch):
-    """Let a few hundred rows take the paths that are meant for very busy keys."""
-    monkeypatch.setattr("loadwright.operators.skew.SAMPLED_FRACTION", 1.0)
-    monkeypatch.setattr("loadwright.operators.skew.MIN_BUSY_ROWS", 0)
+def small_keys_are_split():
+    with splitting_small_keys():
+        yield
 
 
-@pytest.fixture(params=["exported", "odd", "empty"])
+@pytest.fixture(scope="module", params=["exported", "odd", "empty"])
 def folder(request):
     """Each kind of input in turn: realistic tables, awkward ones, and ones without rows."""
-    if request.param == "odd":
-        request.getfixturevalue("small_keys_are_split")
-    return request.getfixturevalue(f"{request.param}_folder")
+    with splitting_small_keys() if request.param == "odd" else nullcontext():
+        yield request.getfixturevalue(f"{request.param}_folder")

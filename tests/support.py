@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pytest
@@ -78,6 +79,11 @@ def drain_without_saving_position(job: StreamJob) -> None:
         stop_before_saving_position(job).drain()
 
 
+def splitting_small_keys():
+    """Let a few hundred rows take the paths that are meant for very busy keys."""
+    return mock.patch.multiple("loadwright.operators.skew", SAMPLED_FRACTION=1.0, MIN_BUSY_ROWS=0)
+
+
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples, or of plain values if one column is named."""
     fetched = (rows.select(*columns) if columns else rows).collect()

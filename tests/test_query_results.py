@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -30,9 +31,23 @@ def queries_with_sql():
                 yield pytest.param(query, statements[name.upper()], id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder):
+    """The selected comparisons, run four at a time because small queries leave most cores idle."""
+
+    def compare(query, sql):
+        assert_matches_sql(query(spark.newSession(), folder), folder, sql)
+
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    selected = {test.callspec.params["query"]: test.callspec.params["sql"] for test in tests}
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected.items()}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), folder, sql)
+def test_query_matches_its_sql(comparisons, query, sql):
+    comparisons[query, sql].result()
 
 
 def test_a_run_under_the_real_clock_logs_every_payload_with_one_stamp(spark, folder):
