@@ -25,6 +25,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self, depth: int = 1) -> list[str]:
         """Relative paths of the visible entries that lie `depth` levels below this folder."""
         found = self._fs.globStatus(self._path.suffix("/[^_.]*" * depth)) or []
@@ -39,6 +43,13 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
+    def merge_into(self, target: "Location") -> None:
+        """Move this folder's files to another folder, in a single step if that is new."""
+        if not target.exists():
+            self.move_to(target)
+        for name in self.names():
+            (self / name).move_to(target / name)
+
     def write_text(self, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = Location(self.spark, f"{self.uri}.draft")

@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Rows that are read two or three times are not worth compressing, or keeping in many empty parts.
+SHORT_LIVED_CACHE = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def require(**arguments: object) -> None:
     """Refuse to go on when any of the named arguments is missing or blank."""
@@ -44,9 +50,7 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a block reads several times. Lost executors recompute their share."""
-    # The rows are read two or three times and then dropped; compressing them would not pay.
-    uncompressed = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
-    with scoped_settings(rows.sparkSession, uncompressed):
+    with scoped_settings(rows.sparkSession, SHORT_LIVED_CACHE):
         rows.persist()
         try:
             yield rows

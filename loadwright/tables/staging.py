@@ -12,20 +12,27 @@ from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from loadwright.filesystem import Location, ScratchFolder
-from loadwright.tables.partitions import Partition
+from loadwright.tables.partitions import Partition, parse_folder
 
 ROWS = "rows"
 MANIFEST = "manifest.json"
+# Replacements below this size are copied into the table, all in one statement. Each larger one
+# gets a statement that empties its partition and is then moved in, so it is written only once.
+COPY_BELOW_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Change:
-    """Completely written rows that wait to enter a table."""
+    """Completely written rows that wait to enter a table, and the partitions that they replace.
+
+    `copied` and `moved` list the written partition folders by how they are to be published.
+    """
 
     folder: Location
     change_id: str
-    written_folders: tuple[str, ...]
-    replaced: frozenset[Partition]
+    replaced: set[Partition]
+    copied: list[str]
+    moved: list[str]
 
     @property
     def rows(self) -> Location:
@@ -45,19 +52,23 @@ class Staging:
         self, folder: Location, change_id: str, depth: int, replaced: Collection[Partition]
     ) -> Change:
         """Declare the rows in the folder complete; they lie `depth` partition levels deep."""
-        written = (folder / ROWS).names(depth) if depth else [""]
-        manifest = {"id": change_id, "written": written, "replaced": list(replaced)}
+        rows = folder / ROWS
+        manifest = {"change_id": change_id, "replaced": list(replaced), "copied": [], "moved": []}
+        for name in rows.names(depth) if depth else [""]:
+            is_copied = parse_folder(name) in replaced and (rows / name).size() < COPY_BELOW_BYTES
+            manifest["copied" if is_copied else "moved"].append(name)
         (folder / MANIFEST).write_text(json.dumps(manifest))
-        return Change(folder, change_id, tuple(written), frozenset(replaced))
+        return _change(folder, manifest)
 
     def unfinished(self) -> Iterator[Change]:
         """Changes that a run sealed but did not finish publishing."""
         staged = self._root / "staged"
         for folder in (staged / name for name in staged.names()):
             if (folder / MANIFEST).exists():
-                manifest = json.loads((folder / MANIFEST).read_text())
-                replaced = frozenset(map(tuple, manifest["replaced"]))
-                yield Change(folder, manifest["id"], tuple(manifest["written"]), replaced)
+                change = _change(folder, json.loads((folder / MANIFEST).read_text()))
+                # An object store moves by copying, so a manifest can outlive its receipt's arrival.
+                if not self.is_finished(change.change_id):
+                    yield change
 
     def finish(self, change: Change) -> None:
         (change.folder / MANIFEST).move_to(self._receipt(change.change_id))
@@ -67,3 +78,7 @@ class Staging:
 
     def _receipt(self, change_id: str) -> Location:
         return self._root / f"receipts/{change_id}.json"
+
+
+def _change(folder: Location, manifest: dict) -> Change:
+    return Change(folder, **manifest | {"replaced": set(map(tuple, manifest["replaced"]))})

@@ -30,8 +30,6 @@ LEGACY_LAYOUT = {"spark.sql.parquet.writeLegacyFormat": "true"}
 PARALLEL_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # Spark sorts a task's rows by partition before writing; this skips that if they all share one.
 SORT_ONLY_IF_MIXED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
-# One task per staged file, so that copying it into the table neither splits nor merges files.
-WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 
 @dataclass(frozen=True)
@@ -152,9 +150,7 @@ class Table:
         with self._writer(rows, rebalance) as writer:
             writer.partitionBy(*self.partition_by).parquet((folder / ROWS).uri)
         change_id = change_id or uuid.uuid4().hex
-        change = staging.seal(folder, change_id, len(self.partition_by), replaced)
-        with scoped_settings(self.spark, {} if rebalance or not replaced else WHOLE_FILES):
-            self._publish(change)
+        self._publish(staging.seal(folder, change_id, len(self.partition_by), replaced))
         folder.discard()
 
     def drop(self, partitions: Collection[Partition]) -> None:
@@ -214,19 +210,37 @@ class Table:
 
     def _publish(self, change: Change) -> None:
         """Bring a sealed change into the table. Every step can be repeated without harm."""
-        written = {parse_folder(folder): folder for folder in change.written_folders}
-        if overwritten := written.keys() & change.replaced:
+        copied, moved = set(map(parse_folder, change.copied)), set(map(parse_folder, change.moved))
+        if copied:
             staged = self.spark.read.schema(self.read().schema).parquet(change.rows.uri)
-            self._overwrite(staged.where(in_partitions(self.partition_by, overwritten)))
-        added = written.keys() - change.replaced
-        self._move_in(change.rows, [written[partition] for partition in added])
-        self.register(added)
-        if emptied := change.replaced - written.keys():
-            self._empty(set(emptied))
+            self._overwrite(staged.where(in_partitions(self.partition_by, copied)), "dynamic")
+        self._move_in(change)
+        self.register(moved)
+        if emptied := change.replaced - copied - moved:
+            # Dropping a partition of an external table would keep its files.
+            for prefix in covering_prefixes(emptied, self.partitions() - emptied):
+                self._empty(prefix)
+            clauses = ", ".join(self._clauses(emptied))
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
         self.spark.catalog.refreshTable(self.name)
         self._staging.finish(change)
 
-    def _overwrite(self, rows: DataFrame, mode: str = "dynamic", clause: str = "") -> None:
+    def _move_in(self, change: Change) -> None:
+        staged, home = change.rows, self._folder
+        for number, folder in enumerate(change.moved):
+            if (partition := parse_folder(folder)) in change.replaced:
+                # The mark keeps a retry from emptying the partition of files already moved in.
+                mark = change.folder / f"emptied-{number}"
+                if not mark.exists():
+                    self._empty(partition)
+                    mark.make_folder()
+            (staged / folder).merge_into(home / folder)
+
+    def _empty(self, prefix: Partition) -> None:
+        clause = partition_clause(self.partition_by, prefix) if prefix else ""
+        self._overwrite(self._no_rows().drop(*self.partition_by[: len(prefix)]), "static", clause)
+
+    def _overwrite(self, rows: DataFrame, mode: str, clause: str = "") -> None:
         """A wrong mode would empty the table, so both the session and the statement name it."""
         settings = self._layout | {"spark.sql.sources.partitionOverwriteMode": mode}
         with scoped_settings(self.spark, settings):
@@ -235,22 +249,3 @@ class Table:
                 f"{clause} SELECT * FROM {{rows}}",
                 rows=rows,
             )
-
-    def _move_in(self, staged: Location, partition_folders: list[str]) -> None:
-        home = self._folder
-        for folder in partition_folders:
-            source, target = staged / folder, home / folder
-            if not target.exists():
-                source.move_to(target)
-                continue
-            for file_name in source.names():
-                (source / file_name).move_to(target / file_name)
-
-    def _empty(self, partitions: set[Partition]) -> None:
-        """Dropping a partition of an external table keeps its files, so overwrite it first."""
-        for prefix in covering_prefixes(partitions, self.partitions() - partitions):
-            no_rows = self._no_rows().drop(*self.partition_by[: len(prefix)])
-            self._overwrite(no_rows, "static", partition_clause(self.partition_by, prefix))
-        self.spark.sql(
-            f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(self._clauses(partitions))}"
-        )

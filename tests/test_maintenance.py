@@ -63,7 +63,9 @@ def test_a_stopped_compaction_loses_nothing_and_a_rerun_finishes(log_of):
     assert rewritten_folders(before, data_files(log)) == {"2022-03-02"}
 
 
-def test_a_large_day_keeps_several_files_near_the_target_size(spark, workspace):
+def test_a_large_day_keeps_several_files_near_the_target_size(spark, workspace, monkeypatch):
+    # Sizes are scaled down a thousandfold, and so is what counts as a large partition.
+    monkeypatch.setattr("loadwright.tables.staging.COPY_BELOW_BYTES", 8 * 1024)
     table = workspace.table("noise", ["day"])
     noise = spark.range(0, 40_000, numPartitions=20).select(
         F.xxhash64("id").alias("value"), F.lit("large").alias("day")

@@ -24,6 +24,13 @@ def table(spark, workspace):
     return workspace.table_of("numbers", local_frame(spark, FIRST_ROWS, SCHEMA), ["month", "day"])
 
 
+@pytest.fixture(params=["copied", "moved"])
+def either_way(request, monkeypatch):
+    """Publish replacements the way small partitions are, and the way large ones are."""
+    if request.param == "moved":
+        monkeypatch.setattr("loadwright.tables.staging.COPY_BELOW_BYTES", 0)
+
+
 def test_appends_match_columns_by_name_and_keep_earlier_files(spark, table):
     before = data_files(table)
     table.append(local_frame(spark, [("d1", 5, "m1")], "day string, value int, month string"))
@@ -37,7 +44,7 @@ def test_a_change_with_a_known_id_is_not_applied_again(spark, table):
     assert bag(table.read(), "value")[9] == 2
 
 
-def test_a_replacement_touches_exactly_the_listed_partitions(table):
+def test_a_replacement_touches_exactly_the_listed_partitions(table, either_way):
     before = data_files(table)
     listed = [("m1", "d1"), ("m2", "d2")]
     table.replace(listed, table.read(listed).where("value = 1").withColumn("value", F.lit(10)))
@@ -46,7 +53,7 @@ def test_a_replacement_touches_exactly_the_listed_partitions(table):
     assert len(data_files(table)) == 3 and len(before & data_files(table)) == 2
 
 
-def test_any_text_can_name_a_partition(spark, workspace):
+def test_any_text_can_name_a_partition(spark, workspace, either_way):
     names = [None, "a/b=c", "50%41", "it's", "back\\slash", "${x}", "{rows}", "[*]", " ", "музыка"]
     rows = local_frame(spark, [(1, name) for name in names], "value int, key string")
     table = workspace.table("odd_names", ["key"])
@@ -76,7 +83,7 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(table):
         (Table, "register", 1),
     ],
 )
-def test_a_retry_finishes_a_change_that_died_at_any_step(spark, table, owner, step, call):
+def test_a_retry_finishes_a_change_that_died_midway(spark, table, either_way, owner, step, call):
     """The change doubles one partition, empties one, adds to one and creates one."""
     listed = [("m1", "d1"), ("m1", "d2")]
 
@@ -92,6 +99,20 @@ def test_a_retry_finishes_a_change_that_died_at_any_step(spark, table, owner, st
     assert len(data_files(table)) == 5
 
 
+@pytest.mark.parametrize("partition_by", [[], ["day"]])
+def test_a_large_replacement_is_moved_in_once_even_if_interrupted(
+    spark, workspace, monkeypatch, partition_by
+):
+    monkeypatch.setattr("loadwright.tables.staging.COPY_BELOW_BYTES", 0)
+    rows = spark.range(0, 30, numPartitions=3).withColumn("day", F.lit("d1"))
+    table = workspace.table_of("large", rows.withColumn("id", F.lit(-1)), partition_by)
+    with crash_on_call(Location, "move_to", 3):
+        table.replace(table.partitions(), rows, rebalance=False)
+    moved_so_far = data_files(table)
+    table.recover()
+    assert bag(table.read()) == bag(rows) and moved_so_far <= data_files(table)
+
+
 def test_rows_survive_a_death_between_deleting_a_partition_and_refilling_it(table, monkeypatch):
     def die_halfway(*arguments):
         shutil.rmtree(local_path(table.path) / "month=m1")
