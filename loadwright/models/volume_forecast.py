@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import HOUR, cut_to, moment
-from loadwright.schemas import POSITION
+from loadwright.operators.offsets import unique_offsets
 
 # The weight of a day relative to the same weekday one week later.
 WEEKLY_DECAY = 0.7
@@ -14,7 +14,7 @@ WEEKLY_DECAY = 0.7
 
 def hourly_volume(messages: DataFrame) -> DataFrame:
     """The `messages` of each topic per hour that has any, counting redeliveries once."""
-    unique = messages.select(*POSITION, "msg_ts").distinct()
+    unique = unique_offsets(messages, "msg_ts")
     return unique.groupBy("topic", cut_to("msg_ts", HOUR).alias("hour_start")).agg(
         F.count("*").alias("messages")
     )

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 _BLOCK = "_block"
 _IS_SEED = "_is_seed"
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
+_ONE_BEFORE = (-1, -1)
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,6 +56,11 @@ def running_min(rows: DataFrame, ordering: Ordering, **values: Column) -> DataFr
     return _accumulate(rows, ordering, values, F.min)
 
 
+def max_before(rows: DataFrame, ordering: Ordering, **values: Column) -> DataFrame:
+    """Like `running_max`, but without the row's own value."""
+    return _accumulate(rows, ordering, values, F.max, frame=_ALL_BEFORE)
+
+
 def with_row_number(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
     """Number each key's rows 1, 2, 3."""
     return running_sum(rows, ordering, **{name: F.lit(1)})
@@ -67,7 +75,7 @@ def with_previous(
     """
     nearest = F.min if ordering.descending else F.max
     values = {name: F.struct(*ordering.order, *carried)}
-    return _accumulate(rows, ordering, values, nearest, only_previous=True)
+    return _accumulate(rows, ordering, values, nearest, frame=_ONE_BEFORE)
 
 
 def _accumulate(
@@ -75,7 +83,7 @@ def _accumulate(
     ordering: Ordering,
     values: Mapping[str, Column],
     aggregate: Callable[[str], Column],
-    only_previous: bool = False,
+    frame: tuple[int, int] = _SO_FAR,
 ) -> DataFrame:
     groups, order = [*ordering.keys], ordering.sorted_by(*ordering.order)
     is_plain = ordering.split is False
@@ -84,13 +92,9 @@ def _accumulate(
         rows = _in_seeded_blocks(rows, ordering, list(values), aggregate)
         groups, order = [*groups, _BLOCK], [F.desc(_IS_SEED), *order]
 
-    window = Window.partitionBy(*groups).orderBy(*order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    results = {
-        name: F.lag(name).over(window) if only_previous else aggregate(name).over(so_far)
-        for name in values
-    }
-    rows = rows.withColumns(results)
+    window = Window.partitionBy(*groups).orderBy(*order).rowsBetween(*frame)
+    in_window = F.lag if frame == _ONE_BEFORE else aggregate
+    rows = rows.withColumns({name: in_window(name).over(window) for name in values})
     return rows if is_plain else rows.where(~F.col(_IS_SEED)).drop(_BLOCK, _IS_SEED)
 
 
@@ -103,7 +107,7 @@ def _in_seeded_blocks(
     earlier_blocks = (
         Window.partitionBy(*ordering.keys)
         .orderBy(*ordering.sorted_by(_BLOCK))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .rowsBetween(*_ALL_BEFORE)
     )
     seeds = (
         rows.where(is_split)

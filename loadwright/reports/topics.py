@@ -4,18 +4,21 @@ A topic has few partitions and each holds a large share of all messages, so ever
 along a partition does so in blocks of offsets.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import DAY, HOUR, MINUTE
 from loadwright.ingest.positions import saved_positions
 from loadwright.operators.bounded import broadcast_if_small
+from loadwright.operators.offsets import pack_offsets, unique_offsets, unpack_offsets
 from loadwright.operators.rows import latest_per_key
-from loadwright.operators.running import Ordering, running_max, running_sum, with_previous
+from loadwright.operators.running import Ordering, max_before, running_sum, with_previous
 from loadwright.schemas import POSITION, TOPIC_PARTITION
 
-# A block spans 2^14 offsets or batches.
-BLOCK_BITS = 14
+# A block spans 2^12 offsets, packs of offsets, or batches.
+BLOCK_BITS = 12
 READER_PARTITION = ("consumer_group", *TOPIC_PARTITION)
 
 
@@ -30,10 +33,13 @@ def compacted(messages: DataFrame) -> DataFrame:
 
 def missing_offsets(messages: DataFrame) -> DataFrame:
     """Each range of offsets that is absent between two messages, with the times of those two."""
-    unique = messages.select(*POSITION, "msg_ts").distinct()
-    neighbours = with_previous(unique, _along_partition(), "before", ["msg_ts"])
+    unique = unpack_offsets(pack_offsets(messages, "msg_ts"), "msg_ts")
+    # Only a message that lacks a neighbour within its pack can border on a gap.
+    none_before, none_after = (F.get("packed", F.col("place") + step).isNull() for step in (-1, 1))
+    edges = unique.where(none_before | none_after).withColumn("may_end_gap", none_before)
+    neighbours = with_previous(edges, _along_partition("msg_offset"), "before", ["msg_ts"])
     offset, offset_before = F.col("msg_offset"), F.col("before.msg_offset")
-    return neighbours.where(offset - offset_before > 1).select(
+    return neighbours.where(F.col("may_end_gap") & (offset - offset_before > 1)).select(
         *TOPIC_PARTITION,
         (offset_before + 1).alias("first_missing"),
         (offset - 1).alias("last_missing"),
@@ -45,14 +51,14 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
 
 def lateness_by_day(messages: DataFrame) -> DataFrame:
     """How far messages lie behind the newest time that their partition had already seen."""
-    unique = messages.select(*POSITION, "msg_ts").distinct()
-    timed = running_max(unique, _along_partition(), newest_ts=F.col("msg_ts")).withColumn(
-        "lateness", F.col("newest_ts") - F.col("msg_ts")
-    )
+    packs = pack_offsets(messages, "msg_ts")
+    packs = max_before(packs, _along_partition("pack"), before_pack=F.array_max("packed"))
+    newest = F.greatest("before_pack", F.array_max(F.slice("packed", 1, F.col("place") + 1)))
+    timed = unpack_offsets(packs, "msg_ts").withColumn("lateness", newest - F.col("msg_ts"))
     lateness = F.col("lateness")
     return timed.groupBy("topic", F.to_date("msg_ts").alias("msg_day")).agg(
         F.count("*").alias("messages"),
-        F.count_if(F.col("newest_ts") > F.col("msg_ts")).alias("late_messages"),
+        F.count_if(lateness > F.lit(timedelta(0))).alias("late_messages"),
         F.count_if(lateness > F.lit(MINUTE)).alias("over_minute"),
         F.count_if(lateness > F.lit(HOUR)).alias("over_hour"),
         F.count_if(lateness > F.lit(DAY)).alias("over_day"),
@@ -98,11 +104,11 @@ def batch_sizes(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
     signed_ends = F.create_map(F.lit(-1), "from_offset", F.lit(1), "next_offset")
     ends = batches.select("*", F.explode(signed_ends).alias("sign", "msg_offset"))
-    unique = messages.select(*POSITION, _body_bytes()).distinct()
+    unique = unique_offsets(messages.select(*POSITION, _body_bytes()), "body_bytes")
     # An end has no bytes, and null sorts first: it comes before the message at its offset.
     totals = running_sum(
         unique.unionByName(ends.dropna(subset="msg_offset"), allowMissingColumns=True),
-        _along_partition("body_bytes"),
+        _along_partition("msg_offset", "body_bytes"),
         messages=F.col("body_bytes").isNotNull().cast("int"),
         value_bytes=F.zeroifnull("body_bytes"),
     )
@@ -118,9 +124,8 @@ def batch_sizes(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def _along_partition(*tie_breakers: str) -> Ordering:
-    block = F.shiftright("msg_offset", BLOCK_BITS)
-    return Ordering(TOPIC_PARTITION, ["msg_offset", *tie_breakers], block)
+def _along_partition(number: str, *tie_breakers: str) -> Ordering:
+    return Ordering(TOPIC_PARTITION, [number, *tie_breakers], F.shiftright(number, BLOCK_BITS))
 
 
 def _body_bytes() -> Column:

@@ -14,7 +14,13 @@ from loadwright.operators.bounded import broadcast_if_small, collect_bounded
 from loadwright.operators.components import connected_components
 from loadwright.operators.intervals import merge_time_ranges
 from loadwright.operators.rows import latest_per_key, row_surplus, unseen_rows
-from loadwright.operators.running import Ordering, running_max, running_sum, with_previous
+from loadwright.operators.running import (
+    Ordering,
+    max_before,
+    running_max,
+    running_sum,
+    with_previous,
+)
 from loadwright.operators.skew import busy_keys, salted_join
 from loadwright.session import local_frame, scoped_settings, shuffle_width
 from tests.support import bag, minutes, plan_of
@@ -40,12 +46,14 @@ def test_blocked_windows_equal_plain_ones(spark, rng, descending, split):
     window = Window.partitionBy("key").orderBy(F.desc("at") if descending else F.asc("at"))
     value = F.col("value")
 
-    for blocked, plain in [
-        (running_sum(rows, ordering, result=value), F.sum(value)),
-        (running_max(rows, ordering, result=value), F.max(value)),
-        (with_previous(rows, ordering, "result", ["value"]), F.lag(F.struct("at", value))),
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    for blocked, plain, frame in [
+        (running_sum(rows, ordering, result=value), F.sum(value), window),
+        (running_max(rows, ordering, result=value), F.max(value), window),
+        (max_before(rows, ordering, result=value), F.max(value), earlier),
+        (with_previous(rows, ordering, "result", ["value"]), F.lag(F.struct("at", value)), window),
     ]:
-        assert bag(blocked) == bag(rows.withColumn("result", plain.over(window)))
+        assert bag(blocked) == bag(rows.withColumn("result", plain.over(frame)))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
