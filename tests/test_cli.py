@@ -1,8 +1,9 @@
 import pytest
 
 from loadwright.cli import main
+from loadwright.reports.queries import consumer_lag
 from loadwright.sources.dataset import copy_of_log, register_table
-from tests.support import bag, data_files, message
+from tests.support import bag, data_files, message, minutes
 
 
 def run(command: str) -> None:
@@ -71,3 +72,37 @@ def test_retention(workspace, odd_folder):
     archive = workspace.path("archive")
     run(f"archive --table {log.name} --archive-path {archive} --keep-days 1 --today 2022-06-03")
     assert log.partitions() == {("2022-06-01", "2022-06-03")}
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "deduplicate",
+        "count-hourly",
+        "track-sessions",
+        "enrich --mart-table {mart}",
+        "track-terms --buckets 2 --state {state.name} {state.path}",
+        "watch-silences --state {state.name} {state.path}",
+        "match-orders --billing-topic svc.billing --state {state.name} {state.path}",
+    ],
+)
+def test_a_streaming_command_fills_its_table(workspace, inbox, odd_folder, command):
+    term = {"client_id": "1", "soc": "A", "start_date": "2022-07-01"}
+    inbox.deliver(message(0, term), message(1, term | {"soc": "B"}, at=minutes(90)))
+    output, state = workspace.table("output"), workspace.table("state")
+    mart = register_table(workspace, odd_folder, "client_mart")
+    run(
+        f"{command.format(mart=mart, state=state)} --files {inbox.folder} --topics svc.orders "
+        f"--checkpoint {workspace.path('checkpoint')} --output {output.name} {output.path}"
+    )
+    assert output.read().count() == (1 if command.startswith("watch-silences") else 2)
+
+
+def test_a_report_takes_exactly_its_tables(spark, workspace, odd_folder):
+    messages = register_table(workspace, odd_folder, "topic_messages")
+    commits = register_table(workspace, odd_folder, "consumer_commits")
+    output = workspace.path("report")
+    with pytest.raises(ValueError, match="MESSAGES COMMITS"):
+        run(f"report reader-backlogs {messages} --output-path {output}")
+    run(f"report reader-backlogs {messages} {commits} --output-path {output}")
+    assert bag(spark.read.parquet(output)) == bag(consumer_lag(spark, odd_folder))

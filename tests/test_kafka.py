@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from loadwright import cli
+from loadwright.cli.options import PASSWORD_VARIABLE
 from loadwright.schemas import ENVELOPE
 from loadwright.session import as_struct
 from loadwright.sources.kafka import KafkaSource
@@ -96,9 +97,9 @@ def test_the_command_takes_passwords_from_the_environment(
         f"--output-table {log.name} --output-path {log.path} "
         f"--checkpoint {workspace.path('checkpoint')} --payload-schema subscribe:string"
     ).split()
-    monkeypatch.delenv(cli.PASSWORD_VARIABLE, raising=False)
-    with pytest.raises(ValueError, match=cli.PASSWORD_VARIABLE):
+    monkeypatch.delenv(PASSWORD_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match=PASSWORD_VARIABLE):
         cli.main(arguments)
-    monkeypatch.setenv(cli.PASSWORD_VARIABLE, PASSWORD)
+    monkeypatch.setenv(PASSWORD_VARIABLE, PASSWORD)
     cli.main(arguments)
     assert log.read().first().subscribe == "orders,billing"
