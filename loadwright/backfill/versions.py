@@ -33,7 +33,7 @@ def client_states(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(decided).withColumnRenamed("record_id", "client_id")
 
 
-def in_mart_columns(snapshots: DataFrame) -> DataFrame:
+def in_mart_columns(snapshots: DataFrame, *also: str) -> DataFrame:
     """Monthly snapshots under the mart's names, created on the first of their month."""
     return snapshots.select(
         F.col("record_id").alias("client_id"),
@@ -41,6 +41,7 @@ def in_mart_columns(snapshots: DataFrame) -> DataFrame:
         "snapshot_timestamp",
         first_of_month(F.col("create_date").try_cast("date")).alias("create_date"),
         F.col("snapshot_month").alias("mondate"),
+        *also,
     )
 
 

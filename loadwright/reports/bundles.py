@@ -1,8 +1,9 @@
 """Offers that are held together, found level by level (Agrawal and Srikant, VLDB 1994).
 
-A set can only be frequent if its subsets are. So baskets keep their frequent offers alone, equal
-baskets are counted once with a weight, and a triple is tried only if all its pairs are frequent.
-Candidates are counted inside the task that makes them; only their totals are shuffled.
+A set can only be frequent if its subsets are. So baskets keep their frequent offers alone, which
+bounds even the largest by the mean basket size divided by the least share. Triples are the pairs
+among an offer's frequent partners. Equal baskets are counted once with a weight, and candidates
+are counted inside the task that makes them; only their totals are shuffled.
 """
 
 from fractions import Fraction
@@ -16,8 +17,7 @@ from loadwright.workspace import Workspace
 
 MIN_CLIENTS = 5
 MIN_SHARE = Fraction(1, 200)
-PAIR = ("soc_a", "soc_b")
-BUNDLE = (*PAIR, "soc_c")
+BUNDLE = ("soc_a", "soc_b", "soc_c")
 
 
 def frequent_bundles(
@@ -42,26 +42,21 @@ def frequent_bundles(
         .groupBy("basket")
         .agg(F.count("*").alias("weight"))
     )
-    held_pairs = baskets.select("*", F.posexplode("basket").alias("index", "soc_a")).withColumn(
-        "soc_b", F.explode(F.slice("basket", F.col("index") + 2, F.size("basket")))
-    )
-    pairs = frequent(held_pairs, *PAIR)
-    held_triples = salted_join(held_pairs, _extensions(pairs), PAIR).withColumn(
-        "soc_c", F.explode(F.array_intersect("basket", "extensions"))
+    pairs = frequent(_with_pairs(baskets, "soc_a", "soc_b"), "soc_a", "soc_b")
+
+    partners = pairs.groupBy("soc_a").agg(F.collect_list("soc_b").alias("partners"))
+    members = baskets.where(F.size("basket") > 2).withColumn("soc_a", F.explode("basket"))
+    beside_member = salted_join(members, partners, ["soc_a"]).withColumn(
+        "basket", F.sort_array(F.array_intersect("basket", "partners"))
     )
-    bundles = pairs.unionByName(frequent(held_triples, *BUNDLE), allowMissingColumns=True)
-    return _with_lift(bundles, offers, clients)
+    triples = frequent(_with_pairs(beside_member, "soc_b", "soc_c"), *BUNDLE)
+    return _with_lift(pairs.unionByName(triples, allowMissingColumns=True), offers, clients)
 
 
-def _extensions(pairs: DataFrame) -> DataFrame:
-    """For each frequent pair, the later offers that form a frequent pair with both its members."""
-    pairs = pairs.select(*PAIR)
-    return (
-        pairs.join(pairs.toDF("soc_b", "soc_c"), "soc_b")
-        .join(pairs.toDF("soc_a", "soc_c"), ["soc_a", "soc_c"], "left_semi")
-        .groupBy(*PAIR)
-        .agg(F.collect_list("soc_c").alias("extensions"))
-    )
+def _with_pairs(baskets: DataFrame, first: str, second: str) -> DataFrame:
+    later_offers = F.slice("basket", F.col("index") + 2, F.size("basket"))
+    firsts = baskets.select("*", F.posexplode("basket").alias("index", first))
+    return firsts.withColumn(second, F.explode(later_offers))
 
 
 def _with_lift(bundles: DataFrame, offers: DataFrame, clients: int) -> DataFrame:

@@ -76,10 +76,9 @@ def active_spells(snapshots: DataFrame) -> DataFrame:
 def monthly_changes(snapshots: DataFrame) -> DataFrame:
     """Who `joined`, `returned`, `left` or `moved` to another account from one month to the next."""
     versions = _monthly_versions(snapshots)
-    first_month, last_month = (
-        versions.agg(F.struct(F.min("mondate"), F.max("mondate"))).scalar()[end]
-        for end in ("col1", "col2")
-    )
+    months = versions.select("mondate").distinct()
+    extent = months.agg(F.array(F.min("mondate"), F.max("mondate"))).scalar()
+    first_month, last_month = extent[0], extent[1]
     present = latest_per_key(versions, MART_KEY, ["snapshot_timestamp", "bon"])
     by_month = Window.partitionBy("client_id").orderBy("mondate")
     number = month_number("mondate")

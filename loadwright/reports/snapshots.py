@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.backfill.versions import MART_KEY, active_versions, in_mart_columns
+from loadwright.backfill.versions import MART_KEY, in_mart_columns, is_active
 from loadwright.functions.aggregates import sum_where
 from loadwright.functions.dates import is_month_key, month_key
 from loadwright.schemas import ACTIVE, CANCELLED
@@ -34,33 +34,27 @@ def quality_by_period(snapshots: DataFrame) -> DataFrame:
 
 def doubtful_winners(snapshots: DataFrame) -> DataFrame:
     """Mart entries picked among unequal simultaneous versions, or cancelled afterwards."""
-    saved_at = F.col("snapshot_timestamp")
-    active = active_versions(snapshots).distinct().withColumn("versions", F.lit(1))
-    cancelled = in_mart_columns(snapshots.where(F.col("is_cancel") == CANCELLED)).select(
-        *MART_KEY, saved_at, F.lit(True).alias("is_cancelled")
-    )
-    moments = active.groupBy(*MART_KEY, saved_at).agg(F.sum("versions").alias("versions"))
-    is_active = F.col("versions").isNotNull()
-    latest_active = F.col("latest_active_ts")
-    entries = (
-        moments.unionByName(cancelled, allowMissingColumns=True)
+    saved_at, is_cancelled = F.col("snapshot_timestamp"), F.col("is_cancel") == CANCELLED
+    variants = (
+        in_mart_columns(snapshots, "is_cancel")
         .where(F.col("mondate").isNotNull())
-        .groupBy(*MART_KEY)
+        .groupBy(*MART_KEY, "bon", "create_date")
         .agg(
-            F.max(F.when(is_active, saved_at)).alias("latest_active_ts"),
-            F.max_by("versions", F.when(is_active, saved_at)).alias("at_latest_time"),
-            F.max(F.when(saved_at.isNull(), F.col("versions"))).alias("without_time"),
-            F.max(F.when(F.col("is_cancelled"), saved_at)).alias("cancelled_at"),
+            F.bool_or(is_active()).alias("was_active"),
+            F.max(F.when(is_active(), saved_at)).alias("latest_active_ts"),
+            F.max(F.when(is_cancelled, saved_at)).alias("cancelled_at"),
         )
     )
-    cancelled_at = F.col("cancelled_at")
-    cancelled_later = cancelled_at.isNotNull() & (
-        latest_active.isNull() | (cancelled_at > latest_active)
+    last_cancellation = F.max("cancelled_at").alias("cancelled_at")
+    entries = (
+        variants.groupBy(*MART_KEY, "latest_active_ts")
+        .agg(F.count_if("was_active").alias("tied_versions"), last_cancellation)
+        .groupBy(*MART_KEY)
+        .agg(F.max(F.struct("latest_active_ts", "tied_versions")).alias("top"), last_cancellation)
     )
-    tied = F.coalesce("at_latest_time", "without_time")
-    return entries.where((tied > 1) | (tied.isNotNull() & cancelled_later)).select(
-        *MART_KEY,
-        latest_active,
-        tied.alias("tied_versions"),
-        cancelled_later.alias("cancelled_later"),
+    cancelled_at, active_at = F.col("cancelled_at"), F.col("top.latest_active_ts")
+    cancelled_later = F.coalesce(cancelled_at > active_at, cancelled_at.isNotNull())
+    tied = F.col("top.tied_versions")
+    return entries.where((tied > 1) | ((tied == 1) & cancelled_later)).select(
+        *MART_KEY, "top.*", cancelled_later.alias("cancelled_later")
     )
