@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.streaming.job import Batch, StreamJob
+from loadwright.streaming.job import StreamJob
+from loadwright.tables.staging import Batch
 
 PLANNED_STOP = "stopped on purpose by a recovery drill"
 

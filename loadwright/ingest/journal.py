@@ -7,7 +7,8 @@ from loadwright.ingest.log import LOG_COLUMNS, Ingestion
 from loadwright.operators.messages import is_blank
 from loadwright.schemas import POSITION, TOPIC_PARTITION
 from loadwright.session import as_struct, cached
-from loadwright.streaming.job import Batch, StreamJob
+from loadwright.streaming.job import StreamJob
+from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 
 JOURNAL_SCHEMA = (
@@ -34,8 +35,8 @@ def log_with_journal(ingestion: Ingestion, journal: Table) -> StreamJob:
             (F.max("msg_offset") + 1).alias("next_offset"),
         )
         with cached(rows):
-            ingestion.log.append_once(rows.drop(*POSITION), batch.change_id, rebalance=False)
-            journal.append_once(entries, batch.change_id)
+            ingestion.log.append_once(rows.drop(*POSITION), batch, rebalance=False)
+            journal.append_once(entries, batch)
 
     ingestion.log.prepare(stream.drop(*POSITION).schema)
     journal.prepare(JOURNAL_SCHEMA)

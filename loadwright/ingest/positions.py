@@ -12,7 +12,8 @@ from loadwright.operators.bounded import broadcast_if_small
 from loadwright.operators.rows import unseen_rows
 from loadwright.schemas import CONSUMER_COMMITS, POSITION, TOPIC_PARTITION
 from loadwright.sources.messages import MessageSource
-from loadwright.streaming.job import Batch, StreamJob
+from loadwright.streaming.job import StreamJob
+from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 
 
@@ -54,7 +55,7 @@ def resume_from_positions(ingestion: Ingestion, commits: Table, consumer_group:
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         fresh = unseen_rows(rows, unread.among(log.read()), POSITION)
-        log.append_once(fresh, batch.change_id, rebalance=False)
+        log.append_once(fresh, batch, rebalance=False)
 
     log.prepare(stream.schema)
     StreamJob(stream, ingestion.checkpoint, write_batch).drain()

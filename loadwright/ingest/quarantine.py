@@ -8,7 +8,8 @@ from loadwright.functions.text import is_client_number
 from loadwright.ingest.log import LOG_COLUMNS, Ingestion
 from loadwright.schemas import LOAD_STAMPS, POSITION
 from loadwright.session import cached
-from loadwright.streaming.job import Batch, StreamJob
+from loadwright.streaming.job import StreamJob
+from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 
 ACCEPTED = "accepted"
@@ -52,8 +53,8 @@ def log_valid_messages(ingestion: Ingestion, quarantine: Table) -> StreamJob:
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            ingestion.log.append_once(for_log(rows), batch.change_id, rebalance=False)
-            quarantine.append_once(for_quarantine(rows), batch.change_id, rebalance=False)
+            ingestion.log.append_once(for_log(rows), batch, rebalance=False)
+            quarantine.append_once(for_quarantine(rows), batch, rebalance=False)
 
     ingestion.log.prepare(for_log(stream).schema)
     quarantine.prepare(for_quarantine(stream).schema)

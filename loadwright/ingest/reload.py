@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from loadwright.ingest.log import LOG_COLUMNS, Ingestion
 from loadwright.operators.rows import unseen_rows
 from loadwright.session import as_struct
-from loadwright.streaming.job import Batch, StreamJob
+from loadwright.streaming.job import StreamJob
+from loadwright.tables.staging import Batch
 
 
 def log_new_payloads(ingestion: Ingestion) -> StreamJob:
@@ -18,7 +19,7 @@ def log_new_payloads(ingestion: Ingestion) -> StreamJob:
     log = ingestion.log
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
-        log.append_once(unseen_rows(rows, log.read(), fields), batch.change_id, rebalance=False)
+        log.append_once(unseen_rows(rows, log.read(), fields), batch, rebalance=False)
 
     log.prepare(stream.schema)
     return StreamJob(stream, ingestion.checkpoint, write_batch)

@@ -14,7 +14,8 @@ from loadwright.sources.dataset import (
 )
 from loadwright.sources.messages import stream_files
 from loadwright.sources.replay import Replay
-from loadwright.streaming.job import Batch, StreamJob, append_stream, catch_up
+from loadwright.streaming.job import StreamJob, append_stream, catch_up
+from loadwright.tables.staging import Batch
 from loadwright.workspace import Workspace
 
 MONTH_STARTS = ("2022-08-01", "2022-09-01")
@@ -62,7 +63,7 @@ def stream_batch_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
-        traffic.append_once(rows.groupBy(*TOPIC_PARTITION).agg(*totals), batch.change_id)
+        traffic.append_once(rows.groupBy(*TOPIC_PARTITION).agg(*totals), batch)
 
     StreamJob(sizes, workspace.path("checkpoint"), write_batch).drain()
     return traffic.read().groupBy(*TOPIC_PARTITION).agg(*totals)

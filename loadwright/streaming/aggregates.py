@@ -9,8 +9,9 @@ from loadwright.backfill.versions import MART_KEY, VERSION_ORDER, active_version
 from loadwright.functions.dates import is_month_key, month_key
 from loadwright.functions.times import HOUR, cut_to
 from loadwright.operators.messages import with_payload_fields
-from loadwright.streaming.job import Batch, StreamJob
+from loadwright.streaming.job import StreamJob
 from loadwright.tables.merge import merge_into
+from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 
 HOURLY_PARTITIONS = ("msg_month",)
@@ -22,7 +23,7 @@ def merge_stream(
     """Fold a stream of one-row aggregates into a table, counting each batch exactly once."""
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
-        merge_into(table, rows, combine, batch.change_id)
+        merge_into(table, rows, combine, batch)
 
     table.prepare(stream.schema)
     return StreamJob(stream, checkpoint, write_batch)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from loadwright.operators.as_of import join_as_of
 from loadwright.operators.messages import with_payload_fields
 from loadwright.session import cached
-from loadwright.streaming.job import Batch, StreamJob
+from loadwright.streaming.job import StreamJob
 from loadwright.tables.partitions import Partition, partitions_of
+from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 
 CONFIRMATION_LIMIT = timedelta(hours=1)
@@ -49,7 +50,7 @@ def match_confirmations(
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         with cached(rows.dropna(subset=TERM).withColumn("msg_day", F.to_date(sent))) as rows:
             billed = rows.where(~is_order).select(*TERM, sent.alias("confirmed_ts"), "msg_day")
-            confirmations.append_once(billed.distinct(), batch.change_id)
+            confirmations.append_once(billed.distinct(), batch)
 
             earliest_order = F.when(is_order, sent).otherwise(sent - F.lit(limit))
             order_days = _days_between(rows, earliest_order, sent)
@@ -59,7 +60,7 @@ def match_confirmations(
                 confirmations.read(_with_following(order_days, limit)),
                 limit,
             )
-            orders.replace(order_days, matched, batch.change_id)
+            orders.replace(order_days, matched, batch)
 
     orders.prepare(ORDER_SCHEMA)
     confirmations.prepare(CONFIRMATION_SCHEMA)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.rows import unseen_rows
 from loadwright.session import cached
-from loadwright.streaming.job import Batch, StreamJob
+from loadwright.streaming.job import StreamJob
 from loadwright.tables.partitions import partitions_of
+from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 
 PARTITIONS = ("msg_day",)
@@ -25,7 +26,7 @@ def deduplicate(messages: DataFrame, table: Table, checkpoint: str) -> StreamJob
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             stored = table.read(partitions_of(rows, table.partition_by))
-            table.append_once(unseen_rows(rows, stored, IDENTITY), batch.change_id)
+            table.append_once(unseen_rows(rows, stored, IDENTITY), batch)
 
     table.prepare(stream.schema)
     return StreamJob(stream, checkpoint, write_batch)

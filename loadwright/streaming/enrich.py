@@ -10,8 +10,9 @@ from loadwright.operators.messages import with_payload_fields
 from loadwright.operators.skew import salted_join
 from loadwright.schemas import LOAD_SHIFT_HOURS, MART_PARTITIONS, POSITION
 from loadwright.session import cached
-from loadwright.streaming.job import Batch, StreamJob
+from loadwright.streaming.job import StreamJob
 from loadwright.tables.partitions import in_partitions, partitions_of
+from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 
 ENRICHED_SCHEMA = (
@@ -44,7 +45,7 @@ def enrich_with_clients(
         with cached(rows):
             months = in_partitions(MART_PARTITIONS, partitions_of(rows, MART_PARTITIONS))
             joined = salted_join(rows, entries.where(months), MART_KEY, "left")
-            enriched.append_once(joined.fillna(False, "is_known"), batch.change_id, rebalance=False)
+            enriched.append_once(joined.fillna(False, "is_known"), batch, rebalance=False)
 
     enriched.prepare(ENRICHED_SCHEMA)
     return StreamJob(stream, checkpoint, write_batch)

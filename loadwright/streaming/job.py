@@ -11,25 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.filesystem import Location
 from loadwright.session import require
+from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 
 
-@dataclass(frozen=True)
-class Batch:
-    """Names a batch across restarts. Numbers start again with each new checkpoint."""
-
-    stream_id: str
-    number: int
-
-    @property
-    def change_id(self) -> str:
-        return f"{self.stream_id}-{self.number}"
-
-
 @dataclass(frozen=True, eq=False)
 class StreamJob:
     """Spark offers a batch again if a run dies before saving its position, so `write_batch`
-    must be harmless to repeat; passing `Batch.change_id` to the table makes it so.
+    must be harmless to repeat; passing the `Batch` on to the table makes it so.
     """
 
     stream: DataFrame
@@ -77,6 +66,6 @@ def append_stream(
     table.prepare(stream.schema)
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
-        table.append_once(rows, batch.change_id, rebalance=rebalance)
+        table.append_once(rows, batch, rebalance=rebalance)
 
     return StreamJob(stream, checkpoint, write_batch)

@@ -9,7 +9,8 @@ from loadwright.functions.dates import day_key
 from loadwright.operators.intervals import merge_time_ranges
 from loadwright.schemas import TOPIC_PARTITION
 from loadwright.session import cached
-from loadwright.streaming.job import Batch, StreamJob
+from loadwright.streaming.job import StreamJob
+from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 
 SESSION_GAP = timedelta(minutes=30)
@@ -49,7 +50,7 @@ def track_sessions(
                 return
             in_reach = {day for day in sessions.partitions() if day >= (first_day,)}
             merged = merge(rows.unionByName(sessions.read(in_reach).drop("end_day")))
-            sessions.replace(in_reach, merged.withColumn("end_day", end_day), batch.change_id)
+            sessions.replace(in_reach, merged.withColumn("end_day", end_day), batch)
 
     sessions.prepare(stream.withColumn("end_day", end_day).schema)
     return StreamJob(stream, checkpoint, write_batch)
@@ -74,9 +75,9 @@ def watch_for_silences(
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         known = rows.unionByName(activity.read())
         stretches = merge_time_ranges(known, TOPIC_PARTITION, "active_from", "active_to", pause)
-        activity.replace(activity.partitions(), stretches, batch.change_id, rebalance=False)
+        activity.replace(activity.partitions(), stretches, batch, rebalance=False)
         silences = _silences(activity.read(), pause)
-        alerts.replace(alerts.partitions(), silences, batch.change_id, rebalance=False)
+        alerts.replace(alerts.partitions(), silences, batch, rebalance=False)
 
     activity.prepare(stream.schema)
     alerts.prepare(SILENCE_SCHEMA)

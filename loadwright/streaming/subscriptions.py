@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from loadwright.functions.text import utf8_text
 from loadwright.operators.messages import with_payload_fields
 from loadwright.schemas import PAYLOAD_FIELDS, POSITION
-from loadwright.streaming.job import Batch, StreamJob
+from loadwright.streaming.job import StreamJob
 from loadwright.tables.merge import DEFAULT_BUCKETS, IS_DELETE, CurrentRows
+from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 
 MESSAGE_ORDER = ("msg_ts", *POSITION)
@@ -36,7 +37,7 @@ def maintain_subscriptions(
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         # Filtering here, not in the stream, keeps Spark from parsing each body once per condition.
         usable = F.col("client_id").isNotNull() & (F.col(IS_DELETE) | F.col("soc").isNotNull())
-        current.apply(rows.where(usable), batch.change_id)
+        current.apply(rows.where(usable), batch)
 
     current.prepare(stream.schema)
     return StreamJob(stream, checkpoint, write_batch)

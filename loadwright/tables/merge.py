@@ -11,6 +11,7 @@ from loadwright.functions.text import bucket_of
 from loadwright.operators.rows import latest_per_key
 from loadwright.session import cached
 from loadwright.tables.partitions import Partition, partitions_of
+from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 
 BUCKET = "bucket"
@@ -22,18 +23,18 @@ def merge_into(
     table: Table,
     updates: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-    change_id: str | None = None,
+    batch: Batch | None = None,
 ) -> None:
     """Fold partial results into a prepared table of the same shape.
 
     `combine` reduces rows of that shape, for example by summing counts per key. It is applied to
     the updates, and then to them and the stored rows of their partitions together.
     """
-    if change_id and table.has_applied(change_id):
+    if table.has_applied(batch):
         return
     with cached(combine(updates)) as reduced:
         if touched := partitions_of(reduced, table.partition_by):
-            table.replace(touched, combine(reduced.unionByName(table.read(touched))), change_id)
+            table.replace(touched, combine(reduced.unionByName(table.read(touched))), batch)
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,8 +67,8 @@ class CurrentRows:
     def read(self) -> DataFrame:
         return self.table.read().drop(BUCKET)
 
-    def apply(self, changes: DataFrame, change_id: str | None = None) -> None:
-        if change_id and self.table.has_applied(change_id):
+    def apply(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        if self.table.has_applied(batch):
             return
         newest = self._newest(changes, [*self.keys, IS_DELETE])
         with cached(newest.withColumn(BUCKET, bucket_of(self._owner, self.buckets))) as changes:
@@ -78,7 +79,7 @@ class CurrentRows:
                 upserts = changes.where(~F.col(IS_DELETE)).drop(IS_DELETE)
                 merged = self._newest(upserts.unionByName(self.table.read(touched)), self.keys)
                 survivors = self._not_deleted(merged, self.deletions.read(touched))
-                self.table.replace(touched, survivors, change_id)
+                self.table.replace(touched, survivors, batch)
 
     @property
     def _owner(self) -> str:

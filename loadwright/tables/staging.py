@@ -1,15 +1,14 @@
 """Staged changes: rows are written beside their table first and published afterwards.
 
-A change passes through three states, each entered by one atomic file operation:
-
-* without a manifest its folder is a failed write, and is ignored;
-* with a manifest it is complete, and whoever finds it must finish publishing it;
-* once published, the manifest moves to the receipts, which is how a replay is recognized.
+A staged folder without a manifest is a failed or a finished write, and is ignored. One with a
+manifest is complete, and whoever finds it must finish publishing it. For every stream that writes
+to the table, a receipt names the last batch published, which is how a replay is recognized.
 """
 
 import json
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from loadwright.filesystem import Location, ScratchFolder
 from loadwright.tables.partitions import Partition, parse_folder
@@ -21,6 +20,13 @@ MANIFEST = "manifest.json"
 COPY_BELOW_BYTES = 8 * 1024 * 1024
 
 
+class Batch(NamedTuple):
+    """Names a batch across restarts. Numbers rise, but start again with each new checkpoint."""
+
+    stream_id: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Change:
     """Completely written rows that wait to enter a table, and the partitions that they replace.
@@ -29,11 +35,18 @@ class Change:
     """
 
     folder: Location
-    change_id: str
+    batch: Batch | None
     replaced: set[Partition]
     copied: list[str]
     moved: list[str]
 
+    @classmethod
+    def read(cls, folder: Location) -> Self:
+        manifest = json.loads((folder / MANIFEST).read_text())
+        batch = Batch(*manifest["batch"]) if manifest["batch"] else None
+        replaced = set(map(tuple, manifest["replaced"]))
+        return cls(folder, batch, replaced, manifest["copied"], manifest["moved"])
+
     @property
     def rows(self) -> Location:
         return self.folder / ROWS
@@ -43,42 +56,44 @@ class Staging:
     """The staged changes and receipts of one table, kept in `<table path>.changes`."""
 
     def __init__(self, table_folder: Location):
-        self._root = Location(table_folder.spark, f"{table_folder.uri}.changes")
+        root = Location(table_folder.spark, f"{table_folder.uri}.changes")
+        self._staged, self._receipts = root / "staged", root / "receipts"
 
     def new_folder(self) -> ScratchFolder:
-        return ScratchFolder(self._root / "staged")
+        return ScratchFolder(self._staged)
 
     def seal(
-        self, folder: Location, change_id: str, depth: int, replaced: Collection[Partition]
+        self, folder: Location, batch: Batch | None, depth: int, replaced: Collection[Partition]
     ) -> Change:
         """Declare the rows in the folder complete; they lie `depth` partition levels deep."""
         rows = folder / ROWS
-        manifest = {"change_id": change_id, "replaced": list(replaced), "copied": [], "moved": []}
+        manifest = {"batch": batch, "replaced": list(replaced), "copied": [], "moved": []}
         for name in rows.names(depth) if depth else [""]:
             is_copied = parse_folder(name) in replaced and (rows / name).size() < COPY_BELOW_BYTES
             manifest["copied" if is_copied else "moved"].append(name)
         (folder / MANIFEST).write_text(json.dumps(manifest))
-        return _change(folder, manifest)
+        return Change.read(folder)
 
     def unfinished(self) -> Iterator[Change]:
         """Changes that a run sealed but did not finish publishing."""
-        staged = self._root / "staged"
-        for folder in (staged / name for name in staged.names()):
-            if (folder / MANIFEST).exists():
-                change = _change(folder, json.loads((folder / MANIFEST).read_text()))
-                # An object store moves by copying, so a manifest can outlive its receipt's arrival.
-                if not self.is_finished(change.change_id):
-                    yield change
+        folders = (self._staged / name for name in self._staged.names())
+        return (Change.read(folder) for folder in folders if (folder / MANIFEST).exists())
 
     def finish(self, change: Change) -> None:
-        (change.folder / MANIFEST).move_to(self._receipt(change.change_id))
-
-    def is_finished(self, change_id: str) -> bool:
-        return self._receipt(change_id).exists()
-
-    def _receipt(self, change_id: str) -> Location:
-        return self._root / f"receipts/{change_id}.json"
-
-
-def _change(folder: Location, manifest: dict) -> Change:
-    return Change(folder, **manifest | {"replaced": set(map(tuple, manifest["replaced"]))})
+        """The receipt comes first: a death in between only has the change published once more."""
+        if change.batch and not self.has_receipt(change.batch):
+            self._advance_receipt(change.batch)
+        (change.folder / MANIFEST).move_to(change.folder / "published.json")
+
+    def has_receipt(self, batch: Batch) -> bool:
+        receipts = (self._receipts / batch.stream_id).names()
+        return any(int(number) >= batch.number for number in receipts)
+
+    def _advance_receipt(self, batch: Batch) -> None:
+        """A stream has one receipt, an empty folder that is renamed from batch to batch."""
+        stream = self._receipts / batch.stream_id
+        receipt = stream / str(batch.number)
+        if earlier := stream.names():
+            (stream / earlier[0]).move_to(receipt)
+        else:
+            receipt.make_folder()

@@ -1,10 +1,10 @@
 """An external Parquet table in the session's catalog."""
 
 import json
-import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -22,7 +22,7 @@ from loadwright.tables.partitions import (
     sql_name,
     sql_text,
 )
-from loadwright.tables.staging import ROWS, Change, Staging
+from loadwright.tables.staging import ROWS, Batch, Change, Staging
 
 LEGACY_PROPERTY = "loadwright.legacy_parquet"
 LEGACY_LAYOUT = {"spark.sql.parquet.writeLegacyFormat": "true"}
@@ -37,8 +37,8 @@ class Table:
     """A table with one writer at a time, whose partitions lie in the usual folders under `path`.
 
     `append` is Spark's plain append. `append_once` and `replace` stage their rows first: if the
-    run dies, the change is either absent or finished by `recover`, and a change whose id is
-    already known is not applied again.
+    run dies, the change is either absent or finished by `recover`, and a stream's batch that the
+    table already holds is not applied again.
 
     With `legacy_parquet`, decimals and lists are stored the way older Hive readers expect.
     """
@@ -104,8 +104,8 @@ class Table:
         for change in self._staging.unfinished():
             self._publish(change)
 
-    def has_applied(self, change_id: str) -> bool:
-        return self._staging.is_finished(change_id)
+    def has_applied(self, batch: Batch | None) -> bool:
+        return batch is not None and self._staging.has_receipt(batch)
 
     def register(self, partitions: Collection[Partition]) -> None:
         """Make partition folders visible through the table's name."""
@@ -122,16 +122,16 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def append_once(
-        self, rows: DataFrame, change_id: str | None = None, *, rebalance: bool = True
+        self, rows: DataFrame, batch: Batch | None = None, *, rebalance: bool = True
     ) -> None:
         """Add all of the rows to the prepared table, or none of them."""
-        self.replace((), rows, change_id, rebalance=rebalance)
+        self.replace((), rows, batch, rebalance=rebalance)
 
     def replace(
         self,
         partitions: Collection[Partition],
         rows: DataFrame,
-        change_id: str | None = None,
+        batch: Batch | None = None,
         *,
         rebalance: bool = True,
     ) -> None:
@@ -142,26 +142,28 @@ class Table:
         off where the tasks are already laid out well.
         """
         self.recover()
-        staging = self._staging
-        if change_id and staging.is_finished(change_id):
+        if self.has_applied(batch):
             return
         replaced = self.partitions().intersection(partitions) if partitions else set()
-        folder = staging.new_folder()
-        with self._writer(rows, rebalance) as writer:
-            writer.partitionBy(*self.partition_by).parquet((folder / ROWS).uri)
-        change_id = change_id or uuid.uuid4().hex
-        self._publish(staging.seal(folder, change_id, len(self.partition_by), replaced))
+        folder = self._staging.new_folder()
+        try:
+            with self._writer(rows, rebalance) as writer:
+                writer.partitionBy(*self.partition_by).parquet((folder / ROWS).uri)
+        except Exception:
+            folder.discard()
+            raise
+        self._publish(self._staging.seal(folder, batch, len(self.partition_by), replaced))
         folder.discard()
 
     def drop(self, partitions: Collection[Partition]) -> None:
         """Take partitions out of the table, rows and catalog entries alike."""
         self.replace(partitions, self._no_rows(), rebalance=False)
 
-    @property
+    @cached_property
     def _folder(self) -> Location:
         return Location(self.spark, self.path)
 
-    @property
+    @cached_property
     def _staging(self) -> Staging:
         return Staging(self._folder)
 

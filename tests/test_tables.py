@@ -11,6 +11,7 @@ from loadwright.drills import expect_planned_stop, stop_at_row
 from loadwright.filesystem import Location
 from loadwright.session import local_frame
 from loadwright.tables.partitions import covering_prefixes
+from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 from loadwright.workspace import shared_folder
 from tests.support import Crash, bag, crash_on_call, data_files, local_path
@@ -38,10 +39,13 @@ def test_appends_match_columns_by_name_and_keep_earlier_files(spark, table):
     assert before < data_files(table)
 
 
-def test_a_change_with_a_known_id_is_not_applied_again(spark, table):
-    for change_id in ("first", "first", "second"):
-        table.append_once(local_frame(spark, [(9, "m1", "d1")], SCHEMA), change_id)
-    assert bag(table.read(), "value")[9] == 2
+def test_a_batch_is_applied_once_and_each_stream_keeps_one_receipt(spark, table):
+    for stream, number in [("a", 9), ("a", 9), ("a", 10), ("b", 9), ("a", 9), ("a", 10)]:
+        table.append_once(local_frame(spark, [(9, "m1", "d1")], SCHEMA), Batch(stream, number))
+    assert bag(table.read(), "value")[9] == 3
+    changes = local_path(f"{table.path}.changes")
+    left = {str(path.relative_to(changes)) for path in changes.glob("*/*/*")}
+    assert left == {"receipts/a/10", "receipts/b/9"}
 
 
 def test_a_replacement_touches_exactly_the_listed_partitions(table, either_way):
@@ -90,7 +94,7 @@ def test_a_retry_finishes_a_change_that_died_midway(spark, table, either_way, ow
     def change():
         doubled = table.read(listed[:1]).withColumn("value", F.col("value") * 2)
         added = local_frame(spark, [(7, "m2", "d1"), (8, "m3", "d1")], SCHEMA)
-        table.replace(listed, doubled.union(added), "the-change")
+        table.replace(listed, doubled.union(added), Batch("stream", 0))
 
     with crash_on_call(owner, step, call):
         change()
