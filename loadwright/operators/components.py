@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadwright.operators.skew import salted_join
 from loadwright.workspace import Workspace
 
-# A graph of this size cannot overload a task, so it is not searched for hubs.
+# A graph of this size has at most a million nodes, whose parents take 16 MB and are broadcast.
 SMALL_GRAPH_EDGES = 500_000
 
 
@@ -22,12 +22,12 @@ def connected_components(
     levels = []
     edges = workspace.materialize(_simple(edges))
     while size := edges.count():
-        join = DataFrame.join if size <= small_graph_edges else salted_join
+        join = _broadcast_join if size <= small_graph_edges else salted_join
         parents = workspace.materialize(_choose_parents(edges, seed=len(levels)))
         levels.append((parents, join))
         # Move one end of each edge to its parent, turn the edge over, and move the other.
         for _ in range(2):
-            edges = join(edges, parents, ["node"]).select("neighbour", "parent")
+            edges = join(edges, parents, ["node"], "inner").select("neighbour", "parent")
             edges = edges.toDF("node", "neighbour")
         edges = workspace.materialize(_simple(edges))
 
@@ -40,6 +40,10 @@ def connected_components(
     return components
 
 
+def _broadcast_join(rows: DataFrame, nodes: DataFrame, keys: list[str], how: str) -> DataFrame:
+    return rows.join(F.broadcast(nodes), keys, how)
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     ends = ("node", "neighbour")
