@@ -26,8 +26,8 @@ class Location:
         return self._fs.isFile(self._path)
 
     def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+        """The bytes in this file, or in all files below this folder; 0 if it is not there."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def names(self, depth: int = 1) -> list[str]:
         """Relative paths of the visible entries that lie `depth` levels below this folder."""

@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from loadwright.filesystem import Location
+from loadwright.filesystem import Location, ScratchFolder
 from loadwright.session import as_struct, local_frame, require, scoped_settings
 from loadwright.tables.partitions import (
     Partition,
@@ -32,6 +32,10 @@ PARALLEL_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize"
 SORT_ONLY_IF_MIXED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
+class ConcurrentWrite(RuntimeError):
+    """A replacement was given up because it would have discarded another writer's rows."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A table with one writer at a time, whose partitions lie in the usual folders under `path`.
@@ -75,10 +79,7 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The partitions that the catalog lists, whether or not they hold rows."""
-        if not self.partition_by:
-            return {()}
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {parse_folder(row.partition) for row in listed}
+        return set(self._partition_folders())
 
     def row_counts(self, partitions: Collection[Partition] | None = None) -> dict[Partition, int]:
         """Rows per partition, for the partitions that have any."""
@@ -144,14 +145,9 @@ class Table:
         self.recover()
         if self.has_applied(batch):
             return
-        replaced = self.partitions().intersection(partitions) if partitions else set()
-        folder = self._staging.new_folder()
-        try:
-            with self._writer(rows, rebalance) as writer:
-                writer.partitionBy(*self.partition_by).parquet((folder / ROWS).uri)
-        except Exception:
-            folder.discard()
-            raise
+        stored = self._partition_folders() if partitions else {}
+        replaced = {partition: stored[partition] for partition in stored.keys() & set(partitions)}
+        folder = self._stage(rows, rebalance, [self._folder / name for name in replaced.values()])
         self._publish(self._staging.seal(folder, batch, len(self.partition_by), replaced))
         folder.discard()
 
@@ -193,6 +189,27 @@ class Table:
                 f"not at {self.path} by {tuple(self.partition_by)}"
             )
 
+    def _partition_folders(self) -> dict[Partition, str]:
+        if not self.partition_by:
+            return {(): ""}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {parse_folder(row.partition): row.partition for row in listed}
+
+    def _stage(self, rows: DataFrame, rebalance: bool, replaced: list[Location]) -> ScratchFolder:
+        """Write rows beside the table, unless the folders that they replace change meanwhile."""
+        sizes = [partition.size() for partition in replaced]
+        self.spark.catalog.refreshTable(self.name)
+        folder = self._staging.new_folder()
+        try:
+            with self._writer(rows, rebalance) as writer:
+                writer.partitionBy(*self.partition_by).parquet((folder / ROWS).uri)
+            if sizes != [partition.size() for partition in replaced]:
+                raise ConcurrentWrite(f"{self.name} was written to while it was being rewritten")
+        except Exception:
+            folder.discard()
+            raise
+        return folder
+
     @contextmanager
     def _writer(self, rows: DataFrame, rebalance: bool) -> Iterator[DataFrameWriter]:
         """Writes rows in the table's columns. Rebalancing splits big partitions over many tasks."""

@@ -10,6 +10,7 @@ from tests import odd_tables
 from tests.support import Inbox, splitting_small_keys
 
 FOR_MANY_SMALL_QUERIES = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",

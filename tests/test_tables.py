@@ -11,8 +11,8 @@ from loadwright.drills import expect_planned_stop, stop_at_row
 from loadwright.filesystem import Location
 from loadwright.session import local_frame
 from loadwright.tables.partitions import covering_prefixes
-from loadwright.tables.staging import Batch
-from loadwright.tables.table import Table
+from loadwright.tables.staging import Batch, Staging
+from loadwright.tables.table import ConcurrentWrite, Table
 from loadwright.workspace import shared_folder
 from tests.support import Crash, bag, crash_on_call, data_files, local_path
 
@@ -129,6 +129,20 @@ def test_rows_survive_a_death_between_deleting_a_partition_and_refilling_it(tabl
     assert sorted(bag(table.read()).elements()) == FIRST_ROWS
 
 
+def test_a_replacement_gives_way_to_rows_that_arrive_while_it_is_written(spark, table, monkeypatch):
+    new_folder = Staging.new_folder
+
+    def let_another_writer_in(staging):
+        local_frame(spark, [(5, "m1", "d1")], SCHEMA).write.insertInto(table.name)
+        return new_folder(staging)
+
+    monkeypatch.setattr(Staging, "new_folder", let_another_writer_in)
+    table.drop([("m2", "d2")])
+    with pytest.raises(ConcurrentWrite):
+        table.drop([("m1", "d1")])
+    assert bag(table.read(), "value") == {1: 1, 2: 1, 3: 1, 5: 2}
+
+
 def test_an_existing_table_must_have_the_expected_path_and_partitions(spark, table, workspace):
     assert Table.existing(spark, table.name).partition_by == ("month", "day")
     for difference in ({"path": workspace.path("other")}, {"partition_by": ["day"]}):
