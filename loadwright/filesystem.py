@@ -31,8 +31,11 @@ class Location:
 
     def names(self, depth: int = 1) -> list[str]:
         """Relative paths of the visible entries that lie `depth` levels below this folder."""
-        found = self._fs.globStatus(self._path.suffix("/[^_.]*" * depth)) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        names = sorted(filter(_is_visible, (entry.getPath().getName() for entry in entries)))
+        if depth == 1:
+            return names
+        return [f"{name}/{below}" for name in names for below in (self / name).names(depth - 1)]
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -83,3 +86,8 @@ class ScratchFolder(Location):
 
     def __exit__(self, *exception: object) -> None:
         self.discard()
+
+
+def _is_visible(name: str) -> bool:
+    """Spark skips names that start with a dot or an underscore, except those of partitions."""
+    return not name.startswith(".") and ("=" in name or not name.startswith("_"))

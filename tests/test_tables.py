@@ -168,6 +168,15 @@ def test_a_path_may_contain_spaces_and_percent_signs(spark, workspace):
     assert bag(table.read(), "value") == {1: 1, 2: 3, 3: 3, 4: 3}
 
 
+def test_names_that_look_like_patterns_or_hidden_files_lose_no_rows(spark, workspace):
+    table = replace(workspace.table("bracketed", ["_key"]), path=workspace.path("copy[1]"))
+    rows = local_frame(spark, [(1, "a")], "value int, _key string")
+    table.prepare(rows.schema)
+    table.append_once(rows)
+    table.append_once(rows)
+    assert bag(table.read()) == {(1, "a"): 2}
+
+
 def test_files_that_outlived_their_catalog_entry_are_found_again(spark, table):
     spark.sql(f"DROP TABLE {table.name}")
     table.prepare(SCHEMA)
