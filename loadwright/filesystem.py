@@ -54,11 +54,14 @@ class Location:
             (self / name).move_to(target / name)
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = Location(self.spark, f"{self.uri}.draft")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
