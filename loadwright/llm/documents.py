@@ -7,6 +7,8 @@ relate documents to each other have to name them, so they read the frame through
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.operators.bounded import broadcast_if_small
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -38,6 +40,13 @@ def identified_texts(documents: DataFrame, **more: Column) -> DataFrame:
     )
 
 
+def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The `identified` documents, with all their columns, that the other frame does not name."""
+    rows = identified(documents)
+    ids = broadcast_if_small(dropped.select(F.col("doc_id").alias("dropped")))
+    return rows.join(ids, rows["doc_id"] == ids["dropped"], "left_anti")
+
+
 def fold_of(doc_id: str, folds: int) -> Column:
     """A stable split of the documents that any other tool can reproduce from their ids."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds

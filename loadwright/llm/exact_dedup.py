@@ -6,6 +6,7 @@ others are bucketed by key and compared in full, so neither a false hit nor a co
 join different texts.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from math import ceil
 from typing import Self
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.llm.cuckoo import SLOTS_PER_BUCKET, CuckooFilter, LiveKeys
-from loadwright.llm.documents import identified, identified_texts
+from loadwright.llm.documents import identified_texts, without_ids
 from loadwright.llm.runtime import Steps, look_up
 from loadwright.llm.words import WHITE_SPACE
 from loadwright.operators.skew import salted_join
@@ -44,8 +45,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The documents that `exact_duplicates` keeps, with all their columns."""
-    dropped = exact_duplicates(documents).where(~F.col("kept")).select("doc_id")
-    return look_up(identified(documents), dropped, "doc_id", "left_anti")
+    return without_ids(documents, exact_duplicates(documents).where(~F.col("kept")))
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,7 @@ class DigestIndex:
         staying = look_up(self.entries, ids, "doc_id", "left_anti")
         return replace(self, filters=filters, entries=staying)
 
-    def _by_shard(self, entries: DataFrame, change, schema: str) -> DataFrame:
+    def _by_shard(self, entries: DataFrame, change: Callable, schema: str) -> DataFrame:
         """Change each shard by its keys. A task sends a key once, with its number of copies."""
         counted = entries.groupBy("key", F.spark_partition_id().alias("task")).count()
         keys = counted.withColumn("shard", F.pmod("key", F.lit(self.n_shards)))

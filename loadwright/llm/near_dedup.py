@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from loadwright.llm.arrays import bounds_of, changes, mix, run_bounds
 from loadwright.llm.blocks import Blocks, KeyCounts, KeyGroups, corpus_counts
 from loadwright.llm.components import LINKS, least_connected_ids
-from loadwright.llm.documents import identified, identified_texts
+from loadwright.llm.documents import identified_texts, without_ids
 from loadwright.llm.parity_sketch import HashedSets, Similarity, SketchParts, hamming_distances
 from loadwright.llm.runtime import Steps, look_up
 
@@ -57,7 +57,9 @@ def near_duplicates(
         tally = blocks.tally(lambda block: _sketch(block, similarity)[-1], np.uint32)
         choose = partial(_choose_clusters, similarity, blocks.count_type)
         sketched = steps.temporary(blocks.apply(choose, steps.temporary(tally), _SKETCHED))
-        candidates = sketched.where(F.col("main_cluster").isNotNull())
+        # However long a document is, it fills one slice at most.
+        weight = F.least("weight", F.lit(slice_bytes))
+        candidates = sketched.where(F.col("main_cluster").isNotNull()).withColumn("weight", weight)
 
         def compare(tiles: DataFrame) -> DataFrame:
             by_tile = tiles.groupBy("cluster", "left", "right")
@@ -74,8 +76,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of `near_duplicates`, the first document, with all its columns."""
     components = near_duplicates(documents, shingle_words, threshold)
-    dropped = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return look_up(identified(documents), dropped, "doc_id", "left_anti")
+    return without_ids(documents, components.where(F.col("doc_id") != F.col("component_id")))
 
 
 def _sketch(
