@@ -125,7 +125,7 @@ class WindowMatcher:
         item_ids = set(found["item_ids"]).union(*(self._item_ids[n] for n in np.unique(windows)))
         return {
             "n_words": len(words),
-            "passages": list(map(tuple, passages.tolist())),
+            "passages": [dict(zip(_PASSAGE.names, values)) for values in passages.tolist()],
             "item_ids": sorted(item_ids),
         }
 
