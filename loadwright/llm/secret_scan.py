@@ -37,7 +37,7 @@ KINDS = (*PATTERNS, RANDOM)
 
 MIN_TOKEN_LENGTH = 20
 MIN_BITS_PER_CHARACTER = 1.0
-SAMPLE_DOCUMENTS = 1000
+SAMPLE_DOCUMENTS = 200
 
 # The characters of a token, in the classes that stand in for unseen transitions.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
@@ -76,8 +76,8 @@ class RandomnessModel:
 def labelled_strings(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Training rows `(text, is_random)` for a corpus that comes without labelled secrets.
 
-    Ordinary strings are the words of at most `max_documents` documents, joined as identifiers and
-    paths are. Random ones are those words' hashes, in the encodings that credentials use.
+    Ordinary strings are the words of at most `max_documents` documents, joined, numbered and padded
+    as identifiers and paths are. Random ones are their hashes, in the encodings of credentials.
     """
     texts = identified_texts(documents)
     sample = texts.join(F.broadcast(stable_sample(texts.select("doc_id"), max_documents)), "doc_id")
@@ -88,13 +88,16 @@ def labelled_strings(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS
         return F.replace(phrase, F.lit(" "), F.lit(separator))
 
     phrase, digest = F.col("phrase"), F.md5("phrase")
-    numbered = F.concat_ws(" ", phrase, F.pmod(F.hash(phrase), F.lit(3000)))
+    number = F.pmod(F.hash(phrase), F.lit(3000)).cast("string")
     base64 = F.base64(F.unhex(digest))
     styles = {
         False: [
             joined(phrase, "_"),
             joined(phrase, "/"),
-            joined(numbered, "-"),
+            joined(F.concat_ws(" ", phrase, number), "-"),
+            F.concat(joined(phrase, "_"), F.lpad(number, 12, "0")),
+            F.rpad(joined(phrase, "-"), 40, "-"),
+            F.rpad(joined(phrase, "_"), 40, "_"),
             joined(F.initcap(phrase), ""),
             joined(F.upper(phrase), "_"),
         ],
