@@ -21,7 +21,8 @@ from loadwright.llm.words import WHITE_SPACE, batches_by_size
 _SHARED_BYTES = 32 << 20
 _OUTPUT_BYTES = 1 << 20
 _WORDS_PER_CALL = 256
-_PROBE_WORDS = ("It's", "42", "naïve,", "(Straße)", "x.", "́a", "'s", "--", "日本語", "the", "of")
+# Words of several kinds, to see whether a tokenizer's ids depend on what stands between them.
+_PROBE_WORDS = ("It's", "42", "naïve,", "(Straße)", "x", "\u0301a", "'s", "--", "日本", "of", "the")
 _SEPARATOR = "\x01"
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
