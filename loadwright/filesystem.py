@@ -1,23 +1,38 @@
 """Paths on whatever file system the session uses: HDFS, an object store or a local disk."""
 
 import uuid
-from typing import Self
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import cached_property
+from itertools import chain
+from typing import ClassVar, Self
 
 from pyspark.sql import SparkSession
 
+# A rename is a round trip to the file system, and on an object store a copy as well.
+_movers = ThreadPoolExecutor(16, thread_name_prefix="loadwright-mover")
+
 
 class Location:
     """A file or folder, reached through Hadoop with the session's own configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        raw = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        raw = self._path_class(path)
         self._fs = raw.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(raw)
-        self.uri: str = self._path.toString()
+        self.uri: str = self._fs.makeQualified(raw).toString()
 
     def __truediv__(self, child: str) -> "Location":
-        return Location(self.spark, f"{self.uri}/{child}")
+        """Costs no call to the JVM, so a folder's thousands of files can be named quickly."""
+        below = object.__new__(Location)
+        below.spark, below._path_class, below._fs = self.spark, self._path_class, self._fs
+        below.uri = f"{self.uri}/{child}" if child else self.uri
+        return below
+
+    @cached_property
+    def _path(self):
+        return self._path_class(self.uri)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -46,13 +61,6 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
-    def merge_into(self, target: "Location") -> None:
-        """Move this folder's files to another folder, in a single step if that is new."""
-        if not target.exists():
-            self.move_to(target)
-        for name in self.names():
-            (self / name).move_to(target / name)
-
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
@@ -74,15 +82,47 @@ class Location:
             stream.close()
 
 
+def merge_folders(pairs: Iterable[tuple[Location, Location]]) -> None:
+    """Move the files of each first folder to the second, many at a time."""
+
+    def move_whole_or_list(source: Location, target: Location) -> list[tuple[Location, Location]]:
+        if not target.exists():
+            source.move_to(target)
+        return [(source / name, target / name) for name in source.names()]
+
+    _side_by_side(Location.move_to, chain.from_iterable(_side_by_side(move_whole_or_list, pairs)))
+
+
+def _side_by_side(function: Callable, pairs: Iterable[tuple[Location, Location]]) -> list:
+    """Even after a failure, nothing is still moving when this ends."""
+    calls = [_movers.submit(function, *pair) for pair in pairs]
+    wait(calls)
+    return [call.result() for call in calls]
+
+
 class ScratchFolder(Location):
     """A new, uniquely named folder. It is the only kind of path that the library deletes."""
 
+    _made_by_this_run: ClassVar[dict[str, "ScratchFolder"]] = {}
+
     def __init__(self, parent: Location):
         super().__init__(parent.spark, f"{parent.uri}/{uuid.uuid4().hex}")
         self.make_folder()
+        self._made_by_this_run[self.uri] = self
+
+    @classmethod
+    def discard_if_own(cls, folder: Location) -> None:
+        """Discard a folder that this run made. One that another run made is left alone."""
+        if own := cls._made_by_this_run.get(folder.uri):
+            own.discard()
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)
+        self._made_by_this_run.pop(self.uri, None)
+
+    def discard_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+        self._made_by_this_run.pop(self.uri, None)
 
     def __enter__(self) -> Self:
         return self

@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,7 +35,10 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put the earlier ones back."""
+    """Apply session settings for the length of a block, then put the earlier ones back.
+
+    Other threads see them meanwhile. For settings that can change a result, use `private_session`.
+    """
     earlier = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -47,15 +52,53 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[SparkSession]:
+    """A session with the caller's settings and the given ones, which no other thread is using.
+
+    Sessions are reused, because executors compile generated code afresh for each new one.
+    """
+    idle = _idle_sessions(spark.sparkContext)
+    try:
+        session = idle.pop()
+    except IndexError:
+        session = spark.newSession()
+    own, callers = (each._jsparkSession.sessionState().conf() for each in (session, spark))
+    converters = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters")
+    inherited = getattr(spark._jvm, "java.util.Properties")()
+    inherited.putAll(converters.asJava(callers.getAllConfs()))
+    own.clear()
+    own.setConf(inherited)
+    for key, value in settings.items():
+        own.setConfString(key, value)
+    try:
+        yield session
+    finally:
+        idle.append(session)
+
+
+@cache
+def _idle_sessions(context: SparkContext) -> list[SparkSession]:
+    return []
+
+
+@contextmanager
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The same rows, computed under further settings that the caller's session never sees."""
+    with private_session(rows.sparkSession, settings) as session:
+        datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+        yield DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a block reads several times. Lost executors recompute their share."""
-    with scoped_settings(rows.sparkSession, SHORT_LIVED_CACHE):
-        rows.persist()
+    with with_settings(rows, SHORT_LIVED_CACHE) as tuned:
+        tuned.persist()
         try:
             yield rows
         finally:
-            rows.unpersist()
+            tuned.unpersist()
 
 
 def as_struct(schema: StructType | str) -> StructType:

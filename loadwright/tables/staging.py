@@ -11,13 +11,10 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 from loadwright.filesystem import Location, ScratchFolder
-from loadwright.tables.partitions import Partition, parse_folder
+from loadwright.tables.partitions import Partition
 
 ROWS = "rows"
 MANIFEST = "manifest.json"
-# Replacements below this size are copied into the table, all in one statement. Each larger one
-# gets a statement that empties its partition and is then moved in, so it is written only once.
-COPY_BELOW_BYTES = 8 * 1024 * 1024
 
 
 class Batch(NamedTuple):
@@ -31,21 +28,20 @@ class Batch(NamedTuple):
 class Change:
     """Completely written rows that wait to enter a table, and the partitions that they replace.
 
-    `copied` and `moved` list the written partition folders by how they are to be published.
+    `written` lists the partition folders that hold the rows.
     """
 
     folder: Location
     batch: Batch | None
     replaced: set[Partition]
-    copied: list[str]
-    moved: list[str]
+    written: list[str]
 
     @classmethod
     def read(cls, folder: Location) -> Self:
         manifest = json.loads((folder / MANIFEST).read_text())
         batch = Batch(*manifest["batch"]) if manifest["batch"] else None
         replaced = set(map(tuple, manifest["replaced"]))
-        return cls(folder, batch, replaced, manifest["copied"], manifest["moved"])
+        return cls(folder, batch, replaced, manifest["written"])
 
     @property
     def rows(self) -> Location:
@@ -66,24 +62,24 @@ class Staging:
         self, folder: Location, batch: Batch | None, depth: int, replaced: Collection[Partition]
     ) -> Change:
         """Declare the rows in the folder complete; they lie `depth` partition levels deep."""
-        rows = folder / ROWS
-        manifest = {"batch": batch, "replaced": list(replaced), "copied": [], "moved": []}
-        for name in rows.names(depth) if depth else [""]:
-            is_copied = parse_folder(name) in replaced and (rows / name).size() < COPY_BELOW_BYTES
-            manifest["copied" if is_copied else "moved"].append(name)
+        written = (folder / ROWS).names(depth) if depth else [""]
+        manifest = {"batch": batch, "replaced": list(replaced), "written": written}
         (folder / MANIFEST).write_text(json.dumps(manifest))
         return Change.read(folder)
 
+    def folders(self) -> list[Location]:
+        return [self._staged / name for name in self._staged.names()]
+
     def unfinished(self) -> Iterator[Change]:
         """Changes that a run sealed but did not finish publishing."""
-        folders = (self._staged / name for name in self._staged.names())
-        return (Change.read(folder) for folder in folders if (folder / MANIFEST).exists())
+        return (Change.read(folder) for folder in self.folders() if (folder / MANIFEST).exists())
 
     def finish(self, change: Change) -> None:
         """The receipt comes first: a death in between only has the change published once more."""
         if change.batch and not self.has_receipt(change.batch):
             self._advance_receipt(change.batch)
         (change.folder / MANIFEST).move_to(change.folder / "published.json")
+        ScratchFolder.discard_if_own(change.folder)
 
     def has_receipt(self, batch: Batch) -> bool:
         receipts = (self._receipts / batch.stream_id).names()

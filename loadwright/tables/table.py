@@ -1,17 +1,18 @@
 """An external Parquet table in the session's catalog."""
 
 import json
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from loadwright.filesystem import Location, ScratchFolder
-from loadwright.session import as_struct, local_frame, require, scoped_settings
+from loadwright.filesystem import Location, ScratchFolder, merge_folders
+from loadwright.operators.bounded import collect_bounded
+from loadwright.session import as_struct, local_frame, private_session, require, with_settings
 from loadwright.tables.partitions import (
     Partition,
     count_by_partition,
@@ -30,6 +31,11 @@ LEGACY_LAYOUT = {"spark.sql.parquet.writeLegacyFormat": "true"}
 PARALLEL_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # Spark sorts a task's rows by partition before writing; this skips that if they all share one.
 SORT_ONLY_IF_MIXED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+# Each staged file is copied by a task of its own, so the table gets files of the same sizes.
+ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "64g",
+    "spark.sql.files.openCostInBytes": "64g",
+}
 
 
 class ConcurrentWrite(RuntimeError):
@@ -42,7 +48,8 @@ class Table:
 
     `append` is Spark's plain append. `append_once` and `replace` stage their rows first: if the
     run dies, the change is either absent or finished by `recover`, and a stream's batch that the
-    table already holds is not applied again.
+    table already holds is not applied again. Until then, readers find each replaced partition
+    whole, old or new: it is exchanged by Spark's dynamic overwrite, whatever its size.
 
     With `legacy_parquet`, decimals and lists are stored the way older Hive readers expect.
     """
@@ -59,7 +66,7 @@ class Table:
     @classmethod
     def existing(cls, spark: SparkSession, name: str) -> Self:
         """Open a table by name, taking everything else from the catalog."""
-        entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+        entry = _catalog_entry(spark, name)
         storage = f"{entry.get('provider')} {entry.get('serde_library')}"
         if "parquet" not in storage.lower() or "num_buckets" in entry:
             raise ValueError(f"{name} is not a plain Parquet table")
@@ -105,7 +112,23 @@ class Table:
         for change in self._staging.unfinished():
             self._publish(change)
 
-    def has_applied(self, batch: Batch | None) -> bool:
+    def leftovers(self) -> list[str]:
+        """The staged folders of other runs that died, which hold rows until you delete them."""
+        return [folder.uri for folder in self._staging.folders()]
+
+    def pin(self, name: str, value: object) -> None:
+        """Record a setting that the stored rows depend on, and refuse to see it changed."""
+        key = f"loadwright.{name}"
+        pinned = _catalog_entry(self.spark, self.name).get("table_properties", {}).get(key)
+        if pinned is None:
+            setting = f"{sql_text(key)} = {sql_text(str(value))}"
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({setting})")
+        elif pinned != str(value):
+            raise ValueError(f"{self.name} was written with {name} = {pinned}, not {value}")
+
+    def is_done_with(self, batch: Batch | None) -> bool:
+        """Whether the table holds the batch, once any half-published change is finished."""
+        self.recover()
         return batch is not None and self._staging.has_receipt(batch)
 
     def register(self, partitions: Collection[Partition]) -> None:
@@ -118,8 +141,9 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name, creating the table on the first write."""
         self.prepare(rows.schema)
-        with self._writer(rows, rebalance=True) as writer:
-            writer.insertInto(self.name)
+        with self._for_writing(rows, rebalance=True) as ready:
+            ready.sparkSession.catalog.refreshTable(self._full_name)
+            ready.write.insertInto(self._full_name)
         self.spark.catalog.refreshTable(self.name)
 
     def append_once(
@@ -142,18 +166,16 @@ class Table:
         not listed are appended. `rebalance` shuffles the rows into evenly sized files; turn it
         off where the tasks are already laid out well.
         """
-        self.recover()
-        if self.has_applied(batch):
+        if self.is_done_with(batch):
             return
         stored = self._partition_folders() if partitions else {}
         replaced = {partition: stored[partition] for partition in stored.keys() & set(partitions)}
         folder = self._stage(rows, rebalance, [self._folder / name for name in replaced.values()])
         self._publish(self._staging.seal(folder, batch, len(self.partition_by), replaced))
-        folder.discard()
 
     def drop(self, partitions: Collection[Partition]) -> None:
         """Take partitions out of the table, rows and catalog entries alike."""
-        self.replace(partitions, self._no_rows(), rebalance=False)
+        self.replace(partitions, local_frame(self.spark, [], self.read().schema), rebalance=False)
 
     @cached_property
     def _folder(self) -> Location:
@@ -163,6 +185,12 @@ class Table:
     def _staging(self) -> Staging:
         return Staging(self._folder)
 
+    @cached_property
+    def _full_name(self) -> str:
+        """The name by which a session with another current database finds the table too."""
+        entry = _catalog_entry(self.spark, self.name)
+        return ".".join(map(sql_name, [*entry["namespace"], entry["table_name"]]))
+
     @property
     def _layout(self) -> dict[str, str]:
         return LEGACY_LAYOUT if self.legacy_parquet else {}
@@ -192,7 +220,7 @@ class Table:
     def _partition_folders(self) -> dict[Partition, str]:
         if not self.partition_by:
             return {(): ""}
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        listed = collect_bounded(self.spark.sql(f"SHOW PARTITIONS {self.name}"))
         return {parse_folder(row.partition): row.partition for row in listed}
 
     def _stage(self, rows: DataFrame, rebalance: bool, replaced: list[Location]) -> ScratchFolder:
@@ -201,8 +229,8 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         folder = self._staging.new_folder()
         try:
-            with self._writer(rows, rebalance) as writer:
-                writer.partitionBy(*self.partition_by).parquet((folder / ROWS).uri)
+            with self._for_writing(rows, rebalance) as ready:
+                ready.write.partitionBy(*self.partition_by).parquet((folder / ROWS).uri)
             if sizes != [partition.size() for partition in replaced]:
                 raise ConcurrentWrite(f"{self.name} was written to while it was being rewritten")
         except Exception:
@@ -210,32 +238,27 @@ class Table:
             raise
         return folder
 
-    @contextmanager
-    def _writer(self, rows: DataFrame, rebalance: bool) -> Iterator[DataFrameWriter]:
-        """Writes rows in the table's columns. Rebalancing splits big partitions over many tasks."""
+    def _for_writing(self, rows: DataFrame, rebalance: bool) -> AbstractContextManager[DataFrame]:
+        """The rows in the table's columns. Rebalancing splits big partitions over many tasks."""
         rows, settings = rows.to(self.read().schema), self._layout
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.partition_by:
             settings = settings | (PARALLEL_SMALL_FILES if rebalance else SORT_ONLY_IF_MIXED)
-        with scoped_settings(rows.sparkSession, settings):
-            yield rows.write
-
-    def _no_rows(self) -> DataFrame:
-        return local_frame(self.spark, [], self.read().schema)
+        return with_settings(rows, settings)
 
     def _clauses(self, partitions: Collection[Partition]) -> list[str]:
         return [partition_clause(self.partition_by, partition) for partition in partitions]
 
     def _publish(self, change: Change) -> None:
         """Bring a sealed change into the table. Every step can be repeated without harm."""
-        copied, moved = set(map(parse_folder, change.copied)), set(map(parse_folder, change.moved))
-        if copied:
-            staged = self.spark.read.schema(self.read().schema).parquet(change.rows.uri)
-            self._overwrite(staged.where(in_partitions(self.partition_by, copied)), "dynamic")
-        self._move_in(change)
-        self.register(moved)
-        if emptied := change.replaced - copied - moved:
+        written = {parse_folder(folder): folder for folder in change.written}
+        if exchanged := written.keys() & change.replaced:
+            self._exchange(exchanged, change.rows)
+        added = [folder for partition, folder in written.items() if partition not in exchanged]
+        merge_folders((change.rows / folder, self._folder / folder) for folder in added)
+        self.register(written.keys() - exchanged)
+        if emptied := change.replaced - exchanged:
             # Dropping a partition of an external table would keep its files.
             for prefix in covering_prefixes(emptied, self.partitions() - emptied):
                 self._empty(prefix)
@@ -244,27 +267,32 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         self._staging.finish(change)
 
-    def _move_in(self, change: Change) -> None:
-        staged, home = change.rows, self._folder
-        for number, folder in enumerate(change.moved):
-            if (partition := parse_folder(folder)) in change.replaced:
-                # The mark keeps a retry from emptying the partition of files already moved in.
-                mark = change.folder / f"emptied-{number}"
-                if not mark.exists():
-                    self._empty(partition)
-                    mark.make_folder()
-            (staged / folder).merge_into(home / folder)
+    def _exchange(self, partitions: Collection[Partition], staged: Location) -> None:
+        def read_staged(session: SparkSession) -> DataFrame:
+            rows = session.read.schema(self.read().schema).parquet(staged.uri)
+            return rows.where(in_partitions(self.partition_by, partitions))
+
+        self._overwrite(read_staged, "dynamic")
 
     def _empty(self, prefix: Partition) -> None:
-        clause = partition_clause(self.partition_by, prefix) if prefix else ""
-        self._overwrite(self._no_rows().drop(*self.partition_by[: len(prefix)]), "static", clause)
+        schema = self.read().drop(*self.partition_by[: len(prefix)]).schema
+        clause = partition_clause(self.partition_by, prefix)
+        self._overwrite(lambda session: local_frame(session, [], schema), "static", clause)
 
-    def _overwrite(self, rows: DataFrame, mode: str, clause: str = "") -> None:
-        """A wrong mode would empty the table, so both the session and the statement name it."""
-        settings = self._layout | {"spark.sql.sources.partitionOverwriteMode": mode}
-        with scoped_settings(self.spark, settings):
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name} WITH ('partitionOverwriteMode' = '{mode}') "
-                f"{clause} SELECT * FROM {{rows}}",
-                rows=rows,
+    def _overwrite(
+        self, read_rows: Callable[[SparkSession], DataFrame], mode: str, clause: str = ""
+    ) -> None:
+        """A wrong mode would empty a table, so it is set in a session that nothing else uses."""
+        settings = ONE_TASK_PER_FILE | {"spark.sql.sources.partitionOverwriteMode": mode}
+        with private_session(self.spark, self._layout | settings) as session:
+            session.catalog.refreshTable(self._full_name)
+            session.sql(
+                f"INSERT OVERWRITE TABLE {self._full_name} "
+                f"WITH ('partitionOverwriteMode' = '{mode}') {clause} SELECT * FROM {{rows}}",
+                rows=read_rows(session),
             )
+        self.spark.catalog.refreshTable(self.name)
+
+
+def _catalog_entry(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,8 +64,40 @@ class Workspace:
         table.append(rows)
         return table
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        """Cut lineage by writing the rows out, which survives the loss of any executor."""
-        path = self.path(f"step-{uuid.uuid4().hex[:12]}")
+
+class Steps:
+    """Cuts a job's lineage with tables in the shared folder, which outlive any executor.
+
+    They are copies of the job's data, so none stays longer than it is needed. Temporary tables go
+    when the `with` block ends. Lasting ones back the frames that it returns, and go with the
+    application.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._parent = Location(spark, f"{shared_folder(spark)}/loadwright/steps")
+        self._temporary: list[ScratchFolder] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        for folder in self._temporary:
+            folder.discard()
+
+    def temporary(self, rows: DataFrame) -> DataFrame:
+        self._temporary.append(ScratchFolder(self._parent))
+        return self._through(self._temporary[-1], rows)
+
+    def lasting(self, rows: DataFrame) -> DataFrame:
+        folder = ScratchFolder(self._parent)
+        folder.discard_at_exit()
+        return self._through(folder, rows)
+
+    def write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
+
+    def _through(self, folder: Location, rows: DataFrame) -> DataFrame:
+        path = (folder / "rows").uri
+        self.write(rows, path)
         return self.spark.read.schema(rows.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from loadwright.drills import PLANNED_STOP, stop_before_saving_position
 from loadwright.schemas import ENVELOPE
+from loadwright.session import with_settings
 from loadwright.sources.dataset import TABLE_SCHEMAS, table_path
 from loadwright.sources.messages import FileSource
 from loadwright.streaming.job import StreamJob
@@ -109,6 +111,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def staged_plans() -> Iterator[list[str]]:
+    """Gathers the physical plan of everything that tables are given to stage during the block."""
+    plans, stage = [], Table._stage
+
+    def record(table, rows, *arguments):
+        with with_settings(rows, {"spark.sql.maxMetadataStringLength": "10000"}) as unabridged:
+            plans.append(plan_of(unabridged))
+        return stage(table, rows, *arguments)
+
+    with mock.patch.object(Table, "_stage", record):
+        yield plans
+
+
 def database(folder: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that sees the folder's tables, and the given results, by name."""
     connection = duckdb.connect()

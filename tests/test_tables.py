@@ -1,19 +1,21 @@
 import shutil
 from dataclasses import replace
 from decimal import Decimal
+from threading import Barrier
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.drills import expect_planned_stop, stop_at_row
-from loadwright.filesystem import Location
+from loadwright.filesystem import Location, ScratchFolder, merge_folders
 from loadwright.session import local_frame
 from loadwright.tables.partitions import covering_prefixes
 from loadwright.tables.staging import Batch, Staging
 from loadwright.tables.table import ConcurrentWrite, Table
-from loadwright.workspace import shared_folder
+from loadwright.workspace import Steps, shared_folder
 from tests.support import Crash, bag, crash_on_call, data_files, local_path
 
 SCHEMA = "value int, month string, day string"
@@ -25,13 +27,6 @@ def table(spark, workspace):
     return workspace.table_of("numbers", local_frame(spark, FIRST_ROWS, SCHEMA), ["month", "day"])
 
 
-@pytest.fixture(params=["copied", "moved"])
-def either_way(request, monkeypatch):
-    """Publish replacements the way small partitions are, and the way large ones are."""
-    if request.param == "moved":
-        monkeypatch.setattr("loadwright.tables.staging.COPY_BELOW_BYTES", 0)
-
-
 def test_appends_match_columns_by_name_and_keep_earlier_files(spark, table):
     before = data_files(table)
     table.append(local_frame(spark, [("d1", 5, "m1")], "day string, value int, month string"))
@@ -48,7 +43,7 @@ def test_a_batch_is_applied_once_and_each_stream_keeps_one_receipt(spark, table)
     assert left == {"receipts/a/10", "receipts/b/9"}
 
 
-def test_a_replacement_touches_exactly_the_listed_partitions(table, either_way):
+def test_a_replacement_touches_exactly_the_listed_partitions(table):
     before = data_files(table)
     listed = [("m1", "d1"), ("m2", "d2")]
     table.replace(listed, table.read(listed).where("value = 1").withColumn("value", F.lit(10)))
@@ -57,7 +52,7 @@ def test_a_replacement_touches_exactly_the_listed_partitions(table, either_way):
     assert len(data_files(table)) == 3 and len(before & data_files(table)) == 2
 
 
-def test_any_text_can_name_a_partition(spark, workspace, either_way):
+def test_any_text_can_name_a_partition(spark, workspace):
     names = [None, "a/b=c", "50%41", "it's", "back\\slash", "${x}", "{rows}", "[*]", " ", "музыка"]
     rows = local_frame(spark, [(1, name) for name in names], "value int, key string")
     table = workspace.table("odd_names", ["key"])
@@ -87,7 +82,7 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(table):
         (Table, "register", 1),
     ],
 )
-def test_a_retry_finishes_a_change_that_died_midway(spark, table, either_way, owner, step, call):
+def test_a_retry_finishes_a_change_that_died_midway(spark, table, owner, step, call):
     """The change doubles one partition, empties one, adds to one and creates one."""
     listed = [("m1", "d1"), ("m1", "d2")]
 
@@ -104,17 +99,87 @@ def test_a_retry_finishes_a_change_that_died_midway(spark, table, either_way, ow
 
 
 @pytest.mark.parametrize("partition_by", [[], ["day"]])
-def test_a_large_replacement_is_moved_in_once_even_if_interrupted(
-    spark, workspace, monkeypatch, partition_by
-):
-    monkeypatch.setattr("loadwright.tables.staging.COPY_BELOW_BYTES", 0)
-    rows = spark.range(0, 30, numPartitions=3).withColumn("day", F.lit("d1"))
-    table = workspace.table_of("large", rows.withColumn("id", F.lit(-1)), partition_by)
-    with crash_on_call(Location, "move_to", 3):
-        table.replace(table.partitions(), rows, rebalance=False)
-    moved_so_far = data_files(table)
+def test_a_large_partition_reads_whole_after_a_stop_at_each_step(spark, workspace, partition_by):
+    def version(number):
+        noise = F.array(*(F.xxhash64("id", F.lit(n)) for n in range(20))).alias("noise")
+        columns = noise, F.lit(number).alias("version"), F.lit("d1").alias("day")
+        return spark.range(0, 60_000, numPartitions=3).select(*columns)
+
+    def stored():
+        spark.catalog.refreshTable(table.name)
+        return dict(table.read().groupBy("version").count().collect())
+
+    table = workspace.table_of("large", version(0), partition_by)
+    assert Location(spark, table.path).size() > 8 * 1024 * 1024
+    steps = [(Table, "_overwrite"), (Table, "register"), (Staging, "finish")]
+    for number, step in enumerate(steps, 1):
+        with crash_on_call(*step):
+            table.replace(table.partitions(), version(number), rebalance=False)
+        assert stored() in ({number - 1: 60_000}, {number: 60_000})
+    table.recover()
+    assert stored() == {3: 60_000} and len(data_files(table)) == 3
+
+
+def test_recovery_discards_this_runs_staged_rows_and_names_those_of_others(table, monkeypatch):
+    with crash_on_call(Table, "_overwrite"):
+        table.replace(table.partitions(), table.read())
     table.recover()
-    assert bag(table.read()) == bag(rows) and moved_so_far <= data_files(table)
+    assert table.leftovers() == []
+
+    with crash_on_call(Table, "_overwrite"):
+        table.replace(table.partitions(), table.read())
+    monkeypatch.setattr(ScratchFolder, "_made_by_this_run", {})
+    table.recover()
+    assert len(table.leftovers()) == 1
+
+
+def test_no_write_changes_the_callers_session_even_for_a_moment(spark, table, monkeypatch):
+    settings, seen = spark.conf.getAll, []
+
+    def watch(owner, name):
+        original = getattr(owner, name)
+
+        def watched(*arguments, **keywords):
+            seen.append(spark.conf.getAll)
+            return original(*arguments, **keywords)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(SparkSession, "sql")
+    watch(DataFrameWriter, "parquet")
+    replace(table, legacy_parquet=True).replace(table.partitions(), table.read().where("value = 1"))
+    assert len(seen) >= 3 and all(during == settings for during in seen)
+    assert bag(table.read(), "value") == {1: 1}
+
+
+def test_a_table_is_written_in_the_callers_current_database(spark, workspace, table):
+    session, database = spark.newSession(), workspace.table_name("database")
+    session.sql(f"CREATE DATABASE {database}")
+    session.catalog.setCurrentDatabase(database)
+    namesake = replace(table, spark=session, path=workspace.path("namesake"))
+    namesake.append(local_frame(session, [(8, "m1", "d1")], SCHEMA))
+    namesake.replace([("m1", "d1")], local_frame(session, [(9, "m1", "d1")], SCHEMA))
+    assert bag(namesake.read(), "value") == {9: 1} and sorted(bag(table.read())) == FIRST_ROWS
+
+
+def test_files_are_moved_side_by_side(spark, tmp_path, monkeypatch):
+    source, target = (Location(spark, str(tmp_path / name)) for name in ("source", "target"))
+    target.make_folder()
+    for name in "abcd":
+        (source / name).write_text(name)
+    all_under_way, move_to = Barrier(4, timeout=30), Location.move_to
+    monkeypatch.setattr(Location, "move_to", lambda *pair: (all_under_way.wait(), move_to(*pair)))
+    merge_folders([(source, target)])
+    assert (source.names(), target.names()) == ([], list("abcd"))
+
+
+def test_temporary_steps_go_even_if_the_job_fails_and_lasting_ones_stay_readable(spark):
+    with pytest.raises(Crash), Steps(spark) as steps:
+        temporary = steps.temporary(spark.range(3))
+        lasting = steps.lasting(temporary)
+        raise Crash
+    assert not any(local_path(file).exists() for file in temporary.inputFiles())
+    assert lasting.count() == 3
 
 
 def test_rows_survive_a_death_between_deleting_a_partition_and_refilling_it(table, monkeypatch):
