@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.dates import is_month_key, month_number, parse_day
 from loadwright.schemas import ACTIVE, CANCELLED
-from loadwright.workspace import Workspace
+from loadwright.workspace import Steps
 
 REGULARIZATION = 1e-3
 # Months after which the extra risk of a new client has fallen to about a third.
@@ -25,14 +25,16 @@ def cancel_risk(snapshots: DataFrame, month: date) -> DataFrame:
     With no outcomes of both kinds to learn from, everyone gets the smoothed overall rate.
     """
     history = snapshots.where(F.col("snapshot_month") <= month.isoformat())
-    examples = Workspace(snapshots.sparkSession).materialize(_examples(history))
-    training = examples.where(F.col("month") < F.lit(month))
-    current = examples.where(F.col("month") == F.lit(month))
-
-    [(seen, cancellations)] = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).collect()
-    if cancellations in (0, seen):
-        return current.select("client_id", F.lit((cancellations + 1) / (seen + 2)).alias("risk"))
-    return current.select("client_id", _learned_risk(training).alias("risk"))
+    with Steps(snapshots.sparkSession) as steps:
+        examples = steps.temporary(_examples(history))
+        training = examples.where(F.col("month") < F.lit(month))
+        seen, cancellations = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
+        if cancellations in (0, seen):
+            risk = F.lit((cancellations + 1) / (seen + 2))
+        else:
+            risk = _learned_risk(training)
+        current = examples.where(F.col("month") == F.lit(month))
+        return steps.lasting(current.select("client_id", risk.alias("risk")))
 
 
 def with_outcomes(risks: DataFrame, snapshots: DataFrame, next_month: date) -> DataFrame:

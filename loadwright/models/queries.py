@@ -9,7 +9,7 @@ from loadwright.models.recommendations import recommend_offers
 from loadwright.models.segments import segment_clients
 from loadwright.models.volume_forecast import forecast_volume, hourly_volume, with_actual_volume
 from loadwright.sources.dataset import read_table
-from loadwright.workspace import Workspace
+from loadwright.workspace import Steps
 
 SCORED_MONTH = date(2022, 8, 1)
 OUTCOME_MONTH = date(2022, 9, 1)
@@ -36,5 +36,5 @@ def soc_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def message_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two weeks of forecast hourly volume per topic, beside what really arrived."""
     messages = read_table(spark, sf_dir, "topic_messages")
-    volume = Workspace(spark).materialize(hourly_volume(messages))
+    volume = Steps(spark).lasting(hourly_volume(messages))
     return with_actual_volume(forecast_volume(volume, FIRST_FORECAST_DAY), volume)

@@ -9,27 +9,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.skew import salted_join
-from loadwright.workspace import Workspace
+from loadwright.workspace import Steps
 
 # A graph of this size has at most a million nodes, whose parents take 16 MB and are broadcast.
 SMALL_GRAPH_EDGES = 500_000
 
 
 def connected_components(
-    edges: DataFrame, workspace: Workspace, small_graph_edges: int = SMALL_GRAPH_EDGES
+    edges: DataFrame, steps: Steps, small_graph_edges: int = SMALL_GRAPH_EDGES
 ) -> DataFrame:
     """From edges `(node, neighbour)`, give each linked `node` one member of its `component`."""
     levels = []
-    edges = workspace.materialize(_simple(edges))
+    edges = steps.temporary(_simple(edges))
     while size := edges.count():
         join = _broadcast_join if size <= small_graph_edges else salted_join
-        parents = workspace.materialize(_choose_parents(edges, seed=len(levels)))
+        parents = steps.temporary(_choose_parents(edges, seed=len(levels)))
         levels.append((parents, join))
         # Move one end of each edge to its parent, turn the edge over, and move the other.
         for _ in range(2):
             edges = join(edges, parents, ["node"], "inner").select("neighbour", "parent")
             edges = edges.toDF("node", "neighbour")
-        edges = workspace.materialize(_simple(edges))
+        edges = steps.temporary(_simple(edges))
 
     components = edges.toDF("node", "component").limit(0)
     for parents, join in reversed(levels):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.skew import salted_join
-from loadwright.workspace import Workspace
+from loadwright.workspace import Steps
 
 MIN_CLIENTS = 5
 MIN_SHARE = Fraction(1, 200)
@@ -24,17 +24,23 @@ def frequent_bundles(
     log: DataFrame, min_clients: int = MIN_CLIENTS, min_share: Fraction = MIN_SHARE
 ) -> DataFrame:
     """Pairs and triples of offers that enough clients hold, with their lift over chance."""
-    workspace = Workspace(log.sparkSession)
-    holdings = workspace.materialize(log.select("client_id", "soc").dropna().distinct())
+    with Steps(log.sparkSession) as steps:
+        return steps.lasting(_level_by_level(log, min_clients, min_share, steps))
+
+
+def _level_by_level(
+    log: DataFrame, min_clients: int, min_share: Fraction, steps: Steps
+) -> DataFrame:
+    holdings = steps.temporary(log.select("client_id", "soc").dropna().distinct())
     clients = holdings.select("client_id").distinct().count()
     is_frequent = F.col("client_count") >= max(min_clients, ceil(clients * min_share))
 
     def frequent(candidates: DataFrame, *offers: str) -> DataFrame:
         totals = candidates.groupBy(*offers).agg(F.sum("weight").alias("client_count"))
-        return workspace.materialize(totals.where(is_frequent))
+        return steps.temporary(totals.where(is_frequent))
 
     offers = frequent(holdings.withColumn("weight", F.lit(1)), "soc")
-    baskets = workspace.materialize(
+    baskets = steps.temporary(
         salted_join(holdings, offers, ["soc"], "left_semi")
         .groupBy("client_id")
         .agg(F.sort_array(F.collect_list("soc")).alias("basket"))

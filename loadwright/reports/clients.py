@@ -17,7 +17,7 @@ from loadwright.operators.rows import latest_per_key
 from loadwright.operators.running import Ordering, with_previous
 from loadwright.operators.skew import busy_keys, salted_join
 from loadwright.schemas import OPEN_ENDED
-from loadwright.workspace import Workspace
+from loadwright.workspace import Steps
 
 STATE = ("is_cancel", "bon")
 
@@ -146,9 +146,13 @@ def linked_groups(snapshots: DataFrame) -> DataFrame:
 
     The holders of a code are each linked to its least holder, not to each other.
     """
-    workspace = Workspace(snapshots.sparkSession)
+    with Steps(snapshots.sparkSession) as steps:
+        return steps.lasting(_linked_groups(snapshots, steps))
+
+
+def _linked_groups(snapshots: DataFrame, steps: Steps) -> DataFrame:
     known = snapshots.select(F.col("record_id").alias("node"), "bon").dropna(subset="node")
-    holders = workspace.materialize(known.distinct())
+    holders = steps.temporary(known.distinct())
     accounts = holders.where(F.col("bon") != "")
     shared = (
         accounts.groupBy("bon")
@@ -157,7 +161,7 @@ def linked_groups(snapshots: DataFrame) -> DataFrame:
     )
     links = salted_join(accounts, shared, ["bon"]).select("node", "neighbour")
 
-    members = workspace.materialize(connected_components(links, workspace))
+    members = steps.temporary(connected_components(links, steps))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
