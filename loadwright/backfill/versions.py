@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.dates import first_of_month, or_open_ended, parse_day
-from loadwright.functions.times import HOUR, slot_number
+from loadwright.functions.times import MINUTE, slot_number
 from loadwright.operators.rows import latest_per_key
 from loadwright.operators.running import Ordering, with_row_number
 from loadwright.operators.skew import busy_keys
@@ -81,10 +81,12 @@ def daily_mart_rows(snapshots: DataFrame, periods: Sequence[Period]) -> DataFram
 def numbered_versions(snapshots: DataFrame) -> DataFrame:
     """Every distinct active version, numbered from the newest within its period and client."""
     versions = active_versions(snapshots).where(F.col("mondate").isNotNull())
+    saved = F.col("snapshot_timestamp")
     newest_first = Ordering(
         MART_KEY,
         VERSION_ORDER,
-        block=slot_number("snapshot_timestamp", HOUR),
+        # Versions without a time are ordered by their account codes, and so are their blocks.
+        block=F.struct(slot_number(saved, MINUTE), F.when(saved.isNull(), F.left("bon", F.lit(5)))),
         split=busy_keys(versions, MART_KEY),
         descending=True,
     )

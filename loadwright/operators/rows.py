@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A sieve has 2^26 bits in at most 2^20 rows, however many keys go into it.
+_SIEVE_WORD_BITS = 20
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
@@ -44,3 +47,34 @@ def row_surplus(left: DataFrame, right: DataFrame) -> DataFrame:
     )
     balance = signed.groupBy(*left.columns).agg(F.sum("surplus").alias("surplus"))
     return balance.where(F.col("surplus") != 0)
+
+
+def digest_of(*columns: str) -> Column:
+    """A 64-bit hash of some columns that also tells which of them are null."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+class Sieve:
+    """A bitmap of some digests, which narrows a large table without shuffling it.
+
+    Every row with one of the digests passes. So does about one other row in 67 per million digests,
+    which is why an exact comparison has to follow. The bitmap's size is fixed, so it is broadcast.
+    """
+
+    def __init__(self, rows: DataFrame, digest: Column):
+        bits = F.bit_or(self._bit(digest)).alias("_sieve_bits")
+        self._words = rows.groupBy(self._word(digest).alias("_sieve_word")).agg(bits)
+
+    def narrow(self, rows: DataFrame, digest: Column) -> DataFrame:
+        is_set = F.col("_sieve_bits").bitwiseAND(self._bit(digest)) != 0
+        in_word = self._word(digest) == F.col("_sieve_word")
+        return rows.join(F.broadcast(self._words), in_word & is_set, "left_semi")
+
+    @staticmethod
+    def _word(digest: Column) -> Column:
+        return F.shiftrightunsigned(digest, 64 - _SIEVE_WORD_BITS)
+
+    @staticmethod
+    def _bit(digest: Column) -> Column:
+        place = digest.bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BLOCK = "_block"
+_HASH = "_hash"
+_HASH_BLOCK_BITS = 14
 _IS_SEED = "_is_seed"
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
@@ -66,6 +68,12 @@ def with_row_number(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame
     return running_sum(rows, ordering, **{name: F.lit(1)})
 
 
+def numbered_by_hash(rows: DataFrame, unique: Sequence[str], name: str) -> DataFrame:
+    """Number all rows 1, 2, 3, in an order that only their `unique` columns decide."""
+    by_hash = Ordering([], [_HASH, *unique], F.shiftright(_HASH, 64 - _HASH_BLOCK_BITS))
+    return with_row_number(rows.withColumn(_HASH, F.xxhash64(*unique)), by_hash, name).drop(_HASH)
+
+
 def with_previous(
     rows: DataFrame, ordering: Ordering, name: str, carried: Sequence[str] = ()
 ) -> DataFrame:

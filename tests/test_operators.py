@@ -13,7 +13,7 @@ from loadwright.operators.as_of import join_as_of
 from loadwright.operators.bounded import broadcast_if_small, collect_bounded
 from loadwright.operators.components import connected_components
 from loadwright.operators.intervals import merge_time_ranges
-from loadwright.operators.rows import latest_per_key, row_surplus, unseen_rows
+from loadwright.operators.rows import Sieve, digest_of, latest_per_key, row_surplus, unseen_rows
 from loadwright.operators.running import (
     Ordering,
     max_before,
@@ -23,6 +23,7 @@ from loadwright.operators.running import (
 )
 from loadwright.operators.skew import busy_keys, salted_join
 from loadwright.session import local_frame, scoped_settings, shuffle_width
+from loadwright.workspace import Steps
 from tests.support import bag, minutes, plan_of
 
 pytestmark = pytest.mark.usefixtures("small_keys_are_split")
@@ -123,12 +124,13 @@ def test_ranges_merge_across_exactly_the_gap_and_through_long_ranges(spark):
     }
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark, workspace, rng):
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, rng):
     chain, star, cycle = rng.sample(range(300), 300), range(1000, 1400), [-1, -2, -3, -1]
     edges = [*pairwise(chain), *((1200, leaf) for leaf in star), *pairwise(cycle), (7000, 7000)]
     graph = local_frame(spark, edges, "node long, neighbour long")
-    found = connected_components(graph, workspace, small_graph_edges=200)
-    groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    with Steps(spark) as steps:
+        found = connected_components(graph, steps, small_graph_edges=200)
+        groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in groups) == [[-3, -2, -1], sorted(chain), list(star)]
 
 
@@ -157,3 +159,10 @@ def test_size_checks_never_drop_rows(spark):
         assert "Broadcast" in plan_of(spark.range(20).join(broadcast_if_small(ten, 10), "id"))
         shuffled = spark.range(20).join(broadcast_if_small(ten, 9), "id")
         assert "Broadcast" not in plan_of(shuffled) and shuffled.count() == 10
+
+
+def test_a_sieve_passes_all_its_keys_and_hardly_any_others(spark):
+    key = F.nullif("id", F.lit(0)).alias("id")
+    sieve = Sieve(spark.range(2000).select(key), digest_of("id"))
+    passed = set(bag(sieve.narrow(spark.range(200_000).select(key), digest_of("id")), "id"))
+    assert passed >= {None, *range(1, 2000)} and len(passed) < 2030
