@@ -19,10 +19,10 @@ class CurrentClients:
     Deliveries may come in any order and more than once. Both tables are partitioned by `bucket`.
     """
 
-    def __init__(self, clients: Table, cancellations: Table, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, clients: Table, changes: Table, buckets: int = DEFAULT_BUCKETS):
         self._rows = CurrentRows(
             clients,
-            cancellations,
+            changes,
             keys=["client_id"],
             order=["snapshot_timestamp"],
             tie_breakers=["bon", F.col("origin") == "daily"],
@@ -48,6 +48,10 @@ class CurrentClients:
     def read(self) -> DataFrame:
         return self._rows.read()
 
+    def fold(self) -> None:
+        """Bring the table of clients itself up to date with all deliveries."""
+        self._rows.fold()
+
 
 def carried_forward(snapshots: DataFrame, months: Sequence[str]) -> DataFrame:
     """For each month, the clients whose last state in it or in any earlier month is active."""

@@ -147,9 +147,10 @@ def client_current_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current clients, built from the monthly feed and three deliveries of the daily one."""
     workspace = Workspace(spark)
     clients = CurrentClients(
-        workspace.table("current_clients", [BUCKET]), workspace.table("cancellations", [BUCKET])
+        workspace.table("current_clients", [BUCKET]), workspace.table("client_changes", [BUCKET])
     )
     clients.merge(read_table(spark, sf_dir, "client_snapshots"), "monthly")
+    clients.fold()
     feed = read_table(spark, sf_dir, "daily_snapshots")
     day = F.col("snapshot_day")
     delivery = F.when(day < "20221013", 0).when(day < "20221025", 1).otherwise(2)

@@ -15,7 +15,7 @@ from loadwright.cli.options import (
 from loadwright.schemas import MART_PARTITIONS
 from loadwright.streaming import aggregates, confirmations, dedup, sessions
 from loadwright.streaming.enrich import enrich_with_clients
-from loadwright.streaming.subscriptions import maintain_subscriptions
+from loadwright.streaming.subscriptions import current_terms, maintain_subscriptions
 from loadwright.tables.merge import BUCKET, DEFAULT_BUCKETS
 from loadwright.tables.table import Table
 
@@ -55,13 +55,19 @@ def watch_silences(spark: SparkSession, options: Namespace) -> None:
 
 
 def track_terms(spark: SparkSession, options: Namespace) -> None:
-    """Keep each client's current term per offer."""
+    """Record the changes to each client's current term per offer, for fold-terms to publish."""
     tables = Table(spark, *options.output, [BUCKET]), Table(spark, *options.state, [BUCKET])
-    messages = _messages(spark, options)
-    job = maintain_subscriptions(messages, *tables, options.checkpoint, options.buckets)
+    terms = current_terms(*tables, options.buckets)
+    job = maintain_subscriptions(_messages(spark, options), terms, options.checkpoint)
     run_stream(job, options)
 
 
+def fold_terms(spark: SparkSession, options: Namespace) -> None:
+    """Bring the table of current terms up to date with the changes that were tracked."""
+    tables = (Table.existing(spark, name) for name in (options.table, options.state_table))
+    current_terms(*tables).fold()
+
+
 def match_orders(spark: SparkSession, options: Namespace) -> None:
     """Keep the topics' orders with the time at which billing confirmed them."""
     job = confirmations.match_confirmations(
@@ -80,7 +86,8 @@ def add_commands(commands: Commands) -> None:
         commands.add(enrich, "--mart-table"),
     ]
     terms = commands.add(track_terms)
-    terms.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="never change it")
+    terms.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="fixed for good")
+    commands.add(fold_terms, "--table", "--state-table")
     with_two = [terms, commands.add(watch_silences), commands.add(match_orders, "--billing-topic")]
     for parser in with_one_table + with_two:
         add_source_options(parser)

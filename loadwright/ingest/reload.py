@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from loadwright.ingest.log import LOG_COLUMNS, Ingestion
-from loadwright.operators.rows import unseen_rows
-from loadwright.session import as_struct
+from loadwright.operators.rows import Sieve, digest_of, unseen_rows
+from loadwright.session import as_struct, cached
 from loadwright.streaming.job import StreamJob
 from loadwright.tables.staging import Batch
 
@@ -12,14 +12,17 @@ from loadwright.tables.staging import Batch
 def log_new_payloads(ingestion: Ingestion) -> StreamJob:
     """Append each payload once, and only if no partition of the log has it yet.
 
-    Every batch is compared with the whole log, so this suits a few large batches.
+    Every batch scans the log's payloads, but shuffles only those that its own digests point to.
     """
     stream = ingestion.messages().select(*LOG_COLUMNS)
     fields = as_struct(ingestion.payload_schema).names
     log = ingestion.log
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
-        log.append_once(unseen_rows(rows, log.read(), fields), batch, rebalance=False)
+        with cached(rows):
+            digest = digest_of(*fields)
+            suspects = Sieve(rows, digest).narrow(log.read(), digest)
+            log.append_once(unseen_rows(rows, suspects, fields), batch, rebalance=False)
 
     log.prepare(stream.schema)
     return StreamJob(stream, ingestion.checkpoint, write_batch)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.as_of import join_as_of
 from loadwright.operators.messages import with_payload_fields
+from loadwright.operators.rows import Sieve, digest_of
 from loadwright.session import cached
 from loadwright.streaming.job import StreamJob
+from loadwright.tables.merge import revise
 from loadwright.tables.partitions import Partition, partitions_of
 from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
@@ -36,8 +38,9 @@ def match_confirmations(
 ) -> StreamJob:
     """Keep every order with the time of its first confirmation within `limit`, or null.
 
-    Either side may arrive first and arbitrarily late. Both tables are partitioned by `msg_day`;
-    a batch matches afresh only the days of its orders and of those that it could confirm.
+    Either side may arrive first and arbitrarily late. Both tables are partitioned by `msg_day`. A
+    batch matches only the terms that it mentions, appends its new orders, and rewrites a day only
+    if a stored answer changes.
     """
     both = order_messages.withColumn("is_order", F.lit(True)).unionByName(
         billing_messages.withColumn("is_order", F.lit(False))
@@ -48,6 +51,8 @@ def match_confirmations(
     sent, is_order = F.col("msg_ts"), F.col("is_order")
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
+        if orders.is_done_with(batch):
+            return
         with cached(rows.dropna(subset=TERM).withColumn("msg_day", F.to_date(sent))) as rows:
             billed = rows.where(~is_order).select(*TERM, sent.alias("confirmed_ts"), "msg_day")
             confirmations.append_once(billed.distinct(), batch)
@@ -55,12 +60,12 @@ def match_confirmations(
             earliest_order = F.when(is_order, sent).otherwise(sent - F.lit(limit))
             order_days = _days_between(rows, earliest_order, sent)
             placed = rows.where(is_order).withColumn("order_ts", sent).select(*ORDER)
-            matched = _match(
-                placed.union(orders.read(order_days).select(*ORDER)),
-                confirmations.read(_with_following(order_days, limit)),
-                limit,
-            )
-            orders.replace(order_days, matched, batch)
+            term = digest_of(*TERM)
+            mentioned = Sieve(rows, term)
+            known = mentioned.narrow(confirmations.read(_with_following(order_days, limit)), term)
+            stored = mentioned.narrow(orders.read(order_days), term)
+            matched = _match(placed.union(stored.select(*ORDER)), known, limit)
+            revise(orders, stored, matched, ["msg_partition", "msg_offset"], batch)
 
     orders.prepare(ORDER_SCHEMA)
     confirmations.prepare(CONFIRMATION_SCHEMA)

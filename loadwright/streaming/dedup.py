@@ -3,30 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.rows import unseen_rows
+from loadwright.operators.rows import Sieve, digest_of, unseen_rows
 from loadwright.session import cached
 from loadwright.streaming.job import StreamJob
 from loadwright.tables.partitions import partitions_of
 from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
+from loadwright.workspace import Steps
 
 PARTITIONS = ("msg_day",)
 IDENTITY = ("topic", "msg_day", "msg_key", "msg_value")
+DIGEST = "msg_digest"
 
 
 def deduplicate(messages: DataFrame, table: Table, checkpoint: str) -> StreamJob:
     """Append the first copy of each topic, key and body per day to a table partitioned by day.
 
-    The table is its own memory: a batch is compared with the stored days that it has rows for.
+    The table is its own memory. A batch probes only the column `msg_digest` of the days that it has
+    rows for. Stored bodies are read only on days with a match, and shuffled only if they may match.
     """
     stream = messages.withColumn("msg_day", F.to_date("msg_ts")).select(
-        *IDENTITY, "msg_partition", "msg_offset"
+        *IDENTITY, "msg_partition", "msg_offset", digest_of(*IDENTITY).alias(DIGEST)
     )
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            stored = table.read(partitions_of(rows, table.partition_by))
-            table.append_once(unseen_rows(rows, stored, IDENTITY), batch)
-
+        if table.is_done_with(batch):
+            return
+        with cached(rows), Steps(table.spark) as steps:
+            suspects = _with_equal_digest(table, rows, steps)
+            table.append_once(unseen_rows(rows, suspects, [DIGEST, *IDENTITY]), batch)
+
+    if table.exists() and DIGEST not in table.read().columns:
+        raise ValueError(f"{table.name} has no column {DIGEST}, so its copies would be missed")
     table.prepare(stream.schema)
     return StreamJob(stream, checkpoint, write_batch)
+
+
+def _with_equal_digest(table: Table, rows: DataFrame, steps: Steps) -> DataFrame:
+    digest = F.col(DIGEST)
+    probed = table.read(partitions_of(rows, PARTITIONS)).select(*PARTITIONS, DIGEST)
+    matches = Sieve(rows, digest).narrow(probed, digest).join(rows, DIGEST, "left_semi")
+    matches = steps.temporary(matches)
+    return Sieve(matches, digest).narrow(table.read(partitions_of(matches, PARTITIONS)), digest)

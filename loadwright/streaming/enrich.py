@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.backfill.versions import MART_KEY
+from loadwright.backfill.versions import MART_KEY, VERSION_ORDER
 from loadwright.functions.dates import month_key
 from loadwright.functions.times import plus_hours
 from loadwright.operators.messages import with_payload_fields
+from loadwright.operators.rows import Sieve, digest_of, latest_per_key
 from loadwright.operators.skew import salted_join
 from loadwright.schemas import LOAD_SHIFT_HOURS, MART_PARTITIONS, POSITION
 from loadwright.session import cached
@@ -26,8 +27,9 @@ def enrich_with_clients(
 ) -> StreamJob:
     """Append every message with its client's entry for the message's month, if there is one.
 
-    `mart` has one row per month and client. A batch reads only the months that it needs, and the
-    messages of very busy clients are spread over all tasks.
+    Where the mart holds a client twice in a month, the newer entry counts. A batch reads only the
+    months that it needs and shuffles only its own clients' entries; the messages of very busy
+    clients are spread over all tasks.
     """
     month = month_key(plus_hours("msg_ts", LOAD_SHIFT_HOURS))
     stream = with_payload_fields(messages, "client_id").select(
@@ -37,14 +39,16 @@ def enrich_with_clients(
         "mondate",
         F.col("client_id").cast("string"),
         F.lit(True).alias("is_known"),
-        "bon",
-        "create_date",
+        *VERSION_ORDER,
     )
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             months = in_partitions(MART_PARTITIONS, partitions_of(rows, MART_PARTITIONS))
-            joined = salted_join(rows, entries.where(months), MART_KEY, "left")
+            key = digest_of(*MART_KEY)
+            wanted = Sieve(rows, key).narrow(entries.where(months), key)
+            newest = latest_per_key(wanted, MART_KEY, VERSION_ORDER)
+            joined = salted_join(rows, newest, MART_KEY, "left")
             enriched.append_once(joined.fillna(False, "is_known"), batch, rebalance=False)
 
     enriched.prepare(ENRICHED_SCHEMA)

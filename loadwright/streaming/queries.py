@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.backfill.versions import MART_KEY, VERSION_ORDER, active_versions
+from loadwright.functions.dates import is_month_key
 from loadwright.operators.rows import latest_per_key
 from loadwright.schemas import BILLING_TOPIC, MART_PARTITIONS, ORDERS_TOPIC, POSITION
 from loadwright.session import as_struct
@@ -11,7 +12,7 @@ from loadwright.sources.messages import FileSource
 from loadwright.sources.replay import Replay
 from loadwright.streaming import aggregates, confirmations, dedup, enrich, sessions
 from loadwright.streaming.job import StreamJob
-from loadwright.streaming.subscriptions import maintain_subscriptions
+from loadwright.streaming.subscriptions import current_terms, maintain_subscriptions
 from loadwright.tables.merge import BUCKET
 from loadwright.workspace import Workspace
 
@@ -59,11 +60,11 @@ def stream_partition_silences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_subscription_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each client's current term per offer, after all updates and tombstones."""
     workspace = Workspace(spark)
-    terms = workspace.table("current_terms", [BUCKET])
-    tombstones = workspace.table("tombstones", [BUCKET])
+    terms = current_terms(
+        workspace.table("current_terms", [BUCKET]), workspace.table("term_changes", [BUCKET])
+    )
     with _replayed_topics(workspace, sf_dir) as replay:
-        checkpoint = workspace.path("checkpoint")
-        _feed(replay, maintain_subscriptions(replay.stream(), terms, tombstones, checkpoint))
+        _feed(replay, maintain_subscriptions(replay.stream(), terms, workspace.path("checkpoint")))
     return terms.read().select(
         "client_id", "soc", "service", "start_date", "expiration_date", "msg_ts"
     )
@@ -73,7 +74,9 @@ def stream_enrich_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every message with its client's newest active snapshot of the message's month."""
     workspace = Workspace(spark)
     snapshots = read_table(spark, sf_dir, "client_snapshots")
-    mart = latest_per_key(active_versions(snapshots), MART_KEY, VERSION_ORDER)
+    versions = active_versions(snapshots).where(is_month_key("mondate"))
+    newest = latest_per_key(versions, MART_KEY, VERSION_ORDER)
+    mart = workspace.table_of("client_lookup", newest, MART_PARTITIONS).read()
     table = workspace.table("enriched_messages", MART_PARTITIONS)
     with _replayed_topics(workspace, sf_dir) as replay:
         checkpoint = workspace.path("checkpoint")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.dates import day_key
+from loadwright.operators.bounded import broadcast_if_small
 from loadwright.operators.intervals import merge_time_ranges
 from loadwright.schemas import TOPIC_PARTITION
 from loadwright.session import cached
 from loadwright.streaming.job import StreamJob
+from loadwright.tables.merge import revise
 from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 
@@ -26,8 +28,8 @@ def track_sessions(
 ) -> StreamJob:
     """Keep each key's sessions; a pause longer than `gap` ends one, a late row can join two.
 
-    The table is partitioned by `end_day`. A session that ended more than a gap before a batch's
-    earliest message cannot change, so those days are neither read nor written.
+    The table is partitioned by `end_day`. A batch is merged only with the sessions of its own keys
+    that lie within a gap of their messages. A day is rewritten only if one of its sessions changes.
     """
     end_day = day_key("session_end")
     stream = messages.where(F.col("msg_key").isNotNull()).select(
@@ -44,13 +46,23 @@ def track_sessions(
         )
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            first_day = rows.agg(day_key(F.min("session_start") - F.lit(gap))).first()[0]
-            if first_day is None:
-                return
-            in_reach = {day for day in sessions.partitions() if day >= (first_day,)}
-            merged = merge(rows.unionByName(sessions.read(in_reach).drop("end_day")))
-            sessions.replace(in_reach, merged.withColumn("end_day", end_day), batch)
+        if sessions.is_done_with(batch):
+            return
+        with cached(merge(rows)) as bursts:
+            reach = bursts.groupBy(F.col("msg_key").alias("active_key")).agg(
+                (F.min("session_start") - F.lit(gap)).alias("since"),
+                (F.max("session_end") + F.lit(gap)).alias("until"),
+            )
+            first_day = reach.agg(day_key(F.min("since"))).first()[0]
+            is_near = (
+                (F.col("msg_key") == F.col("active_key"))
+                & (F.col("session_end") >= F.col("since"))
+                & (F.col("session_start") <= F.col("until"))
+            )
+            recent = sessions.read().where(F.col("end_day") >= first_day)
+            near = recent.join(broadcast_if_small(reach), is_near, "left_semi")
+            merged = merge(bursts.unionByName(near.drop("end_day"))).withColumn("end_day", end_day)
+            revise(sessions, near, merged, ["msg_key", "session_start"], batch)
 
     sessions.prepare(stream.withColumn("end_day", end_day).schema)
     return StreamJob(stream, checkpoint, write_batch)

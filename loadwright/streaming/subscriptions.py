@@ -14,17 +14,13 @@ from loadwright.tables.table import Table
 MESSAGE_ORDER = ("msg_ts", *POSITION)
 
 
-def maintain_subscriptions(
-    messages: DataFrame,
-    terms: Table,
-    tombstones: Table,
-    checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
-) -> StreamJob:
-    """Keep the last message per client and offer; a tombstone ends all earlier terms of its key.
-
-    Both tables are partitioned by `bucket`.
-    """
+def current_terms(terms: Table, changes: Table, buckets: int = DEFAULT_BUCKETS) -> CurrentRows:
+    """The last message per client and offer, in two tables that are partitioned by `bucket`."""
+    return CurrentRows(terms, changes, ["client_id", "soc"], MESSAGE_ORDER, buckets=buckets)
+
+
+def maintain_subscriptions(messages: DataFrame, current: CurrentRows, checkpoint: str) -> StreamJob:
+    """Apply every message to `current_terms`; a tombstone ends all earlier terms of its key."""
     is_tombstone = F.col("msg_value").isNull()
     client = F.when(is_tombstone, utf8_text(F.col("msg_key"))).otherwise(F.col("client_id"))
     stream = (
@@ -32,7 +28,6 @@ def maintain_subscriptions(
         .withColumn("client_id", client)
         .select(*PAYLOAD_FIELDS, *MESSAGE_ORDER, is_tombstone.alias(IS_DELETE))
     )
-    current = CurrentRows(terms, tombstones, ["client_id", "soc"], MESSAGE_ORDER, buckets=buckets)
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         # Filtering here, not in the stream, keeps Spark from parsing each body once per condition.

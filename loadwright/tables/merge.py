@@ -1,6 +1,6 @@
-"""Upserts into partitioned tables, rewriting only the partitions that the new rows touch."""
+"""Upserts into partitioned tables, at a cost that follows the new rows and not the stored ones."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loadwright.functions.text import bucket_of
-from loadwright.operators.rows import latest_per_key
+from loadwright.operators.rows import latest_per_key, row_surplus
 from loadwright.session import cached
 from loadwright.tables.partitions import Partition, partitions_of
 from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
+from loadwright.workspace import Steps
 
 BUCKET = "bucket"
 IS_DELETE = "is_delete"
@@ -30,27 +31,46 @@ def merge_into(
     `combine` reduces rows of that shape, for example by summing counts per key. It is applied to
     the updates, and then to them and the stored rows of their partitions together.
     """
-    if table.has_applied(batch):
+    if table.is_done_with(batch):
         return
     with cached(combine(updates)) as reduced:
         if touched := partitions_of(reduced, table.partition_by):
             table.replace(touched, combine(reduced.unionByName(table.read(touched))), batch)
 
 
+def revise(
+    table: Table, before: DataFrame, after: DataFrame, keys: Sequence[str], batch: Batch | None
+) -> None:
+    """Exchange some of a table's rows for others. `keys` are unique and never null.
+
+    Only the partitions in which a stored row goes or changes are rewritten; others are appended to.
+    """
+    with Steps(table.spark) as steps:
+        difference = steps.temporary(row_surplus(after, before))
+        gone = difference.where(F.col("surplus") < 0)
+        touched = partitions_of(gone, table.partition_by)
+        kept = table.read(touched).join(gone, list(keys), "left_anti")
+        added = difference.where(F.col("surplus") > 0).drop("surplus")
+        table.replace(touched, kept.unionByName(added), batch)
+
+
 @dataclass(frozen=True, eq=False)
 class CurrentRows:
     """The newest row per key under inserts, updates and deletes that arrive in any order.
 
+    `apply` only appends a batch's newest changes to the table `changes`, and `read` resolves them
+    against `table`. `fold` makes `table` itself current, which keeps reading cheap; run it as often
+    as those who read the table by its name need.
+
     A delete names only the first key column, the owner, and removes all of the owner's rows that
-    are not newer by `order`. The newest delete of each owner is remembered in `deletions`, so
-    that an old row arriving late cannot bring anything back. Applying changes twice is harmless.
+    are not newer by `order`. The newest delete of each owner is never folded away, so that an old
+    row arriving late cannot bring anything back. Applying changes twice is harmless.
 
-    Both tables are partitioned by `bucket`, a hash of the owner. The number of buckets must stay
-    the same for the life of the tables.
+    Both tables are partitioned by `bucket`, a hash of the owner, and remember their bucket count.
     """
 
     table: Table
-    deletions: Table
+    changes: Table
     keys: Sequence[str]
     order: Sequence[str]
     tie_breakers: Sequence[Column | str] = ()
@@ -58,28 +78,27 @@ class CurrentRows:
 
     def prepare(self, changes: StructType) -> None:
         """Get ready for changes of this schema: the table's columns and the flag `is_delete`."""
-        bucket = StructField(BUCKET, IntegerType())
-        self.table.prepare(StructType([*(f for f in changes if f.name != IS_DELETE), bucket]))
-        self.deletions.prepare(
-            StructType([*(changes[name] for name in (self._owner, *self.order)), bucket])
-        )
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop(BUCKET)
+        fields = [*changes, StructField(BUCKET, IntegerType())]
+        self.table.prepare(StructType([field for field in fields if field.name != IS_DELETE]))
+        self.changes.prepare(StructType(fields))
+        for table in (self.table, self.changes):
+            table.pin("buckets", self.buckets)
 
     def apply(self, changes: DataFrame, batch: Batch | None = None) -> None:
-        if self.table.has_applied(batch):
-            return
         newest = self._newest(changes, [*self.keys, IS_DELETE])
-        with cached(newest.withColumn(BUCKET, bucket_of(self._owner, self.buckets))) as changes:
-            kinds = partitions_of(changes, [BUCKET, IS_DELETE])
-            if with_deletes := {(bucket,) for bucket, is_delete in kinds if is_delete == "true"}:
-                self._remember(changes.where(IS_DELETE), with_deletes)
-            if touched := {(bucket,) for bucket, _ in kinds}:
-                upserts = changes.where(~F.col(IS_DELETE)).drop(IS_DELETE)
-                merged = self._newest(upserts.unionByName(self.table.read(touched)), self.keys)
-                survivors = self._not_deleted(merged, self.deletions.read(touched))
-                self.table.replace(touched, survivors, batch)
+        bucket = bucket_of(self._owner, self.buckets)
+        self.changes.append_once(newest.withColumn(BUCKET, bucket), batch)
+
+    def read(self) -> DataFrame:
+        return self._resolved().drop(BUCKET)
+
+    def fold(self) -> None:
+        """The changes go only after the table has them, so a stop in between loses nothing."""
+        self.table.recover()
+        self.changes.recover()
+        buckets = self.changes.partitions()
+        self.table.replace(buckets, self._resolved(buckets))
+        self.changes.replace(buckets, self._newest_deletes(buckets))
 
     @property
     def _owner(self) -> str:
@@ -88,16 +107,17 @@ class CurrentRows:
     def _newest(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return latest_per_key(rows, keys, [*self.order, *self.tie_breakers])
 
-    def _remember(self, deletes: DataFrame, buckets: set[Partition]) -> None:
-        stored = self.deletions.read(buckets)
-        both = deletes.select(*stored.columns).union(stored)
-        self.deletions.replace(buckets, latest_per_key(both, [self._owner], self.order))
+    def _newest_deletes(self, buckets: Collection[Partition] | None) -> DataFrame:
+        deletes = self.changes.read(buckets).where(IS_DELETE)
+        return latest_per_key(deletes, [self._owner], self.order)
 
-    def _not_deleted(self, rows: DataFrame, deletes: DataFrame) -> DataFrame:
+    def _resolved(self, buckets: Collection[Partition] | None = None) -> DataFrame:
+        upserts = self.changes.read(buckets).where(~F.col(IS_DELETE)).drop(IS_DELETE)
         position = F.struct(*self.order)
-        deleted = deletes.select(self._owner, position.alias("_deleted_at"))
+        deleted = self._newest_deletes(buckets).select(self._owner, position.alias("_deleted_at"))
         return (
-            rows.join(deleted, self._owner, "left")
+            self._newest(upserts.unionByName(self.table.read(buckets)), self.keys)
+            .join(deleted, self._owner, "left")
             .where(F.col("_deleted_at").isNull() | (position > F.col("_deleted_at")))
-            .drop("_deleted_at")
+            .select(*upserts.columns)
         )

@@ -146,7 +146,10 @@ def test_late_and_repeated_deliveries_neither_revive_nor_overwrite(spark, worksp
         ],
     ]
     table = workspace.table("clients", [BUCKET])
-    clients = CurrentClients(table, workspace.table("cancellations", [BUCKET]), buckets=2)
+    clients = CurrentClients(table, workspace.table("changes", [BUCKET]), buckets=2)
     for number in order:
         clients.merge(local_frame(spark, deliveries[number], CLIENT_SNAPSHOTS), "daily")
-    assert bag(table.read(), "client_id", "bon") == {(2, "new"): 1, (3, "back"): 1}
+        before_folding = bag(clients.read(), "client_id", "bon")
+        clients.fold()
+    assert before_folding == {(2, "new"): 1, (3, "back"): 1}
+    assert bag(table.read(), "client_id", "bon") == before_folding

@@ -1,9 +1,13 @@
 """Late rows, restarts and replayed batches in the jobs that keep tables current."""
 
+from dataclasses import replace
 from datetime import timedelta
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from loadwright.operators.rows import unseen_rows
 from loadwright.schemas import (
     BILLING_TOPIC,
     CLIENT_MART,
@@ -15,17 +19,21 @@ from loadwright.schemas import (
 from loadwright.session import local_frame
 from loadwright.sources.messages import stream_files
 from loadwright.streaming import aggregates, confirmations, dedup, enrich, sessions
-from loadwright.streaming.subscriptions import maintain_subscriptions
+from loadwright.streaming.queries import stream_enrich_clients
+from loadwright.streaming.subscriptions import current_terms, maintain_subscriptions
 from loadwright.tables.merge import BUCKET
+from loadwright.tables.table import Table
 from tests.support import (
     NOON,
     Inbox,
     bag,
+    crash_on_call,
     data_files,
     drain_without_saving_position,
     message,
     minutes,
     rewritten_folders,
+    staged_plans,
 )
 
 MIDNIGHT = 12 * 60
@@ -57,6 +65,27 @@ def test_copies_are_recognized_across_runs(workspace, inbox, messages, checkpoin
     assert bag(table.read(), "msg_offset") == {0: 1, 2: 1, 3: 1}
 
 
+def test_only_stored_bodies_with_an_equal_digest_are_compared(
+    workspace, inbox, messages, checkpoint
+):
+    table, compared = workspace.table("unique", dedup.PARTITIONS), []
+
+    def record(rows, stored, keys):
+        compared.extend(bag(stored, "msg_value"))
+        return unseen_rows(rows, stored, keys)
+
+    # A digest of the length alone makes different bodies collide.
+    with mock.patch.object(dedup, "digest_of", lambda *_: F.xxhash64(F.length("msg_value"))):
+        job = dedup.deduplicate(messages, table, checkpoint)
+    inbox.deliver(*(message(length, b"x" * length) for length in range(50)))
+    job.drain()
+    inbox.deliver(message(50, b"xx"), message(51, b"new"))
+    with mock.patch.object(dedup, "unseen_rows", record):
+        job.drain()
+    assert sorted(compared) == [b"xx", b"xxx"]
+    assert set(bag(table.read(), "msg_offset")) == {*range(50), 51}
+
+
 def test_late_messages_correct_their_hour_once(workspace, inbox, messages, checkpoint):
     counts = workspace.table("counts", aggregates.HOURLY_PARTITIONS)
     job = aggregates.count_by_hour_and_service(messages, counts, checkpoint)
@@ -88,6 +117,19 @@ def test_a_late_message_joins_two_sessions_across_midnight(workspace, inbox, mes
     assert rewritten_folders(before, data_files(table)) == {"2022-07-01", "2022-07-02"}
 
 
+def test_a_very_late_message_rewrites_only_its_sessions_day(workspace, inbox, messages, checkpoint):
+    table = workspace.table("sessions", sessions.SESSION_PARTITIONS)
+    job = sessions.track_sessions(messages, table, checkpoint)
+    inbox.deliver(*(message(day, at=NOON + timedelta(days=day)) for day in range(92)))
+    job.drain()
+    before = data_files(table)
+
+    inbox.deliver(message(92, at=minutes(10)), message(93, at=minutes(90 * 24 * 60 + 120)))
+    job.drain()
+    assert rewritten_folders(before, before & data_files(table)) == {"2022-07-01"}
+    assert bag(table.read(), "messages") == {1: 92, 2: 1}
+
+
 def test_alerts_follow_each_batch(workspace, inbox, messages, checkpoint):
     activity = workspace.table("activity")
     alerts = workspace.table("alerts")
@@ -101,26 +143,49 @@ def test_alerts_follow_each_batch(workspace, inbox, messages, checkpoint):
     assert alerts.read().collect() == []
 
 
-def test_only_a_newer_message_brings_back_a_deleted_term(workspace, inbox, messages, checkpoint):
-    terms, tombstones = workspace.table("terms", [BUCKET]), workspace.table("gone", [BUCKET])
-    job = maintain_subscriptions(messages, terms, tombstones, checkpoint)
+@pytest.fixture
+def terms(workspace):
+    return current_terms(workspace.table("terms", [BUCKET]), workspace.table("changes", [BUCKET]))
 
-    def order(offset, soc, minute):
-        return message(offset, {"client_id": "1", "soc": soc}, key=None, at=minutes(minute))
 
+def order(offset, soc, minute, client="1"):
+    return message(offset, {"client_id": client, "soc": soc}, key=None, at=minutes(minute))
+
+
+def test_only_a_newer_message_brings_back_a_deleted_term(terms, inbox, messages, checkpoint):
+    job = maintain_subscriptions(messages, terms, checkpoint)
     inbox.deliver(order(0, "A", 0))
     job.drain()
+    terms.fold()
     inbox.deliver(message(1, key=b"1", at=minutes(10)))
     drain_with_replay(job)
-    assert data_files(terms) == set()
+    terms.fold()
+    assert data_files(terms.table) == set()
 
     inbox.deliver(order(2, "late", 9), order(3, "same time, next offset", 10))
     job.drain()
     assert bag(terms.read(), "soc") == {"same time, next offset": 1}
 
 
-def test_enrichment_matches_the_plain_id_only(spark, workspace, inbox, messages, checkpoint):
-    entries = [(client, "B1", None, None, "2099-01-01", 1, "2022-07-01") for client in (1, None)]
+def test_a_batch_of_terms_rewrites_no_stored_file(terms, inbox, messages, checkpoint):
+    job = maintain_subscriptions(messages, terms, checkpoint)
+    inbox.deliver(*(order(client, "A", 0, client) for client in range(200)))
+    job.drain()
+    with crash_on_call(Table, "replace", 2):
+        terms.fold()
+    folded, changes = data_files(terms.table), data_files(terms.changes)
+
+    inbox.deliver(*(order(200 + client, "A", 1, client) for client in range(30)))
+    job.drain()
+    assert data_files(terms.table) == folded and data_files(terms.changes) > changes
+    assert bag(terms.read(), "msg_ts") == {minutes(0): 170, minutes(1): 30}
+    with pytest.raises(ValueError, match="buckets = 8, not 64"):
+        maintain_subscriptions(messages, replace(terms, buckets=64), checkpoint)
+
+
+def test_enrichment_matches_the_plain_id_once(spark, workspace, inbox, messages, checkpoint):
+    versions = [(1, "B1", NOON), (1, "B1", NOON), (1, "B2", LONG_AGO), (None, "B1", NOON)]
+    entries = [(*version, None, "2099-01-01", 1, "2022-07-01") for version in versions]
     table = workspace.table("enriched", MART_PARTITIONS)
     mart = local_frame(spark, entries, CLIENT_MART)
     inbox.deliver(message(0, {"client_id": 1}), message(1, {"client_id": "01"}), message(2))
@@ -132,6 +197,31 @@ def test_enrichment_matches_the_plain_id_only(spark, workspace, inbox, messages,
     }
 
 
+def test_snapshots_are_ranked_once_and_not_for_every_batch(spark, odd_folder):
+    with staged_plans() as batches:
+        stream_enrich_clients(spark, odd_folder)
+    assert batches and not any("client_snapshots" in plan for plan in batches)
+
+
+def test_only_a_changed_answer_rewrites_a_day_of_orders(spark, workspace, inbox, checkpoint):
+    def sent(offset, soc, topic, minute):
+        term = {"client_id": "1", "soc": soc, "start_date": "x"}
+        return message(offset, term, topic=topic, at=minutes(minute))
+
+    orders, billed = (workspace.table(name, confirmations.PARTITIONS) for name in ("o", "b"))
+    topics = (inbox.source.read(spark, [topic]) for topic in (ORDERS_TOPIC, BILLING_TOPIC))
+    job = confirmations.match_confirmations(*topics, orders, billed, checkpoint)
+    first = sent(0, "A", ORDERS_TOPIC, 0)
+    inbox.deliver(first, sent(0, "A", BILLING_TOPIC, 5))
+    job.drain()
+    before = data_files(orders)
+
+    inbox.deliver(first, sent(1, "A", BILLING_TOPIC, 9), sent(1, "B", ORDERS_TOPIC, 9))
+    drain_with_replay(job)
+    assert data_files(orders) > before
+    assert bag(orders.read(), "soc", "confirmed_ts") == {("A", minutes(5)): 1, ("B", None): 1}
+
+
 @pytest.mark.parametrize("arrival", [("order", "slow", "quick"), ("quick", "order", "order")])
 def test_an_order_finds_its_first_confirmation_whichever_comes_first(
     spark, workspace, inbox, checkpoint, arrival
