@@ -46,6 +46,9 @@ def add_source_options(parser: ArgumentParser) -> None:
     parser.add_argument("--truststore", help=f"its password from ${TRUSTSTORE_PASSWORD_VARIABLE}")
     parser.add_argument("--skip-hostname-check", action="store_true")
     parser.add_argument("--batch-limit", type=int, help="most messages, or files, per batch")
+    parser.add_argument(
+        "--partitions", type=int, nargs="+", default=[], help="of each topic; for resume on brokers"
+    )
 
 
 def source_from(options: Namespace) -> MessageSource:
@@ -61,6 +64,7 @@ def source_from(options: Namespace) -> MessageSource:
         truststore_password=os.environ.get(TRUSTSTORE_PASSWORD_VARIABLE),
         verify_hostnames=not options.skip_hostname_check,
         max_messages_per_batch=options.batch_limit,
+        partition_counts=dict(zip(options.topics, options.partitions)),
     )
 
 

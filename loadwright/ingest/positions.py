@@ -1,38 +1,23 @@
 """Resuming from a table of recorded positions, for when the checkpoint is lost."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import utc_now
 from loadwright.ingest.log import LOG_COLUMNS, Ingestion
-from loadwright.operators.bounded import broadcast_if_small
-from loadwright.operators.rows import unseen_rows
-from loadwright.schemas import CONSUMER_COMMITS, POSITION, TOPIC_PARTITION
-from loadwright.sources.messages import MessageSource
+from loadwright.operators.bounded import collect_bounded
+from loadwright.operators.rows import Sieve, digest_of, unseen_rows
+from loadwright.schemas import CONSUMER_COMMITS, LOG_PARTITIONS, POSITION, TOPIC_PARTITION
+from loadwright.session import cached
+from loadwright.sources.messages import at_or_after
 from loadwright.streaming.job import StreamJob
+from loadwright.tables.partitions import partitions_of
 from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 
 
-@dataclass(frozen=True, eq=False)
-class UnreadMessages:
-    """A source that passes over whatever lies before the given `next_offset` of a partition."""
-
-    source: MessageSource
-    starts: DataFrame
-
-    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        return self.among(self.source.read(spark, topics))
-
-    def among(self, rows: DataFrame) -> DataFrame:
-        placed = rows.join(self.starts, list(TOPIC_PARTITION), "left")
-        start = F.coalesce("next_offset", "msg_offset")
-        return placed.where(F.col("msg_offset") >= start).select(*rows.columns)
-
-
 def saved_positions(commits: DataFrame) -> DataFrame:
     """Each reader's position per partition after its last batch there, even if it moved back."""
     return commits.groupBy("consumer_group", *TOPIC_PARTITION).agg(
@@ -43,25 +28,32 @@ def saved_positions(commits: DataFrame) -> DataFrame:
 def resume_from_positions(ingestion: Ingestion, commits: Table, consumer_group: str) -> None:
     """Log every message that the group has not read, once, and then record its new positions.
 
-    Partitions without a position start at their earliest message, and messages that were read
-    before are dropped unparsed. Log rows keep their topic, partition and offset, by which
-    redeliveries are recognized across batches and retries.
+    The source itself starts at the positions; partitions without one start at their earliest
+    message. Log rows keep their topic, partition and offset, by which redeliveries are recognized
+    across batches and retries. The log is searched once for the days that hold rows beyond the
+    positions, and from then on only those days and this run's are read.
     """
     commits.prepare(CONSUMER_COMMITS)
     history = commits.read().where(F.col("consumer_group") == consumer_group)
-    unread = UnreadMessages(ingestion.source, broadcast_if_small(saved_positions(history)))
-    stream = replace(ingestion, source=unread).messages().select(*POSITION, *LOG_COLUMNS)
-    log = ingestion.log
+    saved = collect_bounded(saved_positions(history))
+    starts = {(row.topic, row.msg_partition): row.next_offset for row in saved}
+    resumed = replace(ingestion, source=ingestion.source.starting_at(starts))
+    stream = resumed.messages().select(*POSITION, *LOG_COLUMNS)
+    log, is_unread, position = ingestion.log, at_or_after(starts), digest_of(*POSITION)
+    log.prepare(stream.schema)
+    days = partitions_of(log.read().dropna(subset=POSITION).where(is_unread), LOG_PARTITIONS)
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
-        fresh = unseen_rows(rows, unread.among(log.read()), POSITION)
-        log.append_once(fresh, batch, rebalance=False)
+        with cached(rows):
+            logged = Sieve(rows, position).narrow(log.read(days).where(is_unread), position)
+            days.update(partitions_of(rows, LOG_PARTITIONS))
+            log.append_once(unseen_rows(rows, logged, POSITION), batch, rebalance=False)
 
-    log.prepare(stream.schema)
     StreamJob(stream, ingestion.checkpoint, write_batch).drain()
 
     last_batch = history.agg(F.max("batch_id")).scalar()
-    reached = unread.among(log.read()).groupBy(*TOPIC_PARTITION)
+    logged = log.read(days).where(is_unread & F.col("topic").isin(*ingestion.topics))
+    reached = logged.groupBy(*TOPIC_PARTITION)
     commits.append(
         reached.agg((F.max("msg_offset") + 1).alias("next_offset")).withColumns(
             {

@@ -3,18 +3,22 @@
 Needs Spark's connector, `org.apache.spark:spark-sql-kafka-0-10_2.13`, on the class path.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from loadwright.functions.times import in_utc
 from loadwright.session import require
+from loadwright.sources.messages import Offsets
 
 CONNECTOR = "kafka"
 PLAIN_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
+# The connector's stand-in for the earliest offset of a partition.
+EARLIEST = -2
 
 
 @dataclass(frozen=True)
@@ -24,6 +28,9 @@ class KafkaSource:
     Passwords are left out of `repr`, and reach Spark only in options that its own redaction
     hides from plans and event logs. Without a truststore the JVM's default one is used.
     `max_messages_per_task` shares the backlog of a busy topic partition among several tasks.
+
+    To start at given offsets the connector must be told of every partition, so `partition_counts`
+    then has to say how many each topic has.
     """
 
     brokers: Sequence[str]
@@ -34,6 +41,8 @@ class KafkaSource:
     verify_hostnames: bool = True
     max_messages_per_batch: int | None = None
     max_messages_per_task: int = 2_000_000
+    partition_counts: Mapping[str, int] = field(default_factory=dict)
+    starts: Offsets = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         require(brokers=self.brokers, username=self.username, password=self.password)
@@ -46,7 +55,7 @@ class KafkaSource:
         options = {
             "kafka.bootstrap.servers": ",".join(self.brokers),
             "subscribe": ",".join(topics),
-            "startingOffsets": "earliest",
+            "startingOffsets": self._starting_offsets(topics),
             "maxOffsetsPerTrigger": self.max_messages_per_batch,
             "maxRecordsPerPartition": self.max_messages_per_task,
             "kafka.security.protocol": "SASL_SSL",
@@ -58,12 +67,11 @@ class KafkaSource:
         }
         return {name: str(value) for name, value in options.items() if value is not None}
 
-    def connect(self, reader: DataStreamReader) -> DataFrame:
-        """Open the configured reader. The records have the connector's own column names."""
-        return reader.format(CONNECTOR).load()
+    def starting_at(self, starts: Offsets) -> Self:
+        return replace(self, starts=starts)
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        records = self.connect(spark.readStream.options(**self.options(topics)))
+        records = spark.readStream.format(CONNECTOR).options(**self.options(topics)).load()
         return records.select(
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
@@ -74,6 +82,18 @@ class KafkaSource:
             F.col("timestampType").alias("msg_ts_type"),
         )
 
+    def _starting_offsets(self, topics: Sequence[str]) -> str:
+        if not self.starts:
+            return "earliest"
+        require(**{f"partitions of {topic}": self.partition_counts.get(topic) for topic in topics})
+        offsets = {
+            topic: dict.fromkeys(range(self.partition_counts[topic]), EARLIEST) for topic in topics
+        }
+        for (topic, partition), start in self.starts.items():
+            if topic in offsets:
+                offsets[topic][partition] = start
+        return json.dumps(offsets)
+
     def _login_entry(self) -> str:
         username, password = _jaas_quoted(self.username), _jaas_quoted(self.password)
         return f"{PLAIN_LOGIN_MODULE} required username={username} password={password};"

@@ -1,22 +1,29 @@
 """What ingestion expects of a message source, and the source that reads Parquet files."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.filesystem import Location
 from loadwright.schemas import ENVELOPE
 from loadwright.session import require
+from loadwright.tables.partitions import sql_text
+
+Offsets = Mapping[tuple[str, int], int]
+"""For some pairs of topic and partition, the first offset to read."""
 
 
 class MessageSource(Protocol):
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """A stream of the topics' messages, in the columns of `schemas.ENVELOPE`."""
 
+    def starting_at(self, starts: Offsets) -> Self:
+        """The source without what lies before these offsets. Other partitions are read whole."""
+
 
 @dataclass(frozen=True)
 class FileSource:
@@ -28,6 +35,7 @@ class FileSource:
     path: str
     max_files_per_batch: int | None = None
     max_bytes_per_batch: int | None = None
+    starts: Offsets = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         require(path=self.path)
@@ -39,7 +47,19 @@ class FileSource:
         }
         options = {name: limit for name, limit in limits.items() if limit is not None}
         messages = stream_files(spark, self.path, ENVELOPE, **options)
-        return messages.where(F.col("topic").isin(*topics))
+        return messages.where(F.col("topic").isin(*topics) & at_or_after(self.starts))
+
+    def starting_at(self, starts: Offsets) -> Self:
+        return replace(self, starts=starts)
+
+
+def at_or_after(starts: Offsets) -> Column:
+    """Compares bare columns with literals, so that Parquet can skip the row groups before."""
+    conditions = [
+        f"(topic != {sql_text(topic)} OR msg_partition != {partition:d} OR msg_offset >= {start:d})"
+        for (topic, partition), start in sorted(starts.items())
+    ]
+    return F.expr(" AND ".join(conditions) or "true")
 
 
 def stream_files(

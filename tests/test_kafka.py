@@ -1,6 +1,7 @@
 """The broker source. Every host name and password here is made up for the tests."""
 
 import json
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
@@ -63,6 +64,17 @@ def test_options_ask_for_an_encrypted_login_from_the_earliest_offset():
     }
 
 
+def test_saved_positions_become_starting_offsets_and_other_partitions_start_earliest():
+    starts = {("orders", 1): 2**40, ("unsubscribed", 0): 7}
+    source = replace(SOURCE, partition_counts={"orders": 3, "billing": 1}).starting_at(starts)
+    assert json.loads(source.options(["orders", "billing"])["startingOffsets"]) == {
+        "orders": {"0": -2, "1": 2**40, "2": -2},
+        "billing": {"0": -2},
+    }
+    with pytest.raises(ValueError, match="partitions of orders"):
+        SOURCE.starting_at(starts).options(["orders"])
+
+
 def test_a_password_cannot_break_out_of_the_login_entry():
     options = KafkaSource(["a.invalid:1"], "me", 'x" debug="true\\\n').options(["orders"])
     assert options["kafka.sasl.jaas.config"].endswith(r'password="x\" debug=\"true\\\n";')
