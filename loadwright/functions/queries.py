@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 
 from loadwright.functions import dates, times
 from loadwright.functions.text import stripped
+from loadwright.operators.messages import load_time_utc, with_load_stamps
 from loadwright.schemas import LOAD_SHIFT_HOURS, PAYLOAD_FIELDS, POSITION
 from loadwright.sources.dataset import read_table
 
 
 def messages_by_load_clock(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per topic, the messages and the readings of the real clock that one load gives them: one."""
-    stamped = _message_times(spark, sf_dir).withColumn("clock", times.utc_now())
-    return stamped.groupBy("topic").agg(
-        F.count("*").alias("messages"), F.count_distinct("clock").alias("clock_readings")
-    )
+    """Per topic, the number of messages and the `update_ts` that loading them now gives them."""
+    stamped = with_load_stamps(_message_times(spark, sf_dir))
+    return stamped.groupBy("topic", "update_ts").agg(F.count("*").alias("messages"))
 
 
 def message_times_as_text(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def open_ended_delete_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def closed_month_of_each_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The month that a monthly backfill would have asked for at the time of each load."""
     loads = read_table(spark, sf_dir, "service_log").select("update_ts").distinct()
-    return loads.withColumn("closed_month", dates.previous_month("update_ts"))
+    return loads.withColumn("closed_month", dates.previous_month(load_time_utc()))
 
 
 def _message_times(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,13 @@ def day_of(text: str) -> str:
     )
 
 
+def either_day_of(text: str) -> str:
+    """Like `day_of`, but dd.MM.yyyy is understood too."""
+    reordered = f"({text}[7:10] || '-' || {text}[4:5] || '-' || {text}[1:2])"
+    dotted = f"CASE WHEN {text}[3] = '.' AND {text}[6] = '.' THEN {day_of(reordered)} END"
+    return f"coalesce({day_of(text)}, {dotted})"
+
+
 def is_month(text: str) -> str:
     """Whether a text is exactly a real yyyy-MM-01."""
     return (
@@ -20,9 +27,8 @@ def is_month(text: str) -> str:
     )
 
 
-MESSAGES_BY_LOAD_CLOCK = """
-SELECT topic, count(*) AS messages, 1::BIGINT AS clock_readings FROM topic_messages GROUP BY topic
-"""
+# What a load under the real clock must count, apart from its stamp.
+MESSAGES_BY_TOPIC = "SELECT topic, count(*) AS messages FROM topic_messages GROUP BY topic"
 
 MESSAGE_TIMES_AS_TEXT = """
 SELECT topic, msg_partition, msg_offset, msg_ts, strftime(msg_ts, '%Y-%m-%d %H:%M:%S') AS msg_time
@@ -71,6 +77,7 @@ FROM daily_snapshots
 """
 
 CLOSED_MONTH_OF_EACH_LOAD = """
-SELECT DISTINCT update_ts, (date_trunc('month', update_ts) - INTERVAL 1 MONTH)::DATE AS closed_month
+SELECT DISTINCT update_ts,
+       (date_trunc('month', update_ts - INTERVAL 3 HOUR) - INTERVAL 1 MONTH)::DATE AS closed_month
 FROM service_log
 """

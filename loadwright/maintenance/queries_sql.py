@@ -1,19 +1,12 @@
 """The queries of this package in DuckDB's SQL, for the tests to compare them with."""
 
 from loadwright.backfill.queries_sql import FRESH_MART
-from loadwright.functions.queries_sql import STRIPPED_FIELDS, day_of
+from loadwright.functions.queries_sql import STRIPPED_FIELDS, day_of, either_day_of
 from loadwright.operators.queries_sql import FIELDS
 
 _SHARED_MONTHS = """(
 SELECT mondate FROM client_mart INTERSECT SELECT snapshot_month FROM client_snapshots)"""
 
-
-def _either_day(text: str) -> str:
-    reordered = f"({text}[7:10] || '-' || {text}[4:5] || '-' || {text}[1:2])"
-    dotted = f"CASE WHEN {text}[3] = '.' AND {text}[6] = '.' THEN {day_of(reordered)} END"
-    return f"coalesce({day_of(text)}, {dotted})"
-
-
 # What compaction must leave in each partition. The numbers of files are open.
 LOG_PARTITION_CONTENTS = f"""
 SELECT update_month, update_date, count(*) AS log_rows, count(DISTINCT ({FIELDS})) AS payload_count
@@ -44,9 +37,9 @@ WITH typed AS (
     SELECT service, soc,
            CASE WHEN regexp_full_match(client_id, '[0-9]{{1,18}}')
                 THEN try_cast(client_id AS BIGINT) END AS client_id,
-           {_either_day("start_date")} AS start_date,
+           {either_day_of("start_date")} AS start_date,
            CASE WHEN expiration_date IS NULL THEN DATE '2099-01-01'
-                ELSE {_either_day("expiration_date")} END AS expiration_date,
+                ELSE {either_day_of("expiration_date")} END AS expiration_date,
            update_ts
     FROM (SELECT {STRIPPED_FIELDS}, update_ts FROM service_log)
 )

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadwright.functions import dates, text, times
+from loadwright.functions.queries import closed_month_of_each_load
 from loadwright.operators.messages import parse_bodies, with_load_stamps
 from loadwright.session import local_frame
+from tests import odd_tables
+from tests.support import log_row
 
 
 def assert_maps(spark, kind, function, expected):
@@ -79,3 +82,12 @@ def test_a_body_gives_a_payload_only_if_it_is_a_whole_json_object(spark):
     }
     bodies = local_frame(spark, zip(expected), "msg_value binary")
     assert dict(parse_bodies(bodies, "a string, b string").collect()) == expected
+
+
+def test_a_month_closes_by_the_real_time_of_a_load_and_not_by_its_shifted_stamp(spark, tmp_path):
+    loads = [log_row("1", "2022-04-01 01:00"), log_row("1", "2022-04-01 03:00")]
+    folder = odd_tables.write(tmp_path, {"service_log": loads})
+    assert dict(closed_month_of_each_load(spark, folder).collect()) == {
+        datetime(2022, 4, 1, 1): date(2022, 2, 1),
+        datetime(2022, 4, 1, 3): date(2022, 3, 1),
+    }
