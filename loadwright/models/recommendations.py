@@ -6,39 +6,66 @@ is the sum of its links to the offers that they hold; popularity orders equal sc
 """
 
 from datetime import datetime
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadwright.functions.text import bucket_of
 from loadwright.functions.times import moment
 from loadwright.operators.running import Ordering, with_previous, with_row_number
 from loadwright.operators.skew import busy_keys, salted_join
-from loadwright.workspace import Workspace
+from loadwright.workspace import Steps
 
 # Added to an offer's number of holders, so that a link seen once among few counts for little.
 SMOOTHING_CLIENTS = 10
-# Links that a smaller share of an offer's holders followed are taken for chance.
-MIN_LINK_STRENGTH = 0.02
+BROADCAST_BYTES = 32 * 1024 * 1024
+# What a link takes in memory besides its two offer codes.
+_LINK_BYTES = 80
+_TIE_BLOCK_BITS = 8
 
 
-def recommend_offers(log: DataFrame, before: datetime, places: int = 3) -> DataFrame:
+def recommend_offers(
+    log: DataFrame, before: datetime, places: int = 3, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Each client's best offers that they do not hold, learned from rows loaded before a time."""
-    workspace = Workspace(log.sparkSession)
-    holdings = workspace.materialize(
-        log.where(F.col("update_ts") < moment(before))
-        .groupBy("client_id", "soc")
-        .agg(F.min("update_ts").alias("taken_at"))
-        .dropna()
-    )
-    popularity = workspace.materialize(holdings.groupBy("soc").agg(F.count("*").alias("holders")))
-    links = workspace.materialize(_links(holdings, popularity))
+    with Steps(log.sparkSession) as steps:
+        holdings = steps.temporary(
+            log.where(F.col("update_ts") < moment(before))
+            .groupBy("client_id", "soc")
+            .agg(F.min("update_ts").alias("taken_at"))
+            .dropna()
+        )
+        popularity = steps.temporary(holdings.groupBy("soc").agg(F.count("*").alias("holders")))
+        # A link from each offer to itself marks the offers that a client already holds.
+        own = popularity.select("soc", F.col("soc").alias("partner"), F.lit(True).alias("is_held"))
+        links = _links(holdings, popularity).unionByName(own, allowMissingColumns=True)
+        parts = _parts_by_partner(steps.temporary(links), broadcast_bytes)
+        finalists = (steps.temporary(_best_linked(holdings, part, places)) for part in parts)
+        by_links = _best(reduce(DataFrame.union, finalists), places)
+
+        served = by_links.where(F.col("place") == places)
+        unserved = holdings.join(served, "client_id", "left_anti")
+        taken = unserved.select("client_id", "soc").union(by_links.select("client_id", "soc"))
+        popular = _most_popular(unserved, popularity, places)
+        fillers = popular.join(taken, taken.columns, "left_anti")
+        ranked = _best(by_links.unionByName(fillers, allowMissingColumns=True), places)
+        return steps.lasting(ranked.select("client_id", "place", "soc"))
+
 
-    # A link from each offer to itself marks the offers that a client already holds.
-    own = popularity.select("soc", F.col("soc").alias("partner"), F.lit(True).alias("is_held"))
-    links = links.unionByName(own, allowMissingColumns=True)
-    # While the links are small enough to be broadcast, a client's candidates stay in one task.
+def _parts_by_partner(links: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """Parts that are small enough to broadcast. All links to one offer are in the same part."""
+    size = F.octet_length("soc") + F.octet_length("partner") + _LINK_BYTES
+    count = ceil((links.agg(F.sum(size)).first()[0] or 1) / part_bytes)
+    return [links.where(bucket_of("partner", count) == part) for part in range(count)]
+
+
+def _best_linked(holdings: DataFrame, links: DataFrame, places: int) -> DataFrame:
+    """A client's candidates are made, scored and ranked in one task; only the best leave it."""
     scores = (
-        salted_join(holdings.repartition("client_id"), links, ["soc"])
+        holdings.repartition("client_id")
+        .join(F.broadcast(links), "soc")
         .groupBy("client_id", F.col("partner").alias("soc"))
         .agg(
             F.sum("strength").alias("score"),
@@ -46,14 +73,7 @@ def recommend_offers(log: DataFrame, before: datetime, places: int = 3) -> DataF
             F.max("is_held").alias("is_held"),
         )
     )
-    by_links = workspace.materialize(_best(scores.where(F.col("is_held").isNull()), places))
-
-    served = by_links.where(F.col("place") == places)
-    unserved = holdings.join(served, "client_id", "left_anti")
-    taken = unserved.select("client_id", "soc").union(by_links.select("client_id", "soc"))
-    fillers = _most_popular(unserved, popularity, places).join(taken, taken.columns, "left_anti")
-    ranked = _best(by_links.unionByName(fillers, allowMissingColumns=True), places)
-    return ranked.select("client_id", "place", "soc")
+    return _best(scores.where(F.col("is_held").isNull()), places)
 
 
 def _best(candidates: DataFrame, places: int) -> DataFrame:
@@ -72,18 +92,18 @@ def _links(holdings: DataFrame, popularity: DataFrame) -> DataFrame:
     counts = steps.select(both_ways).groupBy("soc", "partner").count()
     strength = F.col("count") / (F.col("holders") + SMOOTHING_CLIENTS)
     # Decimals add up to the same score in any order, which keeps the ranking repeatable.
-    return (
-        counts.join(popularity, "soc")
-        .where(strength >= MIN_LINK_STRENGTH)
-        .select("soc", "partner", strength.cast("decimal(7,6)").alias("strength"))
-        .join(popularity.withColumnRenamed("soc", "partner"), "partner")
+    links = counts.join(popularity, "soc").select(
+        "soc", "partner", strength.cast("decimal(13,12)").alias("strength")
     )
+    return links.join(popularity.withColumnRenamed("soc", "partner"), "partner")
 
 
 def _most_popular(holdings: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
     """A client with n offers finds their best unheld ones among the n + `places` most popular."""
-    rarity = popularity.withColumn("rarity", -F.col("holders"))
-    charts = with_row_number(rarity, Ordering([], ["rarity", "soc"], F.col("rarity")), "rank")
+    rarity = popularity.withColumns({"rarity": -F.col("holders"), "lot": F.xxhash64("soc")})
+    # Most offers of a wide catalogue are equally rare, so ties are cut into blocks as well.
+    block = F.struct("rarity", F.shiftright("lot", 64 - _TIE_BLOCK_BITS))
+    charts = with_row_number(rarity, Ordering([], ["rarity", "lot", "soc"], block), "rank")
     ranks = F.explode(F.sequence(F.lit(1), F.col("count") + places))
     wanted = holdings.groupBy("client_id").count().select("client_id", ranks.alias("rank"))
     return salted_join(wanted, charts, ["rank"]).select("client_id", "soc", "holders")

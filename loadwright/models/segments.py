@@ -1,18 +1,16 @@
 """Segments of clients with a similar mix of services, by k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loadwright.functions.text import bucket_of, stripped
+from loadwright.functions.text import stripped
+from loadwright.operators.running import numbered_by_hash
+from loadwright.operators.skew import salted_join
 from loadwright.session import local_frame
-from loadwright.workspace import Workspace
-
-# The most widely used services get a dimension each. Any others, which can only be stray
-# spellings, share a few hashed ones, so a mix has a bounded size whatever the log contains.
-OWN_DIMENSIONS = 256
-SHARED_DIMENSIONS = 64
+from loadwright.workspace import Steps
 
 
 def segment_clients(log: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
@@ -20,41 +18,40 @@ def segment_clients(log: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
 
     Every client weighs the same; those with equal mixes are trained on as one weighted point.
     """
-    workspace = Workspace(log.sparkSession)
-    usage = workspace.materialize(
+    with Steps(log.sparkSession) as steps:
+        mixes = steps.temporary(service_mixes(log, steps))
+        if mixes.isEmpty():
+            return local_frame(log.sparkSession, [], "client_id string, log_rows long, segment int")
+        features = _as_vector("mix")
+        points = mixes.groupBy("mix").count().withColumn("features", features)
+        model = KMeans(k=segments, weightCol="count", maxIter=100, seed=seed).fit(points)
+        assigned = model.transform(mixes.withColumn("features", features))
+        segment = F.col("prediction").alias("segment")
+        return steps.lasting(assigned.select("client_id", "log_rows", segment))
+
+
+def service_mixes(log: DataFrame, steps: Steps) -> DataFrame:
+    """Per client, the share of their rows in each service, in the fields of a sparse vector."""
+    usage = steps.temporary(
         log.groupBy("client_id", F.lower(stripped("service")).alias("service")).count().dropna()
     )
-    if usage.isEmpty():
-        return local_frame(log.sparkSession, [], "client_id string, log_rows bigint, segment int")
-
-    mixes = workspace.materialize(_service_mixes(usage))
-    features = array_to_vector("mix")
-    points = mixes.groupBy("mix").count().withColumn("features", features)
-    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=seed)
-    assigned = kmeans.fit(points).transform(mixes.withColumn("features", features))
-    return assigned.select("client_id", "log_rows", "segment")
-
-
-def _service_mixes(usage: DataFrame) -> DataFrame:
-    """Per client, the share of their rows in each dimension."""
-    by_reach = usage.groupBy("service").count().orderBy(F.desc("count"), "service")
-    services = [row.service for row in by_reach.take(OWN_DIMENSIONS)]
-    width = len(services) + (SHARED_DIMENSIONS if len(services) == OWN_DIMENSIONS else 0)
-    own = F.array_position(F.lit(services), F.col("service")).cast("int") - 1
-    shared = OWN_DIMENSIONS + bucket_of("service", SHARED_DIMENSIONS)
-    dimension = F.when(own >= 0, own).otherwise(shared)
-
-    counts = (
-        usage.withColumn("dimension", dimension)
+    services = numbered_by_hash(usage.select("service").distinct(), ["service"], "number")
+    services = steps.temporary(services)
+    entry = F.struct((F.col("number") - 1).cast("int").alias("index"), "count")
+    clients = (
+        salted_join(usage, services, ["service"])
         .groupBy("client_id")
-        .pivot("dimension", list(range(width)))
-        .sum("count")
-        .fillna(0)
+        .agg(F.sum("count").alias("log_rows"), F.sort_array(F.collect_list(entry)).alias("used"))
     )
-    rows = F.array(*map(str, range(width)))
-    total = F.aggregate(rows, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
-    return counts.withColumn("log_rows", total).select(
-        "client_id",
-        "log_rows",
-        F.transform(rows, lambda count: count / F.col("log_rows")).alias("mix"),
+    mix = F.struct(
+        F.lit(services.count()).alias("size"),
+        F.col("used.index").alias("indices"),
+        F.transform("used.count", lambda count: count / F.col("log_rows")).alias("values"),
     )
+    return clients.select("client_id", "log_rows", mix.alias("mix"))
+
+
+def _as_vector(mix: str) -> Column:
+    """SQL cannot construct a sparse vector, but it can parse one; they are stored as type 0."""
+    stored = F.struct(F.col(mix).withField("type", F.lit(0)).alias("vector"))
+    return F.from_json(F.to_json(stored), StructType().add("vector", VectorUDT()))["vector"]

@@ -10,11 +10,12 @@ from loadwright.functions.times import moment
 from loadwright.models import queries
 from loadwright.models.cancel_risk import cancel_risk
 from loadwright.models.recommendations import recommend_offers
-from loadwright.models.segments import OWN_DIMENSIONS, segment_clients
+from loadwright.models.segments import segment_clients, service_mixes
 from loadwright.models.volume_forecast import forecast_volume
 from loadwright.schemas import CLIENT_SNAPSHOTS
 from loadwright.session import local_frame
 from loadwright.sources.dataset import read_table
+from loadwright.workspace import Steps
 from tests.support import assert_matches_sql, bag, database, minutes
 
 OFFER_HISTORY = """(
@@ -84,12 +85,26 @@ def test_clients_lie_nearest_to_their_own_segment(spark, folder):
     assert to_own.sum() <= 0.65 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("services", [1, OWN_DIMENSIONS + 40])
+@pytest.mark.parametrize("services", [1, 600])
 def test_equal_mixes_share_a_segment_however_many_services_there_are(spark, services):
     rows = [(f"{twin}{number}", f"service {number}") for number in range(services) for twin in "ab"]
     log = local_frame(spark, rows, "client_id string, service string")
     segment = {row.client_id: row.segment for row in segment_clients(log).collect()}
     assert all(segment[f"a{number}"] == segment[f"b{number}"] for number in range(services))
+    with Steps(spark) as steps:
+        assert service_mixes(log, steps).select("mix").distinct().count() == services
+
+
+@pytest.mark.parametrize("broadcast_bytes", [300, 1_000_000])
+def test_even_a_very_weak_link_outranks_popularity(spark, broadcast_bytes):
+    held = [(f"{soc}{number}", soc) for soc in ("held", "popular") for number in range(200)]
+    rows = [(*holding, minutes(0)) for holding in [*held, ("held0", "linked")]]
+    log = local_frame(spark, rows, "client_id string, soc string, update_ts timestamp_ntz")
+    suggested = recommend_offers(log, minutes(1), broadcast_bytes=broadcast_bytes)
+    assert bag(suggested.where("client_id = 'held1'"), "place", "soc") == {
+        (1, "linked"): 1,
+        (2, "popular"): 1,
+    }
 
 
 def test_each_client_gets_three_different_offers_that_they_lack(spark, folder):
