@@ -1,37 +1,59 @@
 """Ingestion that keeps unusable messages out of the log without losing them."""
 
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loadwright.functions.dates import parse_day
+from loadwright.functions.dates import parse_day, parse_day_leniently
 from loadwright.functions.text import is_client_number
 from loadwright.ingest.log import LOG_COLUMNS, Ingestion
-from loadwright.schemas import LOAD_STAMPS, POSITION
+from loadwright.operators.messages import parse_bodies, with_load_stamps
+from loadwright.schemas import LOAD_STAMPS, LOG_PARTITIONS, PAYLOAD, POSITION
 from loadwright.session import cached
 from loadwright.streaming.job import StreamJob
+from loadwright.tables.partitions import partitions_of
 from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 
 ACCEPTED = "accepted"
 RAW_COLUMNS = ("msg_key", "msg_value")
+# Stands in for the month of quarantined rows that are on their way to the log.
+RELEASING = "releasing"
 
 
-def verdict() -> Column:
-    """The first thing that is wrong with a parsed message, or `accepted`."""
-    payload = F.col("payload")
-    start, expiration = parse_day(payload.start_date), parse_day(payload.expiration_date)
-    ends_in_order = payload.expiration_date.isNull() | (expiration >= start)
-    return (
-        F.when(F.col("msg_value").isNull(), "tombstone")
-        .when(payload.isNull(), "malformed")
-        .when(~is_client_number(payload.client_id), "bad_client")
-        .when(start.isNull(), "bad_start")
-        .when(ends_in_order, ACCEPTED)
-        .otherwise("bad_expiration")
-    )
+@dataclass(frozen=True)
+class Rules:
+    """How a payload's dates are read, and which client ids are usable."""
+
+    read_day: Callable[[Column], Column] = parse_day
+    is_client: Callable[[Column], Column] = is_client_number
+
+    def verdict(self) -> Column:
+        """The first thing that is wrong with a parsed message, or `accepted`."""
+        payload = F.col("payload")
+        start, expiration = map(self.read_day, (payload.start_date, payload.expiration_date))
+        ends_in_order = payload.expiration_date.isNull() | (expiration >= start)
+        return (
+            F.when(F.col("msg_value").isNull(), "tombstone")
+            .when(payload.isNull(), "malformed")
+            .when(~self.is_client(payload.client_id), "bad_client")
+            .when(start.isNull(), "bad_start")
+            .when(ends_in_order, ACCEPTED)
+            .otherwise("bad_expiration")
+        )
 
 
-def log_valid_messages(ingestion: Ingestion, quarantine: Table) -> StreamJob:
+STRICT_RULES = Rules()
+LENIENT_RULES = Rules(parse_day_leniently, lambda client_id: is_client_number(F.trim(client_id)))
+
+
+def log_valid_messages(
+    ingestion: Ingestion, quarantine: Table, rules: Rules = STRICT_RULES
+) -> StreamJob:
     """Send each message either to the log, or with its raw bytes and verdict to the quarantine.
 
     Each table keeps its own receipts, so a run that dies between the two writes repeats neither.
@@ -39,7 +61,7 @@ def log_valid_messages(ingestion: Ingestion, quarantine: Table) -> StreamJob:
     rejected = F.col("verdict") != ACCEPTED
     stream = (
         ingestion.messages()
-        .withColumn("verdict", verdict())
+        .withColumn("verdict", rules.verdict())
         .withColumns({name: F.when(rejected, F.col(name)) for name in RAW_COLUMNS})
         .select(*POSITION, *RAW_COLUMNS, "verdict", *LOG_COLUMNS)
     )
@@ -59,3 +81,36 @@ def log_valid_messages(ingestion: Ingestion, quarantine: Table) -> StreamJob:
     ingestion.log.prepare(for_log(stream).schema)
     quarantine.prepare(for_quarantine(stream).schema)
     return StreamJob(stream, ingestion.checkpoint, write_batch)
+
+
+def release(
+    quarantine: Table,
+    log: Table,
+    rules: Rules,
+    clock: Column | None = None,
+    payload_schema: StructType | str = PAYLOAD,
+) -> None:
+    """Judge the quarantined messages again, and move those that now pass into the log, once.
+
+    They first move to a partition of the quarantine that is named after this release, in the same
+    change that updates the other verdicts. The log takes that partition under a receipt, and only
+    then is it dropped. So whichever run finds such a partition can finish the move.
+    """
+    quarantine.recover()
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return parse_bodies(rows, payload_schema).withColumn("new_verdict", rules.verdict())
+
+    changed = judged(quarantine.read()).where(F.col("new_verdict") != F.col("verdict"))
+    if days := partitions_of(changed.where(F.col("update_month") != RELEASING), LOG_PARTITIONS):
+        passes = F.col("new_verdict") == ACCEPTED
+        waiting_room = zip(LOG_PARTITIONS, (RELEASING, uuid.uuid4().hex), strict=True)
+        moved = {key: F.when(passes, name).otherwise(F.col(key)) for key, name in waiting_room}
+        rows = judged(quarantine.read(days)).withColumns({"verdict": F.col("new_verdict"), **moved})
+        quarantine.replace(days, rows)
+
+    for waiting in (key for key in quarantine.partitions() if key[0] == RELEASING):
+        parsed = parse_bodies(quarantine.read([waiting]), payload_schema)
+        stamped = with_load_stamps(parsed, clock).select(*POSITION, *LOG_COLUMNS)
+        log.append_once(stamped, Batch(f"release-{waiting[1]}", 0), rebalance=False)
+        quarantine.drop([waiting])

@@ -11,8 +11,9 @@ from loadwright.functions.times import moment
 from loadwright.ingest.journal import journal_totals, log_with_journal
 from loadwright.ingest.log import Ingestion, log_every_message
 from loadwright.ingest.positions import resume_from_positions
-from loadwright.ingest.quarantine import ACCEPTED, log_valid_messages
+from loadwright.ingest.quarantine import ACCEPTED, LENIENT_RULES, log_valid_messages, release
 from loadwright.ingest.reload import log_new_payloads
+from loadwright.operators.messages import with_payload_fields
 from loadwright.operators.rows import without_keys_of
 from loadwright.schemas import (
     LOAD_STAMPS,
@@ -35,6 +36,7 @@ AUGUST_RUN = "2022-09-01 03:00:00"
 SEPTEMBER_RUN = "2022-10-01 03:00:00"
 SEPTEMBER_RETRY = "2022-10-01 03:50:00"
 IDLE_RUN = "2022-10-02 03:00:00"
+RELEASE_RUN = "2022-10-02 09:00:00"
 POLL_INTERVAL = timedelta(milliseconds=100)
 MIN_CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
@@ -121,6 +123,19 @@ def ingest_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return accepted.select(*columns).union(quarantine.read().select(*columns))
 
 
+def quarantine_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every message's final verdict and log day, after a release under more lenient rules."""
+    workspace = Workspace(spark)
+    ingestion = new_ingestion(workspace, recorded_topics(sf_dir))
+    quarantine = workspace.table("quarantine", LOG_PARTITIONS)
+    log_valid_messages(replace(ingestion, clock=moment(SEPTEMBER_RUN)), quarantine).drain()
+    release(quarantine, ingestion.log, LENIENT_RULES, moment(RELEASE_RUN))
+    accepted = ingestion.log.read().withColumn("verdict", F.lit(ACCEPTED))
+    held = with_payload_fields(quarantine.read().drop("client_id", "update_date"), *PAYLOAD_FIELDS)
+    both = accepted.unionByName(held, allowMissingColumns=True)
+    return both.select(*POSITION, *PAYLOAD_FIELDS, "verdict", "update_date")
+
+
 def ingest_from_saved_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the loader logs when it has lost its checkpoint and resumes from recorded positions."""
     workspace = Workspace(spark)

@@ -1,6 +1,8 @@
 """The queries of this package in DuckDB's SQL, for the tests to compare them with."""
 
-from loadwright.functions.queries_sql import day_of
+from collections.abc import Callable
+
+from loadwright.functions.queries_sql import day_of, either_day_of
 from loadwright.operators.queries_sql import FIELDS, PARSED, SUBSCRIBED
 
 STREAMED = f"(SELECT * FROM {PARSED} WHERE {SUBSCRIBED})"
@@ -12,6 +14,16 @@ def _stamps(clock: str) -> str:
        strftime(update_ts, '%Y-%m-%d') AS update_date"""
 
 
+def _verdict(client: str, day: Callable[[str], str]) -> str:
+    return f"""CASE WHEN msg_value IS NULL THEN 'tombstone'
+            WHEN body IS NULL THEN 'malformed'
+            WHEN regexp_full_match({client}, '[0-9]{{1,18}}') IS NOT TRUE THEN 'bad_client'
+            WHEN {day("start_date")} IS NULL THEN 'bad_start'
+            WHEN expiration_date IS NULL OR {day("expiration_date")} >= {day("start_date")}
+                THEN 'accepted'
+            ELSE 'bad_expiration' END"""
+
+
 _SCHEDULED_CLOCK = """CASE WHEN msg_ts < '2022-07-31 21:00:00.900' THEN '2022-07-31 21:00:00.900'
                            WHEN msg_ts < '2022-09-01 03:00:00' THEN '2022-09-01 03:00:00'
                            ELSE '2022-10-01 03:00:00' END"""
@@ -38,17 +50,16 @@ FROM {STREAMED}
 """
 
 INGEST_WITH_QUARANTINE = f"""
-SELECT topic, msg_partition, msg_offset, client_id,
-       CASE WHEN msg_value IS NULL THEN 'tombstone'
-            WHEN body IS NULL THEN 'malformed'
-            WHEN client_id IS NULL OR NOT regexp_full_match(client_id, '[0-9]{{1,18}}')
-                THEN 'bad_client'
-            WHEN first_day IS NULL THEN 'bad_start'
-            WHEN expiration_date IS NOT NULL AND (last_day IS NULL OR last_day < first_day)
-                THEN 'bad_expiration'
-            ELSE 'accepted' END AS verdict
-FROM (SELECT *, {day_of("start_date")} AS first_day, {day_of("expiration_date")} AS last_day
-      FROM {STREAMED})
+SELECT topic, msg_partition, msg_offset, client_id, {_verdict("client_id", day_of)} AS verdict
+FROM {STREAMED}
+"""
+
+QUARANTINE_RELEASE = f"""
+SELECT topic, msg_partition, msg_offset, {FIELDS},
+       {_verdict("trim(client_id, ' ')", either_day_of)} AS verdict,
+       CASE WHEN {_verdict("client_id", day_of)} = 'accepted' THEN '2022-10-01'
+            WHEN verdict = 'accepted' THEN '2022-10-02' END AS update_date
+FROM {STREAMED}
 """
 
 INGEST_FROM_SAVED_OFFSETS = f"""

@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from datetime import timedelta
 
@@ -7,11 +8,12 @@ from loadwright.functions.times import moment
 from loadwright.ingest.journal import journal_totals, log_with_journal
 from loadwright.ingest.log import log_every_message
 from loadwright.ingest.positions import resume_from_positions, saved_positions
-from loadwright.ingest.quarantine import log_valid_messages
+from loadwright.ingest.quarantine import LENIENT_RULES, log_valid_messages, release
 from loadwright.ingest.queries import new_ingestion
 from loadwright.ingest.reload import log_new_payloads
 from loadwright.schemas import CONSUMER_COMMITS, LOG_PARTITIONS, PAYLOAD
 from loadwright.session import local_frame
+from loadwright.sources.messages import at_or_after
 from loadwright.streaming.job import catch_up
 from loadwright.tables.table import Table
 from tests.support import (
@@ -21,6 +23,8 @@ from tests.support import (
     data_files,
     drain_without_saving_position,
     message,
+    plan_of,
+    staged_plans,
 )
 
 VALID = {"client_id": "1", "start_date": "2022-07-01"}
@@ -99,6 +103,24 @@ def test_a_death_between_log_and_quarantine_doubles_neither(ingestion, inbox, wo
     assert kept == {(b"\xfe", b"\xff{", "malformed"): 1}
 
 
+@pytest.mark.parametrize("step", ["_overwrite", "append_once", "drop"])
+def test_a_release_moves_each_message_once_despite_a_stop(ingestion, inbox, workspace, step):
+    quarantine, log = workspace.table("quarantine", LOG_PARTITIONS), ingestion.log
+    dotted = message(1, {"client_id": " 1", "start_date": "01.07.2022"})
+    inbox.deliver(message(0, VALID), dotted, dotted, message(2, {"client_id": "1 "}))
+    log_valid_messages(ingestion, quarantine).drain()
+    before = data_files(log)
+    with crash_on_call(Table, step):
+        release(quarantine, log, LENIENT_RULES)
+    release(quarantine, log, LENIENT_RULES)
+    assert bag(log.read(), "client_id") == {"1": 1, " 1": 2} and before < data_files(log)
+    assert bag(quarantine.read(), "verdict") == {"bad_start": 1}
+
+    files = data_files(log), data_files(quarantine)
+    release(quarantine, log, LENIENT_RULES)
+    assert (data_files(log), data_files(quarantine)) == files
+
+
 def test_the_journal_accounts_for_each_bounded_batch_once(ingestion, inbox, workspace):
     journal = workspace.table("journal")
     for offset, body in enumerate([VALID, None, VALID]):
@@ -132,3 +154,25 @@ def test_resuming_follows_a_rewind_and_records_new_positions(spark, ingestion, i
         assert bag(ingestion.log.read(), "msg_offset") == {5: 1, 7: 1, 0: 1}
         positions = saved_positions(commits.read()).select("msg_partition", "next_offset")
         assert dict(positions.collect()) == {0: 8, 1: 1}
+
+
+def test_resuming_filters_in_the_scan_and_reads_only_new_days(spark, ingestion, inbox, workspace):
+    commits = workspace.table("commits")
+    inbox.deliver(message(4))
+    resume_from_positions(ingestion, commits, "loader")
+    inbox.deliver(message(5))
+    inbox.deliver(message(5), message(6))
+    later = replace(
+        ingestion,
+        source=replace(inbox.source, max_files_per_batch=2),
+        checkpoint=workspace.path("new"),
+        clock=moment("2022-09-09"),
+    )
+    with staged_plans() as batches:
+        resume_from_positions(later, commits, "loader")
+    assert bag(ingestion.log.read(), "msg_offset") == {4: 1, 5: 1, 6: 1}
+    [days] = set(re.findall(r"PartitionFilters: \[([^]]+)]", batches[-1]))
+    assert "2022-09-09" in days and "2022-08-01" not in days
+
+    unread = spark.read.parquet(str(inbox.folder)).where(at_or_after({("t", 0): 5}))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,5\)", plan_of(unread))
