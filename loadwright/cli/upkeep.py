@@ -4,13 +4,17 @@ from argparse import Namespace
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.cli.options import NAME_AND_PATH, Commands, today
+from loadwright.ingest.quarantine import LENIENT_RULES, release
 from loadwright.maintenance.archive import archive_old_days
 from loadwright.maintenance.compaction import compact
 from loadwright.maintenance.erasure import departed_clients, erase_clients
 from loadwright.maintenance.mart import refresh_stale_months, repair_duplicate_keys
+from loadwright.maintenance.rebuild import rebuild_days
 from loadwright.maintenance.replays import remove_replayed_loads
+from loadwright.schemas import PAYLOAD
 from loadwright.tables.table import Table
 
 
@@ -26,8 +30,21 @@ def archive(spark: SparkSession, options: Namespace) -> None:
 
 
 def remove_replays(spark: SparkSession, options: Namespace) -> None:
-    """Remove the loads that a retry wrote to the log again."""
-    remove_replayed_loads(Table.existing(spark, options.table))
+    """Remove the loads that a retry wrote to the log again, and append a report of them."""
+    remove_replayed_loads(Table.existing(spark, options.table), Table(spark, *options.audit))
+
+
+def rebuild(spark: SparkSession, options: Namespace) -> None:
+    """Parse the messages of some days again, for a log that is dated by message time."""
+    messages = spark.table(options.messages_table).where(F.col("topic").isin(options.topics))
+    log = Table.existing(spark, options.table)
+    rebuild_days(log, messages, options.days, options.payload_schema)
+
+
+def release_quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Move the messages to the log whose only faults are dotted dates or padded client ids."""
+    tables = (Table.existing(spark, name) for name in (options.quarantine_table, options.table))
+    release(*tables, LENIENT_RULES, payload_schema=options.payload_schema)
 
 
 def erase(spark: SparkSession, options: Namespace) -> None:
@@ -53,7 +70,12 @@ def add_commands(commands: Commands) -> None:
     archiving = commands.add(archive, "--table", "--archive-path")
     archiving.add_argument("--keep-days", type=int, required=True)
     archiving.add_argument("--today", type=date.fromisoformat)
-    commands.add(remove_replays, "--table")
+    commands.add(remove_replays, "--table").add_argument("--audit", **NAME_AND_PATH, required=True)
+    rebuilding = commands.add(rebuild, "--table", "--messages-table")
+    rebuilding.add_argument("--topics", nargs="+", required=True)
+    rebuilding.add_argument("--days", nargs="+", type=date.fromisoformat, required=True)
+    for parser in (rebuilding, commands.add(release_quarantine, "--table", "--quarantine-table")):
+        parser.add_argument("--payload-schema", default=PAYLOAD, metavar="DDL")
     erasing = commands.add(erase, "--feed-table")
     erasing.add_argument("--tables", nargs="+", required=True)
     erasing.add_argument("--departed-by", type=date.fromisoformat, required=True)

@@ -1,5 +1,6 @@
 """Retention: moving old days of the log into compressed JSON files."""
 
+import uuid
 from datetime import date, timedelta
 from logging import getLogger
 
@@ -7,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.filesystem import Location, ScratchFolder
+from loadwright.filesystem import Location, ScratchFolder, merge_folders
 from loadwright.operators.bounded import collect_bounded
-from loadwright.tables.partitions import in_partitions, parse_folder
+from loadwright.operators.rows import digest_of
+from loadwright.tables.partitions import in_partitions
 from loadwright.tables.table import Table
 
 logger = getLogger(__name__)
 
 DAY = "update_date"
+ATTEMPT = "archive_attempt"
 # Spark's default pattern for JSON keeps milliseconds only.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -31,44 +34,53 @@ def read_archive(spark: SparkSession, archive_path: str, schema: StructType) ->
 def archive_old_days(log: Table, archive_path: str, today: date, keep_days: int) -> list[str]:
     """Move the days before `today - keep_days` to one gzipped folder each, and list them.
 
-    Nothing is dropped until every day has been read back with the same row count and checksum.
-    A day that is already in the archive, from a run that was stopped, is checked but not written
-    again; archived files are never changed.
+    A day is dropped only once it has been read back with the same row count and checksum; one that
+    differs is reported after all others have moved. Rows that reach a day after it was archived are
+    added to its folder. Archived files are never changed.
+
+    Each archived row names the attempt that moved it. An attempt stays open until its days are
+    dropped, so a run that follows a stopped one copies only the rows that are still missing.
     """
     log.recover()
     archive = Location(log.spark, archive_path)
+    changes = Location(log.spark, f"{archive.uri}.changes")
     archive.make_folder()
     cutoff = (today - timedelta(days=keep_days)).isoformat()
     level = log.partition_by.index(DAY)
     expired = {key for key in log.partitions() if key[level] is not None and key[level] < cutoff}
-    if not expired:
-        return []
-
     days = {(key[level],) for key in expired}
-    rows = log.read(expired)
-    if unwritten := days - set(map(parse_folder, archive.names())):
-        _write_days(rows.where(in_partitions([DAY], unwritten)), archive)
-    stored = read_archive(log.spark, archive_path, rows.schema).where(in_partitions([DAY], days))
-    if differing := _fingerprints(rows) - _fingerprints(stored):
-        raise ArchiveMismatch(f"{archive_path} differs on {sorted(day for day, *_ in differing)}")
-
-    log.drop(expired)
-    moved = sorted(day for (day,) in days)
-    logger.info("%s: archived %d days, up to %s", log.name, len(moved), moved[-1])
-    return moved
-
-
-def _write_days(rows: DataFrame, archive: Location) -> None:
-    """Days are written beside the archive and moved in whole, so none is ever half there."""
-    with ScratchFolder(Location(archive.spark, f"{archive.uri}.changes")) as scratch:
+
+    stopped = (changes / "open").names()
+    attempt = stopped[0] if stopped else uuid.uuid4().hex
+    if expired:
+        (changes / f"open/{attempt}").make_folder()
+        rows = log.read(expired).withColumn(ATTEMPT, F.lit(attempt))
+
+        def copied() -> DataFrame:
+            stored = read_archive(log.spark, archive_path, rows.schema)
+            return stored.where(in_partitions([DAY], days) & (F.col(ATTEMPT) == attempt))
+
+        _write_days(rows.exceptAll(copied()) if stopped else rows, archive, changes)
+        differing = {day for day, *_ in _fingerprints(rows) - _fingerprints(copied())}
+        log.drop({key for key in expired if key[level] not in differing})
+        if differing:
+            raise ArchiveMismatch(f"{archive_path} differs on {sorted(differing)}")
+        logger.info("%s: archived %d days, up to %s", log.name, len(days), *max(days))
+    if expired or stopped:
+        (changes / f"open/{attempt}").move_to(changes / f"closed/{attempt}")
+    return sorted(day for (day,) in days)
+
+
+def _write_days(rows: DataFrame, archive: Location, changes: Location) -> None:
+    """Files are written beside the archive and then moved in, so none is ever half there."""
+    with ScratchFolder(changes) as scratch:
         staged = scratch / "days"
         writer = rows.hint("rebalance", DAY).write.partitionBy(DAY)
         writer.options(compression="gzip", **JSON_OPTIONS).json(staged.uri)
-        for day_folder in staged.names():
-            (staged / day_folder).move_to(archive / day_folder)
+        merge_folders((staged / day, archive / day) for day in staged.names())
 
 
 def _fingerprints(rows: DataFrame) -> set[tuple]:
     """Each day with its row count and a checksum that does not depend on the order of rows."""
-    digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
+    digest = digest_of(*rows.columns).cast("decimal(20,0)")
     return set(map(tuple, collect_bounded(rows.groupBy(DAY).agg(F.count("*"), F.sum(digest)))))

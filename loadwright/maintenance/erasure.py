@@ -1,6 +1,7 @@
 """Erasing clients who have left from the tables that mention them."""
 
 from datetime import date
+from logging import getLogger
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from loadwright.session import local_frame
 from loadwright.tables.partitions import count_by_partition
 from loadwright.tables.table import Table
 
+logger = getLogger(__name__)
+
 AUDIT_COUNTS = ("rows_before", "rows_removed", "rows_after")
 AUDIT_SCHEMA = "table_name string, partition_key string, " + ", ".join(
     f"{name} bigint" for name in AUDIT_COUNTS
@@ -30,6 +33,7 @@ def erase_clients(table: Table, clients: DataFrame, audit_name: str | None = Non
 
     Where the table keeps ids as text, only an id's plain decimal spelling matches. The audit
     names partitions by their last key, and counts `rows_after` on the table as it is read back.
+    Staged files that other runs left beside the table are named in a warning.
     """
     table.recover()
     key = ["client_id"]
@@ -41,6 +45,8 @@ def erase_clients(table: Table, clients: DataFrame, audit_name: str | None = Non
     if removed:
         table.replace(removed, salted_join(table.read(removed), ids, key, "left_anti"))
     after = table.row_counts()
+    for folder in table.leftovers():
+        logger.warning("%s is from a run that died, and may still hold erased clients", folder)
 
     audit = [
         (audit_name or table.name, p[-1], count, removed.get(p, 0), after.get(p, 0))

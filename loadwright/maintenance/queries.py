@@ -29,8 +29,9 @@ SMALL_APPENDS = 4
 
 def log_remove_replayed_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log without the loads that a retry wrote again."""
-    log = copy_of_log(Workspace(spark), sf_dir)
-    remove_replayed_loads(log)
+    workspace = Workspace(spark)
+    log = copy_of_log(workspace, sf_dir)
+    remove_replayed_loads(log, workspace.table("removed_loads"))
     return log.read()
 
 

@@ -6,7 +6,6 @@ that were truly sent twice.
 """
 
 from datetime import timedelta
-from logging import getLogger
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,37 +15,36 @@ from loadwright.operators.running import Ordering, with_previous
 from loadwright.schemas import PAYLOAD_FIELDS
 from loadwright.tables.partitions import Partition, partitions_of
 from loadwright.tables.table import Table
-from loadwright.workspace import Workspace
-
-logger = getLogger(__name__)
+from loadwright.workspace import Steps
 
 RETRY_WINDOW = timedelta(hours=2)
-# The newest removals also go to the application log. The returned report has all of them.
-LOGGED_LOADS = 1000
+REPORT_SCHEMA = "table_name string, update_ts timestamp_ntz, log_rows bigint"
 
 
-def remove_replayed_loads(log: Table, retry_window: timedelta = RETRY_WINDOW) -> DataFrame:
+def remove_replayed_loads(
+    log: Table, report: Table, retry_window: timedelta = RETRY_WINDOW
+) -> None:
     """Delete each load whose successor came within the window and repeats all of its rows.
 
-    Returns the `update_ts` and the `log_rows` of every load that was removed.
+    Every such load is entered in the `report` with its row count before it goes, and only once.
     """
     log.recover()
-    workspace = Workspace(log.spark)
-    loads = workspace.materialize(log.read().groupBy("update_ts", *log.partition_by).count())
-    suspects = broadcast_if_small(workspace.materialize(_closely_followed(loads, retry_window)))
+    report.prepare(REPORT_SCHEMA)
+    with Steps(log.spark) as steps:
+        loads = steps.temporary(log.read().groupBy("update_ts", *log.partition_by).count())
+        suspects = broadcast_if_small(steps.temporary(_closely_followed(loads, retry_window)))
 
-    def days_of(stamps: DataFrame) -> set[Partition]:
-        return partitions_of(loads.join(stamps, "update_ts", "left_semi"), log.partition_by)
+        def days_of(stamps: DataFrame) -> set[Partition]:
+            return partitions_of(loads.join(stamps, "update_ts", "left_semi"), log.partition_by)
 
-    # Payloads are read only for the days on which two loads lie close together.
-    compared = log.read(days_of(suspects)).join(suspects, "update_ts")
-    replayed = workspace.materialize(_fully_repeated(compared))
-    if days := days_of(replayed):
-        kept = log.read(days).join(broadcast_if_small(replayed), "update_ts", "left_anti")
-        log.replace(days, kept)
-        for load in replayed.orderBy(F.desc("update_ts")).take(LOGGED_LOADS):
-            logger.info("%s: removed the load of %s, %d rows", log.name, *load)
-    return replayed
+        # Payloads are read only for the days on which two loads lie close together.
+        compared = log.read(days_of(suspects)).join(suspects, "update_ts")
+        replayed = steps.temporary(_fully_repeated(compared))
+        if days := days_of(replayed):
+            entries = replayed.select(F.lit(log.name).alias("table_name"), "*")
+            report.append_once(entries.subtract(report.read().select(*entries.columns)))
+            kept = log.read(days).join(broadcast_if_small(replayed), "update_ts", "left_anti")
+            log.replace(days, kept)
 
 
 def _closely_followed(loads: DataFrame, retry_window: timedelta) -> DataFrame:

@@ -3,21 +3,33 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from loadwright.maintenance import archive as archiving
 from loadwright.maintenance.archive import ArchiveMismatch, archive_old_days, read_archive
 from loadwright.maintenance.compaction import compact, file_statistics
 from loadwright.maintenance.erasure import erase_clients
 from loadwright.maintenance.mart import refresh_stale_months, repair_duplicate_keys
+from loadwright.maintenance.rebuild import rebuild_days
 from loadwright.maintenance.replays import remove_replayed_loads
 from loadwright.schemas import (
     CLIENT_MART,
     CLIENT_SNAPSHOTS,
+    ENVELOPE,
     LOG_PARTITIONS,
     MART_PARTITIONS,
     SERVICE_LOG,
 )
 from loadwright.session import local_frame
 from loadwright.tables.table import Table
-from tests.support import bag, crash_on_call, data_files, local_path, log_row, rewritten_folders
+from tests.support import (
+    bag,
+    crash_on_call,
+    data_files,
+    local_path,
+    log_row,
+    message,
+    minutes,
+    rewritten_folders,
+)
 
 
 @pytest.fixture
@@ -37,19 +49,30 @@ def mart_of(spark, workspace):
     return build
 
 
-def test_only_a_load_that_its_retry_fully_repeats_is_removed(log_of):
+def test_only_a_load_that_its_retry_fully_repeats_is_removed(workspace, log_of):
     log = log_of(
         *[log_row("1", "2022-03-01 23:30")] * 2,
         *[log_row("1", "2022-03-02 00:20")] * 3,
         *[log_row("2", "2022-03-05 06:00")] * 2,
         log_row("2", "2022-03-05 06:50"),
     )
-    before = data_files(log)
-    assert remove_replayed_loads(log).collect() == [(datetime(2022, 3, 1, 23, 30), 2)]
+    before, report = data_files(log), workspace.table("removed")
+    remove_replayed_loads(log, report)
+    assert report.read().collect() == [(log.name, datetime(2022, 3, 1, 23, 30), 2)]
     assert bag(log.read(), "client_id") == {"1": 3, "2": 3}
     assert rewritten_folders(before, data_files(log)) == {"2022-03-01"}
 
 
+def test_every_removed_load_is_reported_once_despite_a_stop(workspace, log_of):
+    log = log_of(*(log_row("1", str(minutes(load))) for load in range(1002)))
+    report = workspace.table("removed")
+    with crash_on_call(Table, "replace", 2):
+        remove_replayed_loads(log, report)
+    remove_replayed_loads(log, report)
+    assert bag(report.read(), "update_ts") == dict.fromkeys(map(minutes, range(1001)), 1)
+    assert bag(log.read(), "update_ts") == {minutes(1001): 1}
+
+
 def test_a_stopped_compaction_loses_nothing_and_a_rerun_finishes(log_of):
     log_of(log_row("1", "2022-03-01 06:00"), log_row("1", "2022-03-02 06:00"))
     log = log_of(log_row("1", "2022-03-02 06:00"))
@@ -63,9 +86,7 @@ def test_a_stopped_compaction_loses_nothing_and_a_rerun_finishes(log_of):
     assert rewritten_folders(before, data_files(log)) == {"2022-03-02"}
 
 
-def test_a_large_day_keeps_several_files_near_the_target_size(spark, workspace, monkeypatch):
-    # Sizes are scaled down a thousandfold, and so is what counts as a large partition.
-    monkeypatch.setattr("loadwright.tables.staging.COPY_BELOW_BYTES", 8 * 1024)
+def test_a_large_day_keeps_several_files_near_the_target_size(spark, workspace):
     table = workspace.table("noise", ["day"])
     noise = spark.range(0, 40_000, numPartitions=20).select(
         F.xxhash64("id").alias("value"), F.lit("large").alias("day")
@@ -99,13 +120,45 @@ def test_archiving_survives_a_stop_and_then_moves_nothing_more(spark, workspace,
     assert len(data_files(log)) == 1 and data_files(log) < before
 
 
-def test_nothing_is_dropped_if_the_archive_differs(workspace, log_of):
+def test_late_rows_join_their_archived_day_even_if_they_repeat_one(spark, workspace, log_of):
+    def archive():
+        return archive_old_days(log, workspace.path("archive"), date(2022, 7, 1), keep_days=10)
+
     log = log_of(log_row("1", "2022-03-01 06:00"))
-    archive_old_days(log, workspace.path("archive"), date(2022, 7, 1), keep_days=10)
-    log_of(log_row("arrived afterwards", "2022-03-01 06:00"))
+    archive()
+    log_of(log_row("1", "2022-03-01 06:00"), log_row("2", "2022-03-02 06:00"))
+    with crash_on_call(Table, "drop"):
+        archive()
+    log_of(log_row("3", "2022-03-01 06:00"))
+    assert archive() == ["2022-03-01", "2022-03-02"]
+    archived = read_archive(spark, workspace.path("archive"), log.read().schema)
+    assert bag(archived, "client_id") == {"1": 2, "2": 1, "3": 1} and log.partitions() == set()
+
+
+def test_a_day_that_reads_back_wrong_stays_and_blocks_no_other(workspace, log_of, monkeypatch):
+    log = log_of(log_row("lost", "2022-03-01 06:00"), log_row("1", "2022-03-02 06:00"))
+    write_days = archiving._write_days
+    monkeypatch.setattr(
+        archiving, "_write_days", lambda rows, *to: write_days(rows.where("client_id = '1'"), *to)
+    )
     with pytest.raises(ArchiveMismatch, match="2022-03-01"):
         archive_old_days(log, workspace.path("archive"), date(2022, 7, 1), keep_days=10)
-    assert log.read().count() == 1
+    assert bag(log.read(), "client_id") == {"lost": 1}
+
+
+def test_a_rebuild_reports_each_day_survives_a_stop_and_spares_other_days(spark, log_of):
+    log = log_of(*(log_row("old", f"2022-07-0{day} 15:00") for day in (1, 2, 2, 4)))
+    sent = [message(day, {"client_id": "new"}, at=minutes(day * 24 * 60)) for day in (0, 1, 3)]
+    before, days = data_files(log), [date(2022, 7, day) for day in (1, 2, 3)]
+    with crash_on_call(Table, "_overwrite"):
+        rebuild_days(log, local_frame(spark, sent, ENVELOPE), days)
+    assert rebuild_days(log, local_frame(spark, sent, ENVELOPE), days) == [
+        ("2022-07-01", "rebuilt", 1, 1),
+        ("2022-07-02", "refused", 2, 1),
+        ("2022-07-03", "empty", 0, 0),
+    ]
+    assert bag(log.read(), "client_id") == {"new": 1, "old": 3}
+    assert rewritten_folders(before, data_files(log)) == {"2022-07-01"}
 
 
 def test_erasure_leaves_no_file_with_the_client_and_spares_other_days(spark, log_of):
