@@ -9,14 +9,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from loadwright.cli import loads, reports, streams, upkeep
+from loadwright.cli import loads, publishing, reports, streams, upkeep
 from loadwright.cli.options import Commands
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(prog="loadwright", description=__doc__)
     commands = Commands(parser)
-    for module in (loads, streams, upkeep, reports):
+    for module in (loads, streams, upkeep, publishing, reports):
         module.add_commands(commands)
     options = parser.parse_args(arguments)
 

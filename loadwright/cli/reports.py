@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.cli.options import Commands
 from loadwright.maintenance.mart import source_differences
+from loadwright.maintenance.reconciliation import reconcile
+from loadwright.publish.profiles import build_profiles
 from loadwright.reports import clients, estimates, log, snapshots, subscriptions, topics
 from loadwright.reports.bundles import frequent_bundles
 from loadwright.reports.schema_drift import field_census
@@ -26,6 +28,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "load-calendar": log.load_calendar,
     "column-profile": log.column_profile,
     "top-offers": log.top_offers,
+    "reconciliation": reconcile,
+    "client-profiles": build_profiles,
     "mart-coverage": log.mart_coverage,
     "mart-differences": source_differences,
     "snapshot-quality": snapshots.quality_by_period,

@@ -8,6 +8,8 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from loadwright.backfill.queries import latest_per_client
+from loadwright.functions.queries import messages_by_load_clock
+from loadwright.functions.queries_sql import MESSAGES_BY_TOPIC
 from loadwright.ingest.queries import ingest_log
 from loadwright.ingest.queries_sql import LOGGED_PAYLOADS
 from loadwright.maintenance.queries import log_compact_files
@@ -18,7 +20,9 @@ from loadwright.streaming.queries import stream_dedup_messages
 from loadwright.streaming.queries_sql import UNIQUE_MESSAGES
 from tests.support import assert_matches_sql, bag, database
 
-PACKAGES = "functions operators tables sources ingest backfill streaming maintenance reports"
+PACKAGES = (
+    "functions operators tables sources ingest backfill streaming maintenance publish reports"
+)
 
 
 def queries_with_sql():
@@ -50,10 +54,18 @@ def test_query_matches_its_sql(comparisons, query, sql):
     comparisons[query, sql].result()
 
 
-def test_a_run_under_the_real_clock_logs_every_payload_with_one_stamp(spark, folder):
-    def log_clock():
-        return datetime.now(UTC).replace(tzinfo=None, microsecond=0) + timedelta(hours=3)
+def log_clock():
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0) + timedelta(hours=3)
+
+
+def test_one_load_gives_all_topics_the_time_at_which_it_ran(spark, folder):
+    started, counts = log_clock(), messages_by_load_clock(spark, folder)
+    stamps = bag(counts, "update_ts")
+    assert len(stamps) <= 1 and all(started <= stamp <= log_clock() for stamp in stamps)
+    assert_matches_sql(counts.drop("update_ts"), folder, MESSAGES_BY_TOPIC)
 
+
+def test_a_run_under_the_real_clock_logs_every_payload_with_one_stamp(spark, folder):
     started = log_clock()
     log = ingest_log(spark, folder)
     assert_matches_sql(log.select(*PAYLOAD_FIELDS), folder, LOGGED_PAYLOADS)
