@@ -34,9 +34,9 @@ _ENTRIES = "doc_id long, n_chars int, content string, text_sha256 string, key lo
 def exact_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
-    Of equal texts, the one with the most code points stays, then the one with the smallest id. Null,
-    empty and blank texts are all equal. Rows without an id are left out, rows that repeat one are
-    one document, and other columns are ignored.
+    Of equal texts, the one with the most code points stays, then the one with the smallest id.
+    Null, empty and blank texts are all equal. Rows without an id are left out, rows that repeat one
+    are one document, and other columns are ignored.
     """
     index = DigestIndex.empty(documents.sparkSession, documents.count())
     _, groups = index.insert(documents)

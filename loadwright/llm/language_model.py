@@ -32,7 +32,9 @@ EM_TOLERANCE = 1e-5
 _END_OF_TEXT = GOLDEN
 # The histogram rounds estimates to powers of two. The last of these levels stands for zero.
 _LEVELS = 64
-_SCORES = "doc_id long, trains boolean, n_tokens long, n_known long, base_score double, score double"
+_SCORES = (
+    "doc_id long, trains boolean, n_tokens long, n_known long, base_score double, score double"
+)
 
 
 @dataclass(frozen=True)

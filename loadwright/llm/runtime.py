@@ -1,22 +1,19 @@
 """What jobs with Python tasks need from the cluster: this library, and tables between steps."""
 
 import io
-import uuid
 import zipfile
 from functools import cache
 from pathlib import Path
 from threading import Lock
-from typing import Self
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import loadwright
-from loadwright.filesystem import Location
+from loadwright import workspace
 from loadwright.operators.skew import salted_join
 from loadwright.session import scoped_settings
-from loadwright.workspace import Workspace
 
 # So many rows of a few numbers take some tens of megabytes as a broadcast table.
 MAX_BROADCAST_ROWS = 500_000
@@ -39,7 +36,9 @@ def ship_library(spark: SparkSession) -> None:
         package = Path(loadwright.__file__).parent
         # A library that was itself imported from an archive came with `--py-files`.
         if not archives and package.is_dir():
-            archive = Workspace(spark).folder / f"{package.name}.zip"
+            folder = workspace.Workspace(spark).scratch()
+            folder.discard_at_exit()
+            archive = folder / f"{package.name}.zip"
             archive.write_bytes(_zipped(package))
             spark.sparkContext.addPyFile(archive.uri)
             archives.append(archive.uri)
@@ -58,35 +57,16 @@ def _zipped(package: Path) -> bytes:
     return content.getvalue()
 
 
-class Steps:
-    """Cuts a job's lineage with tables in the shared folder, which outlive any executor.
-
-    Temporary tables go when the `with` block ends. Lasting ones back the frames that it returns.
-    """
+class Steps(workspace.Steps):
+    """Steps whose tasks run this library's Python, and whose rows and shuffles are large."""
 
     def __init__(self, spark: SparkSession):
+        super().__init__(spark)
         ship_library(spark)
-        self.spark = spark
-        self._workspace = Workspace(spark)
-
-    def __enter__(self) -> Self:
-        self._scratch = self._workspace.scratch()
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self._scratch.discard()
-
-    def temporary(self, rows: DataFrame) -> DataFrame:
-        return self._write(rows, self._scratch)
-
-    def lasting(self, rows: DataFrame) -> DataFrame:
-        return self._write(rows, self._workspace.folder)
 
-    def _write(self, rows: DataFrame, folder: Location) -> DataFrame:
-        path = f"{folder.uri}/step-{uuid.uuid4().hex[:12]}"
+    def write(self, rows: DataFrame, path: str) -> None:
         with scoped_settings(self.spark, _RELEASE_SHUFFLES):
             rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def look_up(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

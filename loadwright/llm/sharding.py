@@ -33,11 +33,12 @@ def assign_shards(
 ) -> DataFrame:
     """One row per document: `doc_id`, `size`, `shard`, `slot` and the `carried` columns.
 
-    A document's size is its text's UTF-8 bytes plus one. Documents with an equal `group`, by default
-    with equal texts, share a shard; the fullest shard exceeds the emptiest by at most the largest
-    group. Slots count from 0 in each shard, in a shuffled order that only the ids decide. A null
-    text is empty, and null is a group like any other. Rows without an id are left out, rows that
-    repeat one are one document, and other columns are ignored.
+    A document's size is its text's UTF-8 bytes plus one. Documents with an equal `group`, by
+    default with equal texts, share a shard; the fullest shard exceeds the emptiest by at most the
+    largest group. Groups of equal size are taken in the order of their hashes. Slots count from 0
+    in each shard, in a shuffled order that only the ids decide. A null text is empty, and null is a
+    group like any other. Rows without an id are left out, rows that repeat one are one document,
+    and other columns are ignored.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

@@ -25,7 +25,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     leftmost = np.flatnonzero(is_leftmost).astype(np.int32)
     buckets = _Buckets(text, is_smaller)
 
-    # Seeds in any order sort the substrings that reach from one leftmost-smaller suffix to the next.
+    # Seeds in any order sort the substrings from one leftmost-smaller suffix to the next.
     by_substring = buckets.induce(leftmost[_stable_order(text[leftmost])])
     if len(leftmost) < 2:
         return by_substring

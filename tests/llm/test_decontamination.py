@@ -49,8 +49,8 @@ def test_passages_point_into_the_original_text_for_questions_and_answers(spark):
     text = "😀 Déjà vu: WHAT is\n\n six  times seven?! Forty-two. Not forty twos."
     items = [(7, "What is six times seven", "forty two")]
     benchmark = local_frame(spark, items, "item_id int, question string, answer string")
-    [row] = find_overlaps(documents(spark, [(1, text)]), benchmark, ["question", "answer"]).collect()
-    [passage] = row.overlap.passages
+    found = find_overlaps(documents(spark, [(1, text)]), benchmark, ["question", "answer"])
+    [passage] = found.first().overlap.passages
     assert text[passage.start : passage.end] == "WHAT is\n\n six  times seven?! Forty-two"
 
 

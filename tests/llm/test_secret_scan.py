@@ -17,7 +17,7 @@ ORDINARY = """
 getElementsByTagNameAndClass internationalization_settings DEFAULT_CONNECTION_TIMEOUT_SECONDS
 usr/local/share/applications SPDX-License-Identifier release-candidate-2024-notes
 Donaudampfschifffahrtsgesellschaft AbstractSingletonProxyFactoryBean org/licenses/by-nc/deed
------------------------------- ______________________________ 100000000000000000000000
+------------------------------ ______________________________ order_000000000042_archive
 """.split()
 
 
