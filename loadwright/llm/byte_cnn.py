@@ -23,11 +23,12 @@ HIDDEN = 16
 _PADDING = 256
 _CHUNKS_PER_STEP = 64
 
-TRAINING_STEPS = 600
+TRAINING_STEPS = 900
 _TEXTS_PER_CLASS = 16
 _CHUNKS_PER_TEXT = 4
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.05
+_RESPELLED_SHARE = 0.5
 # The decay rates of the Adam optimiser's two moving averages.
 _BETAS = (0.9, 0.99)
 
@@ -122,7 +123,8 @@ def fit(
 ) -> ByteNetwork:
     """Train on texts of both labels, with AdamW and a falling learning rate.
 
-    Each step draws equally many texts of each label, and a few chunks from anywhere in each.
+    Each step draws equally many texts of each label, and a few chunks from anywhere in each. Some
+    are respelled in a shuffled alphabet, so that few examples teach their form and not their words.
     """
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(random)
@@ -132,6 +134,8 @@ def fit(
         texts = np.concatenate([random.choice(members, _TEXTS_PER_CLASS) for members in classes])
         drawn = np.repeat(texts, _CHUNKS_PER_TEXT)
         batch = chunks[firsts[drawn] + random.integers(counts[drawn])]
+        respelled = np.repeat(random.random(len(texts)) < _RESPELLED_SHARE, _CHUNKS_PER_TEXT)
+        batch[respelled] = _random_alphabet(random)[batch[respelled]]
         _, gradient = network.loss_and_gradient(batch, labels[texts].astype(np.float32))
         rate = _LEARNING_RATE * min(1, 2 * (1 - step / steps))
         unbias = np.sqrt(1 - _BETAS[1] ** step) / (1 - _BETAS[0] ** step)
@@ -142,5 +146,13 @@ def fit(
     return network
 
 
+def _random_alphabet(random: np.random.Generator) -> np.ndarray:
+    """A translation of symbols that shuffles the ASCII letters and keeps their case."""
+    table, letters = np.arange(_PADDING + 1), random.permutation(26)
+    for first in b"aA":
+        table[first : first + len(letters)] = first + letters
+    return table
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2

@@ -25,8 +25,9 @@ def test_each_stage_drops_its_own_planted_case_and_nothing_clean(spark, workspac
     # Reversed words keep their look, but can neither copy a document nor quote the benchmark.
     clean = list({t[-60:]: " ".join(t.split()[::-1]) for t in good if len(t) > 3000}.values())[:8]
     [(passage,), *_] = stored_rows(exported_folder, "benchmark", ("text",))
+    # The first text is deliberately corrupted, in a way that the labels mark as bad.
     planted = {
-        "quality": (101, clean[0].replace(" ", "### ")),
+        "quality": (101, clean[0].upper().replace(" ", "!! ")),
         "exact_dedup": (102, clean[1].replace(" ", "\n", 5)),
         "near_dedup": (103, f"{clean[2]} And one more."),
         "decontamination": (104, f"{clean[3][:600]} {passage}"),
