@@ -5,11 +5,15 @@ several times the text. So documents are stored in blocks of a few megabytes. A
 keys first, which leaves one entry per block of even the most common key, and sends them as one
 array per hash range. Spark groups the arrays by range to add them up, and the sums by block.
 Blocks and ranges grow in number with the corpus, not in size.
+
+No group hears from more than `MAX_SENDERS` blocks. A corpus with more is added up in hops: teams of
+blocks pool their counts first, and each pool then acts as a block. So arrays stay long, and a key
+that every block has never piles up in one task.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from math import ceil
+from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +26,10 @@ from loadwright.llm.words import batches_by_size
 from loadwright.session import shuffle_width
 
 BLOCK_BYTES = 3 << 20
+MAX_SENDERS = 1 << 15
 
 _BLOCKS = "block long, n_bytes long, rows binary"
-_LOCAL_COUNTS = "block long, hash_range long, keys binary, counts binary, tags binary"
+_COUNTS = "block long, hash_range long, keys binary, counts binary, tags binary"
 _TALLY = (
     "block long, hash_range long, elsewhere binary, tag_drop binary, n_counted long, "
     "n_distinct long"
@@ -65,7 +70,8 @@ class Blocks:
 
     def __init__(self, documents: DataFrame, write: Callable[[DataFrame], DataFrame]):
         self._table = write(documents.mapInArrow(partial(_encode, BLOCK_BYTES), _BLOCKS))
-        n_bytes = self._table.agg(F.sum("n_bytes")).first()[0] or 0
+        sizes = self._table.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes")))
+        self._n_blocks, n_bytes = sizes.first()
         self._ranges = max(shuffle_width(documents.sparkSession), ceil(n_bytes / BLOCK_BYTES))
         # No key occurs more often than the corpus has bytes.
         self.count_type = np.promote_types(np.uint32, np.min_scalar_type(n_bytes))
@@ -79,10 +85,12 @@ class Blocks:
         within a hash range, so they collide equally rarely in a corpus of any size. The columns
         `n_counted` and `n_distinct` add up to the sum of all totals and to how many are not zero.
         """
-        send = partial(_local_counts, count_keys, self._ranges, key_type, self.count_type)
-        add_up = partial(_add_up, key_type, self.count_type)
-        by_range = self._table.mapInArrow(send, _LOCAL_COUNTS).groupBy("hash_range")
-        return by_range.applyInArrow(lambda rows: add_up(rows), _TALLY)
+        n_hops = ceil(log(max(self._n_blocks, 2), MAX_SENDERS))
+        teams = [ceil(self._n_blocks ** (left / n_hops)) for left in range(n_hops - 1, 0, -1)]
+        hops = [_Hop(n, ceil(self._ranges / n), np.uint64, self.count_type) for n in teams]
+        hops.append(_Hop(1, self._ranges, key_type, self.count_type))
+        sent = self._table.mapInArrow(partial(_local_counts, count_keys, hops[0]), _COUNTS)
+        return _answers(sent, *hops)
 
     def apply(
         self, function: Callable[[pa.Table, pa.Table], pa.Table], notes: DataFrame, schema: str
@@ -119,46 +127,81 @@ def _decode(encoded: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(encoded.as_py(), options=options).read_all()
 
 
+class _Hop(NamedTuple):
+    """One round of adding up, with a group for each team of senders and each hash range."""
+
+    n_teams: int
+    n_ranges: int
+    key_type: type
+    count_type: np.dtype
+
+    def send(self, sender: pa.Int64Scalar, own: KeyCounts) -> pa.Table:
+        hash_ranges = scaled(own.keys, self.n_ranges)
+        bounds = run_bounds(hash_ranges)
+        no_tags = pa.nulls(len(bounds) - 1, pa.binary())
+        return pa.table(
+            {
+                "block": pa.repeat(sender, len(bounds) - 1),
+                "hash_range": hash_ranges[bounds[:-1]],
+                "keys": to_binary(own.keys.astype(self.key_type), bounds),
+                "counts": to_binary(own.counts.astype(self.count_type), bounds),
+                "tags": no_tags if own.tags is None else to_binary(own.tags, bounds),
+            }
+        )
+
+
+class _Pool:
+    """What the senders of one group have counted together."""
+
+    def __init__(self, hop: _Hop, rows: pa.Table):
+        self._rows, self._count_type = rows, hop.count_type
+        keys, self._bounds = from_binary(rows["keys"], hop.key_type)
+        self._counts, _ = from_binary(rows["counts"], hop.count_type)
+        self._tags, self._tag_bounds = from_binary(rows["tags"], np.uint32)
+        self._groups = groups = KeyGroups(keys)
+        least_tags = groups.reduce(np.minimum, self._tags) if len(self._tags) else None
+        self.totals = KeyCounts(groups.keys, groups.reduce(np.add, self._counts), least_tags)
+
+    def answers(self, tally: pa.Table | None = None) -> pa.Table:
+        """Differences from the senders' own values: mostly zeros, which compress away.
+
+        A pool that has not heard from the whole corpus needs its own rows of the next hop's tally.
+        """
+        if tally is None:
+            _, counts, tags = self.totals
+            n_counted, n_distinct = int(counts.sum()), np.count_nonzero(counts)
+        else:
+            _, counts, tags = corpus_counts(self.totals, tally, self._count_type)
+            n_counted, n_distinct = (tally[n].to_numpy().sum() for n in ("n_counted", "n_distinct"))
+        elsewhere = self._groups.spread(counts.astype(self._count_type)) - self._counts
+        tag_drop = self._tags if tags is None else self._tags - self._groups.spread(tags)
+        return pa.table(
+            {
+                "block": self._rows["block"],
+                "hash_range": self._rows["hash_range"],
+                "elsewhere": to_binary(elsewhere, self._bounds),
+                "tag_drop": to_binary(tag_drop, self._tag_bounds),
+                "n_counted": np.pad([n_counted], (0, len(self._rows) - 1)),
+                "n_distinct": np.pad([n_distinct], (0, len(self._rows) - 1)),
+            }
+        )
+
+
 def _local_counts(
-    count_keys: Callable[[pa.Table], KeyCounts],
-    n_ranges: int,
-    key_type: type,
-    count_type: np.dtype,
-    batches: Iterator[pa.RecordBatch],
+    count_keys: Callable[[pa.Table], KeyCounts], hop: _Hop, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, encoded in zip(batch["block"], batch["rows"], strict=True):
-            keys, counts, tags = count_keys(_decode(encoded))
-            hash_ranges = scaled(keys, n_ranges)
-            bounds = run_bounds(hash_ranges)
-            n_rows = len(bounds) - 1
-            no_tags = pa.nulls(n_rows, pa.binary())
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(block, n_rows),
-                    "hash_range": hash_ranges[bounds[:-1]],
-                    "keys": to_binary(keys.astype(key_type), bounds),
-                    "counts": to_binary(counts.astype(count_type), bounds),
-                    "tags": no_tags if tags is None else to_binary(tags, bounds),
-                }
-            )
+            yield from hop.send(block, count_keys(_decode(encoded))).to_batches()
 
 
-def _add_up(key_type: type, count_type: np.dtype, rows: pa.Table) -> pa.Table:
-    """Answer with differences from the blocks' own values: mostly zeros, which compress away."""
-    keys, bounds = from_binary(rows["keys"], key_type)
-    counts, _ = from_binary(rows["counts"], count_type)
-    tags, tag_bounds = from_binary(rows["tags"], np.uint32)
-    groups = KeyGroups(keys)
-    totals = groups.reduce(np.add, counts)
-    least_tags = groups.spread(groups.reduce(np.minimum, tags)) if len(tags) else tags
-    return pa.table(
-        {
-            "block": rows["block"],
-            "hash_range": rows["hash_range"],
-            "elsewhere": to_binary(groups.spread(totals) - counts, bounds),
-            "tag_drop": to_binary(tags - least_tags, tag_bounds),
-            "n_counted": np.pad([int(totals.sum())], (0, len(rows) - 1)),
-            "n_distinct": np.pad([np.count_nonzero(totals)], (0, len(rows) - 1)),
-        }
+def _answers(sent: DataFrame, hop: _Hop, *further: _Hop) -> DataFrame:
+    team = F.pmod(F.xxhash64("block"), F.lit(hop.n_teams))
+    pools = sent.withColumn("pool", F.col("hash_range") * hop.n_teams + team).groupBy("pool")
+    if not further:
+        return pools.applyInArrow(lambda rows: _Pool(hop, rows).answers(), _TALLY)
+    passed_on = pools.applyInArrow(
+        lambda rows: further[0].send(rows["pool"][0], _Pool(hop, rows).totals), _COUNTS
     )
+    both = pools.cogroup(_answers(passed_on, *further).groupBy("block"))
+    return both.applyInArrow(lambda rows, tally: _Pool(hop, rows).answers(tally), _TALLY)

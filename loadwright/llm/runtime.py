@@ -2,13 +2,16 @@
 
 import io
 import zipfile
+from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 from threading import Lock
 
+import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import loadwright
 from loadwright import workspace
@@ -69,6 +72,13 @@ class Steps(workspace.Steps):
             rows.write.options(**_PARQUET_OPTIONS).parquet(path)
 
 
+def per_group(
+    groups: GroupedData, function: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """`applyInArrow` for any callable. Spark itself fails on one without a plain signature."""
+    return groups.applyInArrow(lambda rows: function(rows), schema)
+
+
 def look_up(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join to a written, narrow table: broadcast if it is small, else with busy keys salted."""
     if lookup.count() <= MAX_BROADCAST_ROWS:
