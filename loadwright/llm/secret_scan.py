@@ -9,6 +9,7 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -121,9 +122,9 @@ def find_secrets(
 ) -> DataFrame:
     """Add `secrets` to every row: `(kind, start, end)` in code points, ends exclusive.
 
-    Spans are ordered by start, then as in `KINDS`. Those of the fixed patterns may overlap each
-    other; a `random` one is added unless one of them covers it already. Null and empty texts have
-    none. All rows and columns are returned as they are, but a column named `secrets` is replaced.
+    Spans are ordered by start, then as in `KINDS`. Kinds may overlap: a value that a pattern finds
+    and that also looks `random` is likelier to be real than a placeholder is. Null and empty texts
+    have no spans. All rows and columns are returned as they are, but `secrets` is replaced.
     """
     if min_length < 2:
         raise ValueError("a token needs two characters to have a transition")
@@ -134,10 +135,9 @@ def find_secrets(
         found = []
         for part in batches_by_size(texts, _BATCH_BYTES):
             spans = [list(_pattern_spans(text)) for text in texts[part].to_pylist()]
-            random = [[] for _ in spans]
             for text, start, end in _random_tokens(texts[part], model, min_length, min_bits):
-                random[text].append((RANDOM, start, end))
-            found.extend(map(_merged, spans, random))
+                spans[text].append((RANDOM, start, end))
+            found.extend(sorted(each, key=itemgetter(1)) for each in spans)
         return pa.array(found, pa.list_(_SPAN))
 
     return documents.withColumn("secrets", scan(text_or_empty()))
@@ -174,12 +174,3 @@ def _random_tokens(
     numbers = np.searchsorted(bounds, starts, "right") - 1
     starts = code_point_offsets(data, bounds[numbers], starts)
     return zip(numbers.tolist(), starts.tolist(), (starts + lengths).tolist(), strict=True)
-
-
-def _merged(patterned: list[tuple], random: list[tuple]) -> list[tuple]:
-    spans, covered = [], 0
-    for kind, start, end in sorted(patterned + random, key=lambda span: span[1]):
-        if kind != RANDOM or end > covered:
-            spans.append((kind, start, end))
-            covered = max(covered, end)
-    return spans

@@ -73,16 +73,17 @@ def test_the_labels_decide_what_counts_as_random(spark):
 
 
 def test_every_odd_row_comes_back_and_long_texts_are_read_to_their_end(spark, model):
-    rows = [*odd_rows(), (1, "word " * 400_000 + "0123456789abcdef0a1b2c3d")]
+    rows = [*odd_rows(), (1, "word " * 400_000 + "9f3c7a1e5b0d4f8a2c6e1b7d")]
     frame = documents(spark, rows)
     found = find_secrets(frame, model)
     assert found.columns == frame.columns
     spans = found.select("doc_id", "secrets").collect()
     assert Counter(doc_id for doc_id, _ in spans) == Counter(doc_id for doc_id, _ in rows)
-    assert [row for row in spans if row.secrets] == [(1, [("hex", 2_000_000, 2_000_024)])]
+    at_the_end = [(kind, 2_000_000, 2_000_024) for kind in ("hex", "random")]
+    assert [row for row in spans if row.secrets] == [(1, at_the_end)]
 
 
-def test_the_query_keeps_every_base_span(spark, exported_folder):
+def test_the_query_keeps_every_base_span_and_leaves_prose_alone(spark, exported_folder):
     texts, rows = dict(stored_rows(exported_folder)), queries.secret_spans(spark, exported_folder)
     assert len(found := rows.collect()) == len(texts)
     for row in found:
@@ -90,4 +91,6 @@ def test_the_query_keeps_every_base_span(spark, exported_folder):
         listed, kinds = [":".join(map(str, span)) for span in spans], [span[0] for span in spans]
         assert row[1:4] == tuple(map(kinds.count, ("assign", "access", "hex")))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert row.spans == ",".join(listed)
+        added = {f"random:{start}:{end}" for _, start, end in spans}
+        assert [span for span in row.spans.split(",") if span and span not in added] == listed
+    assert any("random" in row.spans for row in found)
