@@ -63,6 +63,7 @@ def find_overlaps(
     spark = documents.sparkSession
     texts = F.explode(F.array(*map(text_or_empty, text_columns)))
     items = benchmark.select(text_or_empty("item_id").alias("item_id"), texts.alias("text"))
+    items = items.where(F.col("text") != "").distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0]
     n_parts = ceil((n_bytes or 1) / automaton_bytes)
     part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
@@ -70,7 +71,7 @@ def find_overlaps(
     rows = documents.withColumn(output, F.lit(None).cast(_OVERLAP_DDL))
     with Steps(spark) as steps:
         for part in range(n_parts):
-            chosen = items.where((part_of_item == part) & (F.col("text") != ""))
+            chosen = items.where(part_of_item == part)
             shared = spark.sparkContext.broadcast([tuple(item) for item in chosen.collect()])
             rows = rows.withColumn(output, _scan(shared, window_words, F.col(output)))
             # A task would otherwise hold the automata of all parts at once.
