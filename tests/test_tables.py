@@ -116,7 +116,7 @@ def test_a_large_partition_reads_whole_after_a_stop_at_each_step(spark, workspac
         with crash_on_call(*step):
             table.replace(table.partitions(), version(number), rebalance=False)
         assert stored() in ({number - 1: 60_000}, {number: 60_000})
-    table.recover()
+        table.recover()
     assert stored() == {3: 60_000} and len(data_files(table)) == 3
 
 
