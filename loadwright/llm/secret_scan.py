@@ -140,7 +140,7 @@ def find_secrets(
             found.extend(sorted(each, key=itemgetter(1)) for each in spans)
         return pa.array(found, pa.list_(_SPAN))
 
-    return documents.withColumn("secrets", scan(text_or_empty()))
+    return documents.withColumn("secrets", scan(F.make_valid_utf8(text_or_empty())))
 
 
 def _transition_matrix(counts: np.ndarray) -> np.ndarray:
