@@ -95,9 +95,31 @@ def test_a_streaming_command_fills_its_table(workspace, inbox, odd_folder, comma
         f"{command.format(mart=mart, state=state)} --files {inbox.folder} --topics svc.orders "
         f"--checkpoint {workspace.path('checkpoint')} --output {output.name} {output.path}"
     )
+    if command.startswith("track-terms"):
+        run(f"fold-terms --table {output.name} --state-table {state.name}")
     assert output.read().count() == (1 if command.startswith("watch-silences") else 2)
 
 
+def test_a_release_a_rebuild_and_publishing(workspace, inbox):
+    log, held, outbox, offers, facts = map(workspace.table, ("log", "held", "out", "dim", "facts"))
+    inbox.deliver(message(0, {"client_id": " 1", "start_date": "01.07.2022"}))
+    run(
+        f"ingest --files {inbox.folder} --topics svc.orders --quarantine {held.name} {held.path} "
+        f"--output-table {log.name} --output-path {log.path} --checkpoint {workspace.path('c')}"
+    )
+    run(f"release-quarantine --table {log.name} --quarantine-table {held.name}")
+    run(f"fill-outbox --log-table {log.name} --outbox {outbox.name} {outbox.path}")
+    assert bag(outbox.read(), "msg_key") == {b" 1": 1}
+
+    sent = workspace.table_of("sent", workspace.spark.read.parquet(str(inbox.folder))).name
+    run(f"rebuild --table {log.name} --messages-table {sent} --topics svc.orders --days 2022-07-01")
+    run(
+        f"load-star --log-table {log.name} --offers {offers.name} {offers.path} "
+        f"--facts {facts.name} {facts.path}"
+    )
+    assert bag(facts.read(), "update_month") == {"2022-07-01": 1}
+
+
 def test_a_report_takes_exactly_its_tables(spark, workspace, odd_folder):
     messages = register_table(workspace, odd_folder, "topic_messages")
     commits = register_table(workspace, odd_folder, "consumer_commits")
