@@ -128,7 +128,7 @@ def _decode(encoded: pa.BinaryScalar) -> pa.Table:
 
 
 class _Hop(NamedTuple):
-    """One round of adding up, with a group for each team of senders and each hash range."""
+    """One level of adding up, with a group for each team of senders and each hash range."""
 
     n_teams: int
     n_ranges: int

@@ -22,13 +22,14 @@ from loadwright.llm.runtime import Steps, look_up
 from loadwright.llm.words import WHITE_SPACE
 from loadwright.operators.skew import salted_join
 from loadwright.session import local_frame, shuffle_width
+from loadwright.tables.partitions import in_partitions, partitions_of
 
 KEYS_PER_SHARD = 1_000_000
 # A shard takes its new keys in so many portions, each probed against all that came before.
 _PORTIONS = 16
 
 _FILTERS = "shard long, slots binary, keys binary, copies binary"
-_ENTRIES = "doc_id long, n_chars int, content string, text_sha256 string, key long"
+_ENTRIES = "doc_id long, n_chars int, content string, text_sha256 string, key long, shard long"
 
 
 def exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -72,9 +73,13 @@ class DigestIndex:
         return cls(n_shards, filters, spark.read.schema(_ENTRIES).parquet(f"{path}/entries"))
 
     def save(self, path: str) -> None:
-        """Write the index to a new folder. It cannot be loaded until it is complete."""
+        """Write the index to a new folder, which cannot be loaded until it is complete.
+
+        Contents are bucketed by shard, so later insertions read only the buckets that they hit.
+        """
         self.filters.write.parquet(f"{path}/filters")
-        self.entries.write.parquet(f"{path}/entries")
+        by_shard = self.entries.hint("rebalance", "shard").write.partitionBy("shard")
+        by_shard.parquet(f"{path}/entries")
         layout = local_frame(self.filters.sparkSession, [(self.n_shards,)], "n_shards long")
         layout.write.parquet(f"{path}/layout")
 
@@ -85,13 +90,16 @@ class DigestIndex:
         earlier ones that they hit. A live id is an error: delete that document first.
         """
         with Steps(documents.sparkSession) as steps:
-            added = steps.lasting(_entries_of(documents))
+            shard = F.pmod("key", F.lit(self.n_shards))
+            added = steps.lasting(_entries_of(documents).withColumn("shard", shard))
             if not self.entries.join(added, "doc_id", "left_semi").isEmpty():
                 raise ValueError("the index already holds some of these ids")
             shards = steps.lasting(self._by_shard(added, _insert, f"{_FILTERS}, hits array<long>"))
             entries = self.entries.unionByName(added)
             hits = shards.select(F.explode("hits").alias("key"))
-            suspects = steps.temporary(look_up(entries, hits, "key", "left_semi"))
+            with_hits = partitions_of(shards.where(F.size("hits") > 0), ["shard"])
+            buckets = entries.where(in_partitions(["shard"], with_hits))
+            suspects = steps.temporary(look_up(buckets, hits, "key", "left_semi"))
             verified = steps.lasting(_verify(suspects, steps))
         unique = look_up(added.drop("content"), hits, "key", "left_anti").select(
             "doc_id",
@@ -108,15 +116,14 @@ class DigestIndex:
         with Steps(doc_ids.sparkSession) as steps:
             ids = doc_ids.select(F.col("doc_id").cast("long").alias("doc_id"))
             ids = steps.lasting(ids.distinct())
-            leaving = look_up(self.entries.select("doc_id", "key"), ids, "doc_id", "left_semi")
+            leaving = look_up(self.entries.drop("content"), ids, "doc_id", "left_semi")
             filters = steps.lasting(self._by_shard(leaving, _delete, _FILTERS))
         staying = look_up(self.entries, ids, "doc_id", "left_anti")
         return replace(self, filters=filters, entries=staying)
 
     def _by_shard(self, entries: DataFrame, change: Callable, schema: str) -> DataFrame:
         """Change each shard by its keys. A task sends a key once, with its number of copies."""
-        counted = entries.groupBy("key", F.spark_partition_id().alias("task")).count()
-        keys = counted.withColumn("shard", F.pmod("key", F.lit(self.n_shards)))
+        keys = entries.groupBy("shard", "key", F.spark_partition_id().alias("task")).count()
         both = self.filters.groupBy("shard").cogroup(keys.groupBy("shard"))
         return both.applyInArrow(change, schema)
 

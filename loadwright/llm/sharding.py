@@ -86,10 +86,10 @@ class ShardLoads:
         while n_groups:
             load, shard = heap[0]
             if n_groups >= len(heap) and (load + size, shard) > self._fullest:
-                # The shards now take turns, so whole rounds can be placed at once.
-                rounds, n_groups = divmod(n_groups, len(heap))
-                heap[:] = [(load + rounds * size, shard) for load, shard in heap]
-                taken.update({shard: rounds for _, shard in heap})
+                # The shards now take turns, so whole laps can be placed at once.
+                laps, n_groups = divmod(n_groups, len(heap))
+                heap[:] = [(load + laps * size, shard) for load, shard in heap]
+                taken.update({shard: laps for _, shard in heap})
                 self._fullest = max(heap)
             else:
                 heapq.heapreplace(heap, (load + size, shard))
