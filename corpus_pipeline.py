@@ -7,6 +7,8 @@ A null text counts as empty. From the second stage on, rows without an id are go
 repeat an id are one document. An empty table passes through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.llm.decontamination import drop_contaminated
@@ -60,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = steps.temporary(stage(spark, docs, sf_dir))
         return steps.lasting(last_stage(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds the corpus tables")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), options.folder).write.parquet(options.output)
