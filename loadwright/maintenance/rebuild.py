@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadwright.functions.times import DAY as ONE_DAY
+from loadwright.functions.times import moment
 from loadwright.ingest.log import LOG_COLUMNS
 from loadwright.operators.messages import parse_bodies, with_load_stamps
 from loadwright.schemas import PAYLOAD
+from loadwright.session import require
 from loadwright.tables.partitions import count_by_partition, in_partitions
 from loadwright.tables.table import Table
 
@@ -38,7 +41,10 @@ def rebuild_days(
     A day is `rebuilt`, `empty`, or `refused` if the log has more rows for it than the topics have
     messages, because some have expired. All days change together, and no checkpoint is involved.
     """
-    stamped = with_load_stamps(messages, F.col("msg_ts"))
+    require(days=days)
+    # Unlike the day key, a range of message times lets the scan skip what lies far outside.
+    near = moment(str(min(days) - ONE_DAY)), moment(str(max(days) + ONE_DAY))
+    stamped = with_load_stamps(messages.where(F.col("msg_ts").between(*near)), F.col("msg_ts"))
     log.prepare(parse_bodies(stamped, payload_schema).select(*LOG_COLUMNS).schema)
     chosen = sorted({(day.isoformat(),) for day in days})
     stored, sent = (
