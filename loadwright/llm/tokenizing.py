@@ -1,8 +1,8 @@
 """Turning documents into pieces of token ids that each fit in a training sequence."""
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import batched, chain
+from functools import lru_cache, partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loadwright.llm.arrays import bounds_of, ranges, to_binary
@@ -17,8 +18,9 @@ from loadwright.llm.documents import identified_texts
 from loadwright.llm.runtime import ship_library
 from loadwright.llm.words import WHITE_SPACE, batches_by_size
 
-# Each distinct word of so much text is encoded once.
-_SHARED_BYTES = 32 << 20
+# The ids of so many recently seen words take about 60 MB in each Python worker.
+REMEMBERED_WORDS = 1_500_000
+_INPUT_BYTES = 32 << 20
 _OUTPUT_BYTES = 1 << 20
 _WORDS_PER_CALL = 256
 # Words of several kinds, to see whether a tokenizer's ids depend on what stands between them.
@@ -41,7 +43,8 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
     ship_library(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     cut = partial(_pieces, definition, end_id, max_tokens)
-    return identified_texts(documents).mapInArrow(cut, _PIECES)
+    texts = identified_texts(documents).withColumn("text", F.make_valid_utf8("text"))
+    return texts.mapInArrow(cut, _PIECES)
 
 
 class Encoder:
@@ -59,6 +62,8 @@ class Encoder:
             self._ids(blank.join(["", *_PROBE_WORDS, ""])) == apart for blank in WHITE_SPACE
         )
         self._separator = self._ids(_SEPARATOR)
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For successive slices of the texts, all their ids and where each text's ids start."""
@@ -69,18 +74,33 @@ class Encoder:
             return
         words = pc.ascii_split_whitespace(texts)
         word_bounds, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
-        known = self._encode_words(words.dictionary)
+        known = self._ids_of_words(words.dictionary.cast(pa.string()))
         for part in batches_by_size(texts, _OUTPUT_BYTES):
             bounds = word_bounds[part.start : part.stop + 1]
             ids = known.take(words.indices[bounds[0] : bounds[-1]])
             yield part, ids.flatten().to_numpy(), ids.offsets.to_numpy()[bounds - bounds[0]]
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        calls = batched((word.as_py() for word in words), _WORDS_PER_CALL)
-        ids, lengths = zip(*map(self._in_one_call, calls), strict=True)
-        return pa.ListArray.from_arrays(bounds_of(np.concatenate(lengths)), np.concatenate(ids))
-
-    def _in_one_call(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode those of some distinct words that are new, and remember all as the most recent."""
+        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        recurs = places >= 0
+        sources = np.full(len(words), -1)
+        sources[places[recurs]] = np.flatnonzero(recurs)
+        new = np.flatnonzero(sources < 0)
+        sources[new] = len(places) + np.arange(len(new))
+        encoded = pa.concat_arrays([self._known_ids, *self._encode_words(words.take(new))])
+
+        others = np.flatnonzero(~recurs)[: max(REMEMBERED_WORDS - len(words), 0)]
+        self._known_words = pa.concat_arrays([words, self._known_words.take(others)])
+        self._known_ids = encoded.take(np.concatenate([sources, others]))
+        return self._known_ids[: len(words)]
+
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            ids, lengths = self._in_one_call(words[first : first + _WORDS_PER_CALL].to_pylist())
+            yield pa.ListArray.from_arrays(bounds_of(lengths), ids)
+
+    def _in_one_call(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode words as one text with a separator after each, unless that would be ambiguous."""
         ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), np.uint32)
         ends = np.flatnonzero(np.isin(ids, self._separator))
@@ -88,22 +108,28 @@ class Encoder:
             return self._one_by_one(words)
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
-    def _one_by_one(self, texts: list[str] | tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    def _one_by_one(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [np.array(self._ids(text), np.uint32) for text in texts]
         return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+@lru_cache(maxsize=1)
+def _encoder_for(definition: Broadcast) -> Encoder:
+    """The tasks of one job that run in the same Python worker share what it remembers."""
+    return Encoder(definition.value)
 
 
 def _pieces(
     definition: Broadcast, end_id: int, max_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(definition.value)
+    encoder = _encoder_for(definition)
     for batch in batches:
-        for shared in batches_by_size(batch["text"], _SHARED_BYTES):
-            doc_ids = batch["doc_id"].to_numpy()[shared]
-            for part, ids, bounds in encoder.encode(batch["text"][shared]):
+        for taken in batches_by_size(batch["text"], _INPUT_BYTES):
+            doc_ids = batch["doc_id"].to_numpy()[taken]
+            for part, ids, bounds in encoder.encode(batch["text"][taken]):
                 ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
                 yield _cut(doc_ids[part], ended, np.diff(bounds) + np.int64(1), max_tokens)
 

@@ -64,16 +64,18 @@ def test_packing_is_valid_and_overall_tighter_than_greedy_filling():
 @pytest.mark.parametrize(
     ("name", "by_words"), [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
 )
-def test_the_encoder_gives_the_tokenizers_own_ids(name, by_words):
+def test_the_encoder_gives_the_tokenizers_own_ids_whatever_it_recalls(monkeypatch, name, by_words):
+    monkeypatch.setattr("loadwright.llm.tokenizing.REMEMBERED_WORDS", 3000)
     rng = random.Random(0)
     symbols = [*"aZ's1.,! \t\n\v\f\r\x00\x1c\x85\u00a0\u2003\u0301Σİß日😀", "<|endoftext|>", "'ll"]
     texts = ["".join(rng.choices(symbols, k=rng.randrange(40))) for _ in range(2000)]
     texts += ["\x01", "a \x01 b"]
     encoder = Encoder(Path(tokenizer_path(name)).read_text("utf-8"))
-    [(_, ids, bounds)] = encoder.encode(pa.array(texts))
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+    for some in (slice(900), slice(600, 1500), slice(100), slice(100), slice(None)):
+        [(_, ids, bounds)] = encoder.encode(pa.array(texts[some]))
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected[some]
     assert encoder.ignores_white_space == by_words
 
 
