@@ -8,8 +8,8 @@
 3. Documents are compared in tiles of bounded size: by the Hamming distance of their sketches, then
    by the shingles themselves. A pair that is already connected is skipped.
 
-A first round of linear cost chains together the documents with the same main cluster. That settles
-groups of copies of any size. The second round compares, in every cluster, all pairs that are still
+A first pass of linear cost chains together the documents with the same main cluster. That settles
+groups of copies of any size. The second pass compares, in every cluster, all pairs that are still
 in different components, so no link is lost.
 """
 
@@ -32,6 +32,9 @@ from loadwright.llm.runtime import Steps, look_up
 SLICE_BYTES = 1 << 20
 # What a document weighs in a slice besides its bytes, which bounds the pairs of a tile.
 _DOCUMENT_WEIGHT = 256
+_FINE_SLICES = 8
+# Slices of so many copies are enough to link nearly each of them to another.
+_CHAINED_DOCUMENTS = 64
 _SKETCHED = (
     "doc_id long, n_shingles long, clusters array<long>, main_cluster long, weight long, "
     "text binary"
@@ -60,6 +63,8 @@ def near_duplicates(
         # However long a document is, it fills one slice at most.
         weight = F.least("weight", F.lit(slice_bytes))
         candidates = sketched.where(F.col("main_cluster").isNotNull()).withColumn("weight", weight)
+        copies = steps.temporary(_copy_links(candidates, steps))
+        candidates = look_up(candidates, copies, "doc_id", "left_anti")
 
         def compare(tiles: DataFrame) -> DataFrame:
             by_tile = tiles.groupBy("cluster", "left", "right")
@@ -67,7 +72,7 @@ def near_duplicates(
 
         chained = least_connected_ids(compare(_chain_tiles(candidates, slice_bytes, steps)), steps)
         others = compare(_open_tiles(_with_components(candidates, chained), slice_bytes, steps))
-        components = least_connected_ids(chained.unionByName(others), steps)
+        components = least_connected_ids(copies.union(chained).union(others), steps)
         return steps.lasting(_with_components(sketched.select("doc_id", "n_shingles"), components))
 
 
@@ -131,6 +136,15 @@ def _main_clusters(memberships: np.ndarray, n_texts: int) -> np.ndarray:
     return main
 
 
+def _copy_links(candidates: DataFrame, steps: Steps) -> DataFrame:
+    """Links from identical texts to the first of them, which is then compared for them all."""
+    digests = candidates.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    members = look_up(digests, steps.temporary(groups.where(F.col("n") > 1)), "digest")
+    later = members.where(F.col("doc_id") > F.col("first"))
+    return later.select("doc_id", F.col("first").alias("component_id"))
+
+
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     found = look_up(rows, components, "doc_id", "left")
     return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -143,7 +157,9 @@ def _slice_among(n_slices: Column) -> Column:
 def _chain_tiles(candidates: DataFrame, slice_bytes: int, steps: Steps) -> DataFrame:
     """Cut each main cluster into slices, and put every slice in a tile with the next one."""
     members = candidates.withColumnRenamed("main_cluster", "cluster")
-    sizes = members.groupBy("cluster").agg(F.ceil(F.sum("weight") / slice_bytes).alias("n"))
+    by_weight = F.sum("weight") / slice_bytes
+    n = F.ceil(F.greatest(by_weight, F.count("*") / _CHAINED_DOCUMENTS)).alias("n")
+    sizes = members.groupBy("cluster").agg(n)
     members = look_up(members, steps.temporary(sizes.where(F.col("n") > 2)), "cluster", "left")
     n_slices = F.coalesce("n", F.lit(2))
     own = _slice_among(n_slices)
@@ -160,10 +176,14 @@ def _open_tiles(candidates: DataFrame, slice_bytes: int, steps: Steps) -> DataFr
     """
     members = candidates.withColumn("cluster", F.explode("clusters"))
     weights = members.groupBy("cluster", "component_id").agg(F.sum("weight").alias("weight"))
+    open_weight = F.sum("weight") - F.max("weight")
+    # Each settled slice costs a copy of the open documents, so it is as fine as those are few.
+    as_much = F.least(open_weight, F.lit(slice_bytes))
+    settled_slice = F.greatest(as_much, F.lit(slice_bytes / _FINE_SLICES))
     clusters = weights.groupBy("cluster").agg(
         F.max_by("component_id", "weight").alias("heaviest"),
-        F.ceil(F.max("weight") / slice_bytes).alias("n_settled"),
-        F.ceil((F.sum("weight") - F.max("weight")) / slice_bytes).alias("n_open"),
+        F.ceil(F.max("weight") / settled_slice).alias("n_settled"),
+        F.ceil(open_weight / slice_bytes).alias("n_open"),
     )
     members = look_up(members, steps.temporary(clusters.where(F.col("n_open") > 0)), "cluster")
 
