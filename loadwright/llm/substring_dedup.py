@@ -11,7 +11,7 @@ only within a shard, so the shards are cut such that equal windows always meet:
 3. Each shard builds its suffix array by induced sorting. Neighbouring suffixes whose common prefix
    spans a window are equal windows; all but those of the earliest document are removed.
 4. A tag with too many pieces is dealt over several shards. The windows that each of these keeps
-   then meet once more, spread by their own bytes, so no passage is too common.
+   go on to playoffs, spread by their own bytes, so no passage is too common.
 """
 
 from functools import partial
@@ -23,7 +23,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadwright.llm.arrays import (
     GOLDEN,
@@ -40,12 +40,15 @@ from loadwright.llm.arrays import (
 )
 from loadwright.llm.blocks import Blocks, KeyCounts, KeyGroups, corpus_counts
 from loadwright.llm.documents import identified_texts
-from loadwright.llm.runtime import Steps, look_up
+from loadwright.llm.runtime import Steps, look_up, per_group
 from loadwright.llm.suffix_array import permuted_lcp, suffix_array
-from loadwright.session import as_struct, shuffle_width
+from loadwright.session import shuffle_width
 
 MIN_LENGTH = 50
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 1 << 20
+_LEAST_BYTES = 1 << 15
+_SHARDS_PER_TASK = 3
+TEAMS_PER_PLAYOFF = 1 << 14
 # A tag names so many bytes of one document, and no piece has more windows.
 _REGION_BYTES = 1 << 12
 # So many windows are hashed at a time, which keeps the arrays in the processor's cache.
@@ -53,12 +56,13 @@ _WINDOWS_PER_STEP = 1 << 15
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
 _PIECES = "tag long, doc_id long, block long, start long, length long, bytes binary"
-# Arrays of equal length. A row with a `block` lists removed ranges of that block's bytes; a row
-# with a `playoff` lists windows that are still to be compared with those of other shards.
-_FINDINGS = (
-    "block long, playoff long, starts binary, ends binary, blocks binary, doc_ids binary, "
-    "windows binary"
+# The binary columns hold arrays. A row with a `block` lists removed ranges of that block's bytes. A
+# row with a `playoff` lists windows that are the earliest in their `team` of shards.
+_FINDING_COLUMNS = pa.schema(
+    dict.fromkeys(("block", "playoff", "team"), pa.int64())
+    | dict.fromkeys(("starts", "ends", "blocks", "doc_ids", "windows"), pa.binary())
 )
+_FINDINGS = from_arrow_schema(_FINDING_COLUMNS)
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -76,21 +80,20 @@ def remove_repeated_passages(
     if min_length < 8:
         raise ValueError("windows must have at least 8 bytes")
     width = shuffle_width(documents.sparkSession)
-    schema = to_arrow_schema(as_struct(_FINDINGS))
     with Steps(documents.sparkSession) as steps:
         blocks = Blocks(identified_texts(documents), steps.lasting)
         tally = blocks.tally(lambda block: _fingerprint(block, min_length).counts, np.uint32)
         cut = partial(_shared_pieces, min_length, blocks.count_type)
         pieces = steps.temporary(blocks.apply(cut, steps.temporary(tally), _PIECES))
 
-        n_shards = max(width, ceil((pieces.agg(F.sum("length")).first()[0] or 0) / shard_bytes))
+        n_bytes = pieces.agg(F.sum("length")).first()[0] or 1
+        # Shards shrink until every task has several, so that a wide cluster is loaded evenly.
+        shard_bytes = min(shard_bytes, max(n_bytes // (_SHARDS_PER_TASK * width), _LEAST_BYTES))
+        n_shards = ceil(n_bytes / shard_bytes)
         shards = _deal(pieces, n_shards, shard_bytes, steps).groupBy("shard")
-        search = partial(_search_shard, min_length, n_shards, schema)
-        findings = steps.temporary(shards.applyInArrow(lambda rows: search(rows), _FINDINGS))
-        playoffs = findings.where(F.col("playoff").isNotNull()).groupBy("playoff")
-        lost = playoffs.applyInArrow(lambda rows: _play_off(min_length, schema, rows), _FINDINGS)
-        removals = findings.where(F.col("block").isNotNull()).unionByName(lost)
-        removals = steps.lasting(removals.select("block", "starts", "ends"))
+        search = partial(_search_shard, min_length, ceil(n_shards / _SHARDS_PER_TASK))
+        findings = steps.temporary(per_group(shards, search, _FINDINGS))
+        removals = steps.lasting(_after_playoffs(findings, n_shards, min_length, steps))
     return blocks.apply(_cut_out, removals, _RESULT)
 
 
@@ -190,7 +193,7 @@ def _deal(pieces: DataFrame, n_shards: int, shard_bytes: int, steps: Steps) -> D
     return pieces.withColumns({"shard": shard, "is_split": F.col("splits").isNotNull()})
 
 
-def _search_shard(min_length: int, n_playoffs: int, schema: pa.Schema, rows: pa.Table) -> pa.Table:
+def _search_shard(min_length: int, n_playoffs: int, rows: pa.Table) -> pa.Table:
     data, bounds = from_binary(rows["bytes"])
     lengths = np.diff(bounds)
     doc_ids, blocks = rows["doc_id"].to_numpy(), rows["block"].to_numpy()
@@ -202,9 +205,7 @@ def _search_shard(min_length: int, n_playoffs: int, schema: pa.Schema, rows: pa.
     starts, ends = marked_runs(is_repeat, bounds)
     pieces = np.searchsorted(bounds, starts, "right") - 1
     shift = to_block_offset[pieces]
-    removed = _findings(
-        schema, "block", blocks[pieces], starts=starts + shift, ends=ends + shift + min_length - 1
-    )
+    removed = _removals(blocks[pieces], starts + shift, ends + shift + min_length - 1)
 
     kept = np.flatnonzero(is_window & ~is_repeat & np.repeat(rows["is_split"].to_numpy(), lengths))
     pieces = np.searchsorted(bounds, kept, "right") - 1
@@ -212,7 +213,7 @@ def _search_shard(min_length: int, n_playoffs: int, schema: pa.Schema, rows: pa.
     for offset in [*range(0, min_length - 8, 8), min_length - 8]:
         hashes = mix(hashes ^ lanes[kept + offset])
     undecided = _findings(
-        schema,
+        rows["shard"][0].as_py(),
         "playoff",
         scaled(hashes, n_playoffs),
         starts=kept + to_block_offset[pieces],
@@ -236,26 +237,49 @@ def _repeats(
     return is_later & is_window
 
 
-def _play_off(min_length: int, schema: pa.Schema, rows: pa.Table) -> pa.Table:
-    """Among the windows that were the earliest in their shards, remove all but the earliest."""
-    starts, blocks, doc_ids = (
-        from_binary(rows[name], np.int64)[0] for name in ("starts", "blocks", "doc_ids")
-    )
-    windows = to_binary(from_binary(rows["windows"])[0], min_length * np.arange(len(starts) + 1))
+def _after_playoffs(findings: DataFrame, n_teams: int, min_length: int, steps: Steps) -> DataFrame:
+    """All removals, once the shards' undecided windows have met in ever larger teams."""
+    removals = findings
+    while n_teams > 1:
+        n_teams = ceil(n_teams / TEAMS_PER_PLAYOFF)
+        undecided = findings.where(F.col("playoff").isNotNull())
+        playoffs = undecided.withColumn("team", F.col("team") % n_teams).groupBy("playoff", "team")
+        play = partial(_play_off, min_length, n_teams == 1)
+        findings = steps.temporary(per_group(playoffs, play, _FINDINGS))
+        removals = removals.union(findings)
+    return removals.where(F.col("block").isNotNull()).select("block", "starts", "ends")
+
+
+def _play_off(min_length: int, is_final: bool, rows: pa.Table) -> pa.Table:
+    """Among equal windows, remove all but the earliest, which go on to any next playoff."""
+    numbers = ("starts", "blocks", "doc_ids")
+    entries = {name: from_binary(rows[name], np.int64)[0] for name in numbers}
+    starts, blocks, doc_ids = entries.values()
+    entries["windows"], _ = from_binary(rows["windows"], f"V{min_length}")
+    windows = to_binary(entries["windows"], np.arange(len(starts) + 1))
     equal = KeyGroups(windows.dictionary_encode().indices.to_numpy())
     later = doc_ids > equal.spread(equal.reduce(np.minimum, doc_ids))
-    starts = starts[later]
-    return _findings(schema, "block", blocks[later], starts=starts, ends=starts + min_length)
+    removed = _removals(blocks[later], starts[later], starts[later] + min_length)
+    if is_final:
+        return removed
+    winners = {name: values[~later] for name, values in entries.items()}
+    playoff = np.full(np.count_nonzero(~later), rows["playoff"][0].as_py())
+    undecided = _findings(rows["team"][0].as_py(), "playoff", playoff, **winners)
+    return pa.concat_tables([removed, undecided])
+
+
+def _removals(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    return _findings(None, "block", blocks, starts=starts, ends=ends)
 
 
-def _findings(schema: pa.Schema, key: str, keys: np.ndarray, **arrays: np.ndarray) -> pa.Table:
+def _findings(team: int | None, key: str, keys: np.ndarray, **arrays: np.ndarray) -> pa.Table:
     """One row per key, with its share of each array."""
     order = np.argsort(keys)
     bounds = run_bounds(keys[order])
-    columns = {field.name: pa.nulls(len(bounds) - 1, field.type) for field in schema}
-    columns[key] = keys[order[bounds[:-1]]]
+    columns = {field.name: pa.nulls(len(bounds) - 1, field.type) for field in _FINDING_COLUMNS}
+    columns |= {"team": [team] * (len(bounds) - 1), key: keys[order[bounds[:-1]]]}
     columns |= {name: to_binary(values[order], bounds) for name, values in arrays.items()}
-    return pa.table(columns, schema)
+    return pa.table(columns, _FINDING_COLUMNS)
 
 
 def _cut_out(block: pa.Table, removals: pa.Table) -> pa.Table:

@@ -48,7 +48,8 @@ def test_induced_sorting_and_common_prefixes_match_their_definitions():
         assert permuted_lcp(data, suffixes)[suffixes].tolist() == shared
 
 
-def test_odd_rows_and_a_passage_that_fills_many_shards(spark, small_blocks):
+def test_odd_rows_and_a_passage_that_fills_many_shards(spark, monkeypatch, small_blocks):
+    monkeypatch.setattr("loadwright.llm.substring_dedup.TEAMS_PER_PLAYOFF", 8)
     rng, passage = random.Random(0), prose(9, 60).replace("7", "é")
     texts = [
         prose(n, 3) + passage[rng.randrange(40) : -rng.randrange(1, 40)] + prose(n % 70, 5)
