@@ -1,8 +1,9 @@
 """Turning documents into pieces of token ids that each fit in a training sequence."""
 
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import chain, cycle
 from pathlib import Path
 
 import numpy as np
@@ -22,10 +23,12 @@ from loadwright.llm.words import WHITE_SPACE, batches_by_size
 REMEMBERED_WORDS = 1_500_000
 _INPUT_BYTES = 32 << 20
 _OUTPUT_BYTES = 1 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
 # Words of several kinds, to see whether a tokenizer's ids depend on what stands between them.
 _PROBE_WORDS = ("It's", "42", "naïve,", "(Straße)", "x", "\u0301a", "'s", "--", "日本", "of", "the")
-_SEPARATOR = "\x01"
+# A plain word is some Latin-1 letters, which no normal form changes, and then closing marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = "!#$%&)*,.:;?"
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -50,20 +53,22 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
 class Encoder:
     """Gives the ids that a tokenizer gives, several times faster if it ignores white space.
 
-    Such a tokenizer encodes a text as it encodes its words, and most words of a corpus recur.
+    Such a tokenizer encodes a text as it encodes its words, and most words of a corpus recur. If it
+    also ignores case and sets punctuation apart, "Word," needs only the ids of "word" and ",".
+    Each shortcut is taken only if it gives the tokenizer's own ids for some probes.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
         apart = list(chain.from_iterable(map(self._ids, _PROBE_WORDS)))
         self.ignores_white_space = all(
             self._ids(blank.join(["", *_PROBE_WORDS, ""])) == apart for blank in WHITE_SPACE
         )
-        self._separator = self._ids(_SEPARATOR)
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self.folds_plain_words = self.ignores_white_space and self._prepare_for_stems()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For successive slices of the texts, all their ids and where each text's ids start."""
@@ -80,33 +85,63 @@ class Encoder:
             ids = known.take(words.indices[bounds[0] : bounds[-1]])
             yield part, ids.flatten().to_numpy(), ids.offsets.to_numpy()[bounds - bounds[0]]
 
+    def _prepare_for_stems(self) -> bool:
+        """Lower-case stems need no normaliser, and tokens that end a word tell them apart."""
+        tokenizer = self._tokenizer
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        if not suffix or any(not content.strip(_LETTERS + _MARKS) for content in added):
+            return False
+        self._stem_tokenizer = Tokenizer(tokenizer.model)
+        self._stem_tokenizer.pre_tokenizer = tokenizer.pre_tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        probes = zip((f"{letter}a{letter}" for letter in _LETTERS), cycle(["", _MARKS, *_MARKS]))
+        return all(
+            self._ids(stem + marks) == [*self._stems([stem.lower()])[0], *self._ids(marks)]
+            for stem, marks in probes
+        )
+
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        if not self.folds_plain_words:
+            return self._recall(words)
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        in_pairs = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids = self._recall(parts.dictionary).take(in_pairs)
+        return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
         """Encode those of some distinct words that are new, and remember all as the most recent."""
         places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
         recurs = places >= 0
         sources = np.full(len(words), -1)
         sources[places[recurs]] = np.flatnonzero(recurs)
         new = np.flatnonzero(sources < 0)
-        sources[new] = len(places) + np.arange(len(new))
-        encoded = pa.concat_arrays([self._known_ids, *self._encode_words(words.take(new))])
+        is_stem = pc.match_substring_regex(words.take(new), f"^[{_LETTERS.lower()}]+$")
+        is_stem = is_stem.to_numpy(zero_copy_only=False) & self.folds_plain_words
+        sources[np.concatenate([new[is_stem], new[~is_stem]])] = len(places) + np.arange(len(new))
+        encoded = pa.concat_arrays(
+            [
+                self._known_ids,
+                *_in_calls(self._stems, words.take(new[is_stem])),
+                *_in_calls(self._one_by_one, words.take(new[~is_stem])),
+            ]
+        )
 
         others = np.flatnonzero(~recurs)[: max(REMEMBERED_WORDS - len(words), 0)]
         self._known_words = pa.concat_arrays([words, self._known_words.take(others)])
         self._known_ids = encoded.take(np.concatenate([sources, others]))
         return self._known_ids[: len(words)]
 
-    def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            ids, lengths = self._in_one_call(words[first : first + _WORDS_PER_CALL].to_pylist())
-            yield pa.ListArray.from_arrays(bounds_of(lengths), ids)
-
-    def _in_one_call(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words as one text with a separator after each, unless that would be ambiguous."""
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), np.uint32)
-        ends = np.flatnonzero(np.isin(ids, self._separator))
-        if len(self._separator) != 1 or len(ends) != len(words):
-            return self._one_by_one(words)
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+    def _stems(self, stems: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        [encoding] = self._stem_tokenizer.encode_batch_fast([" ".join(stems)])
+        ids = np.array(encoding.ids, np.uint32)
+        lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        return (ids, lengths) if len(lengths) == len(stems) else self._one_by_one(stems)
 
     def _one_by_one(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [np.array(self._ids(text), np.uint32) for text in texts]
@@ -116,6 +151,12 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _in_calls(encode: Callable, words: pa.Array) -> Iterator[pa.ListArray]:
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        ids, lengths = encode(words[first : first + _WORDS_PER_CALL].to_pylist())
+        yield pa.ListArray.from_arrays(bounds_of(lengths), ids)
+
+
 @lru_cache(maxsize=1)
 def _encoder_for(definition: Broadcast) -> Encoder:
     """The tasks of one job that run in the same Python worker share what it remembers."""

@@ -69,14 +69,15 @@ def test_the_encoder_gives_the_tokenizers_own_ids_whatever_it_recalls(monkeypatc
     rng = random.Random(0)
     symbols = [*"aZ's1.,! \t\n\v\f\r\x00\x1c\x85\u00a0\u2003\u0301Σİß日😀", "<|endoftext|>", "'ll"]
     texts = ["".join(rng.choices(symbols, k=rng.randrange(40))) for _ in range(2000)]
-    texts += ["\x01", "a \x01 b"]
+    latin = [*map(chr, range(0x21, 0x100)), *"aeE.,! " * 40]
+    texts += ["".join(rng.choices(latin, k=60)) for _ in range(1000)] + ["<|ENDOFTEXT|> \x01"]
     encoder = Encoder(Path(tokenizer_path(name)).read_text("utf-8"))
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     for some in (slice(900), slice(600, 1500), slice(100), slice(100), slice(None)):
         [(_, ids, bounds)] = encoder.encode(pa.array(texts[some]))
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected[some]
-    assert encoder.ignores_white_space == by_words
+    assert encoder.ignores_white_space == encoder.folds_plain_words == by_words
 
 
 def test_sequences_from_several_pools_give_back_every_odd_document(spark):
