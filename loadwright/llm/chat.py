@@ -4,19 +4,19 @@ Prefix sums of the turns' tokens cut a conversation into spans of whole turns. E
 window that starts with the conversation's system turn and repeats a little history. An assistant
 turn is a target in its own window only; where it is repeated, it is masked.
 
-Nothing gathers a conversation in one place: its prefix sums are computed in blocks of turns, and
-only a window's turns are ever grouped.
+The texts are shuffled once, and only a window's turns are ever gathered in a row. A conversation
+that would overload a task takes the same steps in blocks of turns, with the same result.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.documents import text_or_empty
-from loadwright.operators.running import Ordering, running_sum
-from loadwright.operators.skew import salted_join
+from loadwright.operators.running import Ordering, running_max, running_sum, with_previous
+from loadwright.operators.skew import busy_keys
 from loadwright.workspace import Steps
 
 TURN_START = "<|im_start|>"
@@ -24,7 +24,7 @@ TURN_END = "<|im_end|>\n"
 # Applied in this order and undone in reverse. No control string survives, and a role has one line.
 _TEXT_ESCAPES = (("&", "&amp;"), ("<|", "&lt;|"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "&#10;"))
-_TURNS_PER_BLOCK = 256
+TURNS_PER_BLOCK = 1 << 14
 _BYTES_PER_TOKEN = 4
 
 
@@ -63,12 +63,13 @@ def format_conversations(
     null `conv_id` is one conversation. Turns without a number come last, ties go by role and text,
     and repeated rows are repeated turns. Other columns are ignored.
     """
+    turns = _rendered(turns, count_tokens)
+    is_long = busy_keys(turns, ["conv_id"])
+    if is_long is False:
+        return _windows(_spans(turns, budget), budget)
     with Steps(turns.sparkSession) as steps:
-        numbered = steps.lasting(_with_prefix_sums(turns, count_tokens))
-        members = steps.lasting(_window_members(numbered, budget))
-    rows = salted_join(members, numbered, ["conversation", "place"])
-    is_system = (F.col("place") == 1) & (F.col("role") == "system")
-    return _render_windows(rows.where(is_system | (F.col("start") >= F.col("earliest"))), budget)
+        of_long = steps.lasting(_spans(turns.where(is_long), budget, steps))
+    return _windows(_spans(turns.where(~is_long), budget).unionByName(of_long), budget)
 
 
 def parse_turns(text: Column) -> Column:
@@ -136,81 +137,90 @@ def _unescaped(text: Column, escapes: tuple) -> Column:
     return _escaped(text, tuple((escape, plain) for plain, escape in reversed(escapes)))
 
 
-def _with_prefix_sums(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each rendered turn with its `place`, and the tokens before its `start` and its `end`."""
+def _rendered(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     role = _escaped(text_or_empty("role"), _ROLE_ESCAPES)
     text = _escaped(text_or_empty(), _TEXT_ESCAPES)
-    rendered = turns.select(
-        # Inside a struct, a null id joins like any other.
-        F.struct("conv_id").alias("conversation"),
-        F.struct(F.col("turn").isNull().alias("is_missing"), "turn").alias("number"),
+    return turns.select(
+        "conv_id",
+        F.col("turn").isNull().alias("is_unnumbered"),
+        "turn",
         role.alias("role"),
         F.concat(F.lit(TURN_START), role, F.lit("\n"), text, F.lit(TURN_END)).alias("rendered"),
     ).withColumn("tokens", F.greatest(count_tokens(F.col("rendered")), F.lit(1)).cast("long"))
-    block = F.struct("number.is_missing", F.floor(F.col("number.turn") / _TURNS_PER_BLOCK))
-    in_order = Ordering(["conversation"], ["number", "rendered"], block)
-    summed = running_sum(rendered, in_order, place=F.lit(1), end=F.col("tokens"))
-    return summed.withColumn("start", F.col("end") - F.col("tokens")).drop("number")
-
-
-def _window_members(numbered: DataFrame, budget: Budget) -> DataFrame:
-    """The places that each window may show, and the `earliest` token that its history reaches."""
-    systems = numbered.where((F.col("place") == 1) & (F.col("role") == "system"))
-    turns = salted_join(
-        numbered.select("conversation", "place", "start", "end"),
-        systems.select("conversation", F.col("tokens").alias("system")),
-        ["conversation"],
-        "left",
-    ).fillna({"system": 0})
-
-    # A span has the turns that end within one stride. A turn that begins too far before its stride
-    # to fit in the room kept for history forms a span by itself.
-    system = F.col("system")
-    stride = F.greatest(budget.tokens - budget.history_tokens - system, F.lit(1))
-    stride_start = F.col("end") - 1 - F.pmod(F.col("end") - 1 - system, stride)
-    overhangs = stride_start - F.col("start") > budget.history_tokens
-    is_system = (F.col("place") == 1) & (system > 0)
-    span = F.when(is_system, system).when(overhangs, -F.col("place")).otherwise(stride_start)
-    # The system turn is new in the window of the turn that follows it.
-    span = F.when(F.col("start") == system, system).otherwise(span)
-    spans = turns.groupBy("conversation", "system", span.alias("span")).agg(
-        F.min("place").alias("first_turn"),
-        F.max("place").alias("last_turn"),
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-    )
 
-    affordable = F.greatest(
-        F.col("start") - budget.history_tokens, F.col("end") + system - budget.tokens
+
+def _spans(turns: DataFrame, budget: Budget, steps: Steps | None = None) -> DataFrame:
+    """Each span's `new` turns, the `history` that ends the span before, and the `system` turn.
+
+    Given `steps`, conversations are cut into blocks, which makes every step read its input twice.
+    """
+    in_blocks = steps is not None
+    settled = steps.temporary if in_blocks else lambda rows: rows
+    block = F.struct("is_unnumbered", F.floor(F.col("turn") / TURNS_PER_BLOCK))
+    as_given = Ordering(["conv_id"], ["is_unnumbered", "turn", "rendered"], block, in_blocks)
+    by_place = replace(as_given, order=["place"], block=F.floor(F.col("place") / TURNS_PER_BLOCK))
+
+    sizes = {"place": F.lit(1), "token_end": F.col("tokens"), "char_end": F.length("rendered")}
+    turns = settled(running_sum(turns, as_given, **sizes))
+    is_system = (F.col("place") == 1) & (F.col("role") == "system")
+    turns = running_max(turns, by_place, reserved=F.when(is_system, F.col("tokens")).otherwise(0))
+    turn = F.struct(*sizes, "tokens", "role", "rendered", is_system.alias("is_system"))
+    spans = turns.groupBy("conv_id", _span_of_turn(budget).alias("span")).agg(
+        F.min("place").alias("place"), F.sort_array(F.collect_list(turn)).alias("new")
     )
-    first = F.greatest(F.col("first_turn") - budget.history_turns, F.lit(1))
-    places = F.sequence(first, "last_turn")
-    with_system = F.when((system > 0) & (first > 1), F.array_prepend(places, F.lit(1).cast("long")))
-    return spans.select(
-        "conversation",
-        "first_turn",
-        F.least(affordable, "start").alias("earliest"),
-        F.explode(with_system.otherwise(places)).alias("place"),
+
+    new = F.col("new")
+    first_recent = F.size(new) - budget.history_turns
+    recent = F.filter(new, lambda turn, index: (index >= first_recent) & ~turn["is_system"])
+    spans = settled(spans).withColumn("recent", recent)
+    spans = with_previous(spans, by_place, "prior", ["recent"])
+    spans = running_max(settled(spans), by_place, system=F.when(new[0]["is_system"], new[0]))
+    return spans.select("conv_id", "place", "new", F.col("prior.recent").alias("history"), "system")
+
+
+def _span_of_turn(budget: Budget) -> Column:
+    """A span has the turns that end within one stride of the tokens after the system turn.
+
+    A turn that begins too far before its stride to fit in the room kept for history is a span by
+    itself. The system turn and the one after it always belong to the first span.
+    """
+    reserved, end = F.col("reserved"), F.col("token_end")
+    start = end - F.col("tokens")
+    stride = F.greatest(budget.tokens - budget.history_tokens - reserved, F.lit(1))
+    stride_start = end - 1 - F.pmod(end - 1 - reserved, stride)
+    return (
+        F.when(start <= reserved, reserved)
+        .when(stride_start - start > budget.history_tokens, -F.col("place"))
+        .otherwise(stride_start)
     )
 
 
-def _render_windows(rows: DataFrame, budget: Budget) -> DataFrame:
-    keys = ("conversation", "first_turn")
-    so_far = Window.partitionBy(*keys).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("chars", F.sum(F.length("rendered")).over(so_far).cast("int"))
-    header = len(TURN_START) + F.length("role") + 1
-    text_span = F.struct(
-        (F.col("chars") - F.length("rendered") + header).alias("start"),
-        (F.col("chars") - len(TURN_END)).alias("end"),
+def _windows(spans: DataFrame, budget: Budget) -> DataFrame:
+    new = F.col("new")
+    first, last = new[0], F.element_at(new, -1)
+    earliest = F.greatest(
+        first["token_end"] - first["tokens"] - budget.history_tokens,
+        last["token_end"] + F.zeroifnull("system.tokens") - budget.tokens,
     )
-    is_new = F.col("place") >= F.col("first_turn")
-    is_target = is_new & (F.col("role") == "assistant")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "rendered")))
-    windows = rows.groupBy(*keys).agg(
-        F.concat_ws("", in_order["rendered"]).alias("text"),
-        F.sum("tokens").alias("n_tokens"),
-        F.count_if(~is_new).alias("n_repeated"),
-        F.sort_array(F.collect_list(F.when(is_target, text_span))).alias("loss_spans"),
-        (F.sum("tokens") > budget.tokens).alias("over_budget"),
+    history = F.filter("history", lambda turn: turn["token_end"] - turn["tokens"] >= earliest)
+    context = F.concat(F.array_compact(F.array("system")), history)
+    # The first span has no history at all, and the system turn is one of its new ones.
+    shown = spans.withColumn("turns", F.coalesce(F.concat(context, new), new))
+    shown = shown.withColumn("text", F.concat_ws("", "turns.rendered"))
+
+    def text_span(turn: Column) -> Column:
+        end = F.length("text") - (last["char_end"] - turn["char_end"]).cast("int")
+        start = end - F.length(turn["rendered"]) + len(TURN_START) + F.length(turn["role"]) + 1
+        return F.struct(start.alias("start"), (end - len(TURN_END)).alias("end"))
+
+    answers = F.filter(new, lambda turn: turn["role"] == "assistant")
+    n_tokens = F.aggregate("turns.tokens", F.lit(0).cast("long"), lambda total, more: total + more)
+    return shown.select(
+        "conv_id",
+        F.col("place").alias("first_turn"),
+        "text",
+        n_tokens.alias("n_tokens"),
+        (F.size("turns") - F.size(new)).alias("n_repeated"),
+        F.transform(answers, text_span).alias("loss_spans"),
+        (n_tokens > budget.tokens).alias("over_budget"),
     )
-    return windows.select("conversation.conv_id", *windows.columns[1:])

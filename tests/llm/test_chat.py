@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.chat import Budget, format_conversations, parse_turns, read_back, targets
 from loadwright.session import local_frame
-from tests.support import plan_of
+from tests.support import plan_of, splitting_small_keys
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 BUDGET = Budget(tokens=120, history_tokens=40, history_turns=2)
@@ -38,12 +38,24 @@ def turns_by_conversation():
 
 
 @pytest.fixture(scope="module")
-def windows(spark):
-    clashing = {name: F.lit(1) for name in ("place", "start", "end", "tokens", "conversation")}
-    turns = local_frame(spark, conversations(), SCHEMA).withColumns(clashing).repartition(3)
+def turns(spark):
+    clashing = {name: F.lit(1) for name in ("place", "new", "system", "tokens", "_block")}
+    return local_frame(spark, conversations(), SCHEMA).withColumns(clashing)
+
+
+@pytest.fixture(scope="module")
+def windows(turns):
     return format_conversations(turns, BUDGET)
 
 
+def test_a_dominant_conversation_gives_the_same_windows_in_blocks(turns, windows, monkeypatch):
+    monkeypatch.setattr("loadwright.llm.chat.TURNS_PER_BLOCK", 16)
+    with splitting_small_keys():
+        split = format_conversations(turns, BUDGET)
+    assert "Union" in plan_of(split) and "Union" not in plan_of(windows)
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, windows.collect()))
+
+
 def test_windows_hold_whole_turns_within_budget_and_each_target_once(
     windows, turns_by_conversation
 ):
@@ -82,8 +94,9 @@ def test_reading_back_gives_the_digests_of_the_source(windows, turns_by_conversa
         lines = "".join(f"{role}\n{text}\n" for role, text in turns)
         expected[conv_id] = len(turns), digest(lines), len(loss), digest(loss)
     summary = read_back(windows)
+    plan = plan_of(summary)
+    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
     assert {row[0]: row[1:5] for row in summary.collect()} == expected
-    assert "Python" not in plan_of(summary) and "Arrow" not in plan_of(summary)
 
 
 def test_a_short_conversation_is_one_window_with_the_plain_template(spark):
