@@ -7,7 +7,7 @@ relate documents to each other have to name them, so they read the frame through
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.bounded import broadcast_if_small
+from loadwright.operators.bounded import MAX_METADATA_ROWS, broadcast_if_small
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -18,15 +18,21 @@ def identified(documents: DataFrame) -> DataFrame:
     """One whole row per `doc_id`.
 
     Rows without an id are left out. Rows that repeat an id are one document, the one with the
-    greatest text. Only the ids are shuffled to find out whether there are any.
+    greatest text. Only the ids are shuffled to find them, and unless very many ids repeat, the
+    other rows stay where they are.
     """
     named = documents.where(F.col("doc_id").isNotNull())
     repeated = named.groupBy("doc_id").count().where(F.col("count") > 1)
-    if not repeated.count():
+    n_repeated = repeated.count()
+    if not n_repeated:
         return named
-    row = F.struct("*")
-    greatest = F.max_by(row, F.struct(text_or_empty(), F.to_json(row)))
-    return named.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
+    if n_repeated > MAX_METADATA_ROWS:
+        return _greatest_per_id(named)
+    ids = F.broadcast(repeated.select(F.col("doc_id").alias("repeated")))
+    single, several = (
+        named.join(ids, F.col("doc_id") == ids["repeated"], how) for how in ("anti", "semi")
+    )
+    return single.union(_greatest_per_id(several))
 
 
 def identified_texts(documents: DataFrame, **more: Column) -> DataFrame:
@@ -55,3 +61,9 @@ def fold_of(doc_id: str, folds: int) -> Column:
 def stable_sample(rows: DataFrame, size: int) -> DataFrame:
     """Of rows with unique ids, at most `size`, whatever their order and partitioning."""
     return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+
+
+def _greatest_per_id(rows: DataFrame) -> DataFrame:
+    row = F.struct("*")
+    greatest = F.max_by(row, F.struct(text_or_empty(), F.to_json(row)))
+    return rows.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
