@@ -26,6 +26,7 @@ from loadwright.llm.arrays import bounds_of, changes, mix, run_bounds
 from loadwright.llm.blocks import Blocks, KeyCounts, KeyGroups, corpus_counts
 from loadwright.llm.components import LINKS, least_connected_ids
 from loadwright.llm.documents import identified_texts, without_ids
+from loadwright.llm.link_counts import link_counts
 from loadwright.llm.parity_sketch import HashedSets, Similarity, SketchParts, hamming_distances
 from loadwright.llm.runtime import Steps, look_up
 
@@ -46,6 +47,8 @@ def near_duplicates(
     shingle_words: int = 5,
     threshold: float = 0.75,
     slice_bytes: int = SLICE_BYTES,
+    *,
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles` and `component_id`, the least id it links to.
 
@@ -53,6 +56,9 @@ def near_duplicates(
     shingle; a null, empty or blank one has none and links to nothing. A similarity equal to the
     threshold links. Rows without an id are left out, rows that repeat one are one document, and
     other columns are ignored. `slice_bytes` bounds a task's memory and does not affect the result.
+
+    `count_links` adds `n_links`, the number of other documents that are similar to this one. Unlike
+    components, that takes time for every pair of different texts in a group of near copies.
     """
     similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
     with Steps(documents.sparkSession) as steps:
@@ -73,7 +79,11 @@ def near_duplicates(
         chained = least_connected_ids(compare(_chain_tiles(candidates, slice_bytes, steps)), steps)
         others = compare(_open_tiles(_with_components(candidates, chained), slice_bytes, steps))
         components = least_connected_ids(copies.union(chained).union(others), steps)
-        return steps.lasting(_with_components(sketched.select("doc_id", "n_shingles"), components))
+        found = _with_components(sketched.select("doc_id", "n_shingles"), components)
+        if count_links:
+            counts = link_counts(candidates, copies, similarity, slice_bytes, steps)
+            found = look_up(found, counts, "doc_id", "left").fillna(0, "n_links")
+        return steps.lasting(found)
 
 
 def drop_near_duplicates(

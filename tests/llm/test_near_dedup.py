@@ -1,6 +1,7 @@
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import chain, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,23 @@ def shingles(text, size=5):
     return {tuple(words[n : n + size]) for n in range(max(len(words) - size + 1, bool(words)))}
 
 
-def brute_force(rows, size=5, percent=75):
-    sets = {doc_id: shingles(text, size) for doc_id, text in by_id(rows).items()}
-    component = {doc_id: doc_id for doc_id in sets}
+def shingle_sets(rows, size):
+    return {doc_id: shingles(text, size) for doc_id, text in by_id(rows).items()}
+
+
+def similar_pairs(sets, percent):
     for (a, left), (b, right) in combinations(sets.items(), 2):
         shared = len(left & right)
         if shared and 100 * shared >= percent * (len(left) + len(right) - shared):
-            least, greater = sorted((component[a], component[b]))
-            component = {n: least if c == greater else c for n, c in component.items()}
+            yield a, b
+
+
+def brute_force(rows, size=5, percent=75):
+    sets = shingle_sets(rows, size)
+    component = {doc_id: doc_id for doc_id in sets}
+    for a, b in similar_pairs(sets, percent):
+        least, greater = sorted((component[a], component[b]))
+        component = {n: least if c == greater else c for n, c in component.items()}
     return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets]
 
 
@@ -88,6 +98,21 @@ def test_another_shingle_size_and_threshold(spark):
     assert sorted_rows(found) == brute_force(rows, 2, 60)
 
 
+@pytest.mark.parametrize(("size", "percent"), [(5, 75), (2, 60)])
+def test_each_link_is_counted_once_and_copies_count_for_themselves(spark, size, percent):
+    rows = hard_corpus()
+    rows += [(1000 + n, rows[n % 25][1]) for n in range(60)] + odd_rows()
+    found = near_duplicates(documents(spark, rows), size, percent / 100, 20_000, count_links=True)
+    n_links = Counter(chain.from_iterable(similar_pairs(shingle_sets(rows, size), percent)))
+    expected = [(*row, n_links[row[0]]) for row in brute_force(rows, size, percent)]
+    assert sorted_rows(found) == expected
+
+
+def test_no_documents_have_no_link_counts(spark):
+    found = near_duplicates(documents(spark, []), count_links=True)
+    assert found.columns[-1] == "n_links" and found.isEmpty()
+
+
 def test_the_query_matches_brute_force(spark, small_folder):
     found = queries.near_duplicate_components(spark, small_folder)
     assert sorted_rows(found) == brute_force(stored_rows(small_folder))
