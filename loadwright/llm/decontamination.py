@@ -7,25 +7,26 @@ documents are not shuffled.
 """
 
 import string
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from math import ceil
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.llm.arrays import bounds_of
+from loadwright.llm.arrays import bounds_of, marked_runs, owners_of, ranges
+from loadwright.llm.automaton import UNKNOWN, Automaton
 from loadwright.llm.documents import text_or_empty
 from loadwright.llm.runtime import Steps
-from loadwright.llm.words import Words, code_point_offsets, folding
+from loadwright.llm.words import Words, batches_by_size, code_point_offsets, folding
 
 WINDOW_WORDS = 10
-# The automaton for so many bytes of items takes up to 200 MB in each Python worker.
-AUTOMATON_BYTES = 400_000
+# The automaton for so many bytes of prose takes about 100 MB in each Python worker.
+AUTOMATON_BYTES = 4_000_000
+_BATCH_BYTES = 2 << 20
 
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _NORMALISED = folding(bytes(byte for byte in range(128) if byte not in _ALPHANUMERIC))
@@ -71,9 +72,9 @@ def find_overlaps(
     rows = documents.withColumn(output, F.lit(None).cast(_OVERLAP_DDL))
     with Steps(spark) as steps:
         for part in range(n_parts):
-            chosen = items.where(part_of_item == part)
-            shared = spark.sparkContext.broadcast([tuple(item) for item in chosen.collect()])
-            rows = rows.withColumn(output, _scan(shared, window_words, F.col(output)))
+            chosen = items.where(part_of_item == part).toArrow()
+            matcher = spark.sparkContext.broadcast(WindowMatcher(chosen, window_words))
+            rows = rows.withColumn(output, _scan(matcher, F.col(output)))
             # A task would otherwise hold the automata of all parts at once.
             if part < n_parts - 1:
                 rows = steps.temporary(rows) if part < n_parts - 2 else steps.lasting(rows)
@@ -88,64 +89,74 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
 
 
 class WindowMatcher:
-    """The automaton of some items. Spaces around each window keep matches to whole words."""
-
-    def __init__(self, items: list[tuple[str, str]], window_words: int):
-        holders = defaultdict(set)
-        for item_id, text in items:
-            words = _words_of(text.encode())
-            for first in range(max(len(words) - window_words + 1, bool(words))):
-                holders[_spelled(words[first : first + window_words])].add(item_id)
-        self._item_ids = list(holders.values())
-        self._n_words = np.array([window.count(" ") - 1 for window in holders], np.int64)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(holders):
-            self._automaton.add_word(window, number)
-        self._automaton.make_automaton()
-
-    def overlap(self, text: bytes, earlier: dict | None) -> dict:
-        """What the text shares with the items, together with what earlier scans found."""
-        words = _words_of(text)
-        found = earlier or {"n_words": len(words), "passages": [], "item_ids": []}
-        matches = self._automaton.iter(_spelled(words)) if self._item_ids else ()
-        spaces, windows = np.fromiter(matches, (np.int64, 2)).T
-        if not len(windows):
-            return found
-
-        original = Words.of(pa.array([text]), _NORMALISED)
-        end_words = np.searchsorted(bounds_of(original.ends - original.starts + 1), spaces)
-        depth = np.zeros(len(words) + 1, np.int64)
-        np.add.at(depth, end_words - self._n_words[windows], 1)
-        np.add.at(depth, end_words, -1)
-        for passage in found["passages"]:
-            depth[[passage["first_word"], passage["end_word"]]] += 1, -1
-        edges = np.flatnonzero(np.diff(np.cumsum(depth) > 0, prepend=False))
-        firsts, ends = edges[::2], edges[1::2]
-        places = np.stack([original.starts[firsts], original.ends[ends - 1]])
-        passages = np.vstack([firsts, ends, code_point_offsets(original.data, 0, places)]).T
-        item_ids = set(found["item_ids"]).union(*(self._item_ids[n] for n in np.unique(windows)))
-        return {
-            "n_words": len(words),
-            "passages": [dict(zip(_PASSAGE.names, values)) for values in passages.tolist()],
-            "item_ids": sorted(item_ids),
-        }
-
-
-def _scan(items: Broadcast, window_words: int, found: Column) -> Column:
+    """The automaton of some items. Its symbols are their words, numbered without any hashing."""
+
+    def __init__(self, items: pa.Table, window_words: int):
+        words = Words.of(items["text"], _NORMALISED)
+        numbered = words.spellings().dictionary_encode()
+        n_words = np.diff(words.bounds)
+        n_windows = np.maximum(n_words - window_words + 1, n_words > 0)
+        holders = owners_of(bounds_of(n_windows))
+        starts, lengths = ranges(words.bounds[:-1], n_windows), n_words.clip(max=window_words)
+        self._automaton = Automaton(numbered.indices.to_numpy(), starts, lengths[holders])
+        self._vocabulary, self._item_ids = numbered.dictionary, items["item_id"]
+        order = np.argsort(self._automaton.finals)
+        self._finals, self._holders = self._automaton.finals[order], holders[order]
+        self._window_lengths = lengths
+
+    def overlaps(self, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
+        """What the texts share with the items, together with what earlier scans found."""
+        words = Words.of(texts, _NORMALISED)
+        symbols = pc.index_in(words.spellings(), self._vocabulary).fill_null(UNKNOWN)
+        lasts, finals = self._automaton.matches(symbols.to_numpy())
+        windows = np.searchsorted(self._finals, finals)
+        firsts = lasts + 1 - self._window_lengths[self._holders[windows]]
+        owners = np.searchsorted(words.bounds, lasts, "right") - 1
+        in_one_text = firsts >= words.bounds[owners]
+        _, passages, item_ids = earlier.flatten()
+        found = [
+            pa.array(np.diff(words.bounds)),
+            _passages(words, firsts[in_one_text], lasts[in_one_text] + 1, passages),
+            self._items(owners[in_one_text], windows[in_one_text], item_ids),
+        ]
+        return pa.StructArray.from_arrays(found, fields=list(_OVERLAP))
+
+    def _items(self, owners: np.ndarray, windows: np.ndarray, earlier: pa.Array) -> pa.ListArray:
+        """For each text, its earlier ids and those of all items that hold one of its windows."""
+        owners, windows = np.divmod(np.unique(owners << 32 | windows), 1 << 32)
+        n_holders = np.searchsorted(self._finals, self._finals[windows], "right") - windows
+        pairs = np.repeat(owners, n_holders) << 32 | self._holders[ranges(windows, n_holders)]
+        owners, holders = np.divmod(np.unique(pairs), 1 << 32)
+        ids = [set(known or ()) for known in earlier.to_pylist()]
+        for owner, item_id in zip(owners, self._item_ids.take(holders).to_pylist(), strict=True):
+            ids[owner].add(item_id)
+        return pa.array(list(map(sorted, ids)), pa.list_(pa.string()))
+
+
+def _passages(
+    words: Words, firsts: np.ndarray, ends: np.ndarray, earlier: pa.Array
+) -> pa.ListArray:
+    """Merge some stretches of words with the texts' earlier passages into maximal runs."""
+    known, origins = earlier.flatten(), words.bounds[pc.list_parent_indices(earlier).to_numpy()]
+    depth = np.zeros(len(words.starts) + 1, np.int64)
+    np.add.at(depth, np.append(firsts, origins + known.field("first_word").to_numpy()), 1)
+    np.add.at(depth, np.append(ends, origins + known.field("end_word").to_numpy()), -1)
+    firsts, ends = marked_runs(np.cumsum(depth[:-1]) > 0, words.bounds)
+    owners = np.searchsorted(words.bounds, firsts, "right") - 1
+    places = np.stack([words.starts[firsts], words.ends[ends - 1]])
+    fields = [
+        *(np.stack([firsts, ends]) - words.bounds[owners]),
+        *code_point_offsets(words.data, words.text_bounds[owners], places),
+    ]
+    passages = pa.StructArray.from_arrays(fields, fields=list(_PASSAGE))
+    return pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), passages)
+
+
+def _scan(matcher: Broadcast, found: Column) -> Column:
     @F.arrow_udf(_OVERLAP_DDL)
-    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        matcher = WindowMatcher(items.value, window_words)
-        for texts, earlier in batches:
-            encoded = (text.as_py() for text in texts.cast(pa.large_binary()))
-            yield pa.array(list(map(matcher.overlap, encoded, earlier.to_pylist())), _OVERLAP)
+    def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        parts = batches_by_size(texts, _BATCH_BYTES)
+        overlaps = [matcher.value.overlaps(texts[part], earlier[part]) for part in parts]
+        return pa.chunked_array(overlaps, _OVERLAP).combine_chunks()
 
     return scan(text_or_empty(), found)
-
-
-def _words_of(text: bytes) -> list[bytes]:
-    return text.translate(_NORMALISED).split()
-
-
-def _spelled(words: list[bytes]) -> str:
-    """Words between single spaces, with one character for each byte."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")

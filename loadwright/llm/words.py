@@ -9,7 +9,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from loadwright.llm.arrays import GOLDEN, bounds_of, from_binary, marked_runs, mix, octets
+from loadwright.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    from_binary,
+    marked_runs,
+    mix,
+    octets,
+    to_binary,
+)
 
 WHITE_SPACE = " \t\n\v\f\r"
 SPACE = ord(" ")
@@ -53,6 +61,10 @@ class Words:
         starts, ends = marked_runs(data != SPACE, text_bounds)
         return cls(data, starts, ends, np.searchsorted(starts, text_bounds), text_bounds)
 
+    def spellings(self) -> pa.Array:
+        """Every word as a binary value."""
+        return to_binary(self.data[self.data != SPACE], bounds_of(self.ends - self.starts))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every whole word."""
         lanes, lengths = octets(self.data), self.ends - self.starts

@@ -3,9 +3,11 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from loadwright.llm import queries, queries_sql
+from loadwright.llm.automaton import UNKNOWN, Automaton
 from loadwright.llm.decontamination import drop_contaminated, find_overlaps
 from loadwright.session import local_frame
 from tests.llm.corpora import documents, odd_rows, prose, sorted_rows, sql_rows, words_of
@@ -29,6 +31,21 @@ def brute_force(text, items, size):
     return len(words), sorted(hit), sorted(ids)
 
 
+@pytest.mark.parametrize(("n_patterns", "n_symbols"), [(0, 50), (5, 0), (1, 500), (60, 2000)])
+def test_the_automaton_finds_nested_and_overlapping_patterns_across_lanes(n_patterns, n_symbols):
+    rng = np.random.default_rng(n_patterns)
+    source, text = rng.integers(0, 3, 200), rng.integers(UNKNOWN, 3, n_symbols)
+    starts, lengths = rng.integers(0, 190, n_patterns), rng.integers(1, 7, n_patterns)
+    automaton = Automaton(source, starts, lengths)
+    expected = {
+        (first + length - 1, final)
+        for start, length, final in zip(starts, lengths, automaton.finals)
+        for first in range(n_symbols)
+        if np.array_equal(text[first : first + length], source[start : start + length])
+    }
+    assert sorted(zip(*automaton.matches(text))) == sorted(expected)
+
+
 @pytest.mark.parametrize("automaton_bytes", [10_000, 100])
 def test_odd_rows_match_brute_force_with_one_automaton_or_several(spark, automaton_bytes):
     items = [(n, prose(n, 4 + n % 5, vocabulary=4)) for n in range(12)]
@@ -54,6 +71,21 @@ def test_passages_point_into_the_original_text_for_questions_and_answers(spark):
     assert text[passage.start : passage.end] == "WHAT is\n\n six  times seven?! Forty-two"
 
 
+def test_matches_and_passages_end_with_their_document(spark):
+    rows = local_frame(spark, enumerate(["x a", "b x", "a b", "a b"]), "doc_id long, text string")
+    found = find_overlaps(rows.coalesce(1), local_frame(spark, [(1, "a b")], ITEMS))
+    ends = found.select("doc_id", "overlap.passages.end_word")
+    assert sorted_rows(ends) == [(0, []), (1, []), (2, [2]), (3, [2])]
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan(spark):
+    items = [(n, prose(n, 50)) for n in range(10_000)]
+    frame = documents(spark, [(1, f"so {items[9876][1]}"), (2, prose(-(10**6), 500))])
+    found = find_overlaps(frame, local_frame(spark, items, ITEMS))
+    assert "FileScan" not in plan_of(found)
+    assert sorted_rows(found.select("doc_id", "overlap.item_ids")) == [(1, ["9876"]), (2, [])]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     frame = documents(spark, [(1, "a b"), (None, None)], partitions=1)
     assert drop_contaminated(frame, local_frame(spark, [], ITEMS)).collect() == frame.collect()
