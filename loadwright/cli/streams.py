@@ -49,7 +49,8 @@ def enrich(spark: SparkSession, options: Namespace) -> None:
 
 def watch_silences(spark: SparkSession, options: Namespace) -> None:
     """Keep alerts for topic partitions that fall silent."""
-    tables = Table(spark, *options.state), Table(spark, *options.output)
+    layout = sessions.SILENCE_PARTITIONS
+    tables = Table(spark, *options.state, layout), Table(spark, *options.output, layout)
     job = sessions.watch_for_silences(_messages(spark, options), *tables, options.checkpoint)
     run_stream(job, options)
 

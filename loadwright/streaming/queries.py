@@ -48,13 +48,13 @@ def stream_key_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_partition_silences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The times at which a topic partition was quiet for more than an hour."""
     workspace = Workspace(spark)
-    activity = workspace.table("partition_activity")
-    alerts = workspace.table("silence_alerts")
+    activity = workspace.table("partition_activity", sessions.SILENCE_PARTITIONS)
+    alerts = workspace.table("silence_alerts", sessions.SILENCE_PARTITIONS)
     arrivals = subscribed_messages(spark, sf_dir).select(*POSITION, "msg_ts")
     with Replay.as_arrived(workspace, arrivals) as replay:
         checkpoint = workspace.path("checkpoint")
         _feed(replay, sessions.watch_for_silences(replay.stream(), activity, alerts, checkpoint))
-    return alerts.read()
+    return alerts.read().select("topic", "msg_partition", "silent_from", "resumed_at")
 
 
 def stream_subscription_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from loadwright.tables.table import Table
 SESSION_GAP = timedelta(minutes=30)
 SESSION_PARTITIONS = ("end_day",)
 LONGEST_NORMAL_PAUSE = timedelta(hours=1)
+SILENCE_PARTITIONS = ("topic",)
 SILENCE_SCHEMA = (
     "topic string, msg_partition int, silent_from timestamp_ntz, resumed_at timestamp_ntz"
 )
@@ -78,7 +79,8 @@ def watch_for_silences(
     """Keep an alert for every time that a topic partition was quiet for longer than `pause`.
 
     `activity` remembers each partition's unbroken stretches, a handful of rows however many
-    messages there were. The alerts are derived from it afresh after every batch.
+    messages there were. The alerts are derived from it afresh after every batch. Both tables are
+    partitioned by `topic`, so readers keep the earlier alerts while the new ones are written.
     """
     stream = messages.select(
         *TOPIC_PARTITION, F.col("msg_ts").alias("active_from"), F.col("msg_ts").alias("active_to")

@@ -131,8 +131,8 @@ def test_a_very_late_message_rewrites_only_its_sessions_day(workspace, inbox, me
 
 
 def test_alerts_follow_each_batch(workspace, inbox, messages, checkpoint):
-    activity = workspace.table("activity")
-    alerts = workspace.table("alerts")
+    activity = workspace.table("activity", sessions.SILENCE_PARTITIONS)
+    alerts = workspace.table("alerts", sessions.SILENCE_PARTITIONS)
     job = sessions.watch_for_silences(messages, activity, alerts, checkpoint)
     inbox.deliver(message(0), message(1, at=minutes(120)), message(0, partition=1))
     job.drain()
