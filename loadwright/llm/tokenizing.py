@@ -79,7 +79,10 @@ class Encoder:
             return
         words = pc.ascii_split_whitespace(texts)
         word_bounds, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
+        # Arrow would otherwise hold on to each phase's large buffers for the worker's whole life.
+        pa.default_memory_pool().release_unused()
         known = self._ids_of_words(words.dictionary.cast(pa.string()))
+        pa.default_memory_pool().release_unused()
         for part in batches_by_size(texts, _OUTPUT_BYTES):
             bounds = word_bounds[part.start : part.stop + 1]
             ids = known.take(words.indices[bounds[0] : bounds[-1]])
@@ -173,6 +176,7 @@ def _pieces(
             for part, ids, bounds in encoder.encode(batch["text"][taken]):
                 ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
                 yield _cut(doc_ids[part], ended, np.diff(bounds) + np.int64(1), max_tokens)
+    pa.default_memory_pool().release_unused()
 
 
 def _cut(
