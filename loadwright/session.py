@@ -1,8 +1,9 @@
 """Small helpers around the caller's Spark session."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
+from threading import Lock
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -15,6 +16,9 @@ SHORT_LIVED_CACHE = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+# For each session and setting, the caller's own value and then those of the blocks still open.
+_scoped_values: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_scoping = Lock()
 
 
 def require(**arguments: object) -> None:
@@ -37,19 +41,34 @@ def shuffle_width(spark: SparkSession) -> int:
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the earlier ones back.
 
-    Other threads see them meanwhile. For settings that can change a result, use `private_session`.
+    Other threads see them meanwhile, and their blocks may end in any order. For settings that can
+    change a result, use `private_session`.
     """
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
+    with ExitStack() as scopes:
+        for key, value in settings.items():
+            scopes.enter_context(_scoped_setting(spark, key, value))
+        yield
+
+
+@contextmanager
+def _scoped_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _scoping:
+        values = _scoped_values.get((spark, key)) or {None: spark.conf.get(key, None)}
         spark.conf.set(key, value)
+        _scoped_values[spark, key] = values | {block: value}
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
+        with _scoping:
+            del _scoped_values[spark, key][block]
+            *earlier, latest = _scoped_values[spark, key].values()
+            if not earlier:
+                del _scoped_values[spark, key]
+            if latest is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, latest)
 
 
 @contextmanager
