@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loadwright.llm.documents import text_or_empty
 from loadwright.operators.running import Ordering, running_max, running_sum, with_previous
 from loadwright.operators.skew import busy_keys
+from loadwright.session import shuffle_width
 from loadwright.workspace import Steps
 
 TURN_START = "<|im_start|>"
@@ -25,6 +26,8 @@ TURN_END = "<|im_end|>\n"
 _TEXT_ESCAPES = (("&", "&amp;"), ("<|", "&lt;|"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "&#10;"))
 TURNS_PER_BLOCK = 1 << 14
+# Spark samples the keys of a range shuffle, so they hold no more characters of a turn than these.
+_OPENING = 128
 _BYTES_PER_TOKEN = 4
 
 
@@ -157,11 +160,15 @@ def _spans(turns: DataFrame, budget: Budget, steps: Steps | None = None) -> Data
     in_blocks = steps is not None
     settled = steps.temporary if in_blocks else lambda rows: rows
     block = F.struct("is_unnumbered", F.floor(F.col("turn") / TURNS_PER_BLOCK))
-    as_given = Ordering(["conv_id"], ["is_unnumbered", "turn", "rendered"], block, in_blocks)
+    turns = turns.withColumn("block", block)
+    if in_blocks and busy_keys(turns, ["conv_id", "block"]) is not False:
+        turns = settled(_in_even_blocks(turns))
+    order = ["is_unnumbered", "turn", "rendered"]
+    as_given = Ordering(["conv_id"], order, F.col("block"), in_blocks)
     by_place = replace(as_given, order=["place"], block=F.floor(F.col("place") / TURNS_PER_BLOCK))
 
     sizes = {"place": F.lit(1), "token_end": F.col("tokens"), "char_end": F.length("rendered")}
-    turns = settled(running_sum(turns, as_given, **sizes))
+    turns = settled(running_sum(turns, as_given, **sizes).drop("block"))
     is_system = (F.col("place") == 1) & (F.col("role") == "system")
     turns = running_max(turns, by_place, reserved=F.when(is_system, F.col("tokens")).otherwise(0))
     turn = F.struct(*sizes, "tokens", "role", "rendered", is_system.alias("is_system"))
@@ -178,6 +185,19 @@ def _spans(turns: DataFrame, budget: Budget, steps: Steps | None = None) -> Data
     return spans.select("conv_id", "place", "new", F.col("prior.recent").alias("history"), "system")
 
 
+def _in_even_blocks(turns: DataFrame) -> DataFrame:
+    """Give turns whose numbers repeat or are missing a `block` by ranges of their order.
+
+    The ranges are drawn afresh for each job, so the result has to be written before it is used.
+    """
+    # Turns that fit in their opening tie only if they are equal, so they may part anywhere.
+    reader = F.when(F.length("rendered") < _OPENING, F.spark_partition_id())
+    keys = ["conv_id", "is_unnumbered", "turn", F.left("rendered", F.lit(_OPENING)), "block"]
+    n_blocks = shuffle_width(turns.sparkSession)
+    ranges = turns.withColumn("block", reader).repartitionByRange(n_blocks, *keys)
+    return ranges.withColumn("block", F.spark_partition_id())
+
+
 def _span_of_turn(budget: Budget) -> Column:
     """A span has the turns that end within one stride of the tokens after the system turn.
 

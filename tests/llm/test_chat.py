@@ -2,14 +2,16 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from loadwright.llm import chat
 from loadwright.llm.chat import Budget, format_conversations, parse_turns, read_back, targets
+from loadwright.operators.running import running_sum
 from loadwright.session import local_frame
-from tests.support import plan_of, splitting_small_keys
+from tests.support import bag, plan_of, splitting_small_keys
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 BUDGET = Budget(tokens=120, history_tokens=40, history_turns=2)
@@ -56,6 +58,23 @@ def test_a_dominant_conversation_gives_the_same_windows_in_blocks(turns, windows
     assert sorted(map(repr, split.collect())) == sorted(map(repr, windows.collect()))
 
 
+def test_a_dominant_conversation_with_repeated_or_no_numbers_is_split_evenly(spark, monkeypatch):
+    roles, numbers = ("user", "assistant"), (0, 1, None)
+    rows = [(None, numbers[n % 3], roles[n % 2], f"{n} " + "x" * (n % 200)) for n in range(600)]
+    turns = local_frame(spark, rows + [(None, 1, "assistant", "ok")] * 600, SCHEMA).repartition(8)
+    whole, blocks = format_conversations(turns, BUDGET), Counter()
+
+    def recorded(rows, ordering, **values):
+        blocks.update(bag(rows.select(ordering.block.alias("block")), "block"))
+        return running_sum(rows, ordering, **values)
+
+    monkeypatch.setattr(chat, "running_sum", recorded)
+    with splitting_small_keys():
+        split = format_conversations(turns, BUDGET)
+    assert max(blocks.values()) <= blocks.total() / 4
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, whole.collect()))
+
+
 def test_windows_hold_whole_turns_within_budget_and_each_target_once(
     windows, turns_by_conversation
 ):
