@@ -10,7 +10,8 @@
 
 A first pass of linear cost chains together the documents with the same main cluster. That settles
 groups of copies of any size. The second pass compares, in every cluster, all pairs that are still
-in different components, so no link is lost.
+in different components, so no link is lost. Where that would be very many pairs, the cluster is
+first thinned out by an exact bound and compared with one hub (see `crowded_clusters`).
 """
 
 from fractions import Fraction
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from loadwright.llm.arrays import bounds_of, changes, mix, run_bounds
 from loadwright.llm.blocks import Blocks, KeyCounts, KeyGroups, corpus_counts
 from loadwright.llm.components import LINKS, least_connected_ids
+from loadwright.llm.crowded_clusters import thin_out
 from loadwright.llm.documents import identified_texts, without_ids
 from loadwright.llm.link_counts import link_counts
 from loadwright.llm.parity_sketch import HashedSets, Similarity, SketchParts, hamming_distances
@@ -36,6 +38,8 @@ _DOCUMENT_WEIGHT = 256
 _FINE_SLICES = 8
 # Slices of so many copies are enough to link nearly each of them to another.
 _CHAINED_DOCUMENTS = 64
+# Tiles copy a cluster once per open slice. Thinning it out costs about as much as so many copies.
+CROWDED_SLICES = 4
 _SKETCHED = (
     "doc_id long, n_shingles long, clusters array<long>, main_cluster long, weight long, "
     "text binary"
@@ -76,9 +80,18 @@ def near_duplicates(
             by_tile = tiles.groupBy("cluster", "left", "right")
             return steps.temporary(by_tile.applyInArrow(lambda t: _link(similarity, t), LINKS))
 
-        chained = least_connected_ids(compare(_chain_tiles(candidates, slice_bytes, steps)), steps)
-        others = compare(_open_tiles(_with_components(candidates, chained), slice_bytes, steps))
-        components = least_connected_ids(copies.union(chained).union(others), steps)
+        linked = least_connected_ids(compare(_chain_tiles(candidates, slice_bytes, steps)), steps)
+        labelled = _with_components(candidates, linked)
+        clusters = _open_clusters(labelled, slice_bytes, steps)
+        crowded = clusters.where(F.col("n_open") > CROWDED_SLICES).select("cluster")
+        if not crowded.isEmpty():
+            candidates = thin_out(labelled, crowded, similarity, steps)
+            to_hubs = compare(_hub_tiles(candidates, slice_bytes, steps))
+            linked = least_connected_ids(linked.union(to_hubs), steps)
+            labelled = _with_components(candidates.drop("component_id"), linked)
+            clusters = _open_clusters(labelled, slice_bytes, steps)
+        others = compare(_open_tiles(labelled, clusters))
+        components = least_connected_ids(copies.union(linked).union(others), steps)
         found = _with_components(sketched.select("doc_id", "n_shingles"), components)
         if count_links:
             counts = link_counts(candidates, copies, similarity, slice_bytes, steps)
@@ -179,11 +192,26 @@ def _chain_tiles(candidates: DataFrame, slice_bytes: int, steps: Steps) -> DataF
     )
 
 
-def _open_tiles(candidates: DataFrame, slice_bytes: int, steps: Steps) -> DataFrame:
-    """Tiles for all pairs of slices in each cluster, except within its heaviest component.
+def _hub_tiles(candidates: DataFrame, slice_bytes: int, steps: Steps) -> DataFrame:
+    """Cut the documents that name a hub into slices, and put the hub in a tile with each slice."""
+    members = candidates.withColumn("cluster", F.explode("hubs"))
+    sizes = members.groupBy("cluster").agg(F.ceil(F.sum("weight") / slice_bytes).alias("n"))
+    is_hub = F.col("doc_id") == F.col("cluster")
+    own = F.when(is_hub, 0).otherwise(1 + _slice_among(F.col("n")))
+    tiles = F.when(is_hub, F.sequence(F.lit(1), "n")).otherwise(F.array(own))
+    return look_up(members, steps.temporary(sizes), "cluster").select(
+        "cluster",
+        F.lit(0).alias("left"),
+        F.explode(tiles).alias("right"),
+        own.alias("slice"),
+        "doc_id",
+        "component_id",
+        "text",
+    )
 
-    The slices of the other components are numbered first, so they are the `left` of every tile.
-    """
+
+def _open_clusters(candidates: DataFrame, slice_bytes: int, steps: Steps) -> DataFrame:
+    """Clusters of several components: the `heaviest`, its slices, and those of all the others."""
     members = candidates.withColumn("cluster", F.explode("clusters"))
     weights = members.groupBy("cluster", "component_id").agg(F.sum("weight").alias("weight"))
     open_weight = F.sum("weight") - F.max("weight")
@@ -195,8 +223,15 @@ def _open_tiles(candidates: DataFrame, slice_bytes: int, steps: Steps) -> DataFr
         F.ceil(F.max("weight") / settled_slice).alias("n_settled"),
         F.ceil(open_weight / slice_bytes).alias("n_open"),
     )
-    members = look_up(members, steps.temporary(clusters.where(F.col("n_open") > 0)), "cluster")
+    return steps.temporary(clusters.where(F.col("n_open") > 0))
 
+
+def _open_tiles(candidates: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Tiles for all pairs of slices in each cluster, except within its heaviest component.
+
+    The slices of the other components are numbered first, so they are the `left` of every tile.
+    """
+    members = look_up(candidates.withColumn("cluster", F.explode("clusters")), clusters, "cluster")
     n_open, n_settled = F.col("n_open"), F.col("n_settled")
     is_settled = F.col("component_id") == F.col("heaviest")
     own = F.when(is_settled, n_open + _slice_among(n_settled)).otherwise(_slice_among(n_open))

@@ -43,6 +43,11 @@ class Similarity:
     def largest_partner(self, sizes: np.ndarray) -> np.ndarray:
         return sizes * self.threshold.denominator // self.threshold.numerator
 
+    def reach(self, sizes: np.ndarray, n_shared: np.ndarray) -> np.ndarray:
+        """The size of the largest similar set, if only `n_shared` shingles can be in it too."""
+        numerator, denominator = self.threshold.as_integer_ratio()
+        return n_shared * (denominator + numerator) // numerator - sizes
+
     def max_difference(self, sizes: np.ndarray) -> np.ndarray:
         """The greatest symmetric difference between a set and any similar one."""
         return self.largest_partner(sizes) - sizes

@@ -7,13 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loadwright.llm import queries
+from loadwright.llm import near_dedup, queries
 from loadwright.llm.components import LINKS, least_connected_ids
 from loadwright.llm.near_dedup import near_duplicates
 from loadwright.llm.parity_sketch import HashedSets, Similarity, hamming_distances
 from loadwright.llm.runtime import Steps
 from loadwright.session import local_frame
 from tests.llm.corpora import by_id, documents, odd_rows, prose, sorted_rows, stored_rows, words_of
+from tests.support import bag
 
 
 def shingles(text, size=5):
@@ -92,6 +93,47 @@ def test_odd_rows_and_hard_cases_in_many_small_tiles(spark, small_blocks):
     assert sorted_rows(found) == brute_force(rows)
 
 
+@pytest.mark.parametrize("percent", [30, 75, 100])
+def test_the_reach_is_the_largest_size_that_can_be_similar(percent):
+    similarity = Similarity(5, Fraction(percent, 100))
+    for size in range(1, 40):
+        for shared in range(1, size + 1):
+            others = np.arange(shared, 200)
+            is_similar = 100 * shared >= percent * (size + others - shared)
+            assert np.array_equal(is_similar, others <= similarity.reach(size, shared))
+
+
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch, small_blocks):
+    # Of the first template no two pages link; of the second, some link through the bare one alone.
+    texts = [f"{prose(20, 100)} {prose(1000 + n, 18 + n % 8)}" for n in range(300)]
+    texts += [f"{prose(21, 80)} {prose(2000 + n, 16 + n % 16)}" for n in range(300)]
+    rows = list(enumerate([*texts, prose(21, 80)]))
+    open_tiles, compared = near_dedup._open_tiles, set()
+
+    def recorded(*arguments):
+        tiles = open_tiles(*arguments)
+        compared.update(bag(tiles, "doc_id"))
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "_open_tiles", recorded)
+    found = sorted_rows(near_duplicates(documents(spark, rows), slice_bytes=4000))
+    assert found == brute_force(rows)
+    sizes = Counter(component for *_, component in found)
+    unlinked = {doc_id for doc_id, size in sizes.items() if size == 1}
+    # Pages that go on with the same word share a shingle beyond their template.
+    next_words = [text.split()[100 if n < 300 else 80] for n, text in enumerate(texts)]
+    alike = {n for n, word in enumerate(next_words) if next_words.count(word) > 1}
+    assert len(alike) < 100 and 400 < len(unlinked) < 450 and unlinked & compared <= alike
+
+
+def test_thinning_out_every_open_cluster_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CROWDED_SLICES", 0)
+    rows = hard_corpus() + odd_rows()
+    found = near_duplicates(documents(spark, rows), slice_bytes=20_000, count_links=True)
+    n_links = Counter(chain.from_iterable(similar_pairs(shingle_sets(rows, 5), 75)))
+    assert sorted_rows(found) == [(*row, n_links[row[0]]) for row in brute_force(rows)]
+
+
 def test_another_shingle_size_and_threshold(spark):
     rows = [(n, prose(n, 3 + n % 9, vocabulary=6)) for n in range(150)]
     found = near_duplicates(documents(spark, rows), shingle_words=2, threshold=0.6)
