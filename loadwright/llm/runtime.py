@@ -1,75 +1,19 @@
-"""What jobs with Python tasks need from the cluster: this library, and tables between steps."""
+"""How the corpus operators run: in steps, with Python tasks per group and sized lookups."""
 
-import io
-import zipfile
 from collections.abc import Callable
-from functools import cache
-from pathlib import Path
-from threading import Lock
 
 import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import loadwright
-from loadwright import workspace
 from loadwright.operators.skew import salted_join
-from loadwright.session import scoped_settings
+from loadwright.tasks import Steps, ship_library
+
+__all__ = ["Steps", "look_up", "per_group", "ship_library"]
 
 # So many rows of a few numbers take some tens of megabytes as a broadcast table.
 MAX_BROADCAST_ROWS = 500_000
-# Nothing reads a step's shuffle files again once its table is written.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# Rows may be megabytes wide, so the writer has to check its buffers often.
-_PARQUET_OPTIONS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-    "parquet.block.size": str(16 << 20),
-    "parquet.page.size.row.check.min": "1",
-}
-_shipping = Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in Python tasks, even where executors lack it."""
-    with _shipping:
-        archives = _archives_of(spark.sparkContext)
-        package = Path(loadwright.__file__).parent
-        # A library that was itself imported from an archive came with `--py-files`.
-        if not archives and package.is_dir():
-            folder = workspace.Workspace(spark).scratch()
-            folder.discard_at_exit()
-            archive = folder / f"{package.name}.zip"
-            archive.write_bytes(_zipped(package))
-            spark.sparkContext.addPyFile(archive.uri)
-            archives.append(archive.uri)
-
-
-@cache
-def _archives_of(context: SparkContext) -> list[str]:
-    return []
-
-
-def _zipped(package: Path) -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    return content.getvalue()
-
-
-class Steps(workspace.Steps):
-    """Steps whose tasks run this library's Python, and whose rows and shuffles are large."""
-
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark)
-        ship_library(spark)
-
-    def write(self, rows: DataFrame, path: str) -> None:
-        with scoped_settings(self.spark, _RELEASE_SHUFFLES):
-            rows.write.options(**_PARQUET_OPTIONS).parquet(path)
 
 
 def per_group(

@@ -5,18 +5,22 @@ offer held instead of all pairs in a basket, and predicts as well. A client's sc
 is the sum of its links to the offers that they hold; popularity orders equal scores.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 from functools import reduce
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadwright.functions.text import bucket_of
 from loadwright.functions.times import moment
+from loadwright.models.link_table import HELD, LinkTable
 from loadwright.operators.running import Ordering, with_previous, with_row_number
 from loadwright.operators.skew import busy_keys, salted_join
-from loadwright.workspace import Steps
+from loadwright.tasks import Steps
 
 # Added to an offer's number of holders, so that a link seen once among few counts for little.
 SMOOTHING_CLIENTS = 10
@@ -24,6 +28,7 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 # What a link takes in memory besides its two offer codes.
 _LINK_BYTES = 80
 _TIE_BLOCK_BITS = 8
+_STRENGTH_UNITS = 10**12
 
 
 def recommend_offers(
@@ -39,18 +44,25 @@ def recommend_offers(
         )
         popularity = steps.temporary(holdings.groupBy("soc").agg(F.count("*").alias("holders")))
         # A link from each offer to itself marks the offers that a client already holds.
-        own = popularity.select("soc", F.col("soc").alias("partner"), F.lit(True).alias("is_held"))
-        links = _links(holdings, popularity).unionByName(own, allowMissingColumns=True)
+        own = popularity.withColumns({"partner": F.col("soc"), "strength": F.lit(HELD)})
+        links = _links(holdings, popularity).unionByName(own)
         parts = _parts_by_partner(steps.temporary(links), broadcast_bytes)
-        finalists = (steps.temporary(_best_linked(holdings, part, places)) for part in parts)
-        by_links = _best(reduce(DataFrame.union, finalists), places)
+        baskets = steps.temporary(
+            holdings.groupBy("client_id").agg(F.collect_list("soc").alias("socs"))
+        )
+        by_links, *others = (_best_linked(baskets, part, places, steps) for part in parts)
+        if others:
+            by_links = steps.temporary(_best(reduce(DataFrame.union, others, by_links), places))
 
         served = by_links.where(F.col("place") == places)
-        unserved = holdings.join(served, "client_id", "left_anti")
-        taken = unserved.select("client_id", "soc").union(by_links.select("client_id", "soc"))
+        wanting = steps.temporary(baskets.join(served, "client_id", "left_anti"))
+        unserved = wanting.select("client_id", F.explode("socs").alias("soc"))
+        begun = by_links.join(wanting, "client_id", "left_semi")
+        taken = unserved.union(begun.select("client_id", "soc"))
         popular = _most_popular(unserved, popularity, places)
         fillers = popular.join(taken, taken.columns, "left_anti")
-        ranked = _best(by_links.unionByName(fillers, allowMissingColumns=True), places)
+        filled = _best(begun.unionByName(fillers, allowMissingColumns=True), places)
+        ranked = by_links.unionByName(filled.where(F.col("score").isNull()))
         return steps.lasting(ranked.select("client_id", "place", "soc"))
 
 
@@ -61,19 +73,20 @@ def _parts_by_partner(links: DataFrame, part_bytes: int) -> list[DataFrame]:
     return [links.where(bucket_of("partner", count) == part) for part in range(count)]
 
 
-def _best_linked(holdings: DataFrame, links: DataFrame, places: int) -> DataFrame:
-    """A client's candidates are made, scored and ranked in one task; only the best leave it."""
-    scores = (
-        holdings.repartition("client_id")
-        .join(F.broadcast(links), "soc")
-        .groupBy("client_id", F.col("partner").alias("soc"))
-        .agg(
-            F.sum("strength").alias("score"),
-            F.max("holders").alias("holders"),
-            F.max("is_held").alias("is_held"),
-        )
-    )
-    return _best(scores.where(F.col("is_held").isNull()), places)
+def _best_linked(baskets: DataFrame, links: DataFrame, places: int, steps: Steps) -> DataFrame:
+    """A client's candidates are made, scored and ranked in one task; only the best become rows."""
+    table = steps.spark.sparkContext.broadcast(LinkTable(links.toArrow()))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from table.value.best(batch, places)
+
+    names = StructType([baskets.schema["client_id"], links.schema["soc"]])
+    schema = names.add("score", "long").add("holders", "long").add("place", "integer")
+    try:
+        return steps.temporary(baskets.mapInArrow(best, schema))
+    finally:
+        table.destroy()
 
 
 def _best(candidates: DataFrame, places: int) -> DataFrame:
@@ -91,10 +104,9 @@ def _links(holdings: DataFrame, popularity: DataFrame) -> DataFrame:
     both_ways = F.stack(F.lit(2), "soc", "before.soc", "before.soc", "soc").alias("soc", "partner")
     counts = steps.select(both_ways).groupBy("soc", "partner").count()
     strength = F.col("count") / (F.col("holders") + SMOOTHING_CLIENTS)
-    # Decimals add up to the same score in any order, which keeps the ranking repeatable.
-    links = counts.join(popularity, "soc").select(
-        "soc", "partner", strength.cast("decimal(13,12)").alias("strength")
-    )
+    # Whole units add up to the same score in any order, which keeps the ranking repeatable.
+    units = (strength.cast("decimal(13,12)") * _STRENGTH_UNITS).cast("long")
+    links = counts.join(popularity, "soc").select("soc", "partner", units.alias("strength"))
     return links.join(popularity.withColumnRenamed("soc", "partner"), "partner")
 
 

@@ -1,6 +1,10 @@
 """The models must beat simple guesses on held-out data, and never learn from that data."""
 
+import random
+from collections import Counter, defaultdict
 from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -13,7 +17,7 @@ from loadwright.models.recommendations import recommend_offers
 from loadwright.models.segments import segment_clients, service_mixes
 from loadwright.models.volume_forecast import forecast_volume
 from loadwright.schemas import CLIENT_SNAPSHOTS
-from loadwright.session import local_frame
+from loadwright.session import local_frame, with_settings
 from loadwright.sources.dataset import read_table
 from loadwright.workspace import Steps
 from tests.support import assert_matches_sql, bag, database, minutes
@@ -107,6 +111,72 @@ def test_even_a_very_weak_link_outranks_popularity(spark, broadcast_bytes):
     }
 
 
+def log_of(spark, baskets):
+    """A log in which each client takes up the offers of their basket, one a minute until noon."""
+    rows = [
+        (client, soc, minutes(step))
+        for client, socs in baskets.items()
+        for step, soc in enumerate(socs, -len(socs))
+    ]
+    return local_frame(spark, rows, "client_id string, soc string, update_ts timestamp_ntz")
+
+
+def most_rows(plan):
+    """The most rows that any operator of an executed plan put out."""
+    rows, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = [most_rows(children.apply(number)) for number in range(children.size())]
+    return max([rows.get().value() if rows.isDefined() else 0, *below])
+
+
+def test_no_step_makes_a_row_for_every_client_and_linked_offer(spark, monkeypatch):
+    rng, offers = random.Random(0), [f"offer {number}" for number in range(50)]
+    baskets = {str(client): rng.sample(offers, 4) for client in range(1000)}
+    sizes, through = [], Steps._through
+
+    def counted(steps, folder, rows):
+        with with_settings(rows, {"spark.sql.adaptive.enabled": "false"}) as fixed:
+            fixed.collect()
+            sizes.append(most_rows(fixed._jdf.queryExecution().executedPlan()))
+        return through(steps, folder, rows)
+
+    monkeypatch.setattr(Steps, "_through", counted)
+    assert recommend_offers(log_of(spark, baskets), minutes(0)).count() == 3 * len(baskets)
+    holdings = sum(map(len, baskets.values()))
+    assert holdings <= max(sizes) <= 2 * holdings
+
+
+@pytest.mark.parametrize(("catalogue", "broadcast_bytes"), [(60, 1_000_000), (1500, 300_000)])
+def test_suggestions_are_the_best_by_the_sum_of_all_links(spark, catalogue, broadcast_bytes):
+    rng = random.Random(1)
+    offers = [f"{rng.choice('aZяＡ😀')}{number}" for number in range(catalogue)]
+    baskets = {str(client): rng.sample(offers, rng.randint(1, 6)) for client in range(800)}
+    baskets["corporate"] = offers[2:]
+    holders = Counter(soc for socs in baskets.values() for soc in socs)
+    links, expected = defaultdict(Counter), Counter()
+    for socs in baskets.values():
+        for first, second in pairwise(socs):
+            links[first][second] += 1
+            links[second][first] += 1
+    for client, socs in baskets.items():
+        scores = Counter()
+        for soc in socs:
+            for partner, count in links[soc].items():
+                strength = Decimal(count) / (holders[soc] + 10)
+                scores[partner] += strength.quantize(Decimal("1e-12"), ROUND_HALF_UP)
+        best = sorted(scores.keys() - socs, key=lambda soc: (-scores[soc], -holders[soc], soc))
+        # None stands for a place that popularity fills.
+        places = [*best, None, None, None][: min(3, len(holders) - len(socs))]
+        expected.update((client, place, soc) for place, soc in enumerate(places, 1))
+
+    log = log_of(spark, baskets)
+    suggested = recommend_offers(log, minutes(0), broadcast_bytes=broadcast_bytes).collect()
+    assert not any(soc in baskets[client] for client, _, soc in suggested)
+    assert expected == Counter(
+        (client, place, soc if links[soc].keys() & baskets[client] else None)
+        for client, place, soc in suggested
+    )
+
+
 def test_each_client_gets_three_different_offers_that_they_lack(spark, folder):
     suggested = queries.soc_recommendations(spark, folder)
     places = f"SELECT client_id, place FROM {MOST_POPULAR}"
