@@ -79,7 +79,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's secrets, with counts and a digest of those that the fixed patterns find."""
+    """Every document's secrets, with counts and a digest of the fixed patterns' whole matches."""
     documents = read_corpus_table(spark, sf_dir)
     model = secret_scan.RandomnessModel.train(secret_scan.labelled_strings(documents))
 
@@ -90,7 +90,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.concat_ws(",", each)
 
-    return secret_scan.find_secrets(documents, model).select(
+    return secret_scan.find_secrets(documents, model, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
         F.sha2(listed(of_kind(*secret_scan.PATTERNS)), 256).alias("base_sha256"),

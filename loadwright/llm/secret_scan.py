@@ -119,12 +119,15 @@ def find_secrets(
     model: RandomnessModel,
     min_length: int = MIN_TOKEN_LENGTH,
     min_bits: float = MIN_BITS_PER_CHARACTER,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets` to every row: `(kind, start, end)` in code points, ends exclusive.
 
     Spans are ordered by start, then as in `KINDS`. Kinds may overlap: a value that a pattern finds
     and that also looks `random` is likelier to be real than a placeholder is. Null and empty texts
     have no spans. All rows and columns are returned as they are, but `secrets` is replaced.
+
+    An `assign` span is the assigned value. With `whole_matches` it starts at the keyword instead.
     """
     if min_length < 2:
         raise ValueError("a token needs two characters to have a transition")
@@ -134,7 +137,7 @@ def find_secrets(
     def scan(texts: pa.Array) -> pa.Array:
         found = []
         for part in batches_by_size(texts, _BATCH_BYTES):
-            spans = [list(_pattern_spans(text)) for text in texts[part].to_pylist()]
+            spans = [list(_pattern_spans(text, whole_matches)) for text in texts[part].to_pylist()]
             for text, start, end in _random_tokens(texts[part], model, min_length, min_bits):
                 spans[text].append((RANDOM, start, end))
             found.extend(sorted(each, key=itemgetter(1)) for each in spans)
@@ -153,11 +156,11 @@ def _transition_matrix(counts: np.ndarray) -> np.ndarray:
     return _CLASS_SHARE * by_class + (1 - _CLASS_SHARE) * by_character
 
 
-def _pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
+def _pattern_spans(text: str, whole_matches: bool) -> Iterator[tuple[str, int, int]]:
     for kind, (pattern, group, least_length) in PATTERNS.items():
         for match in re.finditer(pattern, text):
             if len(match[group]) >= least_length:
-                yield kind, *match.span(group)
+                yield kind, *match.span(0 if whole_matches else group)
 
 
 def _random_tokens(

@@ -21,9 +21,10 @@ Donaudampfschifffahrtsgesellschaft AbstractSingletonProxyFactoryBean org/license
 """.split()
 
 
-def base_spans(text):
+def base_spans(text, assign_group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A)]
+    matches = re.finditer(assign, text, re.I | re.A)
+    found = [("assign", *m.span(assign_group)) for m in matches if len(m[2]) >= 12]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text)]
     least = {"assign": 12, "access": 18, "hex": 16}
@@ -83,14 +84,29 @@ def test_every_odd_row_comes_back_and_long_texts_are_read_to_their_end(spark, mo
     assert [row for row in spans if row.secrets] == [(1, at_the_end)]
 
 
+def test_the_query_lists_whole_matches_but_judges_them_by_their_value(spark, tmp_path):
+    texts = ["é😀 API_KEY' : \"" + "a" * 16, "token=AKIA" + "A" * 14, "password=" + "z" * 11, None]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (0, 1, 0, 1, "assign:3:31,hex:15:31"),
+        (1, 1, 1, 0, "assign:0:24,access:6:24"),
+        (2, 0, 0, 0, ""),
+        (3, 0, 0, 0, ""),
+    ]
+    found = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    for row, (*numbers, listed) in zip(found, expected, strict=True):
+        assert row[:5] == (*numbers, hashlib.sha256(listed.encode()).hexdigest())
+        assert ",".join(s for s in row.spans.split(",") if not s.startswith("random")) == listed
+
+
 def test_the_query_keeps_every_base_span_and_leaves_prose_alone(spark, exported_folder):
     texts, rows = dict(stored_rows(exported_folder)), queries.secret_spans(spark, exported_folder)
     assert len(found := rows.collect()) == len(texts)
     for row in found:
-        spans = base_spans(texts[row.doc_id])
+        spans = base_spans(texts[row.doc_id], assign_group=0)
         listed, kinds = [":".join(map(str, span)) for span in spans], [span[0] for span in spans]
         assert row[1:4] == tuple(map(kinds.count, ("assign", "access", "hex")))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        added = {f"random:{start}:{end}" for _, start, end in spans}
+        added = {f"random:{start}:{end}" for _, start, end in base_spans(texts[row.doc_id])}
         assert [span for span in row.spans.split(",") if span and span not in added] == listed
     assert any("random" in row.spans for row in found)
