stream_match_topics: look up stored rows once per batch

Symptom: Each batch scanned the stored days two or three times, built the same bitmap of terms five times, and wrote every new order to a working table only to read it back.
Evidence: On 2.05 million messages the query read 15,327,122 rows in 95 stages, with 27 scans of the cached batch and 18 broadcasts of up to 25 MB, and shuffled 300 MB.
Fix: Search both tables in one pass, for the messages that can have a partner on a stored day, and reuse what is found. Only stored orders are compared for changed answers; new ones go straight into the same table change.
Effect: at 1 GB of input CPU 1129 -> 790 s, shuffle 3.12 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 14.79 -> 9.13 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3750 -> 2482 s, shuffle 18.29 -> 9.14 GB, spill 0.21 -> 0.00 GB, read 88.94 -> 54.83 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 1074 -> 906 MB; with hot keys, at 1 GB of input CPU 968 -> 864 s, shuffle 3.12 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 14.79 -> 9.13 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -14,11 +14,13 @@ from loadwright.tables.merge import revise
 from loadwright.tables.partitions import Partition, partitions_of
 from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
+from loadwright.workspace import Steps
 
 CONFIRMATION_LIMIT = timedelta(hours=1)
 PARTITIONS = ("msg_day",)
 TERM = ("client_id", "soc", "start_date")
 ORDER = ("msg_partition", "msg_offset", *TERM, "order_ts", "msg_day")
+CONFIRMATION = (*TERM, "confirmed_ts", "msg_day")
 
 _TERM_SCHEMA = "client_id string, soc string, start_date string"
 CONFIRMATION_SCHEMA = f"{_TERM_SCHEMA}, confirmed_ts timestamp_ntz, msg_day date"
@@ -39,45 +41,77 @@ def match_confirmations(
     """Keep every order with the time of its first confirmation within `limit`, or null.
 
     Either side may arrive first and arbitrarily late. Both tables are partitioned by `msg_day`. A
-    batch matches only the terms that it mentions, appends its new orders, and rewrites a day only
-    if a stored answer changes.
+    batch searches them once, for the terms of those messages that can have a partner on a stored
+    day. It appends its new orders, and rewrites a day only if a stored answer changes.
     """
-    both = order_messages.withColumn("is_order", F.lit(True)).unionByName(
-        billing_messages.withColumn("is_order", F.lit(False))
-    )
-    stream = with_payload_fields(both, *TERM).select(
+    stream = with_payload_fields(_both_sides(order_messages, billing_messages), *TERM).select(
         "is_order", "msg_partition", "msg_offset", *TERM, "msg_ts"
     )
     sent, is_order = F.col("msg_ts"), F.col("is_order")
+    earliest_order = F.when(is_order, sent).otherwise(sent - F.lit(limit))
+
+    def billed_in(rows: DataFrame) -> DataFrame:
+        return rows.where(~is_order).withColumn("confirmed_ts", sent).select(*CONFIRMATION)
+
+    def stored_for(rows: DataFrame) -> DataFrame:
+        days, term = _days_between(rows, earliest_order, sent), digest_of(*TERM)
+        nearby = _both_sides(orders.read(days), confirmations.read(_with_following(days, limit)))
+        return Sieve(rows, term).narrow(nearby, term)
 
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         if orders.is_done_with(batch):
             return
-        with cached(rows.dropna(subset=TERM).withColumn("msg_day", F.to_date(sent))) as rows:
-            billed = rows.where(~is_order).select(*TERM, sent.alias("confirmed_ts"), "msg_day")
-            confirmations.append_once(billed.distinct(), batch)
-
-            earliest_order = F.when(is_order, sent).otherwise(sent - F.lit(limit))
-            order_days = _days_between(rows, earliest_order, sent)
-            placed = rows.where(is_order).withColumn("order_ts", sent).select(*ORDER)
-            term = digest_of(*TERM)
-            mentioned = Sieve(rows, term)
-            known = mentioned.narrow(confirmations.read(_with_following(order_days, limit)), term)
-            stored = mentioned.narrow(orders.read(order_days), term)
-            matched = _match(placed.union(stored.select(*ORDER)), known, limit)
-            revise(orders, stored, matched, ["msg_partition", "msg_offset"], batch)
+        rows = rows.dropna(subset=TERM).withColumn("msg_day", F.to_date(sent))
+        with cached(rows), Steps(orders.spark) as steps:
+            stored_days = orders.partitions() | confirmations.partitions()
+            overlaps = _spans_one_of(stored_days, earliest_order, earliest_order + F.lit(limit))
+            overlapping = steps.temporary(rows.where(overlaps))
+            earlier = steps.temporary(stored_for(overlapping))
+            stored = earlier.where(is_order).drop("is_order")
+            known = earlier.where(~is_order).select(*CONFIRMATION)
+            confirmations.append_once(billed_in(rows).distinct(), batch)
+
+            placed = rows.where(is_order).withColumn("order_ts", sent)
+            new = _match_new(placed, stored, known.union(billed_in(rows)), limit)
+            revised = _match(stored.select(*ORDER), known.union(billed_in(overlapping)), limit)
+            revise(orders, stored, revised, ["msg_partition", "msg_offset"], batch, new=new)
 
     orders.prepare(ORDER_SCHEMA)
     confirmations.prepare(CONFIRMATION_SCHEMA)
     return StreamJob(stream, checkpoint, write_batch)
 
 
+def _both_sides(orders: DataFrame, confirmations: DataFrame) -> DataFrame:
+    return orders.withColumn("is_order", F.lit(True)).unionByName(
+        confirmations.withColumn("is_order", F.lit(False)), allowMissingColumns=True
+    )
+
+
 def _match(orders: DataFrame, confirmations: DataFrame, limit: timedelta) -> DataFrame:
-    """Redeliveries of an order get the same answer, so they fall together at the end."""
     ordered, confirmed = F.col("order_ts"), F.col("confirmed_ts")
     matched = join_as_of(orders, confirmations, TERM, ordered, ["confirmed_ts"], forward=True)
     in_time = F.when(confirmed <= ordered + F.lit(limit), confirmed)
-    return matched.withColumn("confirmed_ts", in_time).distinct()
+    return matched.withColumn("confirmed_ts", in_time)
+
+
+def _match_new(
+    placed: DataFrame, stored: DataFrame, confirmations: DataFrame, limit: timedelta
+) -> DataFrame:
+    """Each placed order that is not stored yet, once and with its answer.
+
+    The match brings an order's redeliveries and its stored row together, so no join is needed.
+    """
+    orders = placed.select(*ORDER, F.lit(True).alias("is_new")).union(
+        stored.select(*ORDER, F.lit(False))
+    )
+    copies = _match(orders, confirmations, limit).groupBy(*ORDER, "confirmed_ts")
+    return copies.agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+
+def _spans_one_of(days: set[Partition], start: Column, end: Column) -> Column:
+    dates = [date.fromisoformat(day) for (day,) in days if day]
+    spanned = F.sequence(F.to_date(start), F.to_date(end))
+    return F.exists(spanned, lambda day: day.isin(dates)) if dates else F.lit(False)
 
 
 def _days_between(rows: DataFrame, start: Column, end: Column) -> set[Partition]:

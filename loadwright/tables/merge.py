@@ -39,11 +39,18 @@ def merge_into(
 
 
 def revise(
-    table: Table, before: DataFrame, after: DataFrame, keys: Sequence[str], batch: Batch | None
+    table: Table,
+    before: DataFrame,
+    after: DataFrame,
+    keys: Sequence[str],
+    batch: Batch | None,
+    *,
+    new: DataFrame | None = None,
 ) -> None:
     """Exchange some of a table's rows for others. `keys` are unique and never null.
 
     Only the partitions in which a stored row goes or changes are rewritten; others are appended to.
+    Rows given as `new` must not be stored yet: they enter with the same change, uncompared.
     """
     with Steps(table.spark) as steps:
         difference = steps.temporary(row_surplus(after, before))
@@ -51,6 +58,8 @@ def revise(
         touched = partitions_of(gone, table.partition_by)
         kept = table.read(touched).join(gone, list(keys), "left_anti")
         added = difference.where(F.col("surplus") > 0).drop("surplus")
+        if new is not None:
+            added = added.unionByName(new)
         table.replace(touched, kept.unionByName(added), batch)
 
 

@@ -21,6 +21,7 @@ from loadwright.sources.dataset import TABLE_SCHEMAS, table_path
 from loadwright.sources.messages import FileSource
 from loadwright.streaming.job import StreamJob
 from loadwright.tables.table import Table
+from loadwright.workspace import Steps
 from tests.odd_tables import write_parquet
 
 NOON = datetime(2022, 7, 1, 12)
@@ -125,6 +126,19 @@ def staged_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def step_tables() -> Iterator[list[Counter]]:
+    """Gathers the rows of every working table that is written during the block."""
+    tables, write = [], Steps.write
+
+    def record(steps, rows, path):
+        write(steps, rows, path)
+        tables.append(bag(steps.spark.read.schema(rows.schema).parquet(path)))
+
+    with mock.patch.object(Steps, "write", record):
+        yield tables
+
+
 def database(folder: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that sees the folder's tables, and the given results, by name."""
     connection = duckdb.connect()

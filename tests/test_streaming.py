@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from unittest import mock
 
 import pytest
@@ -34,6 +35,7 @@ from tests.support import (
     minutes,
     rewritten_folders,
     staged_plans,
+    step_tables,
 )
 
 MIDNIGHT = 12 * 60
@@ -246,6 +248,72 @@ def test_an_order_finds_its_first_confirmation_whichever_comes_first(
     assert bag(orders.read(), "confirmed_ts") == {minutes(MIDNIGHT + 5): 1}
 
 
+@pytest.fixture
+def matching(spark, workspace, inbox, checkpoint):
+    """A function that builds the matching job, and the job's table of orders."""
+    orders, billed = (workspace.table(name, confirmations.PARTITIONS) for name in ("o", "b"))
+    topics = [inbox.source.read(spark, [topic]) for topic in (ORDERS_TOPIC, BILLING_TOPIC)]
+    return partial(confirmations.match_confirmations, *topics, orders, billed, checkpoint), orders
+
+
+def ordered(offset, soc, at, topic=ORDERS_TOPIC):
+    return message(offset, {"client_id": "1", "soc": soc, "start_date": "x"}, topic=topic, at=at)
+
+
+def confirmed(offset, soc, at):
+    return ordered(offset, soc, at, BILLING_TOPIC)
+
+
+def test_only_messages_near_stored_days_are_compared_with_stored_rows(inbox, matching):
+    build, orders = matching
+    job, far_ahead = build(), NOON + timedelta(days=900)
+    inbox.deliver(ordered(0, "A", LONG_AGO), ordered(1, "B", LONG_AGO), ordered(2, "B", far_ahead))
+    job.drain()
+    inbox.deliver(confirmed(0, "A", LONG_AGO), *(ordered(3 + n, "B", NOON) for n in range(50)))
+    with step_tables() as tables:
+        job.drain()
+    assert tables and all("A" in row for table in tables for row in table)
+    assert bag(orders.read(), "soc", "confirmed_ts") == {("A", LONG_AGO): 1, ("B", None): 52}
+
+
+def test_odd_and_repeated_orders_survive_a_stop_between_the_two_tables(inbox, matching):
+    build, orders = matching
+    job = build()
+    # The damaged bodies are made up for this test.
+    unusable = [message(7), message(8, b""), message(9, b'{"soc": '), ordered(10, None, NOON)]
+    inbox.deliver(*unusable)
+    job.drain()
+    inbox.deliver(ordered(0, "", NOON), ordered(0, "", NOON), ordered(1, "timeless", None))
+    job.drain()
+
+    repeats = [ordered(0, "", NOON), ordered(2, "", NOON), confirmed(0, "", minutes(60))] * 2
+    inbox.deliver(*repeats, *unusable, confirmed(1, "timeless", None), confirmed(2, None, NOON))
+    with crash_on_call(Table, "replace", 2):
+        job.drain()
+    job.drain()
+    assert bag(orders.read(), "msg_offset", "confirmed_ts") == {
+        (0, minutes(60)): 1,
+        (1, None): 1,
+        (2, minutes(60)): 1,
+    }
+
+
+def test_a_limit_of_days_finds_partners_on_the_days_in_between(inbox, matching):
+    build, orders = matching
+    job, day = build(limit=timedelta(days=3)), timedelta(days=1)
+    inbox.deliver(ordered(0, "A", NOON), confirmed(0, "B", NOON))
+    job.drain()
+    late = [ordered(days, "B", NOON - days * day) for days in (1, 3, 4)]
+    inbox.deliver(*late, confirmed(1, "A", NOON + 2 * day))
+    job.drain()
+    assert bag(orders.read(), "msg_offset", "confirmed_ts") == {
+        (0, NOON + 2 * day): 1,
+        (1, NOON): 1,
+        (3, NOON): 1,
+        (4, None): 1,
+    }
+
+
 def test_an_older_snapshot_is_counted_but_replaces_nothing(spark, workspace, tmp_path, checkpoint):
     inbox = Inbox(tmp_path, CLIENT_SNAPSHOTS)
     mart = workspace.table("mart", MART_PARTITIONS)
