@@ -1,9 +1,10 @@
 """Auditing a log that keeps no message positions against the topics that it was loaded from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.messages import with_payload_fields
+from loadwright.operators.offsets import possibly_redelivered
 from loadwright.schemas import PAYLOAD_FIELDS, POSITION
 
 
@@ -11,18 +12,24 @@ def reconcile(log: DataFrame, messages: DataFrame) -> DataFrame:
     """Each payload that the log holds less often (`missing`) or more often (`surplus`) than sent.
 
     Redeliveries count once. Null equals null, so tombstones and broken bodies are one payload.
+    All deliveries are counted and the repeats taken off, which spares a shuffle of every message.
     """
-    parsed = with_payload_fields(messages, *PAYLOAD_FIELDS).select(*POSITION, *PAYLOAD_FIELDS)
-    sent = parsed.distinct().select(*PAYLOAD_FIELDS, F.lit(False).alias("is_logged"))
-    logged = log.select(*PAYLOAD_FIELDS, F.lit(True).alias("is_logged"))
+    delivered = with_payload_fields(messages, *PAYLOAD_FIELDS)
+    suspects = with_payload_fields(possibly_redelivered(messages), *PAYLOAD_FIELDS)
+    repeated = suspects.groupBy(*POSITION, *PAYLOAD_FIELDS).count().where(F.col("count") > 1)
     in_topics, in_log = F.col("topic_copies"), F.col("log_copies")
     return (
-        sent.union(logged)
+        _counted(delivered, in_topics=1)
+        .union(_counted(repeated, in_topics=1 - F.col("count")))
+        .union(_counted(log, in_log=1))
         .groupBy(*PAYLOAD_FIELDS)
-        .agg(
-            F.count_if(~F.col("is_logged")).alias("topic_copies"),
-            F.count_if("is_logged").alias("log_copies"),
-        )
+        .agg(F.sum(in_topics).alias("topic_copies"), F.sum(in_log).alias("log_copies"))
         .where(in_topics != in_log)
         .withColumn("finding", F.when(in_log < in_topics, "missing").otherwise("surplus"))
     )
+
+
+def _counted(rows: DataFrame, in_topics: Column | int = 0, in_log: int = 0) -> DataFrame:
+    return rows.select(
+        *PAYLOAD_FIELDS, F.lit(in_topics).alias("topic_copies"), F.lit(in_log).alias("log_copies")
+    )

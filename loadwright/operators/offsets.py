@@ -7,6 +7,7 @@ a sixteenth of the rows and of their keys.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.operators.rows import Sieve, digest_of
 from loadwright.schemas import POSITION, TOPIC_PARTITION
 
 PACK_BITS = 4
@@ -36,3 +37,17 @@ def unpack_offsets(packs: DataFrame, column: str) -> DataFrame:
 def unique_offsets(messages: DataFrame, column: str) -> DataFrame:
     """Each message's position once, with one non-null column."""
     return unpack_offsets(pack_offsets(messages, column), column).select(*POSITION, column)
+
+
+def possibly_redelivered(messages: DataFrame) -> DataFrame:
+    """All copies of the messages that came more than once, among some that did not.
+
+    They lie in the packs that have more rows than occupied places, so no body is shuffled.
+    """
+    keys = [*TOPIC_PARTITION, "pack"]
+    packed = messages.withColumn("pack", F.shiftright("msg_offset", PACK_BITS))
+    place = F.col("msg_offset").bitwiseAND(PACK_SIZE - 1).cast("int")
+    occupied = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), place)))
+    packs = packed.groupBy(*keys).agg((F.count("*") > F.zeroifnull(occupied)).alias("has_copies"))
+    digest = digest_of(*keys)
+    return Sieve(packs.where("has_copies"), digest).narrow(packed, digest).drop("pack")

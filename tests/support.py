@@ -112,6 +112,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count what all the shuffles of their plan wrote."""
+
+    def written(node) -> int:
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(number)) for number in range(children.size()))
+
+    with with_settings(rows, {"spark.sql.adaptive.enabled": "false"}) as fixed:
+        fixed.collect()
+        return written(fixed._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def staged_plans() -> Iterator[list[str]]:
     """Gathers the physical plan of everything that tables are given to stage during the block."""

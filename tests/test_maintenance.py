@@ -9,6 +9,7 @@ from loadwright.maintenance.compaction import compact, file_statistics
 from loadwright.maintenance.erasure import erase_clients
 from loadwright.maintenance.mart import refresh_stale_months, repair_duplicate_keys
 from loadwright.maintenance.rebuild import rebuild_days
+from loadwright.maintenance.reconciliation import reconcile
 from loadwright.maintenance.replays import remove_replayed_loads
 from loadwright.schemas import (
     CLIENT_MART,
@@ -16,6 +17,7 @@ from loadwright.schemas import (
     ENVELOPE,
     LOG_PARTITIONS,
     MART_PARTITIONS,
+    PAYLOAD,
     SERVICE_LOG,
 )
 from loadwright.session import local_frame
@@ -29,6 +31,7 @@ from tests.support import (
     message,
     minutes,
     rewritten_folders,
+    shuffled_rows,
 )
 
 
@@ -205,3 +208,39 @@ def test_only_months_with_a_doubled_client_are_repaired(mart_of):
     assert repair_duplicate_keys(mart) == []
     assert bag(mart.read(), "mondate", "bon") == {("fine", "a"): 1, ("doubled", "b"): 1}
     assert rewritten_folders(before, data_files(mart)) == {"doubled"}
+
+
+def audit(spark, logged_socs, messages):
+    log = local_frame(spark, [(None, soc, None, None, None) for soc in logged_socs], PAYLOAD)
+    return reconcile(log, local_frame(spark, messages, ENVELOPE))
+
+
+def test_the_audit_does_not_shuffle_every_message(spark):
+    offsets = [*range(4000), *[7] * 1000, 2000]
+    findings = audit(spark, ["A"], [message(offset, {"soc": "A"}) for offset in offsets])
+    assert bag(findings, "soc", "topic_copies", "log_copies") == {("A", 4000, 1): 1}
+    assert shuffled_rows(findings) < 1000
+
+
+def test_the_audit_counts_odd_and_redelivered_messages_once(spark):
+    sent = [
+        *(message(offset, {"soc": "A"}) for offset in (-1, -1, 15, 16, 16, 16, 2**40, 2**40)),
+        message(16, {"soc": "A"}, partition=1),
+        message(16, {"soc": "A"}, topic="svc.billing"),
+        *[message(None, {"soc": "no offset"})] * 2,
+        *[message(0, {"soc": ""}, topic=None, partition=None)] * 2,
+        message(100, {"soc": "loaded"}),
+        message(100, {"soc": "same offset"}),
+        # The damaged bodies are made up for this test.
+        *[message(200), message(201, b""), message(202, b'{"soc": ')] * 2,
+    ]
+    findings = audit(spark, ["A", "loaded", "never sent", *[None] * 4], sent)
+    assert bag(findings, "soc", "topic_copies", "log_copies", "finding") == {
+        ("A", 6, 1, "missing"): 1,
+        ("no offset", 1, 0, "missing"): 1,
+        ("", 1, 0, "missing"): 1,
+        ("same offset", 1, 0, "missing"): 1,
+        ("never sent", 0, 1, "surplus"): 1,
+        (None, 3, 4, "surplus"): 1,
+    }
+    assert audit(spark, [], []).collect() == []
