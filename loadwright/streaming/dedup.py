stream_dedup_messages: probe only for messages of stored days

Symptom: Each batch was passed over four times, and all its digests were shuffled twice to look for stored copies, even for days that the table did not have.
Evidence: On 2.05 million messages the query ran 49 stages with 12 passes over a whole cached batch, shuffled 303 MB, broadcast up to 25 MB and read 10,674,185 rows.
Fix: Take the day and digest of the messages on stored days once and probe with those alone. Skip the probe when there are none, and the cache while the table is empty.
Effect: at 1 GB of input CPU 648 -> 595 s, shuffle 3.06 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 17.62 -> 5.24 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2370 -> 2025 s, shuffle 18.21 -> 16.29 GB, spill 5.89 -> 3.24 GB, read 104.99 -> 31.65 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 566 -> 589 s, shuffle 3.06 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 17.62 -> 5.24 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -1,12 +1,14 @@
 """Writing each message once, although producers retry and brokers deliver again."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.rows import Sieve, digest_of, unseen_rows
 from loadwright.session import cached
 from loadwright.streaming.job import StreamJob
-from loadwright.tables.partitions import partitions_of
+from loadwright.tables.partitions import Partition, in_partitions, partitions_of
 from loadwright.tables.staging import Batch
 from loadwright.tables.table import Table
 from loadwright.workspace import Steps
@@ -29,8 +31,10 @@ def deduplicate(messages: DataFrame, table: Table, checkpoint: str) -> StreamJob
     def write_batch(rows: DataFrame, batch: Batch) -> None:
         if table.is_done_with(batch):
             return
-        with cached(rows), Steps(table.spark) as steps:
-            suspects = _with_equal_digest(table, rows, steps)
+        stored_days = table.partitions()
+        # Without stored days nothing is probed, so the batch is read only once.
+        with cached(rows) if stored_days else nullcontext(), Steps(table.spark) as steps:
+            suspects = _with_equal_digest(table, stored_days, rows, steps)
             table.append_once(unseen_rows(rows, suspects, [DIGEST, *IDENTITY]), batch)
 
     if table.exists() and DIGEST not in table.read().columns:
@@ -39,9 +43,16 @@ def deduplicate(messages: DataFrame, table: Table, checkpoint: str) -> StreamJob
     return StreamJob(stream, checkpoint, write_batch)
 
 
-def _with_equal_digest(table: Table, rows: DataFrame, steps: Steps) -> DataFrame:
+def _with_equal_digest(
+    table: Table, stored_days: set[Partition], rows: DataFrame, steps: Steps
+) -> DataFrame:
+    """Only a row of a stored day can have a stored copy, so the others stay out of the probe."""
     digest = F.col(DIGEST)
-    probed = table.read(partitions_of(rows, PARTITIONS)).select(*PARTITIONS, DIGEST)
-    matches = Sieve(rows, digest).narrow(probed, digest).join(rows, DIGEST, "left_semi")
-    matches = steps.temporary(matches)
+    wanted = rows.where(in_partitions(PARTITIONS, stored_days)).select(*PARTITIONS, DIGEST)
+    with cached(wanted):
+        if not (days := partitions_of(wanted, PARTITIONS)):
+            return table.read(())
+        probed = table.read(days).select(*PARTITIONS, DIGEST)
+        matches = Sieve(wanted, digest).narrow(probed, digest).join(wanted, DIGEST, "left_semi")
+        matches = steps.temporary(matches)
     return Sieve(matches, digest).narrow(table.read(partitions_of(matches, PARTITIONS)), digest)

@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright.operators.rows import unseen_rows
+from loadwright.operators.rows import Sieve, unseen_rows
 from loadwright.schemas import (
     BILLING_TOPIC,
     CLIENT_MART,
@@ -88,6 +88,37 @@ def test_only_stored_bodies_with_an_equal_digest_are_compared(
     assert set(bag(table.read(), "msg_offset")) == {*range(50), 51}
 
 
+def test_only_messages_of_stored_days_are_probed_for(workspace, inbox, messages, checkpoint):
+    table, sizes = workspace.table("unique", dedup.PARTITIONS), []
+
+    def record(rows, digest):
+        sizes.append(rows.count())
+        return Sieve(rows, digest)
+
+    job = dedup.deduplicate(messages, table, checkpoint)
+    with mock.patch.object(dedup, "Sieve", record):
+        inbox.deliver(message(0, at=LONG_AGO))
+        job.drain()
+        assert sizes == []
+        inbox.deliver(message(1, at=LONG_AGO), *(message(n, b"x" * n) for n in range(2, 50)))
+        job.drain()
+    assert set(sizes) == {1}
+    assert sorted(bag(table.read(), "msg_offset").elements()) == [0, *range(2, 50)]
+
+
+def test_copies_with_null_or_empty_parts_are_recognized(workspace, inbox, messages, checkpoint):
+    table = workspace.table("unique", dedup.PARTITIONS)
+    job = dedup.deduplicate(messages, table, checkpoint)
+    kinds = [(key, body, at) for key in (None, b"") for body in (None, b"") for at in (None, NOON)]
+    sent = [message(n, body, key=key, at=at) for n, (key, body, at) in enumerate(kinds * 2)]
+    for delivery in ([], sent[:5] * 2, [], sent):
+        inbox.deliver(*delivery)
+        job.drain()
+    assert bag(table.read(), "msg_key", "msg_value", "msg_day") == {
+        (key, body, at and at.date()): 1 for key, body, at in kinds
+    }
+
+
 def test_late_messages_correct_their_hour_once(workspace, inbox, messages, checkpoint):
     counts = workspace.table("counts", aggregates.HOURLY_PARTITIONS)
     job = aggregates.count_by_hour_and_service(messages, counts, checkpoint)
